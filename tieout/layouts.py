@@ -6,6 +6,9 @@ Inside the library all columns have snake_case names; headers appear only at sou
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+# Texts that delivered files use for a missing value.
+NULL_MARKS = ("", "NA", "N/A", "#N/A", "NULL", "nan")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -13,6 +16,7 @@ class Layout:
 
     headers: Mapping[str, str]
     optional: tuple[str, ...] = ()
+    null_marks: tuple[str, ...] = NULL_MARKS
 
     @property
     def columns(self) -> list[str]:
@@ -27,9 +31,6 @@ class Layout:
         return [self.headers[column] for column in self.optional]
 
 
-# Texts that delivered files use for a missing value.
-NULL_MARKS = ("", "NA", "N/A", "#N/A", "NULL", "nan")
-
 # The dimensions by which a package details its totals. All are null on a total.
 CLIENT_PRODUCT_BREAKDOWNS = ("d_clientes", "d_produtos")
 OTHER_BREAKDOWNS = ("d_t2", "d_le", "d_nu", "d_dest", "d_area", "d_mu", "d_pmu")

@@ -19,6 +19,9 @@ DEFAULT_ROWS_PER_TASK = 100_000
 # unsalted, where adaptive execution can still split it.
 SALTED_KEYS = 256
 
+# What Spark gives as the size of a source that it cannot measure.
+UNKNOWN_SIZE = 2**63 - 1
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows of a single key one task may be given."""

@@ -15,6 +15,9 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.uri}/{name}"
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._resolve(""))
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._resolve(name))
 

@@ -31,10 +31,11 @@ class OutputFolder:
     Without a path the outputs go to scratch space and last until the application ends.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None, year: int):
+    def __init__(self, spark: SparkSession, path: str | None, year: int | None = None):
         self._spark = spark
         self._folder = Folder(spark, path or scratch_folder(spark, "outputs"))
         self._year = year
+        self.root = self._folder.uri
 
     def path(self, kind: str) -> str:
         return self._folder.path(self._name(kind))
@@ -69,7 +70,7 @@ class OutputFolder:
         self._folder.rename(f"_incoming/{edition}", name)
 
     def _name(self, kind: str) -> str:
-        return f"{kind}_{self._year}"
+        return kind if self._year is None else f"{kind}_{self._year}"
 
 
 def _header(column: str) -> str:
