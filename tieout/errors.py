@@ -7,6 +7,10 @@ class CloseError(Exception):
     """Base class of the errors that this library raises about its input."""
 
 
+class MissingColumnsError(CloseError):
+    """An input lacks required columns."""
+
+
 class MissingMonthsError(CloseError):
     """An input has no rows for a month that the run needs."""
 

@@ -4,19 +4,25 @@ Both sides are stacked and summed instead of joined: a key that only one side ha
 case, and a hot key shrinks before the shuffle.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout import chart
-from tieout.functions.amounts import total
+from tieout.functions.amounts import AMOUNT, total
 from tieout.functions.codes import none_null
 from tieout.functions.dates import month_start
 from tieout.layouts import ENRICHED_LEDGER_COLUMNS, PERIOD_KEY
 
+_NONE = f"CAST(NULL AS {AMOUNT})"
+
 
 def package_side(package: DataFrame) -> DataFrame:
     """The monthly package as input to ``add_up``."""
-    return package.select(*PERIOD_KEY, F.col("p_amount").alias("package_amount"), F.lit(1).alias("package_rows"))
+    return package.selectExpr(
+        *PERIOD_KEY, "p_amount AS package_amount", f"{_NONE} AS ledger_amount", "1 AS package_rows", "0 AS ledger_rows"
+    )
 
 
 def ledger_side(ledger: DataFrame, grain: str) -> DataFrame:
@@ -24,21 +30,18 @@ def ledger_side(ledger: DataFrame, grain: str) -> DataFrame:
     keyed = ledger.where(none_null(["ru", "ac"]))
     if grain == "month":
         keyed = keyed.withColumn("pe", month_start("pe"))
-    return keyed.select(*PERIOD_KEY, F.col("p_amount").alias("ledger_amount"), F.lit(1).alias("ledger_rows"))
-
-
-def add_up(one: DataFrame, other: DataFrame) -> DataFrame:
-    """Amount and row count of both sides per key and period. The result can be added to again."""
-    return (
-        one.unionByName(other, allowMissingColumns=True)
-        .groupBy(*PERIOD_KEY)
-        .agg(
-            *(total(column).alias(column) for column in ("package_amount", "ledger_amount")),
-            *(F.coalesce(F.sum(column), F.lit(0)).alias(column) for column in ("package_rows", "ledger_rows")),
-        )
+    return keyed.selectExpr(
+        *PERIOD_KEY, f"{_NONE} AS package_amount", "p_amount AS ledger_amount", "0 AS package_rows", "1 AS ledger_rows"
     )
 
 
+def add_up(*sides: DataFrame) -> DataFrame:
+    """Amount and row count of package and ledger per key and period. The result can be added to again."""
+    amounts = (total(column).alias(column) for column in ("package_amount", "ledger_amount"))
+    counts = (F.sum(column).alias(column) for column in ("package_rows", "ledger_rows"))
+    return reduce(DataFrame.unionByName, sides).groupBy(*PERIOD_KEY).agg(*amounts, *counts)
+
+
 def side_totals(package: DataFrame, ledger: DataFrame, grain: str) -> DataFrame:
     """Both sides per key and posting ``day`` or ``month``."""
     return add_up(package_side(package), ledger_side(ledger, grain))
@@ -57,6 +60,12 @@ def classify(totals: DataFrame) -> DataFrame:
     return totals.select(*PERIOD_KEY, *amounts, "ledger_rows", status.alias("status"))
 
 
+def as_totals(classified: DataFrame) -> DataFrame:
+    """Classified differences as input to ``add_up`` again."""
+    package_rows = (F.col("status") != "ledger_only").cast("int").alias("package_rows")
+    return classified.select(*PERIOD_KEY, "package_amount", "ledger_amount", package_rows, "ledger_rows")
+
+
 def differences(package: DataFrame, ledger: DataFrame, grain: str = "day") -> DataFrame:
     """Package minus ledger per key and period, unrounded and with zeros kept.
 

@@ -8,8 +8,9 @@ from tieout.operators.skew import lookup_join
 
 
 def alias_scopes(scope_rows: DataFrame, scope_aliases: DataFrame) -> DataFrame:
-    """Add ``scope_code``, the name that reports use for each row's scope."""
-    return lookup_join(scope_rows, scope_aliases, ["scope_name"], spread_by=["row_idx"]).transform(default_scope)
+    """Add each scope's ``scope_alias``, if it has one, and the ``scope_code`` under which it is reported."""
+    aliased = lookup_join(scope_rows, scope_aliases, ["scope_name"], spread_by=["row_idx"])
+    return aliased.withColumn("scope_alias", F.col("scope_code")).transform(default_scope)
 
 
 def default_scope(rows: DataFrame) -> DataFrame:

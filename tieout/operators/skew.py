@@ -19,6 +19,9 @@ DEFAULT_ROWS_PER_TASK = 100_000
 # unsalted, where adaptive execution can still split it.
 SALTED_KEYS = 256
 
+# The hot keys of a stream cannot be counted in advance, so all its keys are split alike.
+STREAM_PARTS = 8
+
 # What Spark gives as the size of a source that it cannot measure.
 UNKNOWN_SIZE = 2**63 - 1
 
@@ -65,11 +68,18 @@ def lookup_join(
         return facts.join(F.broadcast(lookup), keys, how)
 
     parts = _parts_per_key(facts, keys)
-    if parts is None:
-        return facts.join(lookup, keys, how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*(spread_by or facts.columns)), parts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    salted = facts.withColumn("_salt", _own_salt(parts, spread_by or facts.columns))
+    return salted.join(lookup.withColumn("_salt", _every_salt(parts)), [*keys, "_salt"], how).drop("_salt")
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side. Such a key is joined in a grid of tasks."""
+    if is_small(right):
+        return left.join(F.broadcast(right), list(keys))
+    rows, columns = _parts_per_key(left, keys), _parts_per_key(right, keys)
+    left = left.select("*", _own_salt(rows, left.columns).alias("_row"), _every_salt(columns).alias("_column"))
+    right = right.select("*", _every_salt(rows).alias("_row"), _own_salt(columns, right.columns).alias("_column"))
+    return left.join(right, [*keys, "_row", "_column"]).drop("_row", "_column")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
@@ -87,11 +97,13 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[
     return _by_group_size(rows, keys, by_window, by_join)
 
 
-def with_running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Add the running sum of a non-null value within each group. The order must not have ties.
+def with_running_sum(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str, total_as: str = "_total"
+) -> DataFrame:
+    """Add the running sum of a non-null value within each group, and the group's total if it is given a name.
 
-    A large group is cut into consecutive slices. Each slice is summed in a task of its own and starts
-    from the total of the slices before it.
+    The order must not have ties. A large group is cut into consecutive slices; each is summed in a task
+    of its own and starts from the total of the slices before it.
     """
 
     def up_to_row(*partition: str) -> Column:
@@ -99,22 +111,20 @@ def with_running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
         return F.sum(value).over(frame)
 
     def by_window(small: DataFrame) -> DataFrame:
-        return small.withColumn(name, up_to_row(*keys))
+        return small.withColumns({name: up_to_row(*keys), total_as: F.sum(value).over(Window.partitionBy(*keys))})
 
     def by_slices(large: DataFrame) -> DataFrame:
-        in_order = large.repartitionByRange(*keys, *order)
-        # Slice boundaries are sampled, so they are fixed by writing before anything depends on them.
-        sliced = materialize(in_order.withColumn("_slice", F.struct(*keys, F.spark_partition_id().alias("_no"))), "slices")
-        earlier = Window.partitionBy(*(f"_slice.{key}" for key in keys)).orderBy("_slice._no")
-        starts = (
-            sliced.groupBy("_slice")
-            .agg(F.sum(value).alias("_total"))
-            .select("_slice", (F.sum("_total").over(earlier) - F.col("_total")).alias("_start"))
-        )
+        slice_id = F.struct(F.struct(*keys).alias("group"), F.spark_partition_id().alias("number"))
+        # The boundaries are sampled, so the slices are written down before anything depends on them.
+        sliced = materialize(large.repartitionByRange(*keys, *order).withColumn("_slice", slice_id), "slices")
+        group = Window.partitionBy("_slice.group")
+        start = F.sum("_sum").over(group.orderBy("_slice.number")) - F.col("_sum")
+        sums = sliced.groupBy("_slice").agg(F.sum(value).alias("_sum"))
+        starts = sums.select("_slice", start.alias("_start"), F.sum("_sum").over(group).alias(total_as))
         started = lookup_join(sliced, starts, ["_slice"], spread_by=order)
         return started.withColumn(name, F.col("_start") + up_to_row("_slice")).drop("_slice", "_start")
 
-    return _by_group_size(rows, keys, by_window, by_slices)
+    return _by_group_size(rows, keys, by_window, by_slices).drop("_total")
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -139,13 +149,22 @@ def _by_group_size(
     return for_small(small).unionByName(for_large(large))
 
 
-def _parts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column | None:
-    """An expression for the number of tasks that share a row's key; None if no key needs several."""
-    if facts.isStreaming or is_small(facts):
-        return None
-    hot = _large_keys(facts, keys).orderBy(F.desc("_parts"), "_key").take(SALTED_KEYS)
+def _own_salt(parts: Column, spread_by: Sequence[str]) -> Column:
+    """A salt that depends on the row alone, so that a repeated task sends it to the same place."""
+    return F.pmod(F.hash(*spread_by), parts)
+
+
+def _every_salt(parts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), parts - 1))
+
+
+def _parts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column:
+    """An expression for the number of parts into which a row's key is split: 1 unless the key is hot."""
+    if facts.isStreaming:
+        return F.lit(STREAM_PARTS)
+    hot = [] if is_small(facts) else _large_keys(facts, keys).orderBy(F.desc("_parts"), "_key").take(SALTED_KEYS)
     if not hot:
-        return None
+        return F.lit(1)
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Salts land on tasks by hash, so it takes several per task to fill them evenly.
     entries = ", ".join(f"{key}L, {4 * min(parts, tasks)}" for key, parts in hot)

@@ -10,7 +10,7 @@ from tieout.errors import MissingMonthsError
 from tieout.layouts import ENRICHED_LEDGER_COLUMNS
 from tieout.operators import ledger, package, reconcile, scope
 from tieout.settings import FULL_YEAR, Settings
-from tieout.sources.tables import read_table
+from tieout.sources.tables import conform, read_table
 
 
 class Books:
@@ -31,8 +31,8 @@ class Books:
 
     @classmethod
     def of(cls, settings: Settings = FULL_YEAR, **inputs: DataFrame) -> "Books":
-        """Books over DataFrames, given by input name."""
-        return cls(inputs.__getitem__, settings)
+        """Books over DataFrames, given by input name and cast to the inputs' types."""
+        return cls(lambda name: conform(inputs[name], name), settings)
 
     def replacing(self, settings: Settings | None = None, **inputs: DataFrame) -> "Books":
         """The same books with other settings or with some inputs exchanged."""

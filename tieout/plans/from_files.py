@@ -5,16 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout import layouts
 from tieout.plans.close import ENRICHED_LEDGER, MONTHLY_PACKAGE, RECONCILIATION, Mode
 from tieout.plans.deliveries import FILE_PROBLEMS, Deliveries
-from tieout.settings import Settings
+from tieout.settings import THROUGH_NOVEMBER, Settings
 from tieout.sources import readers
 from tieout.sources.blocks import Decoded
 from tieout.sources.periods import inventory
 from tieout.sources.tables import read_table
 from tieout.storage.outputs import OutputFolder
 
-# December's files arrive with the annual accounts, so a close from files ends with November by default.
-THROUGH_NOVEMBER = Settings(last_month=11)
-
 
 def monthly_package_from_files(
     spark: SparkSession, data_dir: str, settings: Settings = THROUGH_NOVEMBER, output_dir: str | None = None

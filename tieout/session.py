@@ -1,10 +1,11 @@
 """Helpers around the Spark session."""
 
+import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results do not depend on these; they only make runs faster and quieter.
@@ -21,6 +22,11 @@ def session_builder(app_name: str = "tieout") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_CONF)
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's or package's code along with the tasks that use it, so executors need no installed copy."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -50,3 +50,5 @@ class Settings:
 
 
 FULL_YEAR = Settings()
+THIRD_QUARTER = Settings(last_month=9)
+THROUGH_NOVEMBER = Settings(last_month=11)

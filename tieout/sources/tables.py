@@ -3,8 +3,11 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tieout import layouts
+from tieout.errors import MissingColumnsError
 from tieout.functions.amounts import AMOUNT
 
 
@@ -37,3 +40,18 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema, which saves the job that would infer one."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def conform(rows: DataFrame, name: str) -> DataFrame:
+    """Bring any DataFrame to the types of an input table, so that codes held as numbers match as text.
+
+    Optional ledger columns that it lacks are the empty string, as they are for a file. Extra columns stay.
+    """
+    defaults = {**dict.fromkeys(layouts.LEDGER.optional, ""), "received_at": None}
+    given = {field.name: field.dataType for field in rows.schema}
+    differing = [field for field in StructType.fromDDL(SCHEMAS[name]) if given.get(field.name) != field.dataType]
+    missing = [field.name for field in differing if field.name not in given and field.name not in defaults]
+    if missing:
+        raise MissingColumnsError(f"{name} lacks {', '.join(missing)}")
+    values = {field.name: F.col(field.name) if field.name in given else F.lit(defaults[field.name]) for field in differing}
+    return rows.withColumns({field.name: values[field.name].cast(field.dataType) for field in differing})

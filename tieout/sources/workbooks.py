@@ -8,16 +8,14 @@ from collections.abc import Iterable, Iterator
 from itertools import batched, chain
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-import tieout.sources
+from tieout.session import ship_with_tasks
 from tieout.sources.blocks import BLOCKS_SCHEMA, RECORDS_PER_BLOCK
 from tieout.sources.files import spread
 from tieout.sources.xlsx import UNREADABLE, FirstTab
 
-# The decoder travels with its tasks, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(tieout.sources)
+ship_with_tasks(__package__)
 
 Row = tuple[int, list[str | None]]
 

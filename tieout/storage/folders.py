@@ -1,5 +1,8 @@
 """Folder operations on whichever file system Spark is configured for."""
 
+import uuid
+from contextlib import ExitStack
+
 from pyspark.sql import SparkSession
 
 
@@ -51,13 +54,19 @@ class Folder:
         if not self._fs.rename(self._resolve(old), target):
             raise OSError(f"cannot rename {self.path(old)} to {self.path(new)}")
 
-    def make_temporary(self, name: str) -> str:
-        """Create a new subfolder that lasts until the application ends, and return its path."""
-        if self.exists(name):
-            raise FileExistsError(self.path(name))
+    def make_temporary(self, prefix: str, until: ExitStack | None = None) -> str:
+        """Create a subfolder with a new, random name, and return its path.
+
+        It is removed when the stack closes or, without one, when the application ends. This is the only
+        place where the library removes anything.
+        """
+        name = f"{prefix}-{uuid.uuid4().hex}"
         made = self._resolve(name)
         self._fs.mkdirs(made)
-        self._fs.deleteOnExit(made)
+        if until is None:
+            self._fs.deleteOnExit(made)
+        else:
+            until.callback(self._fs.delete, made, True)
         return self.path(name)
 
     def _resolve(self, name: str):

@@ -2,7 +2,9 @@
 
 import re
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,10 +12,20 @@ from tieout.storage.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under ``spark.checkpoint.dir``, which lasts until the application ends."""
-    return Folder(spark, _shared_root(spark)).make_temporary(f"tieout-{purpose}-{uuid.uuid4().hex}")
+    """A new folder under ``spark.checkpoint.dir``, which lasts until the application or the scope ends."""
+    return Folder(spark, _shared_root(spark)).make_temporary(f"tieout-{purpose}", until=_scope.get())
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that this thread makes inside the block at its end; for long-lived applications."""
+    with ExitStack() as made:
+        made.callback(_scope.reset, _scope.set(made))
+        yield
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
