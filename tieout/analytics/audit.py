@@ -3,12 +3,13 @@
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.amounts import TOTAL
 from tieout.layouts import BOOK_ORDER, LINE_ID
-from tieout.operators.skew import with_group_totals, with_position, with_running_sum
+from tieout.operators.skew import lookup_join, with_position, with_running_sum
+from tieout.storage.scratch import materialize
 
 
 def monetary_unit_sample(postings: DataFrame, points: int = 25) -> DataFrame:
@@ -35,26 +36,26 @@ def anomaly_scores(ledger: DataFrame) -> DataFrame:
     The habits are frequencies among the unit's own postings: of the group account, of the user, of the
     timing (weekend or not, and the delay until entry), and, within the account, of the sign and order
     of magnitude of the amount. Each gives ``-log2(frequency)`` bits; ``score`` is their sum, ``reason``
-    the largest of them, and ``rank_no`` 1 marks the unit's most unusual line.
+    the largest of them, and ``rank_no`` 1 marks the unit's most unusual line. The ledger must have
+    each line once.
     """
-    delay = F.datediff("entered_on", "pe")
+    delay = _band(F.datediff("entered_on", "pe"), 4).alias("delay")
+    # As structs, the traits also match where an account, user or date is null.
     traits = {
-        "magnitude": _band(F.col("p_amount").cast("double"), 10),
-        "timing": F.struct((F.weekday("entered_on") >= 5).alias("on_weekend"), _band(delay, 4).alias("delay")),
+        "amount": F.struct("ru", "ac", _band(F.col("p_amount").cast("double"), 10).alias("magnitude")),
+        "timing": F.struct("ru", (F.weekday("entered_on") >= 5).alias("on_weekend"), delay),
+        "user": F.struct("ru", "user_name"),
     }
     shown = (*LINE_ID, "ru", "scope_code", "ac", "gl_account", "user_name", "pe", "entered_on", "p_amount")
-    # An account that is mapped twice to the same group account is still one posting.
-    lines = ledger.where(F.isnotnull("ru")).select(*shown).distinct().withColumns(traits)
+    lines = materialize(ledger.where(F.isnotnull("ru")).select(*shown), "postings").withColumns(traits)
 
-    alike = {
-        "unit": ["ru"],
-        "account": ["ru", "ac"],
-        "amount": ["ru", "ac", "magnitude"],
-        "user": ["ru", "user_name"],
-        "timing": ["ru", "timing"],
-    }
-    for name, keys in alike.items():
-        lines = with_group_totals(lines, keys, {f"{name}_lines": F.count("*")})
+    habits = {name: lines.groupBy(name).agg(F.count("*").alias(f"{name}_lines")) for name in traits}
+    # An account has a few dozen magnitudes at most, and a unit as many timings, so these windows are small.
+    per_account, per_unit = Window.partitionBy("amount.ru", "amount.ac"), Window.partitionBy("timing.ru")
+    habits["amount"] = habits["amount"].withColumn("account_lines", F.sum("amount_lines").over(per_account))
+    habits["timing"] = habits["timing"].withColumn("unit_lines", F.sum("timing_lines").over(per_unit))
+    for name, counts in habits.items():
+        lines = lookup_join(lines, counts, [name], spread_by=LINE_ID)
 
     among = {"account": "unit", "amount": "account", "user": "unit", "timing": "unit"}
     bits = {name: F.log2(F.col(f"{base}_lines") / F.col(f"{name}_lines")) for name, base in among.items()}
@@ -65,7 +66,7 @@ def anomaly_scores(ledger: DataFrame) -> DataFrame:
         reduce(add, bits.values()).alias("score"),
         reason["name"].alias("reason"),
     )
-    ranked = with_position(scored.withColumn("usualness", -F.col("score")), ["ru"], ["usualness", *LINE_ID, "ac"], "rank_no")
+    ranked = with_position(scored.withColumn("usualness", -F.col("score")), ["ru"], ["usualness", *LINE_ID], "rank_no")
     return ranked.drop("usualness")
 
 

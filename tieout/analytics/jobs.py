@@ -1,6 +1,7 @@
 """The analytical reviews as jobs over the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tieout.analytics import account_suggestions, audit, peers, profiles, trends
 from tieout.plans.books import Books
@@ -30,7 +31,9 @@ def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posting_anomaly_scores(spark: SparkSession, data_dir: str, settings: Settings = FULL_YEAR) -> DataFrame:
     """Rank each unit's postings by how unusual their account, amount, user and timing are."""
-    return audit.anomaly_scores(Books.open(spark, data_dir, settings).scoped_postings)
+    books = Books.open(spark, data_dir, settings)
+    one_account_each = books.input("account_map").groupBy("sap_local").agg(F.min("sap_cons").alias("sap_cons"))
+    return audit.anomaly_scores(books.replacing(account_map=one_account_each).scoped_postings)
 
 
 def movement_outliers(spark: SparkSession, data_dir: str, settings: Settings = FULL_YEAR) -> DataFrame:

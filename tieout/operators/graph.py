@@ -55,7 +55,7 @@ def _contract(edges: DataFrame, pass_no: int) -> DataFrame:
     in_order = materialize(edges.distinct(), "edges").orderBy("source", "target")
     ranked = in_order.select("*", *(F.xxhash64(F.lit(pass_no), end).alias(f"{end}_rank") for end in in_order.columns))
     roots = ranked.mapInArrow(contract_slices, "node string, root string").distinct()
-    return materialize(with_group_totals(materialize(roots, "roots"), ["node"], {"component": F.min("root")}), "roots")
+    return materialize(with_group_totals(roots, ["node"], {"component": F.min("root")}), "roots")
 
 
 def _slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:

@@ -19,8 +19,12 @@ def reject_reason() -> Column:
     """The first thing that makes a raw line unusable; null for a valid line. A null amount is valid."""
     date = F.col("posting_date")
     reason = F.when(date.isNull(), "missing_date").when(parse_date(date).isNull(), "bad_date")
+    checked = F.lit(None)
     for column in LEDGER_AMOUNTS:
-        reason = reason.when(~is_plain_number(without_separators(F.col(column))), f"bad_{column}")
+        amount = F.col(column)
+        # The amounts of a line are mostly the same text, which then needs checking only once.
+        is_bad = ~amount.eqNullSafe(checked) & ~is_plain_number(without_separators(amount))
+        reason, checked = reason.when(is_bad, f"bad_{column}"), amount
     return reason
 
 

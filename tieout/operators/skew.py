@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.storage.scratch import materialize
+from tieout.storage.sizes import is_small
 
 ROWS_PER_TASK_SETTING = "spark.tieout.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
@@ -22,8 +23,8 @@ SALTED_KEYS = 256
 # The hot keys of a stream cannot be counted in advance, so all its keys are split alike.
 STREAM_PARTS = 8
 
-# What Spark gives as the size of a source that it cannot measure.
-UNKNOWN_SIZE = 2**63 - 1
+# Derived keys can compress so well that a table's size on disk says too little about its size in memory.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -31,18 +32,6 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
-def source_bytes(rows: DataFrame) -> int:
-    """The size of everything the rows are read from. A source of unknown size counts as huge."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size()))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows' sources together are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return not rows.isStreaming and source_bytes(rows) <= threshold
-
-
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -62,9 +51,11 @@ def lookup_join(
             lets Spark prune the others.
     """
     keys = list(keys)
-    if not is_small(lookup):
+    fits = is_small(lookup)
+    if not fits:
         lookup = materialize(lookup, "lookup")
-    if is_small(lookup):
+        fits = is_small(lookup) and lookup.count() <= MAX_BROADCAST_ROWS
+    if fits:
         return facts.join(F.broadcast(lookup), keys, how)
 
     parts = _parts_per_key(facts, keys)
@@ -141,6 +132,7 @@ def _by_group_size(
     """Treat the groups that fit into one task in one way, and the others in another."""
     if is_small(rows):
         return for_small(rows)
+    rows = materialize(rows, "groups")
     large_keys = materialize(_large_keys(rows, keys).select("_key"), "large-keys")
     if large_keys.isEmpty():
         return for_small(rows)

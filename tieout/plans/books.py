@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.errors import MissingMonthsError
-from tieout.layouts import ENRICHED_LEDGER_COLUMNS
+from tieout.layouts import ENRICHED_LEDGER_COLUMNS, LINE_ID
 from tieout.operators import ledger, package, reconcile, scope
 from tieout.settings import FULL_YEAR, Settings
 from tieout.sources.tables import conform, read_table
+from tieout.storage.sizes import on_all_cores
 
 
 class Books:
@@ -65,7 +66,7 @@ class Books:
     @cached_property
     def postings(self) -> DataFrame:
         """The valid ledger lines of all months, typed."""
-        return ledger.clean(self.input("ledger_lines"))
+        return ledger.clean(on_all_cores(self.input("ledger_lines"), *LINE_ID))
 
     @cached_property
     def ledger_rejects(self) -> DataFrame:

@@ -5,11 +5,13 @@ from dataclasses import replace
 from enum import IntEnum
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import TOTAL, total
+from tieout.functions.amounts import total
 from tieout.layouts import LINE_ID, POSTING_COLUMNS
+from tieout.operators import reconcile
 from tieout.plans.books import Books
 from tieout.session import concurrently
 from tieout.settings import FULL_YEAR, Settings
@@ -34,9 +36,13 @@ OUTPUTS = {
     Mode.LEDGER: (ENRICHED_LEDGER,),
 }
 
+_STOCK = pa.struct(
+    {"run_no": pa.int32(), "output_name": pa.string(), "row_count": pa.int64(), "amount": pa.decimal128(38, 6)}
+)
+
 
 def run_close(spark: SparkSession, books: Books, mode: int, output_dir: str | None = None) -> dict[str, DataFrame]:
-    """Publish the outputs of one mode, and return their rows by kind.
+    """Publish the outputs of one mode, and return them by kind, as read back from their files.
 
     Each output wholly replaces its predecessor, and the outputs of other modes stay. Ledger lines that
     cannot be read go to the ``ledger_rejects`` table. An unknown mode does nothing.
@@ -51,12 +57,20 @@ def run_close(spark: SparkSession, books: Books, mode: int, output_dir: str | No
         books.require_ledger_months()
 
     folder = OutputFolder(spark, output_dir, books.settings.year)
-    results = {kind: getattr(books, kind) for kind in kinds}
-    writes = [partial(folder.publish_csv, kind, rows) for kind, rows in results.items()]
+    writes = {}
     if ENRICHED_LEDGER in kinds:
-        writes.append(partial(folder.publish_table, LEDGER_REJECTS, books.ledger_rejects))
-    concurrently(spark, *writes)
-    return results
+        writes[ENRICHED_LEDGER] = partial(folder.publish_csv, ENRICHED_LEDGER, books.enriched_ledger)
+        writes[LEDGER_REJECTS] = partial(folder.publish_table, LEDGER_REJECTS, books.ledger_rejects)
+    if MONTHLY_PACKAGE in kinds:
+        writes[MONTHLY_PACKAGE] = partial(folder.publish_csv, MONTHLY_PACKAGE, books.monthly_package)
+    published = dict(zip(writes, concurrently(spark, *writes.values())))
+
+    if RECONCILIATION in kinds:
+        # Built from the two published outputs, it agrees with them by construction and repeats none of their joins.
+        package, ledger = published[MONTHLY_PACKAGE], published[ENRICHED_LEDGER]
+        rows = reconcile.stack(ledger, reconcile.differences(package, ledger, books.settings.grain))
+        published[RECONCILIATION] = folder.publish_csv(RECONCILIATION, rows)
+    return published
 
 
 def monthly_package(
@@ -123,6 +137,6 @@ def run_close_modes(
 
     for run_no, (mode, last_month) in enumerate(runs, start=1):
         written = run_close(spark, books.replacing(replace(settings, last_month=last_month)), mode, output_dir)
-        schemas |= {kind: rows.schema for kind, rows in written.items()}
+        schemas |= {kind: written[kind].schema for kind in OUTPUTS.get(mode, ())}
         stock += concurrently(spark, *(partial(take_stock, run_no, kind) for kind in schemas if folder.holds(kind)))
-    return spark.createDataFrame(stock, f"run_no int, output_name string, row_count bigint, amount {TOTAL}")
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(stock, _STOCK)))

@@ -8,11 +8,15 @@ Files are UTF-8 with an optional byte order mark and any line ending. A quoted f
 separators, doubled quotes and line breaks. Blank lines are no records.
 """
 
+import codecs
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.sources.blocks import RECORDS_PER_BLOCK, named_headers
-from tieout.sources.files import spread
+from tieout.storage.sizes import for_decoding
+
+_BYTE_ORDER_MARK = codecs.BOM_UTF8.decode()
 
 # All quantifiers are possessive, so matching takes linear time and no stack, however long a field is.
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
@@ -32,7 +36,7 @@ def csv_blocks(files: DataFrame, separator: str) -> DataFrame:
 
     records = F.transform(_records("block", separator), describe)
     data_records = F.transform(F.filter(records, lambda record: record["row_idx"] >= 0), check)
-    blocks = spread(_cut(files, separator), "file_path", "block_no")
+    blocks = for_decoding(_cut(files, separator), "file_path", "block_no")
     return blocks.select("file_path", "block_no", "error", "header", data_records.alias("records"))
 
 
@@ -55,7 +59,7 @@ def csv_sizes(files: DataFrame, separator: str) -> DataFrame:
 
 
 def _opened(files: DataFrame, separator: str) -> DataFrame:
-    text = F.ltrim(F.try_validate_utf8(F.col("content").cast("string")), F.lit("﻿"))
+    text = F.ltrim(F.try_validate_utf8(F.col("content").cast("string")), F.lit(_BYTE_ORDER_MARK))
     with_text = files.select("file_path", text.alias("text"))
     with_first = with_text.withColumn("first", F.regexp_substr("text", F.lit(_record_pattern(separator))))
     error = F.when(F.isnull("text"), "not UTF-8 text").when(F.isnull("header"), "no header")

@@ -6,12 +6,8 @@ Every reader takes files in this form, so it serves a folder and an archive tabl
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.operators.skew import UNKNOWN_SIZE, source_bytes
 from tieout.storage.folders import Folder
 
-# Decoding costs far more per byte than scanning, so a task gets less than a usual input split.
-_BYTES_PER_TASK = 8 << 20
-
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
     """All files below a folder, with paths relative to it. Contents are read only where they are used."""
@@ -37,10 +33,3 @@ def folder_name(path: str = "file_path") -> Column:
 def csv_files(files: DataFrame) -> DataFrame:
     """The files that have ``csv`` in their name."""
     return files.where(file_name().contains("csv"))
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal files, or blocks of them, out to enough tasks for decoding."""
-    size = source_bytes(rows)
-    wanted = 0 if size >= UNKNOWN_SIZE else size // _BYTES_PER_TASK
-    return rows.repartition(max(wanted, rows.sparkSession.sparkContext.defaultParallelism), *keys)

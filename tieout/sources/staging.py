@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from tieout.operators.skew import lookup_join
 from tieout.sources.delimited import csv_sizes
-from tieout.sources.files import csv_files, read_folder, spread
+from tieout.sources.files import csv_files, read_folder
 from tieout.sources.readers import COMMA
 from tieout.sources.workbooks import describe, each_file, header_and_rows
 from tieout.sources.xlsx import UNREADABLE
 from tieout.storage.folders import Folder
 from tieout.storage.scratch import materialize, scratch_folder
+from tieout.storage.sizes import for_decoding
 
 _CONVERTED = pa.schema({"file_path": pa.string(), "staged_path": pa.string(), "error": pa.string()})
 
@@ -106,7 +107,7 @@ class StagingArea:
                 yield pa.record_batch([[path], [target], [error]], schema=_CONVERTED)
 
         chosen = lookup_join(workbooks, wanted.select("file_path"), ["file_path"], "left_semi")
-        tasks = spread(chosen.select("file_path", staged_path(), "content"), "file_path")
+        tasks = for_decoding(chosen.select("file_path", staged_path(), "content"), "file_path")
         # Writing the outcome down keeps later readers from running the conversion again.
         return materialize(tasks.mapInArrow(convert_files, "file_path string, staged_path string, error string"), "staged")
 

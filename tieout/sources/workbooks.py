@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from tieout.session import ship_with_tasks
 from tieout.sources.blocks import BLOCKS_SCHEMA, RECORDS_PER_BLOCK
-from tieout.sources.files import spread
 from tieout.sources.xlsx import UNREADABLE, FirstTab
+from tieout.storage.sizes import for_decoding
 
 ship_with_tasks(__package__)
 
@@ -59,7 +59,7 @@ def _decode(files: DataFrame, with_rows: bool) -> DataFrame:
         for path, content in each_file(batches):
             yield from _blocks(path, content, with_rows)
 
-    return spread(files.select("file_path", "content"), "file_path").mapInArrow(decode_files, BLOCKS_SCHEMA)
+    return for_decoding(files.select("file_path", "content"), "file_path").mapInArrow(decode_files, BLOCKS_SCHEMA)
 
 
 def _blocks(path: str, content: bytes, with_rows: bool) -> list[pa.RecordBatch]:

@@ -7,10 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tieout.operators.skew import source_bytes
 from tieout.sources.tables import read_table, table_path
 from tieout.storage.outputs import OutputFolder
 from tieout.storage.scratch import scratch_scope
+from tieout.storage.sizes import source_bytes
 
 _BYTES_PER_REPLAYED_FILE = 512 << 10
 
