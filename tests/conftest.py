@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import write_awkward_tables
 from tests.support import spark_conf
 from tieout.operators.skew import ROWS_PER_TASK_SETTING
 from tieout.session import session_builder
@@ -38,6 +39,11 @@ def medium_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make every operator take the route meant for large, skewed data."""

@@ -1,8 +1,19 @@
 """A group's monthly financial close on Spark: package, ledger and the reconciliation between them."""
 
-from tieout.errors import CloseError, MissingMonthsError, OutOfBalanceError
+from tieout.errors import CloseError, MissingColumnsError, MissingMonthsError, OutOfBalanceError
 from tieout.plans.books import Books
 from tieout.plans.close import Mode, run_close
+from tieout.plans.deliveries import Deliveries
 from tieout.settings import Settings
 
-__all__ = ["Books", "CloseError", "MissingMonthsError", "Mode", "OutOfBalanceError", "Settings", "run_close"]
+__all__ = [
+    "Books",
+    "CloseError",
+    "Deliveries",
+    "MissingColumnsError",
+    "MissingMonthsError",
+    "Mode",
+    "OutOfBalanceError",
+    "Settings",
+    "run_close",
+]

@@ -6,7 +6,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import TOTAL
+from tieout.functions.amounts import TOTAL, whole_quotient
 from tieout.layouts import BOOK_ORDER, LINE_ID
 from tieout.operators.skew import lookup_join, with_position, with_running_sum
 from tieout.storage.scratch import materialize
@@ -24,7 +24,7 @@ def monetary_unit_sample(postings: DataFrame, points: int = 25) -> DataFrame:
     unit_total = F.col("unit_total").cast(TOTAL)
 
     def points_up_to(position: Column) -> Column:
-        return F.call_function("div", position * (2 * points) + unit_total, unit_total * 2)
+        return whole_quotient(position * (2 * points) + unit_total, unit_total * 2)
 
     hits = (points_up_to(F.col("reach")) - points_up_to(F.col("reach") - size)).cast("int")
     return laid_out.select(*lines.columns, hits.alias("hits"), unit_total.alias("unit_total")).where(F.col("hits") > 0)

@@ -11,6 +11,7 @@ from string import Template
 from tieout.settings import FULL_YEAR, Settings
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+NAMES = frozenset(_FILES)
 
 
 def definition(name: str, settings: Settings = FULL_YEAR) -> str:

@@ -42,21 +42,31 @@ def to_cents(amount: Column | str) -> Column:
 def prorate(amount: Column, weight: Column, total_weight: Column) -> Column:
     """``amount * weight / total_weight``, cut toward zero to cents; 0 if the total weight is 0.
 
-    The product of two amounts can exceed the 38 digits of a decimal, and a rounded quotient can cross
-    a cent. So this is a long division over the amount's digits, six at a time, which is exact.
+    Decimal division rounds, and a rounded quotient can cross a cent, so only whole quotients are taken.
     """
-    digits = F.lpad(_millionths(F.abs(amount)).cast("string"), 42, "0")
-    digit_groups = F.regexp_extract_all(digits, F.lit("[0-9]{6}"), 0)
+    size = F.abs(amount)
+    product = size.cast("decimal(18,6)") * weight.cast("decimal(18,6)")
+    cents = F.when(
+        F.greatest(size, total_weight) < 10**12, whole_quotient(product, total_weight.cast("decimal(18,6)") / 100)
+    ).otherwise(F.floor(_long_division(size, weight, total_weight) / 10_000))
+    return or_zero(F.when(total_weight != 0, cents / F.when(amount < 0, -100).otherwise(100)))
+
+
+def whole_quotient(dividend: Column, divisor: Column) -> Column:
+    """How often the divisor fits into the dividend, without any rounding."""
+    return F.call_function("div", dividend, divisor)
+
+
+def _long_division(size: Column, weight: Column, total_weight: Column) -> Column:
+    """The share in whole millionths, for a product beyond a decimal's 38 digits: six digits at a time."""
+    digit_groups = F.regexp_extract_all(F.lpad(_millionths(size).cast("string"), 42, "0"), F.lit("[0-9]{6}"), 0)
     numerator, denominator = _millionths(weight), _millionths(total_weight)
 
     def bring_down(so_far: Column, group: Column) -> Column:
         dividend = so_far["remainder"] * _MILLION + group.cast("int") * numerator
-        quotient = so_far["quotient"] * _MILLION + F.call_function("div", dividend, denominator)
-        return _division(quotient, dividend % denominator)
+        return _division(so_far["quotient"] * _MILLION + whole_quotient(dividend, denominator), dividend % denominator)
 
-    millionths = F.aggregate(digit_groups, _division(F.lit(0), F.lit(0)), bring_down, lambda end: end["quotient"])
-    share = F.floor(millionths / _MILLION, 2) * F.when(amount < 0, -1).otherwise(1)
-    return or_zero(F.when(total_weight != 0, share))
+    return F.aggregate(digit_groups, _division(F.lit(0), F.lit(0)), bring_down, lambda end: end["quotient"])
 
 
 def _millionths(amount: Column) -> Column:

@@ -14,6 +14,9 @@ from tieout.layouts import LEDGER_AMOUNTS, LEDGER_TO_PACKAGE, LINE_ID, UNIT_ATTR
 from tieout.operators.scope import default_scope
 from tieout.operators.skew import lookup_join
 
+# The columns of a raw line that cleaning needs; any others pass through.
+CLEANED_COLUMNS = (*LINE_ID, *LEDGER_AMOUNTS, "company_code", "trading_partner", "posting_date", "entry_date")
+
 
 def reject_reason() -> Column:
     """The first thing that makes a raw line unusable; null for a valid line. A null amount is valid."""

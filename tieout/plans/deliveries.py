@@ -13,7 +13,7 @@ from tieout.session import concurrently
 from tieout.settings import FULL_YEAR, Settings
 from tieout.sources import readers
 from tieout.sources.blocks import PROBLEM_COLUMNS, Decoded
-from tieout.sources.files import read_folder
+from tieout.sources.files import read_folder, read_folder_in_pieces
 from tieout.sources.periods import inventory
 from tieout.sources.staging import StagingArea
 from tieout.sources.tables import read_table
@@ -58,7 +58,14 @@ class Deliveries:
     ) -> "Deliveries":
         """Files in folders, given by kind. Only the kinds that the mode reads are needed."""
         tables = {"scope_aliases": scope_aliases, "staged_files": None}
-        return cls(spark, lambda name: tables[name] if name in tables else read_folder(spark, folders[name]), staging_dir)
+
+        def load(name: str) -> DataFrame | None:
+            if name in tables:
+                return tables[name]
+            # Only a snapshot can be of any size; the other files are workbooks, or made from one.
+            return (read_folder_in_pieces if name == "package_files" else read_folder)(spark, folders[name])
+
+        return cls(spark, load, staging_dir)
 
     @cached_property
     def staging(self) -> StagingArea:

@@ -16,8 +16,8 @@ RECORDS_PER_BLOCK = 2_000
 
 # An unreadable file is a single block with an ``error``. A record that does not fit the header has
 # its raw text in ``malformed``.
-RECORDS_TYPE = "array<struct<row_idx: bigint, cells: array<string>, malformed: string>>"
-BLOCKS_SCHEMA = f"file_path string, block_no int, error string, header array<string>, records {RECORDS_TYPE}"
+_RECORDS = "array<struct<row_idx: bigint, cells: array<string>, malformed: string>>"
+BLOCKS_SCHEMA = f"file_path string, block_no int, error string, header array<string>, records {_RECORDS}"
 
 PROBLEM_COLUMNS = ("file_path", "row_idx", "problem", "detail")
 
@@ -51,15 +51,16 @@ def bind(blocks: DataFrame, layout: Layout) -> Decoded:
     header = F.col("header")
     missing = F.array_except(F.lit(layout.required_headers), header)
     file_problem = F.when(F.isnotnull("error"), "unreadable").when(F.size(missing) > 0, "missing_columns")
-    one_empty_record = F.array(F.lit(None)).cast(RECORDS_TYPE)
     located = blocks.select(
         "file_path",
-        file_problem.alias("problem"),
+        F.when(F.col("block_no") == 0, file_problem).alias("problem"),
         F.coalesce("error", F.array_join(missing, "; ")).alias("detail"),
         F.transform(F.lit(list(layout.headers.values())), lambda text: F.array_position(header, text)).alias("at"),
-        F.when(file_problem.isNull(), F.col("records")).when(F.col("block_no") == 0, one_empty_record).alias("records"),
+        F.when(file_problem.isNull(), F.col("records")).alias("records"),
     )
-    records = located.select("file_path", "problem", "detail", "at", F.inline("records"))
+    # A plain inline would make Spark test for empty blocks ahead of the shuffle, and so parse every file there.
+    records = located.select("file_path", "problem", "detail", "at", F.inline_outer("records"))
+    records = records.where(F.isnotnull("row_idx") | F.isnotnull("problem"))
 
     def cell(position: Column) -> Column:
         text = F.get("cells", position.cast("int") - 1)

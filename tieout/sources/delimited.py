@@ -9,6 +9,7 @@ separators, doubled quotes and line breaks. Blank lines are no records.
 """
 
 import codecs
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from tieout.sources.blocks import RECORDS_PER_BLOCK, named_headers
 from tieout.storage.sizes import for_decoding
 
+UNCUT_BYTES = 1 << 20
+
 _BYTE_ORDER_MARK = codecs.BOM_UTF8.decode()
 
 # All quantifiers are possessive, so matching takes linear time and no stack, however long a field is.
@@ -67,8 +70,13 @@ def _opened(files: DataFrame, separator: str) -> DataFrame:
 
 
 def _cut(files: DataFrame, separator: str) -> DataFrame:
+    """One row per block of whole records. A small file is a single block, however many records it has."""
     pattern = rf"(?:{_record_pattern(separator)}[\r\n]*+){{1,{RECORDS_PER_BLOCK}}}+"
-    blocks = F.when(F.isnull("error"), F.regexp_extract_all("text", F.lit(pattern), 0)).otherwise(F.lit([""]))
+    blocks = (
+        F.when(F.isnotnull("error"), F.lit([""]))
+        .when(F.octet_length("text") <= UNCUT_BYTES, F.array("text"))
+        .otherwise(F.regexp_extract_all("text", F.lit(pattern), 0))
+    )
     return _opened(files, separator).select(
         "file_path", "error", "header", F.posexplode(blocks).alias("block_no", "block")
     )
@@ -78,26 +86,20 @@ def _records(text: str, separator: str) -> Column:
     return F.regexp_extract_all(text, F.lit(_record_pattern(separator)), 0)
 
 
-def _cells(record: Column, separator: str) -> Column:
-    """A record's fields without their quoting; null if a quote is never closed."""
-
-    def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-    each_field = F.lit(f"[{separator}]({_field_pattern(separator)})")
-    fields = F.regexp_extract_all(F.concat(F.lit(separator), record), each_field, 1)
-    is_closed = record.rlike(rf"\A{_record_pattern(separator, closed=True)}\z")
-    plain = F.split(record, separator if separator in ",;\t" else f"[{separator}]")
-    return F.when(~record.contains('"'), plain).when(is_closed, F.transform(fields, unquote))
+def _record_pattern(separator: str) -> str:
+    """A quote is special only at the start of a field. One that is never closed runs to the end of the file."""
+    return rf'(?:[^"\r\n]++|(?<![^{separator}\r\n])"{_INSIDE_QUOTES}"?+|")++'
 
 
-def _field_pattern(separator: str, closed: bool = False) -> str:
-    """A quote is special only at the start of a field. Unless ``closed``, an open one runs to the end."""
-    quoted = f'"{_INSIDE_QUOTES}"' + ("" if closed else "?+")
-    return rf'(?>{quoted}|(?!"))[^{separator}\r\n]*+'
+def _cells(record: Column, separator: str) -> Column:
+    """A record's fields without their quoting; null if a quote is never closed."""
 
+    def unquote(text: Column) -> Column:
+        inside, after = (F.regexp_extract(text, rf'(?s)\A"({_INSIDE_QUOTES})"(.*)', group) for group in (1, 2))
+        return F.when(text.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(text)
 
-def _record_pattern(separator: str, closed: bool = False) -> str:
-    field = _field_pattern(separator, closed)
-    return rf"(?=[^\r\n]){field}(?:[{separator}]{field})*+"
+    field = rf'[{separator}]((?>"{_INSIDE_QUOTES}"|(?!"))[^{separator}]*+)'
+    separated = F.concat(F.lit(separator), record)
+    quoted = F.transform(F.regexp_extract_all(separated, F.lit(field), 1), unquote)
+    plain = F.split(record, re.escape(separator))
+    return F.when(~record.contains('"'), plain).when(separated.rlike(rf"\A(?:{field})++\z"), quoted)

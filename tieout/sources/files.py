@@ -3,21 +3,56 @@
 Every reader takes files in this form, so it serves a folder and an archive table alike.
 """
 
+import io
+import re
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.session import ship_with_tasks
 from tieout.storage.folders import Folder
+from tieout.storage.sizes import for_decoding
+
+ship_with_tasks(__package__)
+
+PIECE_BYTES = 32 << 20
 
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """All files below a folder, with paths relative to it. Contents are read only where they are used."""
-    root = Folder(spark, path).uri
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return files.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
+    """All files below a folder, with paths relative to it. Contents are read only where they are used.
+
+    Spark skips names that start with ``_`` or ``.``, and refuses the content of a file above 2 GB.
+    """
+    return _listing(spark, path).select("file_path", "modified_at", "content")
+
+
+def read_folder_in_pieces(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Like ``read_folder``, for CSV files of any size that have one record per line.
+
+    A file larger than a piece gives several rows, each read by a task of its own and made of the file's
+    header line and a range of whole lines. Record positions then count from the start of each piece.
+    """
+
+    @F.arrow_udf("binary")
+    def read_pieces(uris: pa.Array, starts: pa.Array) -> pa.Array:
+        ranges = zip(uris.to_pylist(), starts.to_pylist())
+        return pa.array([_read_piece(uri, start, start + piece_bytes) for uri, start in ranges], pa.binary())
+
+    files, length = _listing(spark, path), F.col("length")
+    whole = files.where(length <= piece_bytes).select("file_path", "modified_at", "content")
+    large = files.where(length > piece_bytes).drop("content")
+    if large.isEmpty():
+        return whole
+    pieces = for_decoding(large.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1, F.lit(piece_bytes)))), "path", "start")
+    return whole.union(pieces.select("file_path", "modified_at", read_pieces("path", "start")))
+
+
+def open_file_system(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path of a Hadoop URI, for use inside a Python task."""
+    return FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", uri), safe=":/@"))
 
 
 def file_name(path: str = "file_path") -> Column:
@@ -33,3 +68,23 @@ def folder_name(path: str = "file_path") -> Column:
 def csv_files(files: DataFrame) -> DataFrame:
     """The files that have ``csv`` in their name."""
     return files.where(file_name().contains("csv"))
+
+
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    root = Folder(spark, path).uri
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    relative = F.when(F.col("path") == root, file_name("path")).otherwise(F.substr("path", F.lit(len(root) + 2)))
+    return files.withColumn("file_path", relative).withColumnRenamed("modificationTime", "modified_at")
+
+
+def _read_piece(uri: str, start: int, end: int) -> bytes:
+    """The header line, and the other lines that begin within a range of bytes."""
+    file_system, path = open_file_system(uri)
+    with io.BufferedReader(file_system.open_input_file(path)) as file:
+        header = file.readline()
+        if start > len(header):
+            file.seek(start - 1)
+            file.readline()
+        if file.tell() >= end:
+            return header
+        return header + file.read(end - 1 - file.tell()) + file.readline()

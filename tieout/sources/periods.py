@@ -36,7 +36,7 @@ def inventory(files_by_kind: Mapping[str, DataFrame], months: Sequence[int] = MO
         .withColumn("kind", F.explode(F.lit(list(files_by_kind))))
         .withColumn("file_month", F.explode(F.lit(list(months))))
     )
-    count = F.count("file_path")
+    count = F.count_distinct("file_path")
     status = F.when(count == 0, "missing").when(count == 1, "ok").otherwise("duplicate")
     return (
         found.unionByName(expected, allowMissingColumns=True)

@@ -6,7 +6,6 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tieout.operators.skew import lookup_join
 from tieout.sources.delimited import csv_sizes
-from tieout.sources.files import csv_files, read_folder
+from tieout.sources.files import csv_files, open_file_system, read_folder
 from tieout.sources.readers import COMMA
 from tieout.sources.workbooks import describe, each_file, header_and_rows
 from tieout.sources.xlsx import UNREADABLE
@@ -97,11 +96,10 @@ class StagingArea:
         )
 
     def _convert(self, workbooks: DataFrame, wanted: DataFrame) -> DataFrame:
-        # Arrow names the S3 scheme differently from Hadoop.
-        folder_uri = quote(re.sub(r"\As3a:", "s3:", self._folder.uri), safe=":/@")
+        folder_uri = self._folder.uri
 
         def convert_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, folder = FileSystem.from_uri(folder_uri)
+            file_system, folder = open_file_system(folder_uri)
             for path, target, content in each_file(batches):
                 error = _convert_one(content, file_system, folder, target)
                 yield pa.record_batch([[path], [target], [error]], schema=_CONVERTED)

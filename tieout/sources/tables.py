@@ -1,7 +1,8 @@
 """The input tables of a data folder, each stored as ``<name>.parquet``."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -42,6 +43,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def alias_table(spark: SparkSession, aliases: Mapping[str, str]) -> DataFrame:
+    """The ``scope_aliases`` input, from scope names and the codes that reports use for them."""
+    columns = {"scope_name": list(aliases), "scope_code": list(aliases.values())}
+    return spark.createDataFrame(pa.table({name: pa.array(values, pa.string()) for name, values in columns.items()}))
+
+
 def conform(rows: DataFrame, name: str) -> DataFrame:
     """Bring any DataFrame to the types of an input table, so that codes held as numbers match as text.
 

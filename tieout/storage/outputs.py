@@ -49,9 +49,9 @@ class OutputFolder:
         self._publish(kind, writer.csv)
         return self.read_csv(kind, rows.schema)
 
-    def publish_table(self, kind: str, rows: DataFrame) -> DataFrame:
+    def publish_table(self, kind: str, rows: DataFrame, **options: str | int) -> DataFrame:
         """Replace an output by the rows, as Parquet, and return it as written."""
-        self._publish(kind, rows.write.parquet)
+        self._publish(kind, rows.write.options(**options).parquet)
         return self._spark.read.schema(rows.schema).parquet(self.path(kind))
 
     def read_csv(self, kind: str, schema: StructType) -> DataFrame:

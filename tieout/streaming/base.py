@@ -2,7 +2,7 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,6 +18,9 @@ _BYTES_PER_REPLAYED_FILE = 512 << 10
 class StreamingJob(ABC):
     """A stream, and the folder in which its checkpoint and its results are kept."""
 
+    # The columns of the stream that the job reads.
+    reads: Sequence[str] = ("*",)
+
     def __init__(self, source: DataFrame, folder: str):
         self.spark = source.sparkSession
         self.source = source
@@ -60,18 +63,20 @@ def for_each_batch(rows: DataFrame, store: Callable[[DataFrame, str], object]) -
     return rows.writeStream.foreachBatch(run)
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = 3) -> DataFrame:
-    """An input table as a stream of several batches, for backfilling a job.
+def replay_table(
+    spark: SparkSession, data_dir: str, name: str, folder: str, columns: Sequence[str] = ("*",), batches: int = 3
+) -> DataFrame:
+    """Columns of an input table as a stream of several batches, for backfilling a job.
 
     Batches are made of whole files. A table with too few is first split, once, into a copy in the folder.
     """
-    rows, path = read_table(spark, data_dir, name), table_path(data_dir, name)
+    rows, path = read_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
     if len(rows.inputFiles()) < max(batches, 2):
         landing = OutputFolder(spark, f"{folder}/landing")
         if not landing.holds(name):
-            files_per_batch = math.ceil(source_bytes(rows) / batches / _BYTES_PER_REPLAYED_FILE)
-            files_per_batch = max(1, min(files_per_batch, spark.sparkContext.defaultParallelism))
-            landing.publish_table(name, rows.repartition(batches * files_per_batch))
+            tasks = math.ceil(source_bytes(rows) / batches / _BYTES_PER_REPLAYED_FILE)
+            files = batches * max(1, min(tasks, spark.sparkContext.defaultParallelism))
+            landing.publish_table(name, rows, maxRecordsPerFile=math.ceil(rows.count() / files))
         path = landing.path(name)
         rows = spark.read.schema(rows.schema).parquet(path)
     files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / batches))

@@ -1,7 +1,5 @@
 """Backfills: each replays a table of a data folder through a streaming job and returns what it stored."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.plans.books import Books
@@ -57,7 +55,7 @@ def stream_delivery_monitor(spark: SparkSession, data_dir: str, store_dir: str |
 
 
 def _backfill(
-    spark: SparkSession, data_dir: str, table: str, store_dir: str | None, job: Callable[..., StreamingJob], *fixed_inputs
+    spark: SparkSession, data_dir: str, table: str, store_dir: str | None, job: type[StreamingJob], *fixed_inputs
 ) -> DataFrame:
     folder = store_dir or scratch_folder(spark, "stream")
-    return job(replay_table(spark, data_dir, table, folder), folder, *fixed_inputs).catch_up()
+    return job(replay_table(spark, data_dir, table, folder, job.reads), folder, *fixed_inputs).catch_up()

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tieout.functions.amounts import AMOUNT
 from tieout.functions.codes import none_null
 from tieout.intercompany.lines import trade_lines
-from tieout.operators.ledger import clean
+from tieout.operators.ledger import CLEANED_COLUMNS, clean
 from tieout.operators.skew import many_to_many_join
 from tieout.storage.scratch import materialize
 from tieout.storage.stored_table import StoredTable
@@ -20,6 +20,8 @@ _SHORTEST_MONTH = 28
 class DistinctPostings(StreamingJob):
     """Passes each posting on once, however often and however late it is delivered again."""
 
+    reads = (*CLEANED_COLUMNS, "document_number", "item_no", "gl_account")
+
     def __init__(self, ledger_lines: DataFrame, folder: str):
         super().__init__(ledger_lines, folder)
         self._postings = StoredTable(self.spark, f"{folder}/postings")
@@ -45,6 +47,8 @@ class DistinctPostings(StreamingJob):
 class IntercompanyPairs(StreamingJob):
     """Pairs each seller's line with every mirroring buyer's line posted within some days of it."""
 
+    reads = (*CLEANED_COLUMNS, "reference_no", "document_currency")
+
     def __init__(self, ledger_lines: DataFrame, folder: str, max_days_apart: int = 14):
         super().__init__(ledger_lines, folder)
         self._reach = max_days_apart

@@ -9,7 +9,7 @@ from tieout.functions.dates import days_after_month_end, utc_day
 from tieout.incremental.differences import fold_in
 from tieout.layouts import MONTHLY_PACKAGE_COLUMNS, PERIOD_KEY
 from tieout.operators import reconcile
-from tieout.operators.ledger import screen
+from tieout.operators.ledger import CLEANED_COLUMNS, screen
 from tieout.operators.package import round_amounts
 from tieout.plans.books import Books
 from tieout.storage.scratch import materialize
@@ -44,6 +44,8 @@ class LivePackage(StreamingJob):
 class LiveDifferences(StreamingJob):
     """Reconciles arriving ledger lines against a fixed package, by key and month."""
 
+    reads = (*CLEANED_COLUMNS, "gl_account")
+
     def __init__(self, ledger_lines: DataFrame, folder: str, books: Books):
         super().__init__(ledger_lines, folder)
         self._books = books.replacing(ledger_lines=ledger_lines)
@@ -65,6 +67,8 @@ class LiveDifferences(StreamingJob):
 class DeliveryMonitor(StreamingJob):
     """Counts each UTC day's delivered lines and files, the rejected lines, and those for long-closed months."""
 
+    reads = (*CLEANED_COLUMNS, "received_at")
+
     def __init__(self, ledger_lines: DataFrame, folder: str, grace_days: int = 20):
         super().__init__(ledger_lines, folder)
         self._grace_days = grace_days
