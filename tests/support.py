@@ -2,7 +2,9 @@
 
 from collections import Counter
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -67,3 +69,27 @@ def tuples(rows, *columns: str) -> list[tuple]:
 
 def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def contents(folder: Path) -> dict[str, bytes]:
+    """Every file below a folder, by its relative path."""
+    return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
+class Stop(Exception):
+    """Stands for a crash."""
+
+
+@contextmanager
+def failing_once(owner: type, method: str, after_calls: int = 0):
+    """Make a method stop the job: instead of its first call, or right after so many calls have succeeded."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stopping(*args, **kwargs):
+        result = original(*args, **kwargs) if after_calls else None
+        if next(calls) >= after_calls:
+            raise Stop
+        return result
+
+    with patch.object(owner, method, stopping):
+        yield

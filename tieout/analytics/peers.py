@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +25,10 @@ def peer_groups(package: DataFrame, groups: int = 6, restarts: int = 8) -> DataF
         return profiles.select("ru", "gross_amount", F.lit(0).alias("peer_group"), F.lit(0.0).alias("distance"))
 
     points = profiles.withColumn("features", array_to_vector("profile"))
-    starts = (KMeans(k=groups, seed=seed, initSteps=groups, maxIter=300, tol=1e-9) for seed in range(restarts))
-    best = min(concurrently(package.sparkSession, *(partial(start.fit, points) for start in starts)), key=_badness)
+    # The block solver, which Spark would choose here, fails on some small inputs.
+    options = {"k": groups, "initSteps": groups, "maxIter": 300, "tol": 1e-9, "solver": "row"}
+    fits = (partial(KMeans(seed=seed, **options).fit, points) for seed in range(restarts))
+    best = min(concurrently(package.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
 
     used = [number for number, size in enumerate(best.summary.clusterSizes) if size]
     center = F.lit([center.tolist() for center in best.clusterCenters()])[F.col("prediction")]
@@ -54,7 +56,3 @@ def _profiles(package: DataFrame) -> DataFrame:
         lambda ac: F.coalesce(F.try_element_at("gross", ac), F.lit(0)).cast(cents) / F.col("gross_amount").cast(cents),
     )
     return by_unit.select("ru", "gross_amount", profile.cast("array<double>").alias("profile"))
-
-
-def _badness(model: KMeansModel) -> float:
-    return model.summary.trainingCost

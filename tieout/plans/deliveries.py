@@ -13,7 +13,7 @@ from tieout.session import concurrently
 from tieout.settings import FULL_YEAR, Settings
 from tieout.sources import readers
 from tieout.sources.blocks import PROBLEM_COLUMNS, Decoded
-from tieout.sources.files import read_folder, read_folder_in_pieces
+from tieout.sources.files import empty_files, read_folder, read_folder_in_pieces
 from tieout.sources.periods import inventory
 from tieout.sources.staging import StagingArea
 from tieout.sources.tables import read_table
@@ -63,7 +63,8 @@ class Deliveries:
             if name in tables:
                 return tables[name]
             # Only a snapshot can be of any size; the other files are workbooks, or made from one.
-            return (read_folder_in_pieces if name == "package_files" else read_folder)(spark, folders[name])
+            read = read_folder_in_pieces if name == "package_files" else read_folder
+            return read(spark, folders[name]).union(empty_files(spark, folders[name]))
 
         return cls(spark, load, staging_dir)
 

@@ -8,7 +8,7 @@ import re
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +20,14 @@ ship_with_tasks(__package__)
 
 PIECE_BYTES = 32 << 20
 
+_HIDDEN = re.compile(r"(?:\A|/)[._]")
+_FILE = pa.struct({"file_path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "content": pa.binary()})
+
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
     """All files below a folder, with paths relative to it. Contents are read only where they are used.
 
-    Spark skips names that start with ``_`` or ``.``, and refuses the content of a file above 2 GB.
+    Spark skips empty files and names that start with ``_`` or ``.``, and refuses contents above 2 GB.
     """
     return _listing(spark, path).select("file_path", "modified_at", "content")
 
@@ -50,8 +53,18 @@ def read_folder_in_pieces(spark: SparkSession, path: str, piece_bytes: int = PIE
     return whole.union(pieces.select("file_path", "modified_at", read_pieces("path", "start")))
 
 
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files without any content that ``read_folder`` skips, so that a failed upload gets reported."""
+    file_system, root = open_file_system(Folder(spark, path).uri)
+    is_folder = file_system.get_file_info(root).type == FileType.Directory
+    found = file_system.get_file_info(FileSelector(root, recursive=True) if is_folder else [root])
+    empty = {info.path[len(root) + 1 :] or info.base_name: info.mtime for info in found if info.size == 0}
+    rows = [(name, modified_at, b"") for name, modified_at in empty.items() if not _HIDDEN.search(name)]
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, _FILE)))
+
+
 def open_file_system(uri: str) -> tuple[FileSystem, str]:
-    """The file system and path of a Hadoop URI, for use inside a Python task."""
+    """The file system and path of a Hadoop URI, for use from Python."""
     return FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", uri), safe=":/@"))
 
 
