@@ -91,15 +91,17 @@ def test_peer_groups_are_settled_and_near_the_best_split(spark, request, folder)
             gross[row["ru"]][row["ac"]] += abs(row["p_amount"])
     units, amounts, groups, distances = zip(*tuples(jobs.unit_peer_groups(spark, data_dir)))
     assert dict(zip(units, amounts)) == {unit: by_account.total() for unit, by_account in gross.items()}
-    assert set(groups) == set(range(6))
 
     accounts = sorted(set().union(*gross.values()))
     points = np.array([[float(gross[unit][ac] / gross[unit].total()) for ac in accounts] for unit in units])
-    means = np.array([points[np.array(groups) == group].mean(axis=0) for group in range(6)])
+    count = min(6, len(np.unique(points, axis=0)))
+    assert set(groups) == set(range(count))
+
+    means = np.array([points[np.array(groups) == group].mean(axis=0) for group in range(count)])
     to_means = np.linalg.norm(points[:, None] - means, axis=2)
     assert distances == pytest.approx(to_means[range(len(units)), groups], abs=1e-9)
     assert distances == pytest.approx(to_means.min(axis=1), abs=0.02)
-    assert np.square(distances).sum() <= 1.25 * lowest_cost(points, 6)
+    assert np.square(distances).sum() <= 1.25 * lowest_cost(points, count)
 
 
 def test_proportional_units_share_a_peer_group_and_there_are_no_more_groups_than_profiles(spark):

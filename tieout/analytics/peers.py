@@ -25,7 +25,7 @@ def peer_groups(package: DataFrame, groups: int = 6, restarts: int = 8) -> DataF
         return profiles.select("ru", "gross_amount", F.lit(0).alias("peer_group"), F.lit(0.0).alias("distance"))
 
     points = profiles.withColumn("features", array_to_vector("profile"))
-    # The block solver, which Spark would choose here, fails on some small inputs.
+    # The block solver, which Spark would choose here, fails if there are fewer profiles than groups.
     options = {"k": groups, "initSteps": groups, "maxIter": 300, "tol": 1e-9, "solver": "row"}
     fits = (partial(KMeans(seed=seed, **options).fit, points) for seed in range(restarts))
     best = min(concurrently(package.sparkSession, *fits), key=lambda model: model.summary.trainingCost)

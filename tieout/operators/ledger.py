@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from tieout import chart
 from tieout.functions.amounts import AMOUNT, is_plain_number, without_separators
 from tieout.functions.codes import partner_code
-from tieout.functions.dates import parse_date
+from tieout.functions.dates import month_start, parse_date
 from tieout.layouts import LEDGER_AMOUNTS, LEDGER_TO_PACKAGE, LINE_ID, UNIT_ATTRIBUTES
 from tieout.operators.scope import default_scope
 from tieout.operators.skew import lookup_join
+from tieout.storage.scratch import materialize
+from tieout.storage.sizes import is_small
 
 # The columns of a raw line that cleaning needs; any others pass through.
 CLEANED_COLUMNS = (*LINE_ID, *LEDGER_AMOUNTS, "company_code", "trading_partner", "posting_date", "entry_date")
@@ -112,6 +114,24 @@ def attach_partner_method(postings: DataFrame, entries: DataFrame) -> DataFrame:
     return found.withColumn("t1_method", F.coalesce("t1_method", F.lit(chart.EXTERNAL_METHOD)))
 
 
+def attach_master_data(postings: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add both the unit's attributes and the partner's method.
+
+    With a unit master too large to broadcast, each lookup would shuffle the whole, wide postings. Both are
+    then made for the distinct combinations of month, unit and partner, and the postings are shuffled once.
+    """
+
+    def with_both(rows: DataFrame) -> DataFrame:
+        return rows.transform(attach_unit_attributes, entries).transform(attach_partner_method, entries)
+
+    if is_small(entries) or postings.isStreaming:
+        return with_both(postings)
+    keyed = postings.withColumn("_parties", F.struct(month_start("pe").alias("pe"), "ru", "named_partner"))
+    parties = materialize(keyed.select("_parties").distinct(), "parties")
+    described = with_both(parties.select("_parties", "_parties.*")).select("_parties", *UNIT_ATTRIBUTES, "t1_method")
+    return lookup_join(keyed, described, ["_parties"], spread_by=LINE_ID).drop("_parties")
+
+
 def _typed(lines: DataFrame) -> DataFrame:
     return (
         lines.transform(parse_dates)
@@ -124,4 +144,5 @@ def _typed(lines: DataFrame) -> DataFrame:
 
 def _as_of_posting_month(postings: DataFrame, by_month: DataFrame, code: str) -> DataFrame:
     dated = postings.withColumn("file_month", F.month("pe"))
-    return lookup_join(dated, by_month, ["file_month", code], spread_by=LINE_ID).drop("file_month")
+    spread_by = LINE_ID if set(LINE_ID) <= set(postings.columns) else None
+    return lookup_join(dated, by_month, ["file_month", code], spread_by=spread_by).drop("file_month")

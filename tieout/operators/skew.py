@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.storage.scratch import materialize
-from tieout.storage.sizes import is_small
+from tieout.storage.sizes import is_small, source_bytes
 
 ROWS_PER_TASK_SETTING = "spark.tieout.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
@@ -26,6 +26,8 @@ STREAM_PARTS = 8
 # Derived keys can compress so well that a table's size on disk says too little about its size in memory.
 MAX_BROADCAST_ROWS = 1_000_000
 
+_LEAST_BYTES_PER_ROW = 8
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows of a single key one task may be given."""
@@ -105,15 +107,21 @@ def with_running_sum(
         return small.withColumns({name: up_to_row(*keys), total_as: F.sum(value).over(Window.partitionBy(*keys))})
 
     def by_slices(large: DataFrame) -> DataFrame:
-        slice_id = F.struct(F.struct(*keys).alias("group"), F.spark_partition_id().alias("number"))
+        # Stating the number of tasks keeps Spark from merging slices of copies, which compress to almost nothing.
+        tasks = _shuffle_tasks(large)
+        in_order = large.repartitionByRange(tasks, *keys, *order).withColumn("_slice", F.spark_partition_id())
         # The boundaries are sampled, so the slices are written down before anything depends on them.
-        sliced = materialize(large.repartitionByRange(*keys, *order).withColumn("_slice", slice_id), "slices")
-        group = Window.partitionBy("_slice.group")
-        start = F.sum("_sum").over(group.orderBy("_slice.number")) - F.col("_sum")
-        sums = sliced.groupBy("_slice").agg(F.sum(value).alias("_sum"))
-        starts = sums.select("_slice", start.alias("_start"), F.sum("_sum").over(group).alias(total_as))
-        started = lookup_join(sliced, starts, ["_slice"], spread_by=order)
-        return started.withColumn(name, F.col("_start") + up_to_row("_slice")).drop("_slice", "_start")
+        sliced = materialize(in_order, "slices").withColumn("_group", F.struct(*keys))
+        group = Window.partitionBy("_group")
+        starts = (
+            sliced.groupBy("_group", "_slice")
+            .agg(F.sum(value).alias("_sum"))
+            .withColumn("_start", F.sum("_sum").over(group.orderBy("_slice")) - F.col("_sum"))
+            .withColumn(total_as, F.sum("_sum").over(group))
+        )
+        started = lookup_join(sliced, starts, ["_group", "_slice"], spread_by=order).repartitionById(tasks, "_slice")
+        summed = started.withColumn(name, F.col("_start") + up_to_row("_slice", *keys))
+        return summed.select(*large.columns, name, total_as)
 
     return _by_group_size(rows, keys, by_window, by_slices).drop("_total")
 
@@ -130,12 +138,12 @@ def _by_group_size(
     for_large: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Treat the groups that fit into one task in one way, and the others in another."""
-    if is_small(rows):
+    if _fits_one_task(rows):
         return for_small(rows)
     rows = materialize(rows, "groups")
-    large_keys = materialize(_large_keys(rows, keys).select("_key"), "large-keys")
-    if large_keys.isEmpty():
+    if _large_keys(rows, keys).isEmpty():
         return for_small(rows)
+    large_keys = materialize(_large_keys(rows, keys).select("_key"), "large-keys")
     keyed = rows.withColumn("_key", _key_hash(keys))
     small, large = (lookup_join(keyed, large_keys, ["_key"], how).drop("_key") for how in ("left_anti", "left_semi"))
     return for_small(small).unionByName(for_large(large))
@@ -154,15 +162,24 @@ def _parts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column:
     """An expression for the number of parts into which a row's key is split: 1 unless the key is hot."""
     if facts.isStreaming:
         return F.lit(STREAM_PARTS)
-    hot = [] if is_small(facts) else _large_keys(facts, keys).orderBy(F.desc("_parts"), "_key").take(SALTED_KEYS)
+    hot = [] if _fits_one_task(facts) else _large_keys(facts, keys).orderBy(F.desc("_parts"), "_key").take(SALTED_KEYS)
     if not hot:
         return F.lit(1)
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = _shuffle_tasks(facts)
     # Salts land on tasks by hash, so it takes several per task to fill them evenly.
     entries = ", ".join(f"{key}L, {4 * min(parts, tasks)}" for key, parts in hot)
     return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), _key_hash(keys)), F.lit(1))
 
 
+def _fits_one_task(rows: DataFrame) -> bool:
+    """Whether the sources are too small to hold a large key, even if they are compressed very well."""
+    return source_bytes(rows) <= rows_per_task(rows.sparkSession) * _LEAST_BYTES_PER_ROW
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _large_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hashes of the keys that are too large for one task, with the number of tasks they would fill."""
     parts = F.ceil(F.count("*") / rows_per_task(rows.sparkSession))

@@ -85,8 +85,8 @@ class Books:
 
     @cached_property
     def enriched_postings(self) -> DataFrame:
-        """The scoped postings with their partner's method. Each still names its file and line."""
-        return ledger.attach_partner_method(self.scoped_postings, self.unit_entries)
+        """The mapped postings with all master data. Each still names its file and line."""
+        return ledger.attach_master_data(self.mapped_postings, self.unit_entries)
 
     @cached_property
     def enriched_ledger(self) -> DataFrame:

@@ -1,8 +1,9 @@
 """Helpers around the Spark session."""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -22,6 +23,19 @@ def session_builder(app_name: str = "tieout") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_CONF)
 
 
+@contextmanager
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, apply those of the settings that the user has not set."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's or package's code along with the tasks that use it, so executors need no installed copy."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

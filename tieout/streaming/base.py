@@ -7,13 +7,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tieout.session import with_defaults
 from tieout.sources.tables import read_table, table_path
 from tieout.storage.outputs import OutputFolder
 from tieout.storage.scratch import scratch_scope
-from tieout.storage.sizes import source_bytes
+from tieout.storage.sizes import on_all_cores, source_bytes
 
 _BYTES_PER_REPLAYED_FILE = 512 << 10
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamingJob(ABC):
     """A stream, and the folder in which its checkpoint and its results are kept."""
@@ -35,11 +43,17 @@ class StreamingJob(ABC):
         """What the job has stored so far."""
 
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
-        """Start or resume with a trigger such as ``processingTime="5 minutes"``."""
-        return [
-            writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger).start()
-            for name, writer in self.writers().items()
-        ]
+        """Start or resume with a trigger such as ``processingTime="5 minutes"``.
+
+        Unless the session says otherwise, state is kept on disk and in one partition per core.
+        """
+        writers = self.writers()
+        per_core = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with with_defaults(self.spark, _STATE_ON_DISK | per_core):
+            return [
+                writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger).start()
+                for name, writer in writers.items()
+            ]
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, batch by batch, then stop and return the result."""
@@ -76,7 +90,7 @@ def replay_table(
         if not landing.holds(name):
             tasks = math.ceil(source_bytes(rows) / batches / _BYTES_PER_REPLAYED_FILE)
             files = batches * max(1, min(tasks, spark.sparkContext.defaultParallelism))
-            landing.publish_table(name, rows, maxRecordsPerFile=math.ceil(rows.count() / files))
+            landing.publish_table(name, on_all_cores(rows), maxRecordsPerFile=math.ceil(rows.count() / files))
         path = landing.path(name)
         rows = spark.read.schema(rows.schema).parquet(path)
     files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / batches))
