@@ -12,7 +12,8 @@ from pathlib import Path
 from tests.builders import ALIASES, file_row, ledger_line, scope_row, snapshot_row, write_tables
 from tieout.layouts import BREAKDOWNS
 
-UNITS = ["3001"] * 6 + ["3002"] * 4 + ["3003", "3004", "3001 ", "3\U0001f600", "3\N{HALFWIDTH KATAKANA LETTER A}", "4001"]
+EMOJI, KATAKANA = "\N{GRINNING FACE}", "\N{HALFWIDTH KATAKANA LETTER A}"
+UNITS = ["3001"] * 6 + ["3002"] * 4 + ["3003", "3004", "3001 ", f"3{EMOJI}", f"3{KATAKANA}", "4001"]
 ODD_CODES = [None, "", "S9999", "s9999", "7777"]
 ACCOUNTS = ["R1"] * 5 + ["R2"] * 3 + ["A1", "A1", "P1", "P8800000", "r1", "X1", "", None]
 FLOWS = ["F99"] * 8 + ["F00", "F10", "F10", "F20", "F20", "FA1", "FB", "F", "f99", "X10", "", None]
@@ -43,10 +44,16 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     def snapshot():
         month = mostly(rng.randint(1, 12), 0, 13, -1)
         details = {pick(BREAKDOWNS): pick(["x", "y", ""]) for _ in range(pick([0] * 8 + [1, 1, 2]))}
-        codes = {"d_ca": mostly("ACT", None, "BUD"), "d_pe": mostly("2020-01-01", None, "x"), "d_au": mostly("0LIA01", None, "1")}
+        codes = {
+            "d_ca": mostly("ACT", None, "BUD"),
+            "d_pe": mostly("2020-01-01", None, "x"),
+            "d_au": mostly("0LIA01", None, "1"),
+        }
         partner = pick([None] * 12 + UNITS + ODD_CODES)
         unit = mostly(pick(UNITS), None, "")
-        return snapshot_row(month, unit, pick(ACCOUNTS), pick(FLOWS), partner, pick(SNAPSHOT_AMOUNTS), **codes, **details)
+        return snapshot_row(
+            month, unit, pick(ACCOUNTS), pick(FLOWS), partner, pick(SNAPSHOT_AMOUNTS), **codes, **details
+        )
 
     def day():
         month, number = rng.randint(1, 12) if rng.random() < 0.5 else 3, pick([1, 1, 2, 15, 28])
@@ -64,7 +71,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
             amount,
             amount_doc=mostly(amount, *GOOD_AMOUNTS, *BAD_AMOUNTS),
             amount_gl=mostly(amount, *GOOD_AMOUNTS, *BAD_AMOUNTS),
-            source_file=pick(["a.csv", "B.csv", "\U0001f600.csv", "\N{HALFWIDTH KATAKANA LETTER A}.csv"]),
+            source_file=pick(["a.csv", "B.csv", f"{EMOJI}.csv", f"{KATAKANA}.csv"]),
             received_at=pick(ARRIVALS),
             entry_date=day(),
             document_number=pick(documents),
@@ -74,7 +81,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
             local_currency=mostly("EUR", None, "USD"),
             item_no=mostly("1", None, ""),
             order_no=mostly(None, "01", "1", ""),
-            profit_center=pick([None, "", "UNASSIGNED", "Z", "\U0001f600", "\N{HALFWIDTH KATAKANA LETTER A}"]),
+            profit_center=pick([None, "", "UNASSIGNED", "Z", EMOJI, KATAKANA]),
             user_name=mostly("CLERK", None, "OTHER"),
             line_text=pick(TEXTS),
         )
@@ -82,22 +89,37 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     def listing(month, unit):
         scope = mostly("GRP-N" if month < 7 else "GRP-S", None, "grp-n", "N", "GRP-S", "REST")
         rate = mostly("100", None, "100%", "33.33", "50.5%", "1.234", "1000", " 50", "50\n")
-        return scope_row(month, unit, "NO-ALIAS" if unit == "3003" else scope, mostly("Full", None, "Equity"), conso_pct=rate)
+        return scope_row(
+            month, unit, "NO-ALIAS" if unit == "3003" else scope, mostly("Full", None, "Equity"), conso_pct=rate
+        )
 
     tagged = [ledger_line(partner=partner, vendor_no="V1") for partner in ["3002"] * 8 + [None] * 2]
     nearly = [ledger_line(partner=partner, customer_no="V2") for partner in ["3002"] * 7 + [None] * 2]
     listed = [listing(month, unit) for month in range(14) for unit in [*sorted(set(UNITS)), "S9999", None]]
-    scope_rows = [row for row in listed if rng.random() < 0.85] + [listing(rng.randint(1, 12), pick(UNITS)) for _ in range(15)]
+    scope_rows = [row for row in listed if rng.random() < 0.85] + [
+        listing(rng.randint(1, 12), pick(UNITS)) for _ in range(15)
+    ]
     rng.shuffle(scope_rows)
     targets = [("600", "R1"), ("601", "R2"), ("601", "R2"), ("602", "R1"), ("602", "A1"), ("603", None), (None, "R1")]
-    names = ["a/pk 3M.csv", "a/pk 03M b.csv", "a/x 13M 010M 2M", "a/b/pk 1M", "a 5M/notes", "pk 12M", "c/pk 3m", "d/ 0M"]
+    names = [
+        "a/pk 3M.csv",
+        "a/pk 03M b.csv",
+        "a/x 13M 010M 2M",
+        "a/b/pk 1M",
+        "a 5M/notes",
+        "pk 12M",
+        "c/pk 3m",
+        "d/ 0M",
+    ]
     return write_tables(
         folder,
         package_lines=[snapshot() for _ in range(2500)],
         package_resubmissions=[
             {**snapshot(), "submission_id": rng.randint(1, 2), "submitted_at": pick(ARRIVALS[:2])} for _ in range(120)
         ],
-        ledger_lines=[line() for _ in range(2500)] + tagged + nearly + [ledger_line(day=None, source_file="all bad.csv")],
+        ledger_lines=[line() for _ in range(2500)] + tagged + nearly + [
+            ledger_line(day=None, source_file="all bad.csv")
+        ],
         scope_rows=scope_rows,
         account_map=[{"sap_local": a, "sap_cons": b} for a, b in [*targets, ("604", None), ("604", "R2")]],
         scope_aliases=[*ALIASES, {"scope_name": "REST", "scope_code": "OTHER"}],

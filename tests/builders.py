@@ -53,7 +53,13 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 def snapshot_row(month, unit, account, flow, partner, amount, **others) -> dict:
     codes = {"d_ca": "ACT", "d_dp": "2020", "d_pe": "2020-01-01", "d_au": "0LIA01"}
     dimensions = {"d_ru": unit, "d_ac": account, "d_fl": flow, "d_t1": partner}
-    return {"file_month": month, **codes, **dimensions, "p_amount": None if amount is None else Decimal(amount), **others}
+    return {
+        "file_month": month,
+        **codes,
+        **dimensions,
+        "p_amount": None if amount is None else Decimal(amount),
+        **others,
+    }
 
 
 def ledger_line(unit="3001", account="600", partner=None, day="2020/02/01", amount="1.00", **others) -> dict:
@@ -130,7 +136,9 @@ def workbook(records: list[list], shared_strings=True, from_1904=False, damage=l
         return f'<row r="{number}">{"".join(cells)}</row>'
 
     def relationships(*targets):
-        items = (f'<Relationship Id="r{i}" Type="{links}/{kind}" Target="{to}"/>' for i, (kind, to) in enumerate(targets))
+        items = (
+            f'<Relationship Id="r{i}" Type="{links}/{kind}" Target="{to}"/>' for i, (kind, to) in enumerate(targets)
+        )
         return f'<Relationships xmlns="urn:links">{"".join(items)}</Relationships>'
 
     def sheet(rows):

@@ -44,7 +44,9 @@ def sheet_records(content: bytes) -> dict[int, list[str | None]] | None:
             return str(date(1899, 12, 30) + timedelta(int(text(cell))))
         return None if kind == "e" else text(cell)
 
-    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in elements("xl/_rels/workbook.xml.rels", "*")}
+    targets = {
+        link.getAttribute("Id"): link.getAttribute("Target") for link in elements("xl/_rels/workbook.xml.rels", "*")
+    }
     first_tab = targets[elements("xl/workbook.xml", "sheet")[0].getAttribute("r:id")]
     strings = [text(item) for item in elements("xl/sharedStrings.xml", "si")]
     columns = [first + second for first in ("", "A") for second in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
@@ -99,14 +101,24 @@ def scope_rows(data_dir: str) -> list[dict]:
 
 def workbook_lines(data_dir: str, only_new: bool = False) -> list[dict]:
     staged = files(data_dir, "staged_files") if only_new else {}
-    new = {path: content for path, content in files(data_dir, "ledger_workbooks").items() if path[:-4] + "csv" not in staged}
+    new = {
+        path: content
+        for path, content in files(data_dir, "ledger_workbooks").items()
+        if path[:-4] + "csv" not in staged
+    }
     return [row for path, content in new.items() for row in bound(path, sheet_records(content), LEDGER)]
 
 
 def staged_lines(data_dir: str) -> list[dict]:
-    staged = {path: content for path, content in files(data_dir, "staged_files").items() if "csv" in path.split("/")[-1]}
+    staged = {
+        path: content for path, content in files(data_dir, "staged_files").items() if "csv" in path.split("/")[-1]
+    }
     return [row for path, content in staged.items() for row in bound(path, csv_records(content), LEDGER)]
 
 
 def account_map_rows(data_dir: str) -> list[dict]:
-    return [row for path, content in files(data_dir, "map_files").items() for row in bound(path, csv_records(content), ACCOUNT_MAP)]
+    return [
+        row
+        for path, content in files(data_dir, "map_files").items()
+        for row in bound(path, csv_records(content), ACCOUNT_MAP)
+    ]

@@ -57,7 +57,8 @@ def assert_same_rows(actual, expected) -> None:
     got, wanted = bag(actual), bag(expected)
     surplus, missing = got - wanted, wanted - got
     assert not surplus and not missing, (
-        f"{surplus.total()} surplus rows such as {list(surplus)[:3]}, {missing.total()} missing such as {list(missing)[:3]}"
+        f"{surplus.total()} surplus rows such as {list(surplus)[:3]}, "
+        f"{missing.total()} missing such as {list(missing)[:3]}"
     )
 
 

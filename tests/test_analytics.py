@@ -54,7 +54,9 @@ def test_quantiles_are_real_sizes_of_nearly_the_right_rank(spark, data_dir):
 
 def test_quantiles_of_the_largest_possible_amounts(spark, tmp_path):
     largest = "9" * 18 + ".999999"
-    result = jobs.approx_amount_quantiles(spark, write_tables(tmp_path, ledger_lines=[ledger_line(amount=f"-{largest}")]))
+    result = jobs.approx_amount_quantiles(
+        spark, write_tables(tmp_path, ledger_lines=[ledger_line(amount=f"-{largest}")])
+    )
     assert tuples(result) == [(None, None, 1, *[Decimal(largest)] * 4)]
 
 
@@ -106,7 +108,9 @@ def test_peer_groups_are_settled_and_near_the_best_split(spark, request, folder)
 
 def test_proportional_units_share_a_peer_group_and_there_are_no_more_groups_than_profiles(spark):
     mixes = {"a": ("0.1", "0.2"), "b": ("0.7", "-1.4"), "c": ("3", "6"), "d": ("5", "1")}
-    package = package_of(spark, [(unit, f"R{n}", 3, amount) for unit, mix in mixes.items() for n, amount in enumerate(mix)])
+    package = package_of(
+        spark, [(unit, f"R{n}", 3, amount) for unit, mix in mixes.items() for n, amount in enumerate(mix)]
+    )
     groups = dict(tuples(peer_groups(package), "ru", "peer_group"))
     assert groups["a"] == groups["b"] == groups["c"] == 1 - groups["d"]
     assert tuples(peer_groups(package.where("ru = 'd'"))) == [("d", 6, 0, 0.0)]
@@ -124,7 +128,9 @@ def test_suggestions_ignore_an_accounts_own_mapping_and_the_case_of_texts(spark,
     books = Books.open(spark, small_dir)
     postings, account_map = books.postings, books.input("account_map")
     original = suggest(postings, account_map).cache()
-    assert_same_rows(suggest(postings.withColumn("line_text", F.upper("line_text")).repartition(5), account_map), original)
+    assert_same_rows(
+        suggest(postings.withColumn("line_text", F.upper("line_text")).repartition(5), account_map), original
+    )
 
     busiest = original.where("known_ac IS NOT NULL").orderBy(F.desc("line_count")).first()
     target = F.when(F.col("sap_local") == busiest.gl_account, "R-WRONG").otherwise(F.col("sap_cons"))
@@ -142,7 +148,9 @@ def test_suggestions_ignore_an_accounts_own_mapping_and_the_case_of_texts(spark,
 )
 def test_suggestions_with_little_to_learn_from(spark, tmp_path, targets, expected):
     lines = [ledger_line(account=account, amount=None) for account in ("1", "1", "2", None)]
-    data_dir = write_tables(tmp_path, ledger_lines=lines, account_map=[{"sap_local": a, "sap_cons": b} for a, b in targets])
+    data_dir = write_tables(
+        tmp_path, ledger_lines=lines, account_map=[{"sap_local": a, "sap_cons": b} for a, b in targets]
+    )
     assert tuples(jobs.suggest_group_account(spark, data_dir).drop("confidence")) == expected
 
 
@@ -150,7 +158,9 @@ def test_planted_anomalies_rank_first_with_their_reason(spark, tmp_path):
     rng = random.Random(1)
 
     def usual(**changes):
-        line = ledger_line(day="2020/03/03", amount=str(rng.randint(100, 999)), user_name="CLERK", entry_date="2020/03/04")
+        line = ledger_line(
+            day="2020/03/03", amount=str(rng.randint(100, 999)), user_name="CLERK", entry_date="2020/03/04"
+        )
         return line | changes
 
     planted = {
@@ -174,7 +184,9 @@ def test_anomaly_scores_cover_every_posting_and_follow_its_units_frequencies(spa
     postings = run_sql(f"FROM ({definition('postings')}) WHERE ru IS NOT NULL", awkward_dir)
     assert sorted(row.row_idx for row in rows) == sorted(postings["row_idx"].to_pylist())
     for unit in {row.ru for row in rows}:
-        ranked = sorted((row for row in rows if row.ru == unit), key=lambda row: (-row.score, row.source_file, row.row_idx))
+        ranked = sorted(
+            (row for row in rows if row.ru == unit), key=lambda row: (-row.score, row.source_file, row.row_idx)
+        )
         accounts, users = Counter(row.ac for row in ranked), Counter(row.user_name for row in ranked)
         assert [row.rank_no for row in ranked] == list(range(1, len(ranked) + 1))
         for row in ranked:

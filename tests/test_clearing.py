@@ -36,9 +36,14 @@ def test_each_rule_clears_its_case(spark, tmp_path):
         ("3001", "-9000", "I", "2020/9/1", None),
     ]
     other = {"3001": "3002", "3002": "3001"}
-    lines = [ledger_line(unit, "600", other[unit], day, amount, reference_no=invoice) for unit, amount, invoice, day, _ in cases]
+    lines = [
+        ledger_line(unit, "600", other[unit], day, amount, reference_no=invoice)
+        for unit, amount, invoice, day, _ in cases
+    ]
     cleared = intercompany_group_clearing(spark, write_tables(tmp_path, ledger_lines=lines))
-    assert tuples(cleared, "row_idx", "rule") == [(n, case[-1]) for n, case in enumerate(cases) if case[-1] != "matched"]
+    assert tuples(cleared, "row_idx", "rule") == [
+        (n, case[-1]) for n, case in enumerate(cases) if case[-1] != "matched"
+    ]
     assert tuples(cleared.select("rule", "group_lines", "residual").distinct()) == [
         (None, None, None),
         ("amount", 2, 0),
@@ -57,7 +62,9 @@ def test_groups_hold_each_leftover_line_once_and_nearly_cancel(spark, request, f
         EXCEPT
         SELECT match_file, match_row_idx FROM ({definition("intercompany_line_matching")})"""
     rows = intercompany_group_clearing(spark, data_dir).collect()
-    assert sorted(row[:2] for row in rows) == sorted(tuple(row.values()) for row in run_sql(leftovers, data_dir).to_pylist())
+    assert sorted(row[:2] for row in rows) == sorted(
+        tuple(row.values()) for row in run_sql(leftovers, data_dir).to_pylist()
+    )
 
     groups = defaultdict(list)
     for row in rows:

@@ -104,9 +104,15 @@ def test_published_files_are_standard_csv_under_the_business_headers(spark, book
 
     assert list(records("monthly_package")[0]) == ["RU", "AC", "FL", "AU", "T1", "P_AMOUNT", "Scope", "PE"]
     assert ' a "b",\r\nc\\ ' in [row["Text"] for row in records("enriched_ledger")]
-    assert sorted(row["T1 Revised method (Closing)"] for row in records("enriched_ledger")) == ["External", "External", "Full"]
+    assert sorted(row["T1 Revised method (Closing)"] for row in records("enriched_ledger")) == [
+        "External",
+        "External",
+        "Full",
+    ]
     assert [len(row) for row in records("reconciliation")] == [44] * 13
-    assert tuples(published["ledger_rejects"], "reason", "bad_value", "gl_account") == [("bad_date", "31/02/2020", "600")]
+    assert tuples(published["ledger_rejects"], "reason", "bad_value", "gl_account") == [
+        ("bad_date", "31/02/2020", "600")
+    ]
     assert_same_rows(published["reconciliation"], books.reconciliation)
 
 
@@ -123,8 +129,9 @@ def test_a_rerun_replaces_only_its_own_outputs_and_deletes_nothing(spark, books,
 def test_a_failed_write_leaves_the_predecessor(spark, books, tmp_path):
     folder = OutputFolder(spark, str(tmp_path), 2020)
     published = folder.publish_csv("monthly_package", books.monthly_package)
+    failing = books.monthly_package.withColumn("ru", F.raise_error("disk full").cast("string"))
     with pytest.raises(Exception, match="disk full"):
-        folder.publish_csv("monthly_package", books.monthly_package.withColumn("ru", F.raise_error("disk full").cast("string")))
+        folder.publish_csv("monthly_package", failing)
     assert tuples(folder.read_csv("monthly_package", published.schema), *PACKAGE_ORDER) == WORKED_PACKAGE
 
 
@@ -134,7 +141,9 @@ def test_an_unknown_mode_does_nothing(spark, books, tmp_path):
 
 
 def test_missing_months_are_named_before_anything_is_written(spark, books, tmp_path):
-    without_february = books.replacing(Settings(last_month=4), package_lines=books.input("package_lines").where("file_month != 2"))
+    without_february = books.replacing(
+        Settings(last_month=4), package_lines=books.input("package_lines").where("file_month != 2")
+    )
     with pytest.raises(MissingMonthsError, match="no package rows for month 2, 4; no scope rows for month 4"):
         run_close(spark, without_february, Mode.FULL, str(tmp_path))
     assert contents(tmp_path) == {}

@@ -20,7 +20,10 @@ from tieout.streaming.jobs import stream_stage_workbooks
 
 
 def all_staged_lines(data_dir):
-    lines = plain.staged_lines(data_dir) + plain.workbook_lines(data_dir, only_new=True)
+    return with_source_file(plain.staged_lines(data_dir) + plain.workbook_lines(data_dir, only_new=True))
+
+
+def with_source_file(lines):
     return [{**line, "source_file": line["file_path"].replace(".xlsx", ".csv")} for line in lines]
 
 
@@ -31,6 +34,9 @@ READERS = {
     from_files.read_staged_ledger: plain.staged_lines,
     from_files.read_account_map: plain.account_map_rows,
     from_files.ingest_workbooks: all_staged_lines,
+    steps.scan_package: plain.package_rows,
+    steps.scan_scope: plain.scope_rows,
+    steps.scan_ledger: lambda data_dir: with_source_file(plain.staged_lines(data_dir)),
     steps.append_batches: lambda data_dir: plain.workbook_lines(data_dir) + plain.staged_lines(data_dir),
     stream_stage_workbooks: partial(plain.workbook_lines, only_new=True),
 }
@@ -81,8 +87,13 @@ def command(spark, tmp_path):
         "map.csv": csv_file(grid(ACCOUNT_MAP, WORKED_CASE["account_map"])),
     }
     for month in (1, 2, 3):
-        lines, units = ([row for row in WORKED_CASE[name] if row["file_month"] == month] for name in ("package_lines", "scope_rows"))
-        files |= {f"packages/pk 0{month}M.csv": package_file(lines), f"scopes/scope {month}M.xlsx": workbook(grid(SCOPE, units))}
+        lines, units = (
+            [row for row in WORKED_CASE[name] if row["file_month"] == month] for name in ("package_lines", "scope_rows")
+        )
+        files |= {
+            f"packages/pk 0{month}M.csv": package_file(lines),
+            f"scopes/scope {month}M.xlsx": workbook(grid(SCOPE, units)),
+        }
     for name, content in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(content)
@@ -94,7 +105,12 @@ def command(spark, tmp_path):
         "staging": "staging",
         "output": "output",
     }
-    return ["close", "--alias=GRP-N=N", "--alias=GRP-S=S", *(f"--{option}={tmp_path / name}" for option, name in folders.items())]
+    return [
+        "close",
+        "--alias=GRP-N=N",
+        "--alias=GRP-S=S",
+        *(f"--{option}={tmp_path / name}" for option, name in folders.items()),
+    ]
 
 
 def published(folder):
@@ -102,7 +118,9 @@ def published(folder):
 
 
 def problems(folder):
-    return sorted((row["file_path"], row["problem"]) for row in pq.read_table(folder / "file_problems_2020").to_pylist())
+    return sorted(
+        (row["file_path"], row["problem"]) for row in pq.read_table(folder / "file_problems_2020").to_pylist()
+    )
 
 
 def test_the_command_line_closes_from_folders_and_can_be_repeated(command, tmp_path):

@@ -21,7 +21,18 @@ def check(spark, function, input_type, cases):
 
 def test_dates(spark):
     valid = {"2020/03/05": date(2020, 3, 5), "5/3/2020": date(2020, 3, 5), "2000-2-29": date(2000, 2, 29)}
-    invalid = [None, "", "43894", "2020", "1900/2/29", "1899-12-31", "2020/0/1", "5-3-2020", "5/3/20", "2020-03-05 00:00"]
+    invalid = [
+        None,
+        "",
+        "43894",
+        "2020",
+        "1900/2/29",
+        "1899-12-31",
+        "2020/0/1",
+        "5-3-2020",
+        "5/3/20",
+        "2020-03-05 00:00",
+    ]
     check(spark, parse_date, "string", valid | dict.fromkeys(invalid))
 
 

@@ -19,7 +19,9 @@ from tieout.storage.stored_table import StoredTable
 
 def test_closing_a_month_needs_only_its_snapshot_and_the_one_before(spark, awkward_dir, tmp_path):
     books, stored = Books.open(spark, awkward_dir), StoredTable(spark, str(tmp_path))
-    recent = books.replacing(**{name: books.input(name).where("file_month IN (6, 7)") for name in ("package_lines", "scope_rows")})
+    recent = books.replacing(
+        **{name: books.input(name).where("file_month IN (6, 7)") for name in ("package_lines", "scope_rows")}
+    )
     close_months(recent, stored, [7])
     with pytest.raises(MissingMonthsError, match="no package rows for month 5; no scope rows for month 5"):
         close_months(recent, stored, [6])
@@ -56,13 +58,16 @@ def delivery(spark, month_received, *lines):
 @pytest.mark.parametrize("order", [(0, 1), (1, 0), (0, 1, 0, 1)])
 def test_the_latest_delivery_of_a_document_wins_in_any_order(spark, tmp_path, order):
     deliveries = [
-        delivery(spark, 3, ("1", "2020/1/5"), ("1", "2020/2/5"), ("1", "2019/12/5"), ("2", "2020/1/5"), (None, "2020/1/5")),
+        delivery(
+            spark, 3, ("1", "2020/1/5"), ("1", "2020/2/5"), ("1", "2019/12/5"), ("2", "2020/1/5"), (None, "2020/1/5")
+        ),
         delivery(spark, 6, ("1", "2020/5/5"), ("1", "2020/5/5"), (None, "2020/1/5")),
     ]
     stored = StoredTable(spark, str(tmp_path))
     for number in order:
         upsert(stored, deliveries[number])
-    assert tuples(stored.read(), "source_file", "row_idx") == [("3.csv", n) for n in (2, 3, 4)] + [("6.csv", n) for n in (0, 1, 2)]
+    survivors = [("3.csv", 2), ("3.csv", 3), ("3.csv", 4), ("6.csv", 0), ("6.csv", 1), ("6.csv", 2)]
+    assert tuples(stored.read(), "source_file", "row_idx") == survivors
 
 
 def test_an_upsert_rewrites_only_months_that_lose_a_line(spark, tmp_path):

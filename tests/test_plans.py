@@ -39,7 +39,9 @@ def test_enriching_does_not_shuffle_the_postings(books):
 def test_reporting_rules_reach_the_scan(books, capsys):
     books.monthly_package.explain("formatted")
     pushed = " ".join(line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters"))
-    assert all(rule in pushed for rule in ("IsNull(d_clientes)", "IsNull(d_pmu)", "StringStartsWith(d_ru,3)", "In(file_month"))
+    assert all(
+        rule in pushed for rule in ("IsNull(d_clientes)", "IsNull(d_pmu)", "StringStartsWith(d_ru,3)", "In(file_month")
+    )
 
 
 def test_reconciling_reads_no_free_text(books):

@@ -86,7 +86,9 @@ def test_any_text_splits_as_with_the_csv_module(spark, any_block_size, bodies):
         if [*plain_readers.csv_records(closed).values()][-1] != ["end", "end"]:
             closed = f'A,B\n{body}"\nend,end'.encode()
         files[str(number)] = closed
-    expected = [row for path in files for row in plain_readers.bound(path, plain_readers.csv_records(files[path]), LAYOUT)]
+    expected = [
+        row for path in files for row in plain_readers.bound(path, plain_readers.csv_records(files[path]), LAYOUT)
+    ]
     assert tuples(read_csv(spark, files).accepted) == sorted(tuple(row.values()) for row in expected)
 
 
@@ -121,7 +123,12 @@ def test_packages_come_from_the_chosen_files_and_bad_amounts_are_quarantined(spa
     def file(*amounts):
         return package_file([{"d_ru": "03001", "d_pe": "2020-01-01", "p_amount": amount} for amount in amounts])
 
-    files = {"a/pk 010M.csv": file("1.5", "1,5", "NA"), "a/pk 10M.csv": file("2"), "b/pk 10M.csv": file("3"), "b/notes": file("4")}
+    files = {
+        "a/pk 010M.csv": file("1.5", "1,5", "NA"),
+        "a/pk 10M.csv": file("2"),
+        "b/pk 10M.csv": file("3"),
+        "b/notes": file("4"),
+    }
     decoded = read_packages(files_frame(spark, files))
     assert tuples(decoded.accepted, "file_month", "d_ru", "p_amount") == [
         (10, "03001", amount) for amount in (None, Decimal("1.5"), 3)
@@ -140,8 +147,16 @@ def test_workbook_cells(spark, options):
         [Raw('t="e"><v>#DIV/0!</v>'), None, "N/A"],
         [None, None, None, "only an extra column"],
         [Raw('s="1">'), None, ""],
-        [Raw(f's="1"><v>{42432.75 if options.get("from_1904") else 43894.75}</v>'), None, Raw('t="str"><f>A1</f><v>formula</v>')],
-        [Raw('t="inlineStr"><is><r><t>ri</t></r><r><t>ch_x000D_</t></r><rPh><t>hint</t></rPh></is>'), None, Raw('t="b"><v>1</v>')],
+        [
+            Raw(f's="1"><v>{42432.75 if options.get("from_1904") else 43894.75}</v>'),
+            None,
+            Raw('t="str"><f>A1</f><v>formula</v>'),
+        ],
+        [
+            Raw('t="inlineStr"><is><r><t>ri</t></r><r><t>ch_x000D_</t></r><rPh><t>hint</t></rPh></is>'),
+            None,
+            Raw('t="b"><v>1</v>'),
+        ],
     ]
     assert tuples(read_workbooks(spark, {"w": workbook(records, **options)}).accepted, "row_idx", "a", "b", "c") == [
         (0, " 007\n", "3005001", ""),
@@ -163,7 +178,9 @@ def test_a_workbook_that_breaks_off_gives_no_rows(spark):
         "whole": workbook(records),
     }
     decoded = read_workbooks(spark, files).stored()
-    assert tuples(decoded.accepted, "file_path", "row_idx", "a") == [("whole", number, str(number)) for number in range(4500)]
+    assert tuples(decoded.accepted, "file_path", "row_idx", "a") == [
+        ("whole", number, str(number)) for number in range(4500)
+    ]
     assert tuples(decoded.problems, "file_path", "problem") == [
         ("cut sheet", "unreadable"),
         ("cut zip", "unreadable"),
@@ -174,9 +191,16 @@ def test_a_workbook_that_breaks_off_gives_no_rows(spark):
 
 def test_layout_check(spark):
     complete = list(reversed(LEDGER.headers.values()))
-    drifted = [header for header in complete if header not in ("Text", "Order", "Item")] + ["text", "Order ", "text", ""]
+    drifted = [header for header in complete if header not in ("Text", "Order", "Item")] + [
+        "text",
+        "Order ",
+        "text",
+        "",
+    ]
     workbooks = files_frame(spark, {"a.xlsx": workbook([complete]), "b.xlsx": workbook([drifted]), "c.xlsx": b"PK"})
-    staged = files_frame(spark, {"a.csv": csv_file([["", *LEDGER.required_headers]]), "b.csv": b"", "csv/notes.log": b"x"})
+    staged = files_frame(
+        spark, {"a.csv": csv_file([["", *LEDGER.required_headers]]), "b.csv": b"", "csv/notes.log": b"x"}
+    )
     assert tuples(layouts(workbooks, staged)) == [
         ("staged", "a.csv", "ok", [], sorted(LEDGER.optional_headers), []),
         ("staged", "b.csv", "unreadable", None, None, None),

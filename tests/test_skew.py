@@ -87,10 +87,11 @@ def test_running_sums(facts, uncoalesced):
 
 def graphs():
     rng = random.Random(3)
+    sparse = [(rng.randrange(500), rng.randrange(500)) for _ in range(300)]
     return {
         "long path": [(n, n + 1) for n in range(600)],
         "hub": [(0, n) for n in range(300)] + [(n, 1000) for n in range(500, 800)],
-        "sparse, with loops and repeats": [(rng.randrange(500), rng.randrange(500)) for _ in range(300)] * 2 + [(900, 900)],
+        "sparse, with loops and repeats": sparse * 2 + [(900, 900)],
     }
 
 
@@ -104,6 +105,7 @@ def test_connected_components(spark, shape, slice_size):
         expected |= dict.fromkeys(merged, merged)
 
     with spark_conf(spark, {"spark.tieout.rowsPerTask": slice_size}):
-        found = connected_components(spark.createDataFrame(edges)).groupBy("component").agg(F.collect_list("node")).collect()
+        components = connected_components(spark.createDataFrame(edges))
+    found = components.groupBy("component").agg(F.collect_list("node")).collect()
     assert sorted(sorted(nodes) for _, nodes in found) == sorted(map(sorted, set(expected.values())))
     assert all(component in nodes for component, nodes in found)

@@ -15,7 +15,9 @@ def test_new_workbooks_are_staged_once(spark, tmp_path):
     (tmp_path / "_left-by-a-stopped-run.part").write_bytes(b"Co")
     before = contents(tmp_path)
     names = ["d/gl 1.xlsm", "d/gl 1.xlsx", "earlier.xlsx", "Earlier.xlsx", "archived.xlsx"]
-    workbooks = files_frame(spark, {**dict.fromkeys(names, TWO_ROWS), "broken.xlsx": TWO_ROWS[:99], "blank.xlsx": workbook([])})
+    workbooks = files_frame(
+        spark, {**dict.fromkeys(names, TWO_ROWS), "broken.xlsx": TWO_ROWS[:99], "blank.xlsx": workbook([])}
+    )
     staging = StagingArea(spark, str(tmp_path), archive=files_frame(spark, {"archived.csv": b"Code\n"}))
 
     assert tuples(staging.stage_and_report(workbooks)) == [
@@ -40,17 +42,27 @@ def test_a_stopped_run_resumes_with_the_unfinished_workbooks(spark, tmp_path):
     assert contents(tmp_path) == {f"{name}.csv": TWO_ROWS_AS_CSV for name in "abc"}
 
 
-def test_paths_from_the_data_cannot_leave_the_folder(spark, tmp_path):
-    paths = ["../out.xlsx", f"{tmp_path}/absolute.xlsx", "a/../../out.xlsx", "_unlisted.xlsx"]
-    tried = StagingArea(spark, str(tmp_path / "staging")).stage_new(files_frame(spark, dict.fromkeys(paths, TWO_ROWS)))
-    assert tried.where("error IS NOT NULL").count() == len(paths)
-    assert contents(tmp_path) == {}
+def test_any_path_can_be_staged_and_none_leaves_the_folder(spark, tmp_path):
+    paths = [
+        "../out.xlsx",
+        f"{tmp_path}/absolute.xlsx",
+        "a/../../out.xlsx",
+        "_hidden.xlsx",
+        "c: 1+1%.xlsx",
+        "[1]*.xlsx",
+    ]
+    staging = StagingArea(spark, str(tmp_path / "staging"))
+    staging.stage_new(files_frame(spark, dict.fromkeys(paths, TWO_ROWS)))
+    assert tuples(staging.files(), "file_path") == sorted((path.replace(".xlsx", ".csv"),) for path in paths)
+    assert all(name.startswith("staging/") for name in contents(tmp_path))
 
 
 def test_restaging_redoes_only_readable_workbooks_that_are_newer(spark, tmp_path):
     later = RECEIVED + timedelta(seconds=1)
     old = b'Code\n"1\n1"\n\n'
-    archive = dict.fromkeys(["changed.csv", "tie.csv", "broken.csv", "orphan.csv", "notes.log"], old) | {"binary.csv": b"\xff"}
+    archive = dict.fromkeys(["changed.csv", "tie.csv", "broken.csv", "orphan.csv", "notes.log"], old) | {
+        "binary.csv": b"\xff"
+    }
     workbooks = [
         file_row("changed.xlsx", TWO_ROWS, later),
         file_row("tie.xlsx", TWO_ROWS),

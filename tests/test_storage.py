@@ -58,6 +58,13 @@ def test_merge_inserts_updates_and_deletes(table, rows):
     assert values(table.read()) == {"a": 1, "b": 20, "e": 6, "undated": 4}
 
 
+def test_replaced_and_abandoned_data_is_listed_as_unused(table, rows):
+    assert table.unused_folders() == []
+    table.stage(rows((7, "abandoned", 0)))
+    table.replace(rows((2, "d", 5)), [2])
+    assert sorted(path.rpartition("=")[2] for path in table.unused_folders()) == ["2", "7"]
+
+
 def test_an_existing_table_is_not_started_again(table, rows):
     table.start_with(rows((5, "other", 0)))
     assert table.read().count() == 4

@@ -106,7 +106,10 @@ def test_workbooks_are_decoded_once_and_unusable_ones_are_reported(spark, tmp_pa
         job = WorkbookStaging(stream, str(tmp_path / "store"), files_frame(spark, {"staged.csv": b""}))
         job.catch_up()
     assert tuples(job.result(), "file_path", "row_idx") == [("a.xlsx", 0), ("a.xlsx", 1), ("b.xlsx", 0), ("b.xlsx", 1)]
-    assert tuples(job.problems(), "file_path", "problem") == [("cut off.xlsx", "unreadable"), ("no text.xlsx", "missing_columns")]
+    assert tuples(job.problems(), "file_path", "problem") == [
+        ("cut off.xlsx", "unreadable"),
+        ("no text.xlsx", "missing_columns"),
+    ]
 
 
 def test_a_backfill_runs_in_several_batches_and_a_second_one_adds_nothing(spark, small_dir, tmp_path):

@@ -12,6 +12,9 @@ _EVERY_POSTING = "*"
 # Term weights are whole numbers, in these parts of an account, so that they can be taken out again exactly.
 _PARTS = 10_000
 
+# Scores are whole numbers too, which add up alike in any order, so ties fall the same way in every run.
+_SCORE_STEPS = 10**9
+
 # Additive smoothing, as a share of a candidate's postings.
 _SMOOTHING = 0.01
 
@@ -29,50 +32,52 @@ def suggest(postings: DataFrame, account_map: DataFrame) -> DataFrame:
 
     A term meets each group account once, so the work per term is bounded by the chart of accounts.
     """
-    known = (
-        account_map.groupBy(F.col("sap_local").alias("gl_account"))
-        .agg(F.when(F.min("sap_cons") == F.max("sap_cons"), F.min("sap_cons")).alias("known_ac"))
-    )
-    counts = materialize(
-        postings.where(F.isnotnull("gl_account"))
-        .select("gl_account", F.explode(_terms()).alias("term"))
-        .groupBy("gl_account", "term")
-        .count(),
-        "terms",
-    )
-    is_size = F.col("term") == _EVERY_POSTING
-    accounts = lookup_join(counts.where(is_size).selectExpr("gl_account", "count AS line_count"), known, ["gl_account"])
+    counts = postings.where(F.isnotnull("gl_account")).select("gl_account", F.explode(_terms()).alias("term"))
+    counts = materialize(counts.groupBy("gl_account", "term").count(), "terms")
+    line_counts = counts.where(F.col("term") == _EVERY_POSTING).selectExpr("gl_account", "count AS line_count")
+    accounts = lookup_join(line_counts, _unambiguous(account_map), ["gl_account"])
+
     # Every account weighs the same in its group account, so that a busy one does not drown the others.
-    terms = lookup_join(counts, accounts, ["gl_account"]).withColumn(
-        "weight", F.ceil(F.col("count") * _PARTS / F.col("line_count"))
-    )
-    model = (
-        terms.where(F.isnotnull("known_ac"))
-        .groupBy("term", F.col("known_ac").alias("candidate"))
-        .agg(F.sum("weight").alias("seen"))
-    )
-    model = materialize(model, "model")
-    sizes = model.groupBy("candidate").agg(F.sum(F.when(is_size, F.col("seen"))).alias("size"))
-    met = lookup_join(terms, lookup_join(model, sizes, ["candidate"]), ["term"], "inner")
+    weight = F.ceil(F.col("count") * _PARTS / F.col("line_count"))
+    terms = lookup_join(counts, accounts, ["gl_account"]).withColumn("weight", weight)
+    return accounts.join(_winners(_scores(terms, _model(terms))), "gl_account", "left")
 
+
+def _unambiguous(account_map: DataFrame) -> DataFrame:
+    only_target = F.when(F.min("sap_cons") == F.max("sap_cons"), F.min("sap_cons"))
+    return account_map.groupBy(F.col("sap_local").alias("gl_account")).agg(only_target.alias("known_ac"))
+
+
+def _model(terms: DataFrame) -> DataFrame:
+    """How much of each candidate group account a term is ``seen`` in, beside the candidate's whole ``size``."""
+    by_candidate = terms.where(F.isnotnull("known_ac")).groupBy("term", F.col("known_ac").alias("candidate"))
+    seen = materialize(by_candidate.agg(F.sum("weight").alias("seen")), "model")
+    sizes = seen.where(F.col("term") == _EVERY_POSTING).selectExpr("candidate", "seen AS size")
+    return lookup_join(seen, sizes, ["candidate"])
+
+
+def _scores(terms: DataFrame, model: DataFrame) -> DataFrame:
+    """Each account's log-likelihood under each candidate, with the account itself left out of the model."""
     is_own = F.col("candidate").eqNullSafe(F.col("known_ac"))
     seen = F.col("seen") - F.when(is_own, F.col("weight")).otherwise(0)
     size = F.col("size") - F.when(is_own, _PARTS).otherwise(0)
     evidence = F.col("weight") / _PARTS * F.least("line_count", F.lit(_MOST_EVIDENCE))
-    # Decimals add up to the same score in any order, so ties fall the same way in every run.
-    log_odds = (evidence * F.log1p(seen / size / _SMOOTHING)).cast("decimal(18,9)")
-    scores = met.where(size > 0).groupBy("gl_account", "candidate").agg(F.sum(log_odds).alias("score"))
+    log_odds = (evidence * F.log1p(seen / size / _SMOOTHING) * _SCORE_STEPS).cast("bigint")
+    met = lookup_join(terms, model, ["term"], "inner").where(size > 0)
+    return met.groupBy("gl_account", "candidate").agg(F.sum(log_odds).alias("score"))
+
 
+def _winners(scores: DataFrame) -> DataFrame:
     behind = F.col("score") - F.max("score").over(Window.partitionBy("gl_account"))
-    winners = (
+    likelihood = (F.exp(F.col("behind") / _SCORE_STEPS) * _SCORE_STEPS).cast("bigint")
+    return (
         scores.withColumn("behind", behind)
         .groupBy("gl_account")
         .agg(
             F.min(F.when(F.col("behind") == 0, F.col("candidate"))).alias("suggested_ac"),
-            (1 / F.sum(F.exp("behind").cast("decimal(18,15)")).cast("double")).alias("confidence"),
+            (_SCORE_STEPS / F.sum(likelihood)).alias("confidence"),
         )
     )
-    return accounts.join(winners, "gl_account", "left")
 
 
 def _terms() -> Column:

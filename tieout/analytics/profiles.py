@@ -65,7 +65,8 @@ def size_quantiles(ledger: DataFrame) -> DataFrame:
     inexact = sketched.where(~is_exact)
     if not inexact.isEmpty():
         real = (F.max(F.when(as_double == value, F.col("size"))).alias(name) for name, value in estimates.items())
-        result = result.unionByName(lookup_join(sizes, inexact, ["group"], "inner").groupBy(*inexact.columns).agg(*real))
+        looked_up = lookup_join(sizes, inexact, ["group"], "inner").groupBy(*inexact.columns).agg(*real)
+        result = result.unionByName(looked_up)
     return result.select("group.*", "row_count", *_QUANTILES, "max_size")
 
 

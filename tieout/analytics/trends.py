@@ -72,5 +72,7 @@ def _months(settings: Settings, at_least: int) -> list[int]:
 def _series(package: DataFrame, months: Sequence[int]) -> DataFrame:
     results = package.where(is_result_account() & F.month("pe").isin(*months))
     return results.groupBy("ru", "ac").agg(
-        monthly_sums("p_amount", months).alias("amounts"), F.bit_or(F.expr("shiftleft(1, month(pe))")).alias("month_bits")
+        monthly_sums("p_amount", months).alias("amounts"), F.bit_or(F.expr("shiftleft(1, month(pe))")).alias(
+            "month_bits"
+        )
     )

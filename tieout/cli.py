@@ -138,7 +138,9 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--scope-workbooks", metavar="DIR", help="the monthly unit masters")
     files.add_argument("--ledger-workbooks", metavar="DIR", help="the ledger exports")
     files.add_argument("--map-files", metavar="PATH", help="the account map's CSV file, or a folder of them")
-    files.add_argument("--alias", type=_alias, action="append", default=[], metavar="SCOPE=CODE", help="a scope's alias")
+    files.add_argument(
+        "--alias", type=_alias, action="append", default=[], metavar="SCOPE=CODE", help="a scope's alias"
+    )
 
     running = commands.add_parser("run", parents=[shared], help="run one job and publish its result as Parquet")
     running.set_defaults(command=_run)

@@ -48,7 +48,8 @@ def vanished_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the header of every ledger workbook and staged file before a run."""
-    return ledger_checks.layouts(read_table(spark, data_dir, "ledger_workbooks"), read_table(spark, data_dir, "staged_files"))
+    workbooks, staged = read_table(spark, data_dir, "ledger_workbooks"), read_table(spark, data_dir, "staged_files")
+    return ledger_checks.layouts(workbooks, staged)
 
 
 def ledger_audit(spark: SparkSession, data_dir: str, settings: Settings = THIRD_QUARTER) -> DataFrame:

@@ -10,7 +10,9 @@ from tieout.operators.skew import lookup_join
 from tieout.settings import MONTHS
 
 
-def duplicate_keys(account_map: DataFrame, scope_rows: DataFrame, postings: DataFrame, snapshots: DataFrame) -> DataFrame:
+def duplicate_keys(
+    account_map: DataFrame, scope_rows: DataFrame, postings: DataFrame, snapshots: DataFrame
+) -> DataFrame:
     """Repeated lookup keys, and the amounts by which they inflate ledger and package.
 
     The account map holds for the whole year and is shown with month 0.
@@ -66,7 +68,7 @@ def unit_month_coverage(package_lines: DataFrame, postings: DataFrame, scope_row
         .groupBy("ru")
         .agg(F.map_from_entries(F.collect_list(F.struct(F.concat("input", "month"), "count"))).alias("counts"))
     )
-    counts = {name: F.coalesce(F.try_element_at("counts", F.concat(F.lit(name), "file_month")), F.lit(0)) for name in inputs}
+    counts = {name: F.try_element_at("counts", F.concat(F.lit(name), "file_month")) for name in inputs}
     no_package, no_ledger, not_listed = (F.col(name) == 0 for name in inputs)
     status = (
         F.when(no_package & no_ledger & not_listed, "inactive")
@@ -76,7 +78,7 @@ def unit_month_coverage(package_lines: DataFrame, postings: DataFrame, scope_row
         .otherwise("complete")
     )
     every_month = per_unit.withColumn("file_month", F.explode(F.lit(list(MONTHS))))
-    return every_month.withColumns(counts).select("ru", "file_month", *inputs, status.alias("status"))
+    return every_month.withColumns(counts).fillna(0).select("ru", "file_month", *inputs, status.alias("status"))
 
 
 def _repeats(name: str, lookup: DataFrame, facts: DataFrame) -> DataFrame:

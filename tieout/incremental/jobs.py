@@ -31,6 +31,8 @@ def incremental_month_close(
     """
     books = Books.open(spark, data_dir, settings)
     table = StoredTable(spark, f"{store_dir or scratch_folder(spark, 'store')}/monthly_package")
+    if settings.last_month < 3:
+        raise ValueError("a stored package and two further months take a last month of 3 or later")
     *earlier, last_but_one, last = settings.months
     package.close_months(books, table, earlier)
     package.close_months(books, table, [last_but_one])

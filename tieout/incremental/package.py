@@ -23,7 +23,8 @@ def close_months(books: Books, package: StoredTable, months: Sequence[int]) -> N
 def prepare_months(books: Books, package: StoredTable, months: Sequence[int]) -> Contents:
     """The first half of closing: check the inputs and write the movements, which no reader sees yet."""
     books.require_package_months(snapshots_needed(months))
-    return package.stage(as_published(movements(books.input("package_lines"), books.unit_master, books.settings, months)))
+    unrounded = movements(books.input("package_lines"), books.unit_master, books.settings, months)
+    return package.stage(as_published(unrounded))
 
 
 def latest_submissions(resubmissions: DataFrame) -> DataFrame:

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.codes import none_null
+from tieout.functions.dates import month_start
 from tieout.layouts import LINE_ID
 from tieout.operators.skew import lookup_join
 from tieout.storage.scratch import materialize
+from tieout.storage.sizes import is_small
 from tieout.storage.stored_table import StoredTable
 
 
@@ -17,25 +19,35 @@ def upsert(table: StoredTable, batch: DataFrame) -> None:
     Batches may come in any order and any number of times, because an older delivery never wins. Only
     months that lose a line are rewritten.
     """
-    stored = table.read() if table.exists() else batch.where(F.lit(False))
+    table.start_empty(batch.schema)
     arriving = _as_deliveries(batch, is_stored=False)
-    stored_in = F.when(F.col("_delivery.is_stored"), F.trunc("pe", "month"))
-    contested = (
-        _as_deliveries(stored, is_stored=True)
-        .unionByName(arriving)
-        .groupBy("_document")
-        .agg(F.max("_delivery").alias("_winner"), F.min("_delivery").alias("_oldest"), F.collect_set(stored_in).alias("_in"))
-        .where(F.col("_winner") != F.col("_oldest"))
-    )
-    contested = materialize(contested, "contested")
+    contested = materialize(_contested(_as_deliveries(table.read(), is_stored=True), arriving), "contested")
 
-    months = table.months_of(contested.where(~F.col("_winner.is_stored")).select(F.explode("_in").alias("pe")))
-    lines = arriving.unionByName(_as_deliveries(table.read(months), is_stored=True)) if months else arriving
+    months = table.months_of(contested.where(~F.col("_winner.is_stored")).select(F.explode("_stored_in").alias("pe")))
+    lines = arriving.unionByName(_as_deliveries(table.read(months), is_stored=True))
     judged = lookup_join(lines, contested.select("_document", "_winner"), ["_document"], spread_by=LINE_ID)
     winning = judged.where(F.isnull("_winner") | (F.col("_winner") == F.col("_delivery")))
     table.replace(winning.select(*batch.columns), months)
 
 
+def _contested(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """The documents with several deliveries, each with the winning one and the months that store it."""
+    if is_small(arriving):
+        # A small batch is looked up in the table, which saves shuffling the keys of all stored documents.
+        stored = lookup_join(stored, arriving.select("_document"), ["_document"], "left_semi")
+    stored_in = F.when(F.col("_delivery.is_stored"), month_start("pe"))
+    return (
+        stored.unionByName(arriving)
+        .groupBy("_document")
+        .agg(
+            F.max("_delivery").alias("_winner"),
+            F.min("_delivery").alias("_oldest"),
+            F.collect_set(stored_in).alias("_stored_in"),
+        )
+        .where(F.col("_winner") != F.col("_oldest"))
+    )
+
+
 def _as_deliveries(postings: DataFrame, is_stored: bool) -> DataFrame:
     """Add each line's document, and a rank for its delivery in which a stored one beats its own replay.
 

@@ -22,7 +22,8 @@ def mismatches(snapshots: DataFrame, tolerance: Decimal = Decimal(1)) -> DataFra
     """What two units report about each other in each snapshot, for results and for balances."""
     by_a = F.col("ru") == F.col("unit_a")
     gap = total("p_amount")
-    status = F.when(F.min(by_a) == F.max(by_a), "one_sided").when(F.abs(gap) < tolerance, "matched").otherwise("differs")
+    is_one_sided = F.min(by_a) == F.max(by_a)
+    status = F.when(is_one_sided, "one_sided").when(F.abs(gap) < tolerance, "matched").otherwise("differs")
     kind = F.when(is_result_account(), "result").otherwise("balance")
     return (
         snapshots.where(F.col("t1").startswith(chart.UNIT_PREFIX) & (F.col("t1") != F.col("ru")))

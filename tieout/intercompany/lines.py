@@ -83,7 +83,8 @@ def clear_in_groups(
     }
     residual = (F.col("debits") - F.col("credits")).cast(TOTAL)
     allowed = F.greatest(F.lit(tolerance), F.greatest("debits", "credits") * relative_tolerance)
-    clears = F.isnotnull("shared") & F.col("lines_of_a").between(1, F.col("group_lines") - 1) & (F.abs(residual) <= allowed)
+    has_both_units = F.col("lines_of_a").between(1, F.col("group_lines") - 1)
+    clears = F.isnotnull("shared") & has_both_units & (F.abs(residual) <= allowed)
 
     cleared = []
     for rule, shared in clearing_rules().items():
@@ -108,7 +109,11 @@ def untagged(postings: DataFrame, min_lines: int = 5, min_share: Decimal = Decim
         lines.groupBy(*key, "t1")
         .count()
         .groupBy(*key)
-        .agg(most_used["t1"].alias("suggested_t1"), most_used["count"].alias("tagged_lines"), F.sum("count").alias("party_lines"))
+        .agg(
+            most_used["t1"].alias("suggested_t1"),
+            most_used["count"].alias("tagged_lines"),
+            F.sum("count").alias("party_lines"),
+        )
         .where((F.col("tagged_lines") >= min_lines) & (F.col("tagged_lines") >= F.col("party_lines") * min_share))
     )
     suspects = lookup_join(lines.where(codes.is_third_party()), usual, key, "inner", spread_by=LINE_ID)

@@ -9,6 +9,7 @@ WITH RECURSIVE mentions AS (
     UNION
     SELECT ru, b FROM reach JOIN links ON a = other
 )
-SELECT ru, min(other) AS network_id, count(*) AS network_size, (SELECT count(*) FROM links WHERE a = ru) AS partner_count
+SELECT ru, min(other) AS network_id, count(*) AS network_size,
+       (SELECT count(*) FROM links WHERE a = ru) AS partner_count
 FROM reach
 GROUP BY ru

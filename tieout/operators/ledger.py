@@ -44,7 +44,8 @@ def rejected_lines(ledger_lines: DataFrame) -> DataFrame:
     bad_value = F.when(reason == "bad_date", F.col("posting_date"))
     for column in LEDGER_AMOUNTS:
         bad_value = bad_value.when(reason == f"bad_{column}", F.col(column))
-    return ledger_lines.withColumn("reason", reject_reason()).where(reason.isNotNull()).withColumn("bad_value", bad_value)
+    rejected = ledger_lines.withColumn("reason", reject_reason()).where(reason.isNotNull())
+    return rejected.withColumn("bad_value", bad_value)
 
 
 def parse_dates(lines: DataFrame) -> DataFrame:

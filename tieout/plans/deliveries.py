@@ -95,9 +95,10 @@ class Deliveries:
         }
         names = _INPUTS[mode]
         decoded = dict(zip(names, concurrently(self._spark, *(reads[name] for name in names))))
-        inputs = {name: read.rows for name, read in decoded.items()}
-        problems = (read.problems.select(F.lit(name).alias("input"), *PROBLEM_COLUMNS) for name, read in decoded.items())
-        return Books.of(settings, scope_aliases=self.input("scope_aliases"), **inputs), reduce(DataFrame.union, problems)
+        inputs = {name: decoded[name].rows for name in names}
+        problems = (decoded[name].problems.select(F.lit(name).alias("input"), *PROBLEM_COLUMNS) for name in names)
+        books = Books.of(settings, scope_aliases=self.input("scope_aliases"), **inputs)
+        return books, reduce(DataFrame.union, problems)
 
     def ledger_lines(self) -> Input:
         """Stage the workbooks that are new, and read everything that is then staged."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import parse_date
-from tieout.layouts import DIMENSIONS, LEDGER, LEDGER_AMOUNTS, LINE_ID, SCOPE, UNIT_ATTRIBUTES
+from tieout.layouts import DIMENSIONS, LEDGER, LEDGER_AMOUNTS, LINE_ID, PACKAGE, SCOPE, UNIT_ATTRIBUTES
 from tieout.operators import ledger, package
 from tieout.plans.books import Books
 from tieout.plans.close import ENRICHED_LEDGER, MONTHLY_PACKAGE, RECONCILIATION
@@ -19,6 +19,23 @@ from tieout.storage.outputs import OutputFolder
 _UNIT_MASTER = ("file_month", "row_idx", *SCOPE.columns, "scope_code")
 
 
+def scan_package(spark: SparkSession, data_dir: str, settings: Settings = FULL_YEAR) -> DataFrame:
+    """The usable lines of the run's snapshot files, in the shape of ``package_lines``."""
+    decoded = readers.read_packages(read_table(spark, data_dir, "package_files"), settings.months)
+    return decoded.accepted.select("file_month", *PACKAGE.columns)
+
+
+def scan_scope(spark: SparkSession, data_dir: str, settings: Settings = FULL_YEAR) -> DataFrame:
+    """The rows of the run's unit-master workbooks, each with its month and its place in the sheet."""
+    return readers.read_scopes(read_table(spark, data_dir, "scope_workbooks"), settings.months).accepted
+
+
+def scan_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable records of the staged ledger files, in the shape of ``ledger_lines``."""
+    decoded = readers.read_staged_ledger(read_table(spark, data_dir, "staged_files"))
+    return decoded.accepted.withColumnRenamed("file_path", "source_file")
+
+
 def filter_client_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Package rows that are not a client's or a product's detail."""
     return package.apply_rules(_package_lines(spark, data_dir), "client_product")
@@ -92,7 +109,8 @@ def split_by_partner(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized snapshots under the scope that each unit has in each month."""
     books = Books.open(spark, data_dir)
-    return package.attach_scope(books.snapshots, books.unit_master).select("file_month", *DIMENSIONS, "p_amount", "scope_code")
+    scoped = package.attach_scope(books.snapshots, books.unit_master)
+    return scoped.select("file_month", *DIMENSIONS, "p_amount", "scope_code")
 
 
 def zero_opening_period(spark: SparkSession, data_dir: str, settings: Settings = FULL_YEAR) -> DataFrame:
@@ -176,7 +194,8 @@ def map_accounts(spark: SparkSession, data_dir: str, settings: Settings = FULL_Y
 def attach_unit_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's unit as the posting month's unit master describes it."""
     books = Books.open(spark, data_dir)
-    return ledger.attach_unit_attributes(books.postings, books.unit_entries).select(*LINE_ID, "ru", "pe", *UNIT_ATTRIBUTES)
+    described = ledger.attach_unit_attributes(books.postings, books.unit_entries)
+    return described.select(*LINE_ID, "ru", "pe", *UNIT_ATTRIBUTES)
 
 
 def attach_partner_method(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,10 +28,11 @@ def proof(package: DataFrame, ledger: DataFrame, difference_rows: DataFrame) ->
     """
     group = ("scope_code", month_start("pe").alias("pe"))
     amount = F.col("p_amount")
+    has_no_key = (~codes.none_null(["ru", "ac"])).alias("has_no_key")
     sides = (
         package.select(*group, amount.alias("package"))
-        .unionByName(ledger.select(*group, amount.alias("ledger"), (~codes.none_null(["ru", "ac"])).alias("has_no_key")), True)
-        .unionByName(difference_rows.select(*group, amount.alias("difference")), True)
+        .unionByName(ledger.select(*group, amount.alias("ledger"), has_no_key), allowMissingColumns=True)
+        .unionByName(difference_rows.select(*group, amount.alias("difference")), allowMissingColumns=True)
     )
     totals = sides.groupBy("scope_code", "pe").agg(
         total("package").alias("package_amount"),
@@ -111,7 +112,9 @@ def explanations(package: DataFrame, ledger: DataFrame) -> DataFrame:
         F.col("is_reported") & (difference != 0) & (amount != 0)
     )
     couples = candidates.groupBy(*PERIOD_KEY, "difference", F.least(amount, -difference - amount)).agg(
-        F.min(amount).alias("low"), F.max(amount).alias("high"), F.min("lines").alias("few"), F.max("lines").alias("many")
+        F.min(amount).alias("low"), F.max(amount).alias("high"), F.min("lines").alias("few"), F.max("lines").alias(
+            "many"
+        )
     )
     low, high, few, many = map(F.col, ("low", "high", "few", "many"))
     is_single = low == -difference

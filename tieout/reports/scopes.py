@@ -1,6 +1,6 @@
 """How the scopes change during the year."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout import chart
@@ -19,16 +19,15 @@ def history(scope_rows: DataFrame) -> DataFrame:
         F.min("file_month").alias("from_month"), F.max("file_month").alias("to_month")
     )
     previous_end = F.lag("to_month").over(Window.partitionBy("unit_code").orderBy("from_month"))
-    begins_with = (
-        F.when(previous_end.isNull(), "entry").when(previous_end < F.col("from_month") - 1, "return").otherwise("change")
-    )
+    was_away = previous_end < F.col("from_month") - 1
+    begins_with = F.when(previous_end.isNull(), "entry").when(was_away, "return").otherwise("change")
     return periods.select("unit_code", "from_month", "to_month", *_TRACKED, begins_with.alias("begins_with"))
 
 
 def change_bridge(snapshots: DataFrame, unit_entries: DataFrame) -> DataFrame:
     """From each scope's opening to its closing amount: balances that came and went with units, and activity."""
 
-    def by_month(value: str):
+    def by_month(value: str) -> Column:
         return F.map_from_entries(F.collect_list(F.struct("file_month", value)))
 
     # Both maps hold at most twelve entries, and a unit has at most three classes of account.

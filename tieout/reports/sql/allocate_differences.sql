@@ -1,6 +1,7 @@
 -- Shares are computed in whole millionths, so that the division is exact.
 WITH centers AS (
-    SELECT ru, ac, pe, coalesce(profit_center, 'UNASSIGNED') AS center, sum(p_amount) AS posted, sum(abs(p_amount)) AS gross
+    SELECT ru, ac, pe, coalesce(profit_center, 'UNASSIGNED') AS center,
+           sum(p_amount) AS posted, sum(abs(p_amount)) AS gross
     FROM $ledger_by_month
     GROUP BY ALL
 ), weighed AS (
@@ -11,7 +12,8 @@ WITH centers AS (
     FULL JOIN (SELECT ru, ac, pe, sum(p_amount) AS reported FROM $monthly_package GROUP BY ALL) USING (ru, ac, pe)
     WHERE ac LIKE 'R%'
 ), shared AS (
-    SELECT *, CAST(d * 1000000 AS HUGEINT) * weight // nullif(sum(weight) OVER (PARTITION BY ru, ac, pe), 0) AS millionths,
+    SELECT *,
+           CAST(d * 1000000 AS HUGEINT) * weight // nullif(sum(weight) OVER (PARTITION BY ru, ac, pe), 0) AS millionths,
            CAST(coalesce(millionths // 10000, 0) AS DECIMAL(30, 0)) * 0.01 AS share
     FROM weighed
 )

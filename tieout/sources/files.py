@@ -49,7 +49,8 @@ def read_folder_in_pieces(spark: SparkSession, path: str, piece_bytes: int = PIE
     large = files.where(length > piece_bytes).drop("content")
     if large.isEmpty():
         return whole
-    pieces = for_decoding(large.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1, F.lit(piece_bytes)))), "path", "start")
+    starts = F.sequence(F.lit(0), length - 1, F.lit(piece_bytes))
+    pieces = for_decoding(large.withColumn("start", F.explode(starts)), "path", "start")
     return whole.union(pieces.select("file_path", "modified_at", read_pieces("path", "start")))
 
 

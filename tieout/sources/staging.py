@@ -6,6 +6,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -24,8 +25,9 @@ from tieout.storage.sizes import for_decoding
 
 _CONVERTED = pa.schema({"file_path": pa.string(), "staged_path": pa.string(), "error": pa.string()})
 
-# Paths that would leave the staging folder, or that Spark would not list again.
-_UNUSABLE_PATH = re.compile(r"(?:\A|/)[/._]|[:\0]")
+# A path that would leave the staging folder, or that Spark would not list again, is percent-encoded on disk.
+_ENCODED = "%encoded/="
+_NEEDS_ENCODING = re.compile(rf"(?:\A|/)[/._]|[:\0]|\A{_ENCODED}")
 
 
 def staged_path() -> Column:
@@ -48,7 +50,7 @@ class StagingArea:
 
     def files(self) -> DataFrame:
         """What is staged now. A file in the folder supersedes the archived one of the same path."""
-        in_folder = read_folder(self._spark, self._folder.uri)
+        in_folder = self._folder_files()
         if self._archive is None:
             return in_folder
         archived = lookup_join(self._archive, in_folder.select("file_path"), ["file_path"], "left_anti")
@@ -95,6 +97,11 @@ class StagingArea:
             F.when(is_kept, F.col("rows_before")).otherwise(F.col("row_count")).alias("rows_after"),
         )
 
+    def _folder_files(self) -> DataFrame:
+        path = F.col("file_path")
+        decoded = F.when(path.startswith(_ENCODED), F.url_decode(F.substr(path, F.lit(len(_ENCODED) + 1))))
+        return read_folder(self._spark, self._folder.uri).withColumn("file_path", decoded.otherwise(path))
+
     def _convert(self, workbooks: DataFrame, wanted: DataFrame) -> DataFrame:
         folder_uri = self._folder.uri
 
@@ -106,12 +113,13 @@ class StagingArea:
 
         chosen = lookup_join(workbooks, wanted.select("file_path"), ["file_path"], "left_semi")
         tasks = for_decoding(chosen.select("file_path", staged_path(), "content"), "file_path")
-        # Writing the outcome down keeps later readers from running the conversion again.
-        return materialize(tasks.mapInArrow(convert_files, "file_path string, staged_path string, error string"), "staged")
+        outcomes = tasks.mapInArrow(convert_files, "file_path string, staged_path string, error string")
+        # Writing the outcomes down keeps later readers from running the conversion again.
+        return materialize(outcomes, "staged")
 
     def _read_back(self, converted: DataFrame) -> DataFrame:
         paths = converted.where(F.isnull("error")).select(F.col("staged_path").alias("file_path"))
-        written = lookup_join(read_folder(self._spark, self._folder.uri), paths, ["file_path"], "left_semi")
+        written = lookup_join(self._folder_files(), paths, ["file_path"], "left_semi")
         return csv_sizes(written, COMMA).withColumnRenamed("file_path", "staged_path")
 
 
@@ -123,15 +131,13 @@ def _claims(workbooks: DataFrame) -> DataFrame:
 
 def _convert_one(content: bytes, file_system: FileSystem, folder: str, target: str) -> str | None:
     """Write a workbook's first tab as CSV, or return why it cannot be. A failure to write fails the task."""
-    if _UNUSABLE_PATH.search(target):
-        return "the path is not usable in the staging folder"
     try:
         header, rows = header_and_rows(content)
         records = [header, *(cells for _, cells in rows)]
     except UNREADABLE as error:
         return describe(error)
 
-    path = posixpath.join(folder, target)
+    path = posixpath.join(folder, _ENCODED + quote(target, safe="") if _NEEDS_ENCODING.search(target) else target)
     unfinished = posixpath.join(posixpath.dirname(path), f"_{uuid.uuid4().hex}.part")
     width = max(1, *map(len, records))
     file_system.create_dir(posixpath.dirname(path))

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -60,5 +60,8 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     missing = [field.name for field in differing if field.name not in given and field.name not in defaults]
     if missing:
         raise MissingColumnsError(f"{name} lacks {', '.join(missing)}")
-    values = {field.name: F.col(field.name) if field.name in given else F.lit(defaults[field.name]) for field in differing}
-    return rows.withColumns({field.name: values[field.name].cast(field.dataType) for field in differing})
+
+    def value(column: str) -> Column:
+        return F.col(column) if column in given else F.lit(defaults[column])
+
+    return rows.withColumns({field.name: value(field.name).cast(field.dataType) for field in differing})

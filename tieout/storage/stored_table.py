@@ -91,8 +91,7 @@ class StoredTable:
         """Write rows to a folder of their own. No reader sees them until they are committed."""
         name = f"data/{uuid.uuid4().hex}"
         rows.withColumn(_PARTITION, self._month).write.partitionBy(_PARTITION).parquet(self._folder.path(name))
-        written = (part for part in self._folder.names(name) if part.startswith(f"{_PARTITION}="))
-        return Contents(rows.schema, {int(part.partition("=")[2]): [f"{name}/{part}"] for part in written})
+        return Contents(rows.schema, {month: [folder] for month, folder in self._month_folders(name).items()})
 
     def commit(self, staged: Contents, replacing: Iterable[int] = (), batch: str | None = None) -> None:
         """Make staged rows part of the table, together with the name of the batch that they came from."""
@@ -108,11 +107,22 @@ class StoredTable:
         self._folder.write_text(unfinished, json.dumps(record))
         self._folder.rename(unfinished, f"commits/{record['number']:010d}.json")
 
+    def unused_folders(self) -> list[str]:
+        """Data that was replaced or never committed. Its owner may delete it while no job is using the table."""
+        used = {name for names in self._contents().folders.values() for name in names}
+        written = (part for name in self._folder.names("data") for part in self._month_folders(f"data/{name}").values())
+        return [self._folder.path(name) for name in written if name not in used]
+
+    def _month_folders(self, name: str) -> dict[int, str]:
+        parts = (part for part in self._folder.names(name) if part.startswith(f"{_PARTITION}="))
+        return {int(part.partition("=")[2]): f"{name}/{part}" for part in parts}
+
     def _contents(self) -> Contents:
         latest = self._latest()
         if not latest["number"]:
             raise FileNotFoundError(f"no table has been committed at {self._folder.uri}")
-        return Contents(StructType.fromJson(latest["schema"]), {int(m): names for m, names in latest["folders"].items()})
+        folders = {int(month): names for month, names in latest["folders"].items()}
+        return Contents(StructType.fromJson(latest["schema"]), folders)
 
     def _latest(self) -> dict:
         commits = self._folder.names("commits")

@@ -22,21 +22,24 @@ def stream_enriched_ledger(
     spark: SparkSession, data_dir: str, settings: Settings = FULL_YEAR, store_dir: str | None = None
 ) -> DataFrame:
     """Clean and enrich postings as they arrive, quarantining the unreadable ones."""
-    return _backfill(spark, data_dir, "ledger_lines", store_dir, LedgerEnrichment, Books.open(spark, data_dir, settings))
+    books = Books.open(spark, data_dir, settings)
+    return _backfill(spark, data_dir, "ledger_lines", store_dir, LedgerEnrichment, books)
 
 
 def stream_monthly_package(
     spark: SparkSession, data_dir: str, settings: Settings = FULL_YEAR, store_dir: str | None = None
 ) -> DataFrame:
     """Keep the monthly movements up to date while snapshot rows arrive in any order."""
-    return _backfill(spark, data_dir, "package_lines", store_dir, LivePackage, Books.open(spark, data_dir, settings))
+    books = Books.open(spark, data_dir, settings)
+    return _backfill(spark, data_dir, "package_lines", store_dir, LivePackage, books)
 
 
 def stream_differences(
     spark: SparkSession, data_dir: str, settings: Settings = FULL_YEAR, store_dir: str | None = None
 ) -> DataFrame:
     """Keep the differences per key and month up to date while postings arrive."""
-    return _backfill(spark, data_dir, "ledger_lines", store_dir, LiveDifferences, Books.open(spark, data_dir, settings))
+    books = Books.open(spark, data_dir, settings)
+    return _backfill(spark, data_dir, "ledger_lines", store_dir, LiveDifferences, books)
 
 
 def stream_distinct_postings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

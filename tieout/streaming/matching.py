@@ -37,11 +37,11 @@ class DistinctPostings(StreamingJob):
     def _store(self, postings: DataFrame, batch: str) -> None:
         if self._postings.has_batch(batch):
             return
-        # Copies collapse before the shuffle, so both sides of the join have each posting once.
+        # Copies collapse before the shuffle, so both sides have each posting once.
         arrived = materialize(postings.distinct(), "batch")
         seen = self._postings.read(self._postings.months_of(arrived))
-        is_same = [arrived[column].eqNullSafe(seen[column]) for column in _POSTING]
-        self._postings.append(arrived.join(seen, is_same, "left_anti"), batch)
+        # Intersecting first lets Spark broadcast a small batch instead of shuffling the stored months.
+        self._postings.append(arrived.subtract(seen.intersect(arrived)), batch)
 
 
 class IntercompanyPairs(StreamingJob):
