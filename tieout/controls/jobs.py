@@ -87,6 +87,16 @@ def late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger_checks.late_postings(Books.open(spark, data_dir).postings)
 
 
+def document_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completeness check: find the document numbers that each company's deliveries skip."""
+    return ledger_checks.number_gaps(read_table(spark, data_dir, "ledger_lines"))
+
+
+def exchange_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find postings whose local amount does not fit their document amount, such as misread decimal commas."""
+    return ledger_checks.rate_outliers(Books.open(spark, data_dir).postings)
+
+
 def reversal_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow reversals to whole chains of documents, and show what each chain leaves in the books."""
     return reversals.chains(Books.open(spark, data_dir).postings)

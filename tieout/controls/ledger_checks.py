@@ -8,7 +8,7 @@ from tieout.functions.codes import none_null
 from tieout.functions.dates import days_after_month_end, month_start
 from tieout.layouts import LEDGER, LINE_ID
 from tieout.operators.ledger import screen
-from tieout.operators.skew import lookup_join
+from tieout.operators.skew import lookup_join, with_position, with_running_sum
 from tieout.settings import Settings
 from tieout.sources.blocks import named_headers
 from tieout.sources.delimited import csv_headers
@@ -132,5 +132,58 @@ def late_postings(postings: DataFrame, grace_days: int = 5) -> DataFrame:
     )
 
 
+def number_gaps(ledger_lines: DataFrame) -> DataFrame:
+    """The ranges of document numbers that a company skips between its first and its last, as lost files leave them.
+
+    Rejected lines count as delivered. Numbers that are not plain digits belong to no sequence.
+    """
+    is_in_sequence = F.isnotnull("company_code") & F.col("document_number").rlike(r"\A[0-9]{1,18}\z")
+    numbers = ledger_lines.where(is_in_sequence).selectExpr(
+        "company_code", "bigint(document_number) AS number"
+    ).distinct()
+    # A number covers the span from itself to the next. An edge that two spans share lies inside a run.
+    edges = (
+        numbers.select("company_code", F.explode(F.array("number", F.col("number") + 1)).alias("edge"))
+        .groupBy("company_code", "edge")
+        .count()
+        .where(F.col("count") == 1)
+    )
+    # Edges alternate between the start and the end of a run, so the 2nd and 3rd enclose a gap, and so on.
+    return (
+        with_position(edges, ["company_code"], ["edge"], "position")
+        .groupBy("company_code", F.shiftright("position", 1).alias("gap"))
+        .agg(F.min("edge").alias("first_missing"), (F.max("edge") - 1).alias("last_missing"))
+        .withColumn("missing_count", F.col("last_missing") - F.col("first_missing") + 1)
+        .where(F.col("missing_count") > 0)
+        .drop("gap")
+    )
+
+
+def rate_outliers(postings: DataFrame, tolerance: float = 0.1) -> DataFrame:
+    """Postings whose local and document amounts imply a rate far from their month's median for the two currencies.
+
+    In a single currency the rate must be 1, so this also finds an amount whose decimal comma was taken
+    for a thousands separator. Document amounts below 1 are mostly rounding and are left out.
+    """
+    currencies = ("document_currency", "local_currency")
+    shown = (*LINE_ID, "ru", "pe", *currencies, "amount_doc", "p_amount")
+    rate = F.col("p_amount").cast("double") / F.col("amount_doc").cast("double")
+    rated = postings.where(none_null([*currencies, "p_amount"]) & (F.abs("amount_doc") >= 1)).select(
+        *shown, rate.alias("rate"), month_start("pe").alias("month")
+    )
+
+    market = [*currencies, "month"]
+    foreign = rated.where(F.col("document_currency") != F.col("local_currency")).groupBy(*market, "rate").count()
+    medians = (
+        with_running_sum(foreign, market, ["rate"], F.col("count"), "so_far", total_as="lines")
+        .where(2 * F.col("so_far") >= F.col("lines"))
+        .groupBy(*market)
+        .agg(F.min("rate").alias("usual_rate"))
+    )
+    compared = lookup_join(rated, medians, market, spread_by=LINE_ID).fillna({"usual_rate": 1.0})
+    is_off = F.abs(F.col("rate") - F.col("usual_rate")) > tolerance * F.abs("usual_rate")
+    return compared.where(is_off).select(*shown, "rate", "usual_rate")
+
+
 def _is_kept(last_month: int) -> Column:
     return F.col("is_valid") & (F.month("pe") <= last_month)

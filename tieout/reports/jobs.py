@@ -24,6 +24,12 @@ def consolidated_result(spark: SparkSession, data_dir: str, settings: Settings =
     return statements.consolidated_result(books.monthly_package, books.unit_entries)
 
 
+def minority_interests(spark: SparkSession, data_dir: str, settings: Settings = FULL_YEAR) -> DataFrame:
+    """How much of each scope's monthly result belongs to the parent's owners, and how much to minorities."""
+    books = Books.open(spark, data_dir, settings)
+    return statements.result_by_owner(books.monthly_package, books.unit_entries)
+
+
 def partner_method_split(spark: SparkSession, data_dir: str, settings: Settings = FULL_YEAR) -> DataFrame:
     """Ledger volume by the consolidation methods of unit and partner."""
     return statements.volume_by_method(Books.open(spark, data_dir, settings).enriched_ledger)

@@ -51,7 +51,7 @@ def consolidated_result(package: DataFrame, unit_entries: DataFrame) -> DataFram
     with_own = lookup_join(results, unit_entries.select(*rates_of("ru")), ["file_month", "ru"])
     rated = lookup_join(with_own, unit_entries.select(*rates_of("t1"), "scope_alias"), ["file_month", "t1"])
 
-    own_rate, partner_rate = (F.coalesce(rate, F.lit(0).cast(_RATE)) for rate in ("ru_rate", "t1_rate"))
+    own_rate, partner_rate = _or_no_rate("ru_rate"), _or_no_rate("t1_rate")
     weighted = total(F.col("p_amount") * own_rate)
     eliminated = total(F.col("p_amount") * F.least(own_rate, partner_rate), F.col("scope_alias") == F.col("scope_code"))
     return rated.groupBy("scope_code", "ac", "pe").agg(
@@ -62,6 +62,31 @@ def consolidated_result(package: DataFrame, unit_entries: DataFrame) -> DataFram
     )
 
 
+def result_by_owner(package: DataFrame, unit_entries: DataFrame) -> DataFrame:
+    """Each scope's monthly result, divided between the parent's owners and the units' other shareholders.
+
+    A consolidated unit counts at its consolidation rate, of which all beyond the financial interest belongs
+    to minorities. A unit whose consolidation rate is 0 adds its financial interest at equity.
+    """
+    rates = unit_entries.select(
+        "file_month", F.col("unit_code").alias("ru"), _rate("conso_pct").alias("rate"), _rate("fin_pct").alias(
+            "interest"
+        )
+    )
+    by_unit = package.where(codes.is_result_account()).groupBy("scope_code", "pe", "ru").agg(
+        total("p_amount").alias("result")
+    )
+    rated = lookup_join(by_unit.withColumn("file_month", F.month("pe")), rates, ["file_month", "ru"])
+
+    result, rate, interest = F.col("result"), _or_no_rate("rate"), _or_no_rate("interest")
+    return rated.groupBy("scope_code", "pe").agg(
+        total(result * rate).alias("consolidated_units"),
+        total(result * interest, rate == 0).alias("at_equity"),
+        total(result * (rate - interest), rate > 0).alias("minorities"),
+        total(result * interest).alias("owners"),
+    )
+
+
 def volume_by_method(ledger: DataFrame) -> DataFrame:
     """Ledger volume per scope and month, by the consolidation methods of unit and partner."""
     group = ("scope_code", "pe", "conso_method", "t1_method")
@@ -111,3 +136,8 @@ def snapshots_from_ledger(ledger: DataFrame, year: int) -> DataFrame:
 
 def _rate(percentage: str) -> Column:
     return (F.regexp_extract(percentage, _PERCENTAGE, 1).try_cast("decimal(5,2)") / 100).cast(_RATE)
+
+
+def _or_no_rate(rate: str) -> Column:
+    """A unit that is not listed, or whose percentage cannot be read, counts at 0."""
+    return F.coalesce(rate, F.lit(0).cast(_RATE))
