@@ -4,8 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import write_awkward_tables
-from tests.support import spark_conf
-from tieout.operators.skew import ROWS_PER_TASK_SETTING
+from tests.support import AS_IF_LARGE, spark_conf
 from tieout.session import session_builder
 
 
@@ -46,6 +45,5 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make every operator take the route meant for large, skewed data."""
-    with spark_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_TASK_SETTING: "3"}):
+    with spark_conf(spark, AS_IF_LARGE):
         yield

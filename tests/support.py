@@ -9,8 +9,12 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 
+from tieout.operators.skew import ROWS_PER_TASK_SETTING
 from tieout.sources.tables import SCHEMAS, table_path
 
+# Settings under which every operator takes the route meant for large, skewed data.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_TASK_SETTING: "3"}
+
 
 @contextmanager
 def spark_conf(spark, settings):

@@ -62,6 +62,11 @@ def test_a_hot_key_is_joined_in_many_tasks(facts, lookup, uncoalesced):
     assert largest_share_of_hot_rows(lookup_join(facts, lookup, ["key"])) < 0.35
 
 
+def test_exact_copies_are_joined_in_many_tasks(spark, lookup, uncoalesced):
+    copies = spark.range(0, 2000, numPartitions=40).select(F.when(F.col("id") > 0, "hot").alias("key"))
+    assert largest_share_of_hot_rows(lookup_join(copies, lookup, ["key"])) < 0.35
+
+
 def test_a_key_may_be_hot_on_either_side_of_an_inner_join(facts, lookup, uncoalesced):
     many = facts.where("id < 30").selectExpr("key", "id AS other")
     for left, right in ((facts, lookup), (lookup, facts), (facts, many)):

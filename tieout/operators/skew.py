@@ -26,6 +26,7 @@ STREAM_PARTS = 8
 # Derived keys can compress so well that a table's size on disk says too little about its size in memory.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Parquet rarely stores a row that has a key of its own in less.
 _LEAST_BYTES_PER_ROW = 8
 
 
@@ -49,29 +50,26 @@ def lookup_join(
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
-        spread_by: Columns that tell the facts of one key apart; all columns by default. Naming a few
-            lets Spark prune the others.
+        spread_by: Columns that identify a fact, if there are any. Naming them lets Spark prune the others.
     """
     keys = list(keys)
     fits = is_small(lookup)
     if not fits:
         lookup = materialize(lookup, "lookup")
-        fits = is_small(lookup) and lookup.count() <= MAX_BROADCAST_ROWS
+        fits = _can_broadcast(lookup)
     if fits:
         return facts.join(F.broadcast(lookup), keys, how)
-
-    parts = _parts_per_key(facts, keys)
-    salted = facts.withColumn("_salt", _own_salt(parts, spread_by or facts.columns))
-    return salted.join(lookup.withColumn("_salt", _every_salt(parts)), [*keys, "_salt"], how).drop("_salt")
+    facts, lookup = _salted(facts, lookup, _parts_per_key(facts, keys), "_salt", spread_by)
+    return facts.join(lookup, [*keys, "_salt"], how).drop("_salt")
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which a key may be hot on either side. Such a key is joined in a grid of tasks."""
-    if is_small(right):
+    if _can_broadcast(right):
         return left.join(F.broadcast(right), list(keys))
     rows, columns = _parts_per_key(left, keys), _parts_per_key(right, keys)
-    left = left.select("*", _own_salt(rows, left.columns).alias("_row"), _every_salt(columns).alias("_column"))
-    right = right.select("*", _every_salt(rows).alias("_row"), _own_salt(columns, right.columns).alias("_column"))
+    left, right = _salted(left, right, rows, "_row")
+    right, left = _salted(right, left, columns, "_column")
     return left.join(right, [*keys, "_row", "_column"]).drop("_row", "_column")
 
 
@@ -149,22 +147,32 @@ def _by_group_size(
     return for_small(small).unionByName(for_large(large))
 
 
-def _own_salt(parts: Column, spread_by: Sequence[str]) -> Column:
-    """A salt that depends on the row alone, so that a repeated task sends it to the same place."""
-    return F.pmod(F.hash(*spread_by), parts)
+def _can_broadcast(rows: DataFrame) -> bool:
+    return is_small(rows) and (_fits_one_task(rows) or rows.count() <= MAX_BROADCAST_ROWS)
+
 
+def _salted(
+    skewed: DataFrame, other: DataFrame, parts: Column | None, salt: str, spread_by: Sequence[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Give each skewed row one of its key's salts, and repeat each row of the other side for all of them.
 
-def _every_salt(parts: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), parts - 1))
+    Rows without an identity may be exact copies, so their salt also depends on their partition. Nothing in
+    it is random: a task that is repeated sends every row to the same place.
+    """
+    if parts is None:
+        return skewed.withColumn(salt, F.lit(0)), other.withColumn(salt, F.lit(0))
+    identity = spread_by or [*skewed.columns, F.spark_partition_id()]
+    every_salt = F.explode(F.sequence(F.lit(0), parts - 1))
+    return skewed.withColumn(salt, F.pmod(F.hash(*identity), parts)), other.withColumn(salt, every_salt)
 
 
-def _parts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column:
-    """An expression for the number of parts into which a row's key is split: 1 unless the key is hot."""
+def _parts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column | None:
+    """An expression for the number of parts into which a row's key is split; None if no key is hot."""
     if facts.isStreaming:
         return F.lit(STREAM_PARTS)
     hot = [] if _fits_one_task(facts) else _large_keys(facts, keys).orderBy(F.desc("_parts"), "_key").take(SALTED_KEYS)
     if not hot:
-        return F.lit(1)
+        return None
     tasks = _shuffle_tasks(facts)
     # Salts land on tasks by hash, so it takes several per task to fill them evenly.
     entries = ", ".join(f"{key}L, {4 * min(parts, tasks)}" for key, parts in hot)

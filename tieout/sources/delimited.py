@@ -51,13 +51,10 @@ def csv_headers(files: DataFrame, separator: str) -> DataFrame:
 def csv_sizes(files: DataFrame, separator: str) -> DataFrame:
     """Each file's number of data records and of named columns; null if the file is unreadable."""
     is_readable = F.isnull("error")
-    return (
-        _cut(files, separator)
-        .groupBy("file_path")
-        .agg(
-            (F.sum(F.when(is_readable, F.size(_records("block", separator)))) - 1).alias("row_count"),
-            F.max(F.when(is_readable, F.size(named_headers()))).alias("column_count"),
-        )
+    return _opened(files, separator).select(
+        "file_path",
+        F.when(is_readable, F.size(_records("text", separator)) - 1).cast("bigint").alias("row_count"),
+        F.when(is_readable, F.size(named_headers())).alias("column_count"),
     )
 
 

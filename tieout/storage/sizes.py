@@ -11,6 +11,7 @@ _WORTH_SHARING_BYTES = 1 << 20
 
 # Decoding files costs far more per byte than scanning, so a task gets less than a usual input split.
 _DECODED_BYTES_PER_TASK = 8 << 20
+_MOST_TASKS_PER_CORE = 16
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -40,6 +41,6 @@ def on_all_cores(table: DataFrame, *keys: str) -> DataFrame:
 
 def for_decoding(files: DataFrame, *keys: str) -> DataFrame:
     """Deal files, or blocks of them, out to enough tasks for decoding."""
-    size = source_bytes(files)
-    wanted = 0 if size >= _UNKNOWN else size // _DECODED_BYTES_PER_TASK
-    return files.repartition(max(wanted, files.sparkSession.sparkContext.defaultParallelism), *keys)
+    size, cores = source_bytes(files), files.sparkSession.sparkContext.defaultParallelism
+    wanted = 0 if size >= _UNKNOWN else min(size // _DECODED_BYTES_PER_TASK, _MOST_TASKS_PER_CORE * cores)
+    return files.repartition(max(wanted, cores), *keys)
