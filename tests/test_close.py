@@ -167,6 +167,12 @@ def test_dataframes_with_numeric_codes_and_without_optional_columns_are_conforme
         Books.of(ledger_lines=lines.drop("gl_account")).input("ledger_lines")
 
 
+def test_a_table_that_lacks_a_column_stops_the_close(spark, books, tmp_path):
+    books.input("package_lines").drop("d_clientes").write.parquet(str(tmp_path / "package_lines.parquet"))
+    with pytest.raises(MissingColumnsError, match="package_lines lacks d_clientes"):
+        run_close(spark, Books.open(spark, str(tmp_path)), Mode.PACKAGE)
+
+
 def test_the_proof_names_the_scope_and_month_that_do_not_balance(books):
     incomplete = books.difference_rows.where("scope_code != 'S'")
     with pytest.raises(OutOfBalanceError, match="scope S is out of balance by -40.0* in 2020-03"):

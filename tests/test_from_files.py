@@ -123,10 +123,11 @@ def problems(folder):
     )
 
 
-def test_the_command_line_closes_from_folders_and_can_be_repeated(command, tmp_path):
+def test_the_command_line_closes_from_folders_and_can_be_repeated(command, tmp_path, capsys):
     for _ in range(2):
         staged_before = {path: path.stat().st_mtime_ns for path in tmp_path.glob("staging/*")}
         assert cli.main([*command, "--last-month=3"]) == 0
+        assert "warning: 4 rows in file_problems" in capsys.readouterr().err
         assert all(path.stat().st_mtime_ns == time for path, time in staged_before.items())
 
         package = published(tmp_path / "output/monthly_package_2020")

@@ -1,12 +1,17 @@
 """The physical plans have the shape that lets the close scale."""
 
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 
 from tests.support import physical_plan
 from tieout import Books, Settings
 from tieout.cli import jobs
+from tieout.operators import graph
+from tieout.sources import files, staging, workbooks
 from tieout.storage.sizes import on_all_cores
 
 LAZY_MODULES = ("tieout.controls.jobs", "tieout.reports.jobs", "tieout.intercompany.jobs")
@@ -55,6 +60,12 @@ def test_a_table_of_many_files_is_not_shuffled_to_share_it_out(spark, data_root,
     assert on_all_cores(split, "row_idx") is split
 
 
+def test_code_for_the_executors_loads_without_the_package(tmp_path):
+    in_tasks = (workbooks._blocks, staging._convert_one, files._read_piece, graph._local_roots)
+    load = "import pickle, sys; sys.modules['tieout'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(in_tasks), cwd=tmp_path, check=True)
+
+
 @pytest.mark.parametrize("name", [name for name, job in jobs().items() if job.__module__ in LAZY_MODULES])
 def test_no_report_multiplies_tables_or_gathers_them_in_one_task(spark, small_dir, name):
     plan = physical_plan(jobs()[name](spark, small_dir))

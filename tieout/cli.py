@@ -16,8 +16,8 @@ from tieout.incremental import jobs as incremental
 from tieout.intercompany import jobs as intercompany
 from tieout.plans import close, from_files, steps
 from tieout.plans.books import Books
-from tieout.plans.close import Mode, run_close
-from tieout.plans.deliveries import Deliveries
+from tieout.plans.close import LEDGER_REJECTS, Mode, run_close
+from tieout.plans.deliveries import FILE_PROBLEMS, Deliveries
 from tieout.reports import jobs as reports
 from tieout.session import session_builder
 from tieout.settings import FULL_YEAR, MONTHS, Settings
@@ -74,8 +74,10 @@ def _close(options: argparse.Namespace) -> None:
     else:
         deliveries = Deliveries.in_folders(spark, alias_table(spark, dict(options.alias)), options.staging, **folders)
         published = deliveries.close(options.mode, settings, options.output)
-    for kind in published:
+    for kind, rows in published.items():
         print(OutputFolder(spark, options.output, settings.year).path(kind))
+        if kind in (LEDGER_REJECTS, FILE_PROBLEMS) and (count := rows.count()):
+            print(f"warning: {count} rows in {kind}", file=sys.stderr)
 
 
 def _run(options: argparse.Namespace) -> None:

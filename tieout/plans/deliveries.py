@@ -82,8 +82,12 @@ class Deliveries:
             return {}
         books, problems = self.decode(mode, settings)
         folder = OutputFolder(self._spark, output_dir, settings.year)
-        report = partial(folder.publish_table, FILE_PROBLEMS, problems)
-        return concurrently(self._spark, partial(run_close, self._spark, books, mode, folder.root), report)[0]
+        published, reported = concurrently(
+            self._spark,
+            partial(run_close, self._spark, books, mode, folder.root),
+            partial(folder.publish_table, FILE_PROBLEMS, problems),
+        )
+        return published | {FILE_PROBLEMS: reported}
 
     def decode(self, mode: int, settings: Settings = FULL_YEAR) -> tuple[Books, DataFrame]:
         """Decode the files that the mode needs, once. Returns books over them, and all problems found."""

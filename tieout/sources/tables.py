@@ -39,8 +39,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table under its declared schema, which saves the job that would infer one."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """An input table, checked against its declared schema. Imposing that would read a lost column as nulls."""
+    return conform(spark.read.parquet(table_path(data_dir, name)), name)
 
 
 def alias_table(spark: SparkSession, aliases: Mapping[str, str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tieout.session import with_defaults
-from tieout.sources.tables import read_table, table_path
+from tieout.sources.tables import conform, table_path
 from tieout.storage.outputs import OutputFolder
 from tieout.storage.scratch import scratch_scope
 from tieout.storage.sizes import on_all_cores, source_bytes
@@ -84,14 +84,21 @@ def replay_table(
 
     Batches are made of whole files. A table with too few is first split, once, into a copy in the folder.
     """
-    rows, path = read_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
-    if len(rows.inputFiles()) < max(batches, 2):
-        landing = OutputFolder(spark, f"{folder}/landing")
-        if not landing.holds(name):
-            tasks = math.ceil(source_bytes(rows) / batches / _BYTES_PER_REPLAYED_FILE)
-            files = batches * max(1, min(tasks, spark.sparkContext.defaultParallelism))
-            landing.publish_table(name, on_all_cores(rows), maxRecordsPerFile=math.ceil(rows.count() / files))
-        path = landing.path(name)
-        rows = spark.read.schema(rows.schema).parquet(path)
-    files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / batches))
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    path = table_path(data_dir, name)
+    table = spark.read.parquet(path)
+    if len(table.inputFiles()) >= max(batches, 2):
+        return conform(_in_batches(table, path, batches), name).select(*columns)
+
+    landing = OutputFolder(spark, f"{folder}/landing")
+    rows = conform(table, name).select(*columns)
+    if not landing.holds(name):
+        tasks = math.ceil(source_bytes(table) / batches / _BYTES_PER_REPLAYED_FILE)
+        files = batches * max(1, min(tasks, spark.sparkContext.defaultParallelism))
+        landing.publish_table(name, on_all_cores(rows), maxRecordsPerFile=math.ceil(table.count() / files))
+    return _in_batches(spark.read.schema(rows.schema).parquet(landing.path(name)), landing.path(name), batches)
+
+
+def _in_batches(table: DataFrame, path: str, batches: int) -> DataFrame:
+    files_per_batch = max(1, math.ceil(len(table.inputFiles()) / batches))
+    reader = table.sparkSession.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return reader.schema(table.schema).parquet(path)
