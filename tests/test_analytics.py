@@ -120,8 +120,8 @@ def test_suggestions_are_right_for_accounts_that_were_held_out(spark, medium_dir
     rows = jobs.suggest_group_account(spark, medium_dir).collect()
     known = {row.known_ac for row in rows} - {None}
     assert all(row.suggested_ac in known and 0 <= row.confidence <= 1 for row in rows)
-    judged = [row.suggested_ac == row.known_ac for row in rows if row.known_ac and row.line_count >= 30]
-    assert len(judged) > 100 and sum(judged) / len(judged) >= 0.9
+    hits = [row.suggested_ac == row.known_ac for row in rows if row.known_ac and row.line_count >= 30]
+    assert len(hits) > 100 and sum(hits) / len(hits) >= 0.9
 
 
 def test_suggestions_ignore_an_accounts_own_mapping_and_the_case_of_texts(spark, small_dir):

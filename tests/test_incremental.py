@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import ledger_line, table
 from tests.support import Stop, assert_same_rows, failing_once, run_sql, tuples
-from tieout import Books, MissingMonthsError
+from tieout import Books, MissingMonthsError, Settings, cli
 from tieout.definitions import definition
 from tieout.incremental import jobs
 from tieout.incremental.package import close_months
@@ -28,6 +28,13 @@ def test_closing_a_month_needs_only_its_snapshot_and_the_one_before(spark, awkwa
     assert_same_rows(stored.read(), books.monthly_package.where("month(pe) = 7"))
 
 
+def test_the_command_line_closes_month_by_month(spark, awkward_dir, tmp_path):
+    for months in (["1", "2"], ["3"], ["2"]):
+        assert cli.main(["close-month", *months, "--year=2021", f"--tables={awkward_dir}", f"--store={tmp_path}"]) == 0
+    expected = run_sql(definition("monthly_package", Settings(year=2021, last_month=3)), awkward_dir)
+    assert_same_rows(StoredTable(spark, str(tmp_path / "monthly_package_2021")).read(), expected)
+
+
 def test_a_restatement_that_stops_between_its_two_tables_is_completed_by_the_next_run(spark, awkward_dir, tmp_path):
     def merge():
         return jobs.merge_resubmissions(spark, awkward_dir, store_dir=str(tmp_path))
@@ -37,15 +44,15 @@ def test_a_restatement_that_stops_between_its_two_tables_is_completed_by_the_nex
     assert_same_rows(merge(), run_sql(definition("merge_resubmissions"), awkward_dir))
     assert merge().isEmpty()
 
-    snapshots = StoredTable(spark, str(tmp_path / "snapshots"), F.col("file_month")).read()
+    snapshots = StoredTable(spark, str(tmp_path / "snapshots_2020"), F.col("file_month")).read()
     recomputed = Books.open(spark, awkward_dir).replacing(package_lines=snapshots).monthly_package
-    assert_same_rows(StoredTable(spark, str(tmp_path / "monthly_package")).read(), recomputed)
+    assert_same_rows(StoredTable(spark, str(tmp_path / "monthly_package_2020")).read(), recomputed)
 
 
 def test_late_lines_are_folded_in_once(spark, awkward_dir, tmp_path):
     assert not jobs.refresh_differences(spark, awkward_dir, store_dir=str(tmp_path)).isEmpty()
     assert jobs.refresh_differences(spark, awkward_dir, store_dir=str(tmp_path)).isEmpty()
-    stored = StoredTable(spark, str(tmp_path / "monthly_differences")).read()
+    stored = StoredTable(spark, str(tmp_path / "monthly_differences_2020")).read()
     assert_same_rows(stored, run_sql(definition("monthly_differences", THIRD_QUARTER), awkward_dir))
 
 

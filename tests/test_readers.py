@@ -119,6 +119,14 @@ def test_a_folder_file_read_in_pieces_gives_each_line_once(spark, tmp_path, piec
     assert_same_rows(inventory({"package": pieces}), inventory({"package": whole}))
 
 
+def test_one_unreadable_piece_takes_its_whole_file_out(spark, tmp_path):
+    content = b"\n" + package_file([snapshot_row(3, "3001", "R1", "F99", None, number) for number in range(40)])
+    (tmp_path / "pk 03M.csv").write_bytes(content + b"\xff")
+    (tmp_path / "pk 04M.csv").write_bytes(content)
+    decoded = read_packages(read_folder_in_pieces(spark, str(tmp_path), 500)).stored()
+    assert tuples(decoded.of_sound_files, "file_month") == [(4,)] * 40
+
+
 def test_packages_come_from_the_chosen_files_and_bad_amounts_are_quarantined(spark):
     def file(*amounts):
         return package_file([{"d_ru": "03001", "d_pe": "2020-01-01", "p_amount": amount} for amount in amounts])

@@ -65,6 +65,11 @@ def test_replaced_and_abandoned_data_is_listed_as_unused(table, rows):
     assert sorted(path.rpartition("=")[2] for path in table.unused_folders()) == ["2", "7"]
 
 
+def test_rows_with_other_columns_are_refused(table, rows):
+    with pytest.raises(ValueError, match="columns of the table"):
+        table.append(rows((1, "x", 1)).drop("value"))
+
+
 def test_an_existing_table_is_not_started_again(table, rows):
     table.start_with(rows((5, "other", 0)))
     assert table.read().count() == 4

@@ -17,7 +17,7 @@ from tieout.settings import Settings
 def outliers(package: DataFrame, settings: Settings, deviations: int = 10) -> DataFrame:
     """Movements that lie more than so many median deviations from the median of their series.
 
-    A series whose median deviation is 0 is too flat to judge.
+    A series whose median deviation is 0 has no outliers.
     """
     months = _months(settings, at_least=1)
 

@@ -1,4 +1,4 @@
-"""The command line: ``python -m tieout close | run | jobs``."""
+"""The command line: ``python -m tieout close | close-month | run | jobs``."""
 
 import argparse
 import inspect
@@ -13,16 +13,18 @@ from tieout.analytics import jobs as analytics
 from tieout.controls import jobs as controls
 from tieout.errors import CloseError
 from tieout.incremental import jobs as incremental
+from tieout.incremental.package import close_months
 from tieout.intercompany import jobs as intercompany
 from tieout.plans import close, from_files, steps
 from tieout.plans.books import Books
-from tieout.plans.close import LEDGER_REJECTS, Mode, run_close
+from tieout.plans.close import LEDGER_REJECTS, MONTHLY_PACKAGE, Mode, run_close
 from tieout.plans.deliveries import FILE_PROBLEMS, Deliveries
 from tieout.reports import jobs as reports
 from tieout.session import session_builder
 from tieout.settings import FULL_YEAR, MONTHS, Settings
 from tieout.sources.tables import alias_table
 from tieout.storage.outputs import OutputFolder
+from tieout.storage.stored_table import StoredTable
 from tieout.streaming import jobs as streaming
 
 _JOB_MODULES = (close, from_files, controls, reports, intercompany, analytics, incremental, streaming, steps)
@@ -80,6 +82,13 @@ def _close(options: argparse.Namespace) -> None:
             print(f"warning: {count} rows in {kind}", file=sys.stderr)
 
 
+def _close_month(options: argparse.Namespace) -> None:
+    spark = _session()
+    books = Books.open(spark, options.tables, _settings(options, FULL_YEAR))
+    package = StoredTable(spark, f"{options.store}/{MONTHLY_PACKAGE}_{books.settings.year}")
+    close_months(books, package, options.months)
+
+
 def _run(options: argparse.Namespace) -> None:
     job = jobs()[options.job]
     accepted = inspect.signature(job).parameters
@@ -119,14 +128,15 @@ def _optional_date(text: str) -> date | None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
+    year = argparse.ArgumentParser(add_help=False, argument_default=argparse.SUPPRESS)
+    year.add_argument("--year", type=int, help="the reporting year")
+    year.add_argument("--zeroed-period", type=_optional_date, metavar="DATE|none", help="a month that counts as zero")
+
+    shared = argparse.ArgumentParser(add_help=False, argument_default=argparse.SUPPRESS, parents=[year])
+    shared.add_argument("--last-month", type=int, choices=MONTHS, metavar="1..12", help="the last month to close")
+    shared.add_argument("--grain", choices=("day", "month"), help="how the reconciliation nets postings")
     shared.add_argument("--output", required=True, metavar="DIR", help="where the results are published")
-    shared.add_argument("--staging", metavar="DIR", help="where ledger workbooks are kept as CSV between runs")
-    period = shared.add_argument_group("period", argument_default=argparse.SUPPRESS)
-    period.add_argument("--year", type=int, help="the reporting year")
-    period.add_argument("--last-month", type=int, choices=MONTHS, metavar="1..12", help="the last month to close")
-    period.add_argument("--zeroed-period", type=_optional_date, metavar="DATE|none", help="a month that counts as zero")
-    period.add_argument("--grain", choices=("day", "month"), help="how the reconciliation nets postings")
+    shared.add_argument("--staging", default=None, metavar="DIR", help="where workbooks are kept as CSV between runs")
 
     parser = argparse.ArgumentParser(prog="tieout", description="A group's monthly financial close on Spark.")
     commands = parser.add_subparsers(required=True)
@@ -144,6 +154,12 @@ def _parser() -> argparse.ArgumentParser:
         "--alias", type=_alias, action="append", default=[], metavar="SCOPE=CODE", help="a scope's alias"
     )
 
+    monthly = commands.add_parser("close-month", parents=[year], help="close single months into a stored package")
+    monthly.set_defaults(command=_close_month)
+    monthly.add_argument("months", type=int, choices=MONTHS, nargs="+", metavar="MONTH")
+    monthly.add_argument("--tables", required=True, metavar="DIR", help="the folder of input tables")
+    monthly.add_argument("--store", required=True, metavar="DIR", help="where the stored package is kept")
+
     running = commands.add_parser("run", parents=[shared], help="run one job and publish its result as Parquet")
     running.set_defaults(command=_run)
     running.add_argument("job", choices=jobs(), metavar="JOB", help="see the jobs command")

@@ -1,6 +1,6 @@
 """Checks on the reporting packages.
 
-The consistency checks look at all units with the signs as stored, because they judge what was
+The consistency checks look at all units with the signs as stored, because they test what was
 submitted and not what the close makes of it.
 """
 

@@ -42,7 +42,7 @@ def to_cents(amount: Column | str) -> Column:
 def prorate(amount: Column, weight: Column, total_weight: Column) -> Column:
     """``amount * weight / total_weight``, cut toward zero to cents; 0 if the total weight is 0.
 
-    Decimal division rounds, and a rounded quotient can cross a cent, so only whole quotients are taken.
+    A decimal quotient is rounded and can thereby cross a cent, so only whole quotients are taken.
     """
     size = F.abs(amount)
     product = size.cast("decimal(18,6)") * weight.cast("decimal(18,6)")

@@ -1,7 +1,7 @@
 """The incremental steps as jobs that take a year's tables through them from an empty store.
 
-Each job repeats a step on the way, as a retried run would, so it also serves as a rehearsal of a new
-store or file system. In day-to-day use, call the steps themselves as data arrives.
+Some repeat a step on the way, as a retried run would, so they also serve to try out a new store or
+file system. In day-to-day use, call the steps themselves as data arrives.
 """
 
 from collections.abc import Sequence
@@ -30,7 +30,7 @@ def incremental_month_close(
     twice. Neither leaves a trace in the table.
     """
     books = Books.open(spark, data_dir, settings)
-    table = StoredTable(spark, f"{store_dir or scratch_folder(spark, 'store')}/monthly_package")
+    table = StoredTable(spark, f"{store_dir or scratch_folder(spark, 'store')}/monthly_package_{settings.year}")
     if settings.last_month < 3:
         raise ValueError("a stored package and two further months take a last month of 3 or later")
     *earlier, last_but_one, last = settings.months
@@ -48,8 +48,8 @@ def merge_resubmissions(
     """Merge the units' corrected snapshots into the stored ones, and list the movements that they restate."""
     books = Books.open(spark, data_dir, settings)
     store_dir = store_dir or scratch_folder(spark, "store")
-    snapshots = StoredTable(spark, f"{store_dir}/snapshots", F.col("file_month"))
-    published = StoredTable(spark, f"{store_dir}/monthly_package")
+    snapshots = StoredTable(spark, f"{store_dir}/snapshots_{settings.year}", F.col("file_month"))
+    published = StoredTable(spark, f"{store_dir}/monthly_package_{settings.year}")
     concurrently(
         spark,
         lambda: snapshots.start_with(books.input("package_lines")),
@@ -84,7 +84,7 @@ def refresh_differences(
     """Store the differences as they stood at a close, fold in the lines received since, and list what moved."""
     books = Books.open(spark, data_dir, settings)
     lines = books.input("ledger_lines")
-    table = StoredTable(spark, f"{store_dir or scratch_folder(spark, 'store')}/monthly_differences")
+    table = StoredTable(spark, f"{store_dir or scratch_folder(spark, 'store')}/monthly_differences_{settings.year}")
     table.start_with(books.replacing(ledger_lines=_received(lines, None, closed_at)).monthly_differences)
     late = books.replacing(ledger_lines=_received(lines, closed_at, None)).scoped_postings
     return differences.fold_in(table, ledger_side(late, "month"), f"received from {closed_at.isoformat()}")

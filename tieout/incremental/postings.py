@@ -25,8 +25,8 @@ def upsert(table: StoredTable, batch: DataFrame) -> None:
 
     months = table.months_of(contested.where(~F.col("_winner.is_stored")).select(F.explode("_stored_in").alias("pe")))
     lines = arriving.unionByName(_as_deliveries(table.read(months), is_stored=True))
-    judged = lookup_join(lines, contested.select("_document", "_winner"), ["_document"], spread_by=LINE_ID)
-    winning = judged.where(F.isnull("_winner") | (F.col("_winner") == F.col("_delivery")))
+    ranked = lookup_join(lines, contested.select("_document", "_winner"), ["_document"], spread_by=LINE_ID)
+    winning = ranked.where(F.isnull("_winner") | (F.col("_winner") == F.col("_delivery")))
     table.replace(winning.select(*batch.columns), months)
 
 

@@ -12,7 +12,7 @@ from tieout.plans.close import Mode, run_close
 from tieout.session import concurrently
 from tieout.settings import FULL_YEAR, Settings
 from tieout.sources import readers
-from tieout.sources.blocks import PROBLEM_COLUMNS, Decoded
+from tieout.sources.blocks import PROBLEM_COLUMNS
 from tieout.sources.files import empty_files, read_folder, read_folder_in_pieces
 from tieout.sources.periods import inventory
 from tieout.sources.staging import StagingArea
@@ -92,8 +92,8 @@ class Deliveries:
     def decode(self, mode: int, settings: Settings = FULL_YEAR) -> tuple[Books, DataFrame]:
         """Decode the files that the mode needs, once. Returns books over them, and all problems found."""
         reads = {
-            "package_lines": partial(self._monthly, "package_files", readers.read_packages, settings),
-            "scope_rows": partial(self._monthly, "scope_workbooks", readers.read_scopes, settings),
+            "package_lines": partial(self._package_lines, settings),
+            "scope_rows": partial(self._scope_rows, settings),
             "ledger_lines": self.ledger_lines,
             "account_map": self._account_map,
         }
@@ -112,25 +112,27 @@ class Deliveries:
         problems = decoded.problems.unionByName(unreadable, allowMissingColumns=True)
         return Input(decoded.accepted.withColumnRenamed("file_path", "source_file"), problems)
 
-    def _monthly(self, kind: str, read: Callable[[DataFrame, list[int]], Decoded], settings: Settings) -> Input:
-        files = self.input(kind)
-        decoded = read(files, settings.months).stored()
-        problems = decoded.problems.unionByName(_month_problems(files, settings), allowMissingColumns=True)
-        return Input(decoded.accepted, problems)
+    def _package_lines(self, settings: Settings) -> Input:
+        files = self.input("package_files")
+        decoded = readers.read_packages(files, settings.months).stored()
+        return Input(decoded.of_sound_files, _with_month_problems(decoded.problems, files, settings))
+
+    def _scope_rows(self, settings: Settings) -> Input:
+        files = self.input("scope_workbooks")
+        decoded = readers.read_scopes(files, settings.months).stored()
+        return Input(decoded.accepted, _with_month_problems(decoded.problems, files, settings))
 
     def _account_map(self) -> Input:
         decoded = readers.read_account_map(self.input("map_files")).stored()
         return Input(decoded.accepted, decoded.problems)
 
 
-def _month_problems(files: DataFrame, settings: Settings) -> DataFrame:
-    """The months for which a folder has no file, or several."""
-    return (
-        inventory({"file": files}, settings.months)
-        .where(F.col("status") != "ok")
-        .select(
-            F.coalesce("file_path", "folder").alias("file_path"),
-            F.concat("status", F.lit("_file")).alias("problem"),
-            F.format_string("%d files for month %d", "file_count", "file_month").alias("detail"),
-        )
+def _with_month_problems(problems: DataFrame, files: DataFrame, settings: Settings) -> DataFrame:
+    """Add the months for which a folder has no file, or several."""
+    irregular = inventory({"file": files}, settings.months).where(F.col("status") != "ok")
+    described = irregular.select(
+        F.coalesce("file_path", "folder").alias("file_path"),
+        F.concat("status", F.lit("_file")).alias("problem"),
+        F.format_string("%d files for month %d", "file_count", "file_month").alias("detail"),
     )
+    return problems.unionByName(described, allowMissingColumns=True)

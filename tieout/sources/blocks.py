@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.layouts import Layout
+from tieout.operators.skew import lookup_join
 from tieout.storage.scratch import materialize
 
 RECORDS_PER_BLOCK = 2_000
@@ -37,6 +38,12 @@ class Decoded:
         """Rejected records, and whole files that could not be used; for those ``row_idx`` is null."""
         return self.rows.where(F.isnotnull("problem")).select(*PROBLEM_COLUMNS)
 
+    @property
+    def of_sound_files(self) -> DataFrame:
+        """The accepted rows, less those of any file that was read in pieces of which one is unusable."""
+        unusable = self.problems.where(F.isnull("row_idx")).select("file_path")
+        return lookup_join(self.accepted, unusable, ["file_path"], "left_anti")
+
     def stored(self) -> "Decoded":
         """The same rows, decoded once however often they are read."""
         return Decoded(materialize(self.rows, "decoded"))

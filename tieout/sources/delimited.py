@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from tieout.sources.blocks import RECORDS_PER_BLOCK, named_headers
 from tieout.storage.sizes import for_decoding
 
+# Up to this size, a file is not worth cutting into blocks.
 UNCUT_BYTES = 1 << 20
 
-_BYTE_ORDER_MARK = codecs.BOM_UTF8.decode()
-
 # All quantifiers are possessive, so matching takes linear time and no stack, however long a field is.
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 
@@ -59,8 +58,10 @@ def csv_sizes(files: DataFrame, separator: str) -> DataFrame:
 
 
 def _opened(files: DataFrame, separator: str) -> DataFrame:
-    text = F.ltrim(F.try_validate_utf8(F.col("content").cast("string")), F.lit(_BYTE_ORDER_MARK))
-    with_text = files.select("file_path", text.alias("text"))
+    """Each file's ``text`` and ``header``, or the ``error`` that makes it unreadable."""
+    content, mark = F.col("content"), codecs.BOM_UTF8
+    unmarked = F.when(F.startswith(content, F.lit(mark)), F.substr(content, F.lit(len(mark) + 1))).otherwise(content)
+    with_text = files.select("file_path", F.try_validate_utf8(unmarked.cast("string")).alias("text"))
     with_first = with_text.withColumn("first", F.regexp_substr("text", F.lit(_record_pattern(separator))))
     error = F.when(F.isnull("text"), "not UTF-8 text").when(F.isnull("header"), "no header")
     return with_first.withColumn("header", _cells(F.col("first"), separator)).withColumn("error", error)

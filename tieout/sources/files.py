@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tieout.session import ship_with_tasks
 from tieout.storage.folders import Folder
-from tieout.storage.sizes import for_decoding
 
 ship_with_tasks(__package__)
 
@@ -46,12 +45,12 @@ def read_folder_in_pieces(spark: SparkSession, path: str, piece_bytes: int = PIE
 
     files, length = _listing(spark, path), F.col("length")
     whole = files.where(length <= piece_bytes).select("file_path", "modified_at", "content")
-    large = files.where(length > piece_bytes).drop("content")
-    if large.isEmpty():
-        return whole
     starts = F.sequence(F.lit(0), length - 1, F.lit(piece_bytes))
-    pieces = for_decoding(large.withColumn("start", F.explode(starts)), "path", "start")
-    return whole.union(pieces.select("file_path", "modified_at", read_pieces("path", "start")))
+    pieces = files.where(length > piece_bytes).drop("content").withColumn("start", F.explode(starts))
+    piece_count = pieces.count()
+    if not piece_count:
+        return whole
+    return whole.union(pieces.repartition(piece_count).select("file_path", "modified_at", read_pieces("path", "start")))
 
 
 def empty_files(spark: SparkSession, path: str) -> DataFrame:
@@ -95,8 +94,8 @@ def _read_piece(uri: str, start: int, end: int) -> bytes:
     """The header line, and the other lines that begin within a range of bytes."""
     file_system, path = open_file_system(uri)
     with io.BufferedReader(file_system.open_input_file(path)) as file:
-        header = file.readline()
-        if start > len(header):
+        header = next((line for line in file if line.strip(b"\r\n")), b"")
+        if start > file.tell():
             file.seek(start - 1)
             file.readline()
         if file.tell() >= end:

@@ -57,7 +57,7 @@ class StagingArea:
         return in_folder.unionByName(archived)
 
     def new_workbooks(self, workbooks: DataFrame) -> DataFrame:
-        """The paths of the workbooks that have no staged file yet, judged by name alone."""
+        """The paths of the workbooks that have no staged file yet, going by name alone."""
         taken = self.files().select(F.col("file_path").alias("staged_path"))
         return _claims(workbooks).join(taken, "staged_path", "left_anti").select("file_path", "staged_path")
 

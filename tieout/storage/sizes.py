@@ -22,6 +22,11 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size()))
 
 
+def file_count(table: DataFrame) -> int:
+    """The number of files behind a table, without fetching their names into Python."""
+    return len(table._jdf.inputFiles())
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows' sources together are within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -34,7 +39,7 @@ def on_all_cores(table: DataFrame, *keys: str) -> DataFrame:
     A larger table is read in parallel anyway, and is not shuffled.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    if _WORTH_SHARING_BYTES < source_bytes(table) <= _ROW_GROUP_BYTES and 2 * len(table.inputFiles()) < cores:
+    if _WORTH_SHARING_BYTES < source_bytes(table) <= _ROW_GROUP_BYTES and 2 * file_count(table) < cores:
         return table.repartition(cores, *keys)
     return table
 

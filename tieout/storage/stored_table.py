@@ -55,6 +55,8 @@ class StoredTable:
         """Some or all months of the table as it is now, or of contents that are staged."""
         contents = contents or self._contents()
         paths = [self._folder.path(name) for month in set(months) for name in contents.folders.get(month, ())]
+        if not paths:
+            return self._spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in contents.schema))
         return self._spark.read.schema(contents.schema).parquet(*paths)
 
     def months_of(self, rows: DataFrame) -> list[int]:
@@ -97,6 +99,8 @@ class StoredTable:
         """Make staged rows part of the table, together with the name of the batch that they came from."""
         latest, replacing = self._latest(), set(replacing)
         kept = {int(month): names for month, names in latest["folders"].items() if int(month) not in replacing}
+        if any(kept.values()) and StructType.fromJson(latest["schema"]).simpleString() != staged.schema.simpleString():
+            raise ValueError(f"the rows do not have the columns of the table at {self._folder.uri}")
         record = {
             "number": latest["number"] + 1,
             "schema": staged.schema.jsonValue(),

@@ -11,7 +11,7 @@ from tieout.session import with_defaults
 from tieout.sources.tables import conform, table_path
 from tieout.storage.outputs import OutputFolder
 from tieout.storage.scratch import scratch_scope
-from tieout.storage.sizes import on_all_cores, source_bytes
+from tieout.storage.sizes import file_count, on_all_cores, source_bytes
 
 _BYTES_PER_REPLAYED_FILE = 512 << 10
 
@@ -86,7 +86,7 @@ def replay_table(
     """
     path = table_path(data_dir, name)
     table = spark.read.parquet(path)
-    if len(table.inputFiles()) >= max(batches, 2):
+    if file_count(table) >= max(batches, 2):
         return conform(_in_batches(table, path, batches), name).select(*columns)
 
     landing = OutputFolder(spark, f"{folder}/landing")
@@ -99,6 +99,6 @@ def replay_table(
 
 
 def _in_batches(table: DataFrame, path: str, batches: int) -> DataFrame:
-    files_per_batch = max(1, math.ceil(len(table.inputFiles()) / batches))
+    files_per_batch = max(1, math.ceil(file_count(table) / batches))
     reader = table.sparkSession.readStream.option("maxFilesPerTrigger", files_per_batch)
     return reader.schema(table.schema).parquet(path)
