@@ -7,11 +7,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.errors import CloseError
 from tieout.functions.amounts import total
 from tieout.functions.codes import is_result_account
 from tieout.session import concurrently
 from tieout.storage.scratch import materialize
 
+# Every profile and every group mean has one value per result account, and must fit into memory.
+MAX_RESULT_ACCOUNTS = 100_000
+
 
 def peer_groups(package: DataFrame, groups: int = 6, restarts: int = 8) -> DataFrame:
     """Every unit with its k-means group and its distance from the group's mean profile.
@@ -20,7 +24,7 @@ def peer_groups(package: DataFrame, groups: int = 6, restarts: int = 8) -> DataF
     Its length is that of the group's chart of result accounts. K-means only finds a local optimum, so
     the best of several seeded starts is kept.
     """
-    profiles = _profiles(package)
+    profiles = materialize(_profiles(package), "profiles")
     if profiles.isEmpty():
         return profiles.select("ru", "gross_amount", F.lit(0).alias("peer_group"), F.lit(0.0).alias("distance"))
 
@@ -43,11 +47,14 @@ def peer_groups(package: DataFrame, groups: int = 6, restarts: int = 8) -> DataF
 
 def _profiles(package: DataFrame) -> DataFrame:
     by_account = package.where(is_result_account()).groupBy("ru", "ac").agg(total(F.abs("p_amount")).alias("gross"))
+    by_account = materialize(by_account, "accounts")
+    chart = by_account.select("ac").distinct()
+    if chart.count() > MAX_RESULT_ACCOUNTS:
+        raise CloseError(f"more than {MAX_RESULT_ACCOUNTS} result accounts are reported; check the account codes")
+    accounts = sorted(row.ac for row in chart.collect())
     by_unit = by_account.groupBy("ru").agg(
         total("gross").alias("gross_amount"), F.map_from_entries(F.collect_list(F.struct("ac", "gross"))).alias("gross")
     )
-    by_unit = materialize(by_unit, "profiles")
-    accounts = sorted(row[0] for row in by_unit.select(F.explode(F.map_keys("gross"))).distinct().collect())
 
     # Dividing decimals gives proportional units the very same shares, which dividing doubles would not.
     cents = "decimal(24,2)"

@@ -54,18 +54,18 @@ def ledger_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_audit(spark: SparkSession, data_dir: str, settings: Settings = THIRD_QUARTER) -> DataFrame:
     """Follow each ledger file's row count through cleaning, account mapping and the cut-off."""
-    lines, account_map = read_table(spark, data_dir, "ledger_lines"), read_table(spark, data_dir, "account_map")
-    return ledger_checks.stage_counts(lines, account_map, settings.last_month)
+    books = Books.open(spark, data_dir)
+    return ledger_checks.stage_counts(books.raw_lines, books.input("account_map"), settings.last_month)
 
 
 def ledger_file_codes(spark: SparkSession, data_dir: str, settings: Settings = THIRD_QUARTER) -> DataFrame:
     """List each ledger file's companies and orders, showing those that drop out."""
-    return ledger_checks.file_codes(read_table(spark, data_dir, "ledger_lines"), settings.last_month)
+    return ledger_checks.file_codes(Books.open(spark, data_dir).raw_lines, settings.last_month)
 
 
 def posting_months(spark: SparkSession, data_dir: str, settings: Settings = THIRD_QUARTER) -> DataFrame:
     """Find the months that each ledger file posts to."""
-    return ledger_checks.posting_months(read_table(spark, data_dir, "ledger_lines"), settings)
+    return ledger_checks.posting_months(Books.open(spark, data_dir).raw_lines, settings)
 
 
 def ledger_rejects(

@@ -63,10 +63,15 @@ class Books:
     def monthly_package(self) -> DataFrame:
         return package.as_published(self.movements)
 
+    @cached_property
+    def raw_lines(self) -> DataFrame:
+        """The ledger lines as delivered, partitioned for parsing."""
+        return on_all_cores(self.input("ledger_lines"), *LINE_ID)
+
     @cached_property
     def postings(self) -> DataFrame:
         """The valid ledger lines of all months, typed."""
-        return ledger.clean(on_all_cores(self.input("ledger_lines"), *LINE_ID))
+        return ledger.clean(self.raw_lines)
 
     @cached_property
     def ledger_rejects(self) -> DataFrame:
