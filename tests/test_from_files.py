@@ -8,14 +8,25 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import plain_readers as plain
-from tests.builders import csv_file, grid, ledger_workbook, package_file, table, workbook
+from tests.builders import (
+    csv_file,
+    file_row,
+    grid,
+    ledger_line,
+    ledger_workbook,
+    package_file,
+    table,
+    workbook,
+    write_tables,
+)
 from tests.support import assert_same_rows, contents, run_sql, tuples
 from tests.test_close import WORKED_CASE, WORKED_PACKAGE
 from tieout import cli
 from tieout.definitions import definition
-from tieout.layouts import ACCOUNT_MAP, SCOPE
+from tieout.layouts import ACCOUNT_MAP, LEDGER, SCOPE
 from tieout.plans import from_files, steps
-from tieout.settings import THROUGH_NOVEMBER
+from tieout.settings import THROUGH_NOVEMBER, Settings
+from tieout.sources.tables import table_path
 from tieout.streaming.jobs import stream_stage_workbooks
 
 
@@ -74,6 +85,44 @@ def test_staging_reports_what_the_workbooks_hold(spark, medium_dir):
     assert tuples(from_files.stage_new_workbooks(spark, medium_dir)) == expected
 
 
+def test_restaging_reports_what_the_folder_then_holds(spark, medium_dir):
+    def delivered(name):
+        return pq.read_table(table_path(medium_dir, name)).to_pylist()
+
+    staged = {file["file_path"]: file for file in delivered("staged_files") if "csv" in file["file_path"]}
+    before = {path: len(plain.csv_records(file["content"])) - 1 for path, file in staged.items()}
+    expected = {path: (path, "kept", count, count) for path, count in before.items()}
+    for file in delivered("ledger_workbooks"):
+        path, records = file["file_path"][:-4] + "csv", plain.sheet_records(file["content"])
+        if records and (path not in staged or file["modified_at"] > staged[path]["modified_at"]):
+            expected[path] = (path, "replaced" if path in staged else "added", before.get(path), len(records) - 1)
+    assert tuples(from_files.restage_changed_workbooks(spark, medium_dir)) == sorted(expected.values())
+
+
+def test_problems_of_every_kind_of_file_are_listed(spark, tmp_path):
+    # Each of these files is made up, and broken on purpose.
+    data_dir = write_tables(
+        tmp_path / "data",
+        package_files=[file_row("d/pk 1M.csv", package_file([{"p_amount": "12.5-"}]))],
+        scope_workbooks=[file_row("d/scope 2M.xlsx", b"")],
+        ledger_workbooks=[file_row("d/new.xlsx", b"PK")],
+        staged_files=[file_row("d/old.csv", csv_file(grid(LEDGER, [ledger_line()], without=["item_no"])) + b"short")],
+        map_files=[file_row("map.csv", b"SAP_Local\n600\n")],
+    )
+    assert tuples(from_files.file_problems(spark, data_dir, Settings(last_month=1)).drop("detail")) == [
+        ("account_map", "map.csv", None, "missing_columns"),
+        ("ledger_lines", "d/new.xlsx", None, "unreadable"),
+        ("ledger_lines", "d/old.csv", 1, "malformed_record"),
+        ("package_lines", "d/pk 1M.csv", 0, "bad_amount"),
+        ("scope_rows", "d", None, "missing_file"),
+    ]
+    conformed = steps.conform_ledger(spark, data_dir)
+    assert tuples(conformed, "row_idx", "gl_account", "problem") == [(0, "600", None), (1, None, "malformed_record")]
+
+    assert tuples(from_files.read_staged_ledger(spark, data_dir, str(tmp_path / "out")), "item_no") == [("",)]
+    assert pq.read_table(tmp_path / "out/file_problems")["detail"].to_pylist() == ["short"]
+
+
 @pytest.fixture
 def command(spark, tmp_path):
     """A command line for the hand-worked case, delivered as files among which some are deliberately wrong."""

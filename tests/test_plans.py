@@ -14,7 +14,7 @@ from tieout.operators import graph
 from tieout.sources import files, staging, workbooks
 from tieout.storage.sizes import on_all_cores
 
-LAZY_MODULES = ("tieout.controls.jobs", "tieout.reports.jobs", "tieout.intercompany.jobs")
+REPORT_MODULES = ("tieout.controls.jobs", "tieout.reports.jobs", "tieout.intercompany.jobs")
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +66,7 @@ def test_code_for_the_executors_loads_without_the_package(tmp_path):
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(in_tasks), cwd=tmp_path, check=True)
 
 
-@pytest.mark.parametrize("name", [name for name, job in jobs().items() if job.__module__ in LAZY_MODULES])
+@pytest.mark.parametrize("name", [name for name, job in jobs().items() if job.__module__ in REPORT_MODULES])
 def test_no_report_multiplies_tables_or_gathers_them_in_one_task(spark, small_dir, name):
     plan = physical_plan(jobs()[name](spark, small_dir))
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython", plan)
