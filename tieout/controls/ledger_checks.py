@@ -138,9 +138,8 @@ def number_gaps(ledger_lines: DataFrame) -> DataFrame:
     Rejected lines count as delivered. Numbers that are not plain digits belong to no sequence.
     """
     is_in_sequence = F.isnotnull("company_code") & F.col("document_number").rlike(r"\A[0-9]{1,18}\z")
-    numbers = ledger_lines.where(is_in_sequence).selectExpr(
-        "company_code", "bigint(document_number) AS number"
-    ).distinct()
+    number = F.col("document_number").try_cast("bigint").alias("number")
+    numbers = ledger_lines.where(is_in_sequence).select("company_code", number).distinct()
     # A number covers the span from itself to the next. An edge that two spans share lies inside a run.
     edges = (
         numbers.select("company_code", F.explode(F.array("number", F.col("number") + 1)).alias("edge"))

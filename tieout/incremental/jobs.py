@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tieout.incremental import differences, package, postings
 from tieout.layouts import LINE_ID, POSTING_COLUMNS
+from tieout.operators.ledger import clean
 from tieout.operators.reconcile import ledger_side
 from tieout.plans.books import Books
 from tieout.session import concurrently
@@ -66,11 +67,11 @@ def upsert_resent_postings(
     store_dir: str | None = None,
 ) -> DataFrame:
     """Load the postings in batches cut by arrival time, replay some of those, and return the stored table."""
-    lines = Books.open(spark, data_dir).postings.select(*LINE_ID, *POSTING_COLUMNS, "received_at")
+    lines = Books.open(spark, data_dir).raw_lines
     batches = [_received(lines, start, end) for start, end in pairwise([None, *cuts, None])]
     table = StoredTable(spark, f"{store_dir or scratch_folder(spark, 'store')}/postings")
     for batch in (*batches, *(batches[number] for number in replayed)):
-        postings.upsert(table, batch)
+        postings.upsert(table, clean(batch).select(*LINE_ID, *POSTING_COLUMNS, "received_at"))
     return table.read().drop("received_at")
 
 
