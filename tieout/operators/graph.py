@@ -24,7 +24,7 @@ ship_with_tasks(__name__)
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` of an undirected graph with its ``component``, which is named after any of its nodes.
 
-    The edges have two non-null text columns. Repeats, loops and direction do not matter.
+    The edges have two non-null columns, both text or both integers. Repeats, loops and direction do not matter.
     """
     passes = []
     for pass_no in count():
@@ -43,6 +43,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """Like ``connected_components``, with each component named after its smallest node."""
+    named = with_group_totals(connected_components(edges), ["component"], {"smallest": F.min("node")})
+    return named.select("node", F.col("smallest").alias("component"))
+
+
+def lowest_connected(node_count: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For the nodes 0, 1, ... of a graph that fits into a task, the lowest node that each is connected to."""
+    parent = np.arange(node_count)
+    while (sources != targets).any():
+        np.minimum.at(parent, np.maximum(sources, targets), np.minimum(sources, targets))
+        while ((grandparent := parent[parent]) != parent).any():
+            parent = grandparent
+        sources, targets = parent[sources], parent[targets]
+    return parent
+
+
 def _contract(edges: DataFrame, pass_no: int) -> DataFrame:
     """Each node with every ``root`` that a slice gave it, and the smallest of them as its ``component``."""
     slice_size = rows_per_task(edges.sparkSession)
@@ -54,7 +71,8 @@ def _contract(edges: DataFrame, pass_no: int) -> DataFrame:
     # Ranges keep neighbouring codes together, which settles most components at once, and they split a hub.
     in_order = materialize(edges.distinct(), "edges").orderBy("source", "target")
     ranked = in_order.select("*", *(F.xxhash64(F.lit(pass_no), end).alias(f"{end}_rank") for end in in_order.columns))
-    roots = ranked.mapInArrow(contract_slices, "node string, root string").distinct()
+    kind = edges.schema["source"].dataType.simpleString()
+    roots = ranked.mapInArrow(contract_slices, f"node {kind}, root {kind}").distinct()
     return materialize(with_group_totals(roots, ["node"], {"component": F.min("root")}), "roots")
 
 
@@ -80,11 +98,4 @@ def _local_roots(edges: pa.Table) -> pa.RecordBatch:
     by_rank = np.argsort(ranks)
     nodes = ends.dictionary.take(by_rank)
     sources, targets = np.split(np.argsort(by_rank)[codes], 2)
-
-    parent = np.arange(len(nodes))
-    while (sources != targets).any():
-        np.minimum.at(parent, np.maximum(sources, targets), np.minimum(sources, targets))
-        while ((grandparent := parent[parent]) != parent).any():
-            parent = grandparent
-        sources, targets = parent[sources], parent[targets]
-    return pa.record_batch({"node": nodes, "root": nodes.take(parent)})
+    return pa.record_batch({"node": nodes, "root": nodes.take(lowest_connected(len(nodes), sources, targets))})

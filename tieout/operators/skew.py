@@ -11,24 +11,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.storage.scratch import materialize
-from tieout.storage.sizes import is_small, source_bytes
+from tieout.storage.sizes import is_plain_scan, is_small, source_bytes
 
 ROWS_PER_TASK_SETTING = "spark.tieout.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
 
-# Only the largest keys are salted. Any other holds under 1/SALTED_KEYS of the rows, and is joined
-# unsalted, where adaptive execution can still split it.
-SALTED_KEYS = 256
-
-# The hot keys of a stream cannot be counted in advance, so all its keys are split alike.
-STREAM_PARTS = 8
-
 # Derived keys can compress so well that a table's size on disk says too little about its size in memory.
 MAX_BROADCAST_ROWS = 1_000_000
 
 # Parquet rarely stores a row that has a key of its own in less.
 _LEAST_BYTES_PER_ROW = 8
 
+# Adds ``_parts`` to rows: the number of parts into which their key is split.
+_Splitter = Callable[[DataFrame], DataFrame]
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows of a single key one task may be given."""
@@ -41,36 +37,50 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "left",
     spread_by: Sequence[str] | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts, whose keys may be skewed, to a lookup that has few rows per key.
 
-    The lookup is broadcast only if it is known to be small. One derived from large sources is written
-    out first to learn its size. If it is large, the facts of each hot key are salted in proportion to
-    their number, and only those keys' lookup rows are repeated.
+    The lookup is broadcast only if both its bytes and its rows are known to be few. One derived from large
+    sources is written out first to learn its size. If it is large, the facts of each hot key are salted in
+    proportion to their number, and only those keys' lookup rows are repeated.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         spread_by: Columns that identify a fact, if there are any. Naming them lets Spark prune the others.
+        counts: The keys with the ``count`` of their facts, if that is known. It saves a pass over the facts.
     """
     keys = list(keys)
-    fits = is_small(lookup)
-    if not fits:
+    if how in ("left_semi", "left_anti"):
+        lookup = lookup.select(*keys).distinct()
+    if not is_small(lookup) and not is_plain_scan(lookup):
         lookup = materialize(lookup, "lookup")
-        fits = _can_broadcast(lookup)
-    if fits:
+    if can_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    facts, lookup = _salted(facts, lookup, _parts_per_key(facts, keys), "_salt", spread_by)
-    return facts.join(lookup, [*keys, "_salt"], how).drop("_salt")
+    splitter = _hot_key_splitter(facts, keys, counts=counts)
+    if splitter is None:
+        return facts.join(lookup.hint("merge"), keys, how)
+    facts, lookup = _salted(facts, lookup, splitter, "_salt", spread_by)
+    return facts.join(lookup.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join in which a key may be hot on either side. Such a key is joined in a grid of tasks."""
-    if _can_broadcast(right):
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str], per_task: int | None = None) -> DataFrame:
+    """An inner join in which a key may be hot on either side. Such a key is joined in a grid of tasks.
+
+    Args:
+        per_task: How many rows of one key a task may get from each side; by default, ``rows_per_task``.
+    """
+    if can_broadcast(right):
         return left.join(F.broadcast(right), list(keys))
-    rows, columns = _parts_per_key(left, keys), _parts_per_key(right, keys)
+    rows, columns = (_hot_key_splitter(side, keys, per_task=per_task) for side in (left, right))
     left, right = _salted(left, right, rows, "_row")
     right, left = _salted(right, left, columns, "_column")
-    return left.join(right, [*keys, "_row", "_column"]).drop("_row", "_column")
+    return left.join(right.hint("merge"), [*keys, "_row", "_column"]).drop("_row", "_column")
+
+
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within the broadcast threshold on disk, and few enough to be so in memory too."""
+    return is_small(rows) and rows.count() <= MAX_BROADCAST_ROWS
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
@@ -139,44 +149,71 @@ def _by_group_size(
     if _fits_one_task(rows):
         return for_small(rows)
     rows = materialize(rows, "groups")
-    if _large_keys(rows, keys).isEmpty():
+    splitter = _hot_key_splitter(rows, keys, is_counted=True)
+    if splitter is None:
         return for_small(rows)
-    large_keys = materialize(_large_keys(rows, keys).select("_key"), "large-keys")
-    keyed = rows.withColumn("_key", _key_hash(keys))
-    small, large = (lookup_join(keyed, large_keys, ["_key"], how).drop("_key") for how in ("left_anti", "left_semi"))
+    is_large = F.col("_parts") > 1
+    small, large = (splitter(rows).where(wanted).select(*rows.columns) for wanted in (~is_large, is_large))
     return for_small(small).unionByName(for_large(large))
 
 
-def _can_broadcast(rows: DataFrame) -> bool:
-    return is_small(rows) and (_fits_one_task(rows) or rows.count() <= MAX_BROADCAST_ROWS)
-
-
 def _salted(
-    skewed: DataFrame, other: DataFrame, parts: Column | None, salt: str, spread_by: Sequence[str] | None = None
+    skewed: DataFrame, other: DataFrame, splitter: _Splitter | None, salt: str, spread_by: Sequence[str] | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Give each skewed row one of its key's salts, and repeat each row of the other side for all of them.
 
     Rows without an identity may be exact copies, so their salt also depends on their partition. Nothing in
     it is random: a task that is repeated sends every row to the same place.
     """
-    if parts is None:
+    if splitter is None:
         return skewed.withColumn(salt, F.lit(0)), other.withColumn(salt, F.lit(0))
-    identity = spread_by or [*skewed.columns, F.spark_partition_id()]
-    every_salt = F.explode(F.sequence(F.lit(0), parts - 1))
-    return skewed.withColumn(salt, F.pmod(F.hash(*identity), parts)), other.withColumn(salt, every_salt)
+    parts, identity = F.col("_parts"), spread_by or [*skewed.columns, F.spark_partition_id()]
+    return (
+        splitter(skewed).withColumn(salt, F.pmod(F.hash(*identity), parts)).drop("_parts"),
+        splitter(other).withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts"),
+    )
 
 
-def _parts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column | None:
-    """An expression for the number of parts into which a row's key is split; None if no key is hot."""
+def _hot_key_splitter(
+    facts: DataFrame,
+    keys: Sequence[str],
+    counts: DataFrame | None = None,
+    per_task: int | None = None,
+    is_counted: bool = False,
+) -> _Splitter | None:
+    """Splits every key that is too large for one task, however many there are; None if there is none.
+
+    Small sources are taken to hold no such key, unless ``is_counted`` or ``per_task`` asks for a count.
+    """
     if facts.isStreaming:
-        return F.lit(STREAM_PARTS)
-    hot = [] if _fits_one_task(facts) else _large_keys(facts, keys).orderBy(F.desc("_parts"), "_key").take(SALTED_KEYS)
-    if not hot:
+        return _even_splitter
+    if not (is_counted or per_task) and _fits_one_task(facts):
         return None
-    tasks = _shuffle_tasks(facts)
-    # Salts land on tasks by hash, so it takes several per task to fill them evenly.
-    entries = ", ".join(f"{key}L, {4 * min(parts, tasks)}" for key, parts in hot)
-    return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), _key_hash(keys)), F.lit(1))
+    counted, size = (facts, F.count("*")) if counts is None else (counts, F.sum("count"))
+    filled = F.ceil(size / (per_task or rows_per_task(facts.sparkSession)))
+    sizes = counted.groupBy(_key_hash(keys).alias("_key")).agg(filled.alias("_tasks"))
+    hot = materialize(sizes.where(F.col("_tasks") > 1), "hot-keys")
+    hot_count = hot.count()
+    if not hot_count:
+        return None
+
+    def splitter(rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn("_key", _key_hash(keys))
+        if hot_count <= MAX_BROADCAST_ROWS:
+            marked = keyed.join(F.broadcast(hot), "_key", "left")
+        else:
+            keyed, repeated = _salted(keyed, hot, _even_splitter, "_share")
+            marked = keyed.join(repeated, ["_key", "_share"], "left")
+        # Salts land on tasks by hash, so it takes several per task to fill them evenly.
+        parts = F.when(F.isnull("_tasks"), 1).otherwise(4 * F.least("_tasks", F.lit(_shuffle_tasks(rows))))
+        return marked.withColumn("_parts", parts.cast("int")).drop("_key", "_share", "_tasks")
+
+    return splitter
+
+
+def _even_splitter(rows: DataFrame) -> DataFrame:
+    """For keys that cannot be counted first: all are split so that one with a third of the rows holds up no core."""
+    return rows.withColumn("_parts", F.lit(rows.sparkSession.sparkContext.defaultParallelism // 3 + 1))
 
 
 def _fits_one_task(rows: DataFrame) -> bool:
@@ -188,12 +225,6 @@ def _shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _large_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hashes of the keys that are too large for one task, with the number of tasks they would fill."""
-    parts = F.ceil(F.count("*") / rows_per_task(rows.sparkSession))
-    return rows.groupBy(_key_hash(keys).alias("_key")).agg(parts.alias("_parts")).where(F.col("_parts") > 1)
-
-
 def _key_hash(keys: Sequence[str]) -> Column:
     """Equal for equal keys, whatever their numeric types. A collision only treats a small key as large."""
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))

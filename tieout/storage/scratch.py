@@ -2,9 +2,10 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +41,20 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def frees_scratch[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a job write its result down, and free the scratch tables that it needed on the way."""
+
+    @wraps(job)
+    def tidy_job(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        outer = _scope.get()
+        with scratch_scope():
+            result = job(*args, **kwargs)
+            _scope.set(outer)
+            return materialize(result, "result")
+
+    return tidy_job
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:

@@ -33,6 +33,11 @@ def is_small(rows: DataFrame) -> bool:
     return source_bytes(rows) <= threshold
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether the rows are a stored table as it stands, so that writing them out would tell nothing new."""
+    return rows._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
+
+
 def on_all_cores(table: DataFrame, *keys: str) -> DataFrame:
     """Share out a table that is too small to be split, and that one core would otherwise parse alone.
 
