@@ -7,6 +7,9 @@ The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, q
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.llm.decontamination import PositionalIndex, contamination
+from tieout.llm.embeddings import near_duplicate_vectors
+from tieout.llm.jaccard import near_duplicate_groups
 from tieout.llm.language import LanguageModel, fit_language_model
 from tieout.llm.packing import pack, token_pieces
 from tieout.llm.quality import fit_quality_model
@@ -14,7 +17,9 @@ from tieout.llm.sharding import assign_shards
 from tieout.llm.tokens import Encoder
 from tieout.llm.toxicity import fit_toxicity_model
 from tieout.llm.training import in_fold
+from tieout.llm.urls import Rule, filter_urls, word_counts
 from tieout.sources.tables import table_path
+from tieout.storage.scratch import frees_scratch
 from tieout.storage.sizes import on_all_cores
 
 SHARDS = 8
@@ -25,6 +30,47 @@ TOXICITY_THRESHOLD = 0.5
 HELD_OUT_LABELS = (0, 5)
 HELD_OUT_LANGUAGES = (2, 4)
 
+URL_RULES = (
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+
+
+def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of vectors linked by a cosine of 0.95 or more, of which the one with the smallest id is kept."""
+    groups = near_duplicate_vectors(read_corpus_table(spark, sf_dir, "embeddings"))
+    return groups.selectExpr("vec_id", "n_links", "component_id", "vec_id = component_id AS kept", "audit_recall")
+
+
+@frees_scratch
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word runs of a benchmark item, and which items those are."""
+    index = PositionalIndex.build(read_documents(spark, sf_dir))
+    return contamination(index, read_corpus_table(spark, sf_dir, "benchmark"), slop=2).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "n_near",
+    )
+
+
+def jaccard_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing 90 percent of their three-word shingles."""
+    return near_duplicate_groups(read_documents(spark, sf_dir), width=3, similarity=0.9)
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether to keep each page, going by its address. Names are split into the words of the pages' own texts."""
+    pages = read_corpus_table(spark, sf_dir, "pages")
+    vocabulary = word_counts(pages.select(F.regexp_replace("html", "<[^<>]*+>", " ").alias("text")))
+    return filter_urls(pages, vocabulary, URL_RULES).withColumn("host_words", F.array_join("host_words", " "))
+
 
 def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, by a model that has not seen a quarter of them."""

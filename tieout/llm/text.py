@@ -43,7 +43,7 @@ def in_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> It
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
-    return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
+    return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
 
 
 def binary_array(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
