@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, physical_plan, spark_conf
 from tieout.operators.graph import connected_components
 from tieout.operators.skew import lookup_join, many_to_many_join, with_group_totals, with_running_sum
 from tieout.storage.scratch import materialize
+from tieout.storage.sizes import is_small
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +43,26 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, facts, lookup):
         assert "Broadcast" not in physical_plan(lookup_join(facts, lookup, ["key"]))
 
 
+def test_a_large_lookup_that_compresses_well_is_not_broadcast(spark, facts):
+    many = materialize(spark.range(0, 3_000_000, 1, 1).selectExpr("id div 1000 AS value"), "test")
+    assert is_small(many)
+    assert "Broadcast" not in physical_plan(lookup_join(facts, many, ["value"]))
+
+
+def test_any_number_of_hot_keys_is_spread(spark, uncoalesced):
+    rows = spark.range(30_000).selectExpr("id", "id % 300 AS key")
+    joined = lookup_join(rows, spark.range(300).toDF("key"), ["key"], "inner")
+    placed = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(placed) == 30_000 and placed.groupby("key").task.nunique().min() > 3
+
+
+def test_hot_keys_too_many_to_broadcast_are_still_salted(facts, lookup, as_if_large, monkeypatch):
+    monkeypatch.setattr("tieout.operators.skew.MAX_BROADCAST_ROWS", 0)
+    joined = lookup_join(facts, lookup, ["key"])
+    assert "Broadcast" not in physical_plan(joined)
+    assert_same_rows(joined, facts.join(lookup, "key", "left"))
+
+
 def test_a_lookup_of_unknown_size_is_measured(spark, facts):
     unmeasured = spark.createDataFrame([("hot", "a")], "key string, label string")
     assert "BroadcastHashJoin" in physical_plan(lookup_join(facts, unmeasured, ["key"]))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.skew import lookup_join, rows_per_task, with_group_totals
+from tieout.operators.skew import lookup_join, rows_per_task, with_group_totals, with_joined_totals
 from tieout.session import ship_with_tasks
 from tieout.storage.scratch import materialize
 
@@ -45,7 +45,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def smallest_reachable(edges: DataFrame) -> DataFrame:
     """Like ``connected_components``, with each component named after its smallest node."""
-    named = with_group_totals(connected_components(edges), ["component"], {"smallest": F.min("node")})
+    components = materialize(connected_components(edges), "components")
+    named = with_joined_totals(components, ["component"], {"smallest": F.min("node")})
     return named.select("node", F.col("smallest").alias("component"))
 
 

@@ -98,6 +98,13 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[
     return _by_group_size(rows, keys, by_window, by_join)
 
 
+def with_joined_totals(stored: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
+    """Like ``with_group_totals``, for stored rows with non-null keys of which some are expected to be hot."""
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    totals = materialize(stored.groupBy(*keys).agg(F.count("*").alias("_rows"), *named), "totals")
+    return lookup_join(stored, totals, keys, counts=totals.selectExpr(*keys, "_rows AS count")).drop("_rows")
+
+
 def with_running_sum(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str, total_as: str = "_total"
 ) -> DataFrame:
