@@ -1,11 +1,13 @@
 """DataFrame helpers that several corpus operators share."""
 
 import string
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.skew import MAX_BROADCAST_ROWS
+from tieout.session import with_defaults
 from tieout.storage.scratch import materialize
 
 
@@ -18,6 +20,14 @@ def id_and_text(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def small_batches(rows: DataFrame) -> AbstractContextManager:
+    """Inside the block, texts go to Python a few megabytes at a time, unless the session says otherwise.
+
+    Spark's batches are many times larger, and are held outside the heap by both the executor and its worker.
+    """
+    return with_defaults(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": "3900k"})
+
+
 def with_ids(documents: DataFrame, listed: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is listed."""
     return _filter_by_id(documents, listed, "left_semi")

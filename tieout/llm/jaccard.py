@@ -16,10 +16,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.llm.frames import id_and_text, with_ids, without_ids
+from tieout.llm.frames import id_and_text, small_batches, with_ids, without_ids
 from tieout.llm.shingles import rarest_shingles, shingle_set
 from tieout.operators.graph import smallest_reachable
-from tieout.operators.skew import lookup_join, many_to_many_join, with_group_totals
+from tieout.operators.skew import lookup_join, many_to_many_join, with_joined_totals
 from tieout.storage.scratch import frees_scratch, materialize
 
 SHINGLE_WORDS = 5
@@ -52,13 +52,14 @@ class JaccardJoin:
         if not 0 < similarity <= 1:
             raise ValueError("the similarity must be above 0 and at most 1")
         self._documents, self._width, self._similarity = id_and_text(documents), width, Fraction(str(similarity))
-        prefixes = rarest_shingles(self._documents, width, float(1 - self._similarity), MOST_MATCHES)
-        self._prefixes = materialize(prefixes, "prefixes")
+        with small_batches(documents):
+            prefixes = rarest_shingles(self._documents, width, float(1 - self._similarity), MOST_MATCHES)
+            self._prefixes = materialize(prefixes, "prefixes")
 
     @cached_property
     def members(self) -> DataFrame:
         """Each row's ``doc_id`` and ``size``, and as its ``representative`` the smallest id with an equal set."""
-        grouped = with_group_totals(self._prefixes.drop("prefix"), ["fingerprint"], {"first": F.min("doc_id")})
+        grouped = with_joined_totals(self._prefixes.drop("prefix"), ["fingerprint"], {"first": F.min("doc_id")})
         representative = F.when((F.col("size") > 0) & F.isnotnull("doc_id"), F.col("first")).otherwise(F.col("doc_id"))
         return materialize(grouped.select("doc_id", "size", representative.alias("representative")), "members")
 
@@ -85,7 +86,7 @@ class JaccardJoin:
         known = materialize(smallest_reachable(early_links).toDF("doc_id", "component"), "components")
         placed = lookup_join(self.postings, known, ["doc_id"]).withColumn("component", F.coalesce("component", "doc_id"))
         leading = F.min_by("component", F.struct("position", "size", "doc_id"))
-        placed = materialize(with_group_totals(placed, ["token"], {"leading": leading}), "placed")
+        placed = materialize(with_joined_totals(placed, ["token"], {"leading": leading}), "placed")
 
         is_inside = F.col("component") == F.col("leading")
         inside, outside = placed.where(is_inside), placed.where(~is_inside)
@@ -98,12 +99,6 @@ class JaccardJoin:
             "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
         )
 
-    @cached_property
-    def _sets(self) -> DataFrame:
-        """The whole sets of just the documents that share a prefix token."""
-        wanted = with_ids(self._documents, self.postings)
-        return materialize(wanted.select("doc_id", shingle_set("text", self._width).alias("set")), "sets")
-
     def _cheapest_match_count(self) -> Column:
         document, least_overlap = Window.partitionBy("doc_id"), _rounded_up(self._similarity, F.col("size"))
 
@@ -131,7 +126,7 @@ class JaccardJoin:
     def _pairs_with_leaders(self) -> DataFrame:
         """One likely partner for each document in a long list: a list's leader has the least ahead of its token."""
         leader = F.min(F.struct("position", "size", "doc_id"))
-        led = with_group_totals(self.postings.where(F.col("count") >= _LONG_LIST), ["token"], {"leader": leader})
+        led = with_joined_totals(self.postings.where(F.col("count") >= _LONG_LIST), ["token"], {"leader": leader})
         led = led.selectExpr("*", "leader.position AS other_position", "leader.size AS other_size", "leader.doc_id AS other_id")
         return led.where(self._may_link()).groupBy("doc_id").agg(F.min("leader")["doc_id"].alias("other_id"))
 
@@ -152,10 +147,14 @@ class JaccardJoin:
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         pairs = materialize(pairs.selectExpr("other_id AS doc_id", "doc_id AS other_id"), "candidates")
-        halves = lookup_join(pairs, self._sets, ["doc_id"], "inner")
+        # Whole sets are larger than the texts, so they are made again for just the documents that need them.
+        wanted = with_ids(self._documents, pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")))
+        with small_batches(wanted):
+            sets = materialize(wanted.select("doc_id", shingle_set("text", self._width).alias("set")), "sets")
+        halves = lookup_join(pairs, sets, ["doc_id"], "inner")
         halves = halves.selectExpr("other_id AS doc_id", "doc_id AS other_id", "set AS other_set")
         counts = pairs.groupBy(F.col("other_id").alias("doc_id")).count()
-        both = lookup_join(halves, self._sets, ["doc_id"], "inner", spread_by=["other_id"], counts=counts)
+        both = lookup_join(halves, sets, ["doc_id"], "inner", spread_by=["other_id"], counts=counts)
         measured = both.select(
             "doc_id",
             "other_id",

@@ -20,6 +20,7 @@ from tieout.llm.text import WHITE_SPACE, binary_array, hashes, in_slices, slices
 # Shingles and words are counted in so many hashed cells each. Frequencies only decide how fast a join is.
 _SHINGLE_CELLS, _WORD_CELLS = 1 << 22, 1 << 20
 _STRIPE_CELLS = 1 << 13
+_SLICE_BYTES = 1 << 20
 
 
 class _Shingles(NamedTuple):
@@ -40,7 +41,7 @@ def shingle_set(text: Column | str, width: int) -> Column:
 
     @F.arrow_udf("array<long>")
     def hash_shingles(texts: pa.Array) -> pa.Array:
-        parts = (_shingles(texts[part], width) for part in slices(texts))
+        parts = (_shingles(texts[part], width) for part in slices(texts, _SLICE_BYTES))
         return _lists([members for part in parts for members in _sets(part.hashes.view(np.int64), part.bounds)])
 
     return hash_shingles(text)
@@ -56,7 +57,7 @@ def rarest_shingles(documents: DataFrame, width: int, share: float, extra: int)
     shared = documents.sparkSession.sparkContext.broadcast(_frequency_levels(_count_cells(documents, width)))
 
     def take_prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
+        for batch in in_slices(batches, _SLICE_BYTES):
             shingles, levels = _shingles(batch["text"], width), shared.value
             running = bounds_of(levels[shingles.word_cells])
             commonness = np.minimum(running[shingles.first_words + width] - running[shingles.first_words], 255)
@@ -79,7 +80,7 @@ def _count_cells(documents: DataFrame, width: int) -> np.ndarray:
 
     def count_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_SHINGLE_CELLS + _WORD_CELLS, np.float32)
-        for batch in in_slices(batches):
+        for batch in in_slices(batches, _SLICE_BYTES):
             shingles = _shingles(batch["text"], width)
             for cells in (shingles.cells, shingles.word_cells):
                 np.add.at(counts, cells, np.float32(1))
