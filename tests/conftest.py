@@ -6,16 +6,19 @@ import pytest
 from tests.awkward import write_awkward_tables
 from tests.support import AS_IF_LARGE, spark_conf
 from tieout.session import session_builder
+from tieout.storage import scratch
+from tieout.storage.scratch import CHECKPOINT_SETTING
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         session_builder("tieout-tests")
         .master("local[*]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(CHECKPOINT_SETTING, str(tmp_path_factory.mktemp("scratch")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -43,6 +46,13 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture
+def scratch_root(monkeypatch, tmp_path) -> Path:
+    """A folder that takes all the scratch tables of one test."""
+    monkeypatch.setattr(scratch, "_shared_root", lambda _: str(tmp_path / "scratch"))
+    return tmp_path / "scratch"
+
+
 @pytest.fixture
 def as_if_large(spark):
     with spark_conf(spark, AS_IF_LARGE):

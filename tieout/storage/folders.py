@@ -30,6 +30,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._resolve(name)))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._fs.getContentSummary(self._resolve(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))
         try:
@@ -57,8 +61,7 @@ class Folder:
     def make_temporary(self, prefix: str, until: ExitStack | None = None) -> str:
         """Create a subfolder with a new, random name, and return its path.
 
-        It is removed when the stack closes or, without one, when the application ends. This is the only
-        place where the library removes anything.
+        It is removed when the stack closes or, without one, when the application ends.
         """
         name = f"{prefix}-{uuid.uuid4().hex}"
         made = self._resolve(name)

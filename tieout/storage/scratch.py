@@ -1,11 +1,11 @@
 """Scratch space that every executor can reach and that outlives any of them."""
 
 import re
-import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import wraps
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +23,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Free the scratch folders that this thread makes inside the block at its end; for long-lived applications."""
+    """Free the scratch folders that are made inside the block at its end."""
     with ExitStack() as made:
         made.callback(_scope.reset, _scope.set(made))
         yield
@@ -61,5 +61,6 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tieout-"))
-    return spark.sparkContext.getCheckpointDir()
+    # On a single machine, the folder in which Spark keeps its own scratch files is shared by all tasks.
+    local = spark.conf.get("spark.local.dir", None) or spark._jvm.System.getProperty("java.io.tmpdir")
+    return f"file:{Path(local.split(',')[0]).absolute()}"

@@ -50,7 +50,9 @@ def on_all_cores(table: DataFrame, *keys: str) -> DataFrame:
 
 
 def for_decoding(files: DataFrame, *keys: str) -> DataFrame:
-    """Deal files, or blocks of them, out to enough tasks for decoding."""
+    """Deal files, or blocks of them, out to enough tasks for decoding, unless the scan has that many."""
     size, cores = source_bytes(files), files.sparkSession.sparkContext.defaultParallelism
+    if cores * _ROW_GROUP_BYTES <= size < _UNKNOWN:
+        return files
     wanted = 0 if size >= _UNKNOWN else min(size // _DECODED_BYTES_PER_TASK, _MOST_TASKS_PER_CORE * cores)
     return files.repartition(max(wanted, cores), *keys)
