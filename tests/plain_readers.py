@@ -24,6 +24,31 @@ def csv_records(content: bytes, separator: str = ",") -> dict[int, list[str]]:
     return dict(enumerate(filter(None, records), start=-1))
 
 
+def record_texts(text: str) -> list[str]:
+    """The records of comma-separated text, found field by field. A stray quote ends its record with its line."""
+
+    def first_of(characters, start):
+        return next((at for at in range(start, len(text)) if text[at] in characters), len(text))
+
+    def field_end(start):
+        if text[start : start + 1] != '"':
+            return first_of(",\r\n", start)
+        closing, line_end = first_of('"', start + 1), first_of("\r\n", start)
+        while text[closing : closing + 2] == '""':
+            closing = first_of('"', closing + 2)
+        end = first_of(",\r\n", closing)
+        return end if closing < line_end or end == closing + 1 else line_end
+
+    records, start = [], 0
+    while start < len(text):
+        end = field_end(start)
+        while text[end : end + 1] == ",":
+            end = field_end(end + 1)
+        records.append(text[start:end])
+        start = end + 1
+    return list(filter(None, records))
+
+
 def sheet_records(content: bytes) -> dict[int, list[str | None]] | None:
     """Rows by position, with the header at -1, for workbooks whose styles 1 and 2 are the dates."""
     if not zipfile.is_zipfile(io.BytesIO(content)):

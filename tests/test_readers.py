@@ -9,14 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import plain_readers
-from tests.builders import Raw, csv_file, files_frame, package_file, snapshot_row, workbook
-from tests.support import assert_same_rows, physical_plan, tuples
+from tests.builders import Raw, csv_file, files_frame, package_file, workbook
+from tests.support import physical_plan, spark_conf, tuples
 from tieout.controls.ledger_checks import layouts
-from tieout.layouts import LEDGER, Layout
+from tieout.layouts import LEDGER, NULL_MARKS, Layout
 from tieout.sources import delimited
 from tieout.sources.blocks import bind
-from tieout.sources.files import read_folder, read_folder_in_pieces
-from tieout.sources.periods import inventory
 from tieout.sources.readers import read_packages
 from tieout.sources.workbooks import workbook_blocks
 
@@ -32,10 +30,11 @@ def read_workbooks(spark, files):
 
 
 @pytest.fixture(params=["whole files", "blocks of two records"])
-def any_block_size(request, monkeypatch):
+def any_block_size(request, spark, monkeypatch):
     if request.param != "whole files":
-        monkeypatch.setattr(delimited, "UNCUT_BYTES", 0)
         monkeypatch.setattr(delimited, "RECORDS_PER_BLOCK", 2)
+    with spark_conf(spark, {} if request.param == "whole files" else {delimited.PIECE_BYTES_SETTING: "11"}):
+        yield
 
 
 def test_columns_bind_by_header_in_any_order(spark, any_block_size):
@@ -59,36 +58,36 @@ def test_bad_files_and_records_are_reported_once(spark, any_block_size):
         "ragged": b'A,B\n1\n2,2\n3,3,3\n4,"cut off\n5,5\n',
     }
     decoded = read_csv(spark, files)
-    assert tuples(decoded.accepted) == [("ragged", 1, "2", "2", "")]
+    assert tuples(decoded.accepted) == [("ragged", 1, "2", "2", ""), ("ragged", 4, "5", "5", "")]
     assert tuples(decoded.problems) == [
         ("empty", None, "unreadable", "no header"),
         ("latin-1", None, "unreadable", "not UTF-8 text"),
         ("no B", None, "missing_columns", "B"),
         ("ragged", 0, "malformed_record", "1"),
         ("ragged", 2, "malformed_record", "3,3,3"),
-        ("ragged", 3, "malformed_record", '4,"cut off\n5,5\n'),
+        ("ragged", 3, "malformed_record", '4,"cut off'),
     ]
     assert tuples(delimited.csv_sizes(files_frame(spark, files), ",")) == [
         ("empty", None, None),
         ("header only", 0, 2),
         ("latin-1", None, None),
         ("no B", 5, 2),
-        ("ragged", 4, 2),
+        ("ragged", 5, 2),
     ]
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.text(',,""\r\n\n x\\é\U0001f600', max_size=40), min_size=60, max_size=60))
 def test_any_text_splits_as_with_the_csv_module(spark, any_block_size, bodies):
-    files = {}
-    for number, body in enumerate(bodies):
-        closed = f"A,B\n{body}\nend,end".encode()
-        if [*plain_readers.csv_records(closed).values()][-1] != ["end", "end"]:
-            closed = f'A,B\n{body}"\nend,end'.encode()
-        files[str(number)] = closed
-    expected = [
-        row for path in files for row in plain_readers.bound(path, plain_readers.csv_records(files[path]), LAYOUT)
-    ]
+    def cells(record):
+        """A record whose quote is never closed would swallow the next one, and has no cells."""
+        first, *others = plain_readers.csv_records(f"{record}\nnext".encode()).values()
+        return first if others else []
+
+    texts = {str(number): f"A,B\n{body}\nend,end" for number, body in enumerate(bodies)}
+    records = {path: dict(enumerate(map(cells, plain_readers.record_texts(texts[path])), start=-1)) for path in texts}
+    expected = [row for path in texts for row in plain_readers.bound(path, records[path], LAYOUT)]
+    files = {path: text.encode() for path, text in texts.items()}
     assert tuples(read_csv(spark, files).accepted) == sorted(tuple(row.values()) for row in expected)
 
 
@@ -102,29 +101,14 @@ def test_one_large_file_is_parsed_by_many_tasks_and_keeps_its_positions(spark):
 
 def test_records_are_not_parsed_before_they_are_shared_out(spark):
     ahead_of_shuffle = physical_plan(read_csv(spark, {"1": b"A,B\n1,2"}).accepted).partition("Exchange")[2]
-    assert "regexp_extract_all(block" not in ahead_of_shuffle
-
-
-@pytest.mark.parametrize("piece_bytes", [7, 64, 1000])
-def test_a_folder_file_read_in_pieces_gives_each_line_once(spark, tmp_path, piece_bytes):
-    rows = [snapshot_row(3, "3001", "R1", "F99", "é" * number, number) for number in range(40)]
-    (tmp_path / "north 100%").mkdir()
-    (tmp_path / "north 100%" / "pk 03M.csv").write_bytes(package_file(rows).replace(b"\n", b"\r\n").rstrip())
-    (tmp_path / "pk 04M.csv").write_bytes(package_file(rows[:2]))
-
-    pieces, whole = read_folder_in_pieces(spark, str(tmp_path), piece_bytes), read_folder(spark, str(tmp_path))
-    assert pieces.count() > whole.count() == 2
-    assert read_packages(whole).accepted.count() == 42
-    assert_same_rows(read_packages(pieces).rows.drop("row_idx"), read_packages(whole).rows.drop("row_idx"))
-    assert_same_rows(inventory({"package": pieces}), inventory({"package": whole}))
+    assert ahead_of_shuffle and "regexp_extract_all" not in ahead_of_shuffle
 
 
-def test_one_unreadable_piece_takes_its_whole_file_out(spark, tmp_path):
-    content = b"\n" + package_file([snapshot_row(3, "3001", "R1", "F99", None, number) for number in range(40)])
-    (tmp_path / "pk 03M.csv").write_bytes(content + b"\xff")
-    (tmp_path / "pk 04M.csv").write_bytes(content)
-    decoded = read_packages(read_folder_in_pieces(spark, str(tmp_path), 500)).stored()
-    assert tuples(decoded.of_sound_files, "file_month") == [(4,)] * 40
+def test_further_null_marks_can_be_given(spark):
+    files = files_frame(spark, {"pk 1M.csv": package_file([{"d_ru": "n/a", "d_ac": "NA", "p_amount": "<NA>"}])})
+    assert tuples(read_packages(files).problems, "problem") == [("bad_amount",)]
+    lines = read_packages(files, null_marks=(*NULL_MARKS, "n/a", "<NA>")).accepted
+    assert tuples(lines, "d_ru", "d_ac", "p_amount") == [(None, None, None)]
 
 
 def test_packages_come_from_the_chosen_files_and_bad_amounts_are_quarantined(spark):
@@ -206,12 +190,14 @@ def test_layout_check(spark):
         "",
     ]
     workbooks = files_frame(spark, {"a.xlsx": workbook([complete]), "b.xlsx": workbook([drifted]), "c.xlsx": b"PK"})
-    staged = files_frame(
-        spark, {"a.csv": csv_file([["", *LEDGER.required_headers]]), "b.csv": b"", "csv/notes.log": b"x"}
-    )
+    header = csv_file([["", *LEDGER.required_headers]])
+    staged = {"a.csv": header, "b.csv": b"", "c.csv": header + b"caf\xe9\n", "d.csv": b"\xe9" + header}
+    staged = files_frame(spark, staged | {"csv/notes.log": b"x"})
     assert tuples(layouts(workbooks, staged)) == [
         ("staged", "a.csv", "ok", [], sorted(LEDGER.optional_headers), []),
         ("staged", "b.csv", "unreadable", None, None, None),
+        ("staged", "c.csv", "ok", [], sorted(LEDGER.optional_headers), []),
+        ("staged", "d.csv", "unreadable", None, None, None),
         ("workbook", "a.xlsx", "ok", [], [], []),
         ("workbook", "b.xlsx", "incomplete", ["Order", "Text"], ["Item"], ["Order ", "text"]),
         ("workbook", "c.xlsx", "unreadable", None, None, None),

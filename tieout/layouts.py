@@ -16,7 +16,6 @@ class Layout:
 
     headers: Mapping[str, str]
     optional: tuple[str, ...] = ()
-    null_marks: tuple[str, ...] = NULL_MARKS
 
     @property
     def columns(self) -> list[str]:

@@ -13,11 +13,12 @@ from tieout.session import concurrently
 from tieout.settings import FULL_YEAR, Settings
 from tieout.sources import readers
 from tieout.sources.blocks import PROBLEM_COLUMNS
-from tieout.sources.files import empty_files, read_folder, read_folder_in_pieces
+from tieout.sources.files import read_delivery
 from tieout.sources.periods import inventory
 from tieout.sources.staging import StagingArea
 from tieout.sources.tables import read_table
 from tieout.storage.outputs import OutputFolder
+from tieout.storage.scratch import scratch_scope
 
 FILE_PROBLEMS = "file_problems"
 
@@ -45,6 +46,7 @@ class Deliveries:
     def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame | None], staging_dir: str | None = None):
         self._spark = spark
         self._staging_dir = staging_dir
+        self._load = load
         self.input = cache(load)
 
     @classmethod
@@ -60,11 +62,7 @@ class Deliveries:
         tables = {"scope_aliases": scope_aliases, "staged_files": None}
 
         def load(name: str) -> DataFrame | None:
-            if name in tables:
-                return tables[name]
-            # Only a snapshot can be of any size; the other files are workbooks, or made from one.
-            read = read_folder_in_pieces if name == "package_files" else read_folder
-            return read(spark, folders[name]).union(empty_files(spark, folders[name]))
+            return tables[name] if name in tables else read_delivery(spark, folders[name])
 
         return cls(spark, load, staging_dir)
 
@@ -80,50 +78,52 @@ class Deliveries:
         """
         if mode not in _INPUTS:
             return {}
-        books, problems = self.decode(mode, settings)
         folder = OutputFolder(self._spark, output_dir, settings.year)
-        published, reported = concurrently(
-            self._spark,
-            partial(run_close, self._spark, books, mode, folder.root),
-            partial(folder.publish_table, FILE_PROBLEMS, problems),
-        )
+        with scratch_scope():
+            # A copy does the work, so that this object remembers nothing that is freed with the scope.
+            books, problems = Deliveries(self._spark, self._load, self._staging_dir).decode(mode, settings)
+            published, reported = concurrently(
+                self._spark,
+                partial(run_close, self._spark, books, mode, folder.root),
+                partial(folder.publish_table, FILE_PROBLEMS, problems),
+            )
         return published | {FILE_PROBLEMS: reported}
 
     def decode(self, mode: int, settings: Settings = FULL_YEAR) -> tuple[Books, DataFrame]:
         """Decode the files that the mode needs, once. Returns books over them, and all problems found."""
         reads = {
-            "package_lines": partial(self._package_lines, settings),
-            "scope_rows": partial(self._scope_rows, settings),
+            "package_lines": self._package_lines,
+            "scope_rows": self._scope_rows,
             "ledger_lines": self.ledger_lines,
             "account_map": self._account_map,
         }
         names = _INPUTS[mode]
-        decoded = dict(zip(names, concurrently(self._spark, *(reads[name] for name in names))))
+        decoded = dict(zip(names, concurrently(self._spark, *(partial(reads[name], settings) for name in names))))
         inputs = {name: decoded[name].rows for name in names}
         problems = (decoded[name].problems.select(F.lit(name).alias("input"), *PROBLEM_COLUMNS) for name in names)
         books = Books.of(settings, scope_aliases=self.input("scope_aliases"), **inputs)
         return books, reduce(DataFrame.union, problems)
 
-    def ledger_lines(self) -> Input:
+    def ledger_lines(self, settings: Settings = FULL_YEAR) -> Input:
         """Stage the workbooks that are new, and read everything that is then staged."""
         failed = self.staging.stage_new(self.input("ledger_workbooks")).where(F.isnotnull("error"))
         unreadable = failed.select("file_path", F.lit("unreadable").alias("problem"), F.col("error").alias("detail"))
-        decoded = readers.read_staged_ledger(self.staging.files()).stored()
+        decoded = readers.read_staged_ledger(self.staging.files(), settings.null_marks).stored()
         problems = decoded.problems.unionByName(unreadable, allowMissingColumns=True)
         return Input(decoded.accepted.withColumnRenamed("file_path", "source_file"), problems)
 
     def _package_lines(self, settings: Settings) -> Input:
         files = self.input("package_files")
-        decoded = readers.read_packages(files, settings.months).stored()
-        return Input(decoded.of_sound_files, _with_month_problems(decoded.problems, files, settings))
+        decoded = readers.read_packages(files, settings.months, settings.null_marks).stored()
+        return Input(decoded.accepted, _with_month_problems(decoded.problems, files, settings))
 
     def _scope_rows(self, settings: Settings) -> Input:
         files = self.input("scope_workbooks")
-        decoded = readers.read_scopes(files, settings.months).stored()
+        decoded = readers.read_scopes(files, settings.months, settings.null_marks).stored()
         return Input(decoded.accepted, _with_month_problems(decoded.problems, files, settings))
 
-    def _account_map(self) -> Input:
-        decoded = readers.read_account_map(self.input("map_files")).stored()
+    def _account_map(self, settings: Settings) -> Input:
+        decoded = readers.read_account_map(self.input("map_files"), settings.null_marks).stored()
         return Input(decoded.accepted, decoded.problems)
 
 

@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from datetime import date
 
+from tieout.layouts import NULL_MARKS
+
 MONTHS = range(1, 13)
 
 
@@ -16,12 +18,16 @@ class Settings:
         zeroed_period: A month whose year-to-date figures count as zero, so that the next month
             carries them. It has no effect on other years; None turns it off.
         grain: Whether the reconciliation nets the ledger by posting ``day`` or by ``month``.
+        null_marks: The texts that stand for a missing value in delivered files.
+        yearly_numbers: Whether document numbers start again every year, instead of counting on.
     """
 
     year: int = 2020
     last_month: int = 12
     zeroed_period: date | None = date(2020, 1, 1)
     grain: str = "day"
+    null_marks: tuple[str, ...] = NULL_MARKS
+    yearly_numbers: bool = False
 
     def __post_init__(self) -> None:
         if self.last_month not in MONTHS:

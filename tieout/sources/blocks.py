@@ -4,13 +4,13 @@ A block carries its file's header, so that blocks are independent of each other
 number of different column orders are bound in one plan.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.layouts import Layout
-from tieout.operators.skew import lookup_join
+from tieout.layouts import NULL_MARKS, Layout
 from tieout.storage.scratch import materialize
 
 RECORDS_PER_BLOCK = 2_000
@@ -18,7 +18,7 @@ RECORDS_PER_BLOCK = 2_000
 # An unreadable file is a single block with an ``error``. A record that does not fit the header has
 # its raw text in ``malformed``.
 _RECORDS = "array<struct<row_idx: bigint, cells: array<string>, malformed: string>>"
-BLOCKS_SCHEMA = f"file_path string, block_no int, error string, header array<string>, records {_RECORDS}"
+BLOCKS_SCHEMA = f"file_path string, is_first boolean, error string, header array<string>, records {_RECORDS}"
 
 PROBLEM_COLUMNS = ("file_path", "row_idx", "problem", "detail")
 
@@ -38,18 +38,12 @@ class Decoded:
         """Rejected records, and whole files that could not be used; for those ``row_idx`` is null."""
         return self.rows.where(F.isnotnull("problem")).select(*PROBLEM_COLUMNS)
 
-    @property
-    def of_sound_files(self) -> DataFrame:
-        """The accepted rows, less those of any file that was read in pieces of which one is unusable."""
-        unusable = self.problems.where(F.isnull("row_idx")).select("file_path")
-        return lookup_join(self.accepted, unusable, ["file_path"], "left_anti")
-
     def stored(self) -> "Decoded":
         """The same rows, decoded once however often they are read."""
         return Decoded(materialize(self.rows, "decoded"))
 
 
-def bind(blocks: DataFrame, layout: Layout) -> Decoded:
+def bind(blocks: DataFrame, layout: Layout, null_marks: Sequence[str] = NULL_MARKS) -> Decoded:
     """The layout's columns as text, found by their exact headers.
 
     Null marks become null, and an optional column that a file lacks is the empty string. A file that
@@ -60,7 +54,7 @@ def bind(blocks: DataFrame, layout: Layout) -> Decoded:
     file_problem = F.when(F.isnotnull("error"), "unreadable").when(F.size(missing) > 0, "missing_columns")
     located = blocks.select(
         "file_path",
-        F.when(F.col("block_no") == 0, file_problem).alias("problem"),
+        F.when(F.col("is_first"), file_problem).alias("problem"),
         F.coalesce("error", F.array_join(missing, "; ")).alias("detail"),
         F.transform(F.lit(list(layout.headers.values())), lambda text: F.array_position(header, text)).alias("at"),
         F.when(file_problem.isNull(), F.col("records")).alias("records"),
@@ -71,7 +65,7 @@ def bind(blocks: DataFrame, layout: Layout) -> Decoded:
 
     def cell(position: Column) -> Column:
         text = F.get("cells", position.cast("int") - 1)
-        return F.when(position == 0, "").when(~text.isin(*layout.null_marks), text)
+        return F.when(position == 0, "").when(~text.isin(*null_marks), text)
 
     bound = records.withColumns(
         {

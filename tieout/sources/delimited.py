@@ -1,102 +1,187 @@
-"""CSV contents as blocks of records, with built-in functions only.
+"""CSV files of any size as blocks of records.
 
-``spark.read.csv`` binds the columns of many files by position, cannot tell a record's place in its
-file and cannot read contents held in a table. So a file is only cut into blocks where it is read; the
-blocks are dealt out, and many tasks share the real work on a large file.
+``spark.read.csv`` binds the columns of many files by position, cannot tell a record's place in its file,
+cannot read contents held in a table, and cannot split a file whose fields hold line breaks. So tasks only
+find where the records end, piece by piece, and built-in functions split them into cells.
 
-Files are UTF-8 with an optional byte order mark and any line ending. A quoted field may hold
-separators, doubled quotes and line breaks. Blank lines are no records.
+The pieces of a large file in a folder go to different tasks. A first pass counts each piece's records for
+both states that it may start in, inside or outside a quoted field. Chaining those gives every piece its
+true state and first position. Rows, positions and problems therefore do not depend on the division.
 """
 
-import codecs
 import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from tieout.sources.blocks import RECORDS_PER_BLOCK, named_headers
+from tieout.sources.files import each_row, held_and_located, open_file
+from tieout.sources.records import INSIDE_QUOTES, first_record, read_lines, read_records
+from tieout.storage.scratch import materialize
 from tieout.storage.sizes import for_decoding
 
-# Up to this size, a file is not worth cutting into blocks.
-UNCUT_BYTES = 1 << 20
+PIECE_BYTES_SETTING = "spark.tieout.csvPieceBytes"
+DEFAULT_PIECE_BYTES = 32 << 20
 
-# All quantifiers are possessive, so matching takes linear time and no stack, however long a field is.
-_INSIDE_QUOTES = '(?:[^"]++|"")*+'
+_RAW_BLOCKS = "file_path string, error string, header string, first_row bigint, texts array<string>"
+_SURVEYS = "file_path string, uri string, start bigint, is_text boolean, counts array<bigint>, go_on array<boolean>"
+_PIECES = "file_path string, uri string, start bigint, is_text boolean, is_continued boolean, first_row bigint"
 
 
 def csv_blocks(files: DataFrame, separator: str) -> DataFrame:
     """The files' data records, numbered from 0 and split into cells."""
 
-    def describe(record: Column, position: Column) -> Column:
-        row_idx = F.col("block_no").cast("bigint") * RECORDS_PER_BLOCK + position - 1
-        return F.struct(row_idx.alias("row_idx"), _cells(record, separator).alias("cells"), record.alias("text"))
+    def describe(text: Column, position: Column) -> Column:
+        row_idx = (F.col("first_row") + position).alias("row_idx")
+        return F.struct(row_idx, _cells(text, separator).alias("cells"), text.alias("text"))
 
     def check(record: Column) -> Column:
         fits = F.size(record["cells"]).eqNullSafe(F.size("header"))
         malformed = F.when(~fits, record["text"]).alias("malformed")
         return F.struct(record["row_idx"].alias("row_idx"), record["cells"].alias("cells"), malformed)
 
-    records = F.transform(_records("block", separator), describe)
-    data_records = F.transform(F.filter(records, lambda record: record["row_idx"] >= 0), check)
-    blocks = for_decoding(_cut(files, separator), "file_path", "block_no")
-    return blocks.select("file_path", "block_no", "error", "header", data_records.alias("records"))
+    data_records = F.filter(F.transform("texts", describe), lambda record: record["row_idx"] >= 0)
+    return _raw_blocks(files, separator).select(
+        "file_path",
+        (F.col("first_row") < 0).alias("is_first"),
+        "error",
+        "header",
+        F.transform(data_records, check).alias("records"),
+    )
 
 
 def csv_headers(files: DataFrame, separator: str) -> DataFrame:
-    """Each file's ``header``; null if the file is unreadable."""
-    return _opened(files, separator).select("file_path", "header")
+    """Each file's ``header``; null if that cannot be read. The records under it do not matter."""
+
+    def read_header(path: str, file: pa.NativeFile) -> Iterator[tuple]:
+        yield path, first_record(file, separator)
+
+    headers = (_from_each(source, read_header, "file_path string, first binary") for source in held_and_located(files))
+    texts = reduce(DataFrame.union, headers).withColumn("first", F.try_validate_utf8(F.col("first").cast("string")))
+    return texts.select("file_path", _cells(F.col("first"), separator).alias("header"))
 
 
 def csv_sizes(files: DataFrame, separator: str) -> DataFrame:
     """Each file's number of data records and of named columns; null if the file is unreadable."""
     is_readable = F.isnull("error")
-    return _opened(files, separator).select(
-        "file_path",
-        F.when(is_readable, F.size(_records("text", separator)) - 1).cast("bigint").alias("row_count"),
-        F.when(is_readable, F.size(named_headers())).alias("column_count"),
+    return (
+        _raw_blocks(files, separator)
+        .groupBy("file_path")
+        .agg(
+            (F.sum(F.when(is_readable, F.size("texts"))) - 1).alias("row_count"),
+            F.max(F.when(is_readable, F.size(named_headers()))).alias("column_count"),
+        )
     )
 
 
-def _opened(files: DataFrame, separator: str) -> DataFrame:
-    """Each file's ``text`` and ``header``, or the ``error`` that makes it unreadable."""
-    content, mark = F.col("content"), codecs.BOM_UTF8
-    unmarked = F.when(F.startswith(content, F.lit(mark)), F.substr(content, F.lit(len(mark) + 1))).otherwise(content)
-    with_text = files.select("file_path", F.try_validate_utf8(unmarked.cast("string")).alias("text"))
-    with_first = with_text.withColumn("first", F.regexp_substr("text", F.lit(_record_pattern(separator))))
-    error = F.when(F.isnull("text"), "not UTF-8 text").when(F.isnull("header"), "no header")
-    return with_first.withColumn("header", _cells(F.col("first"), separator)).withColumn("error", error)
-
-
-def _cut(files: DataFrame, separator: str) -> DataFrame:
-    """One row per block of whole records. A small file is a single block, however many records it has."""
-    pattern = rf"(?:{_record_pattern(separator)}[\r\n]*+){{1,{RECORDS_PER_BLOCK}}}+"
-    blocks = (
-        F.when(F.isnotnull("error"), F.lit([""]))
-        .when(F.octet_length("text") <= UNCUT_BYTES, F.array("text"))
-        .otherwise(F.regexp_extract_all("text", F.lit(pattern), 0))
-    )
-    return _opened(files, separator).select(
-        "file_path", "error", "header", F.posexplode(blocks).alias("block_no", "block")
-    )
-
-
-def _records(text: str, separator: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(_record_pattern(separator)), 0)
-
-
-def _record_pattern(separator: str) -> str:
-    """A quote is special only at the start of a field. One that is never closed runs to the end of the file."""
-    return rf'(?:[^"\r\n]++|(?<![^{separator}\r\n])"{_INSIDE_QUOTES}"?+|")++'
+def _raw_blocks(files: DataFrame, separator: str) -> DataFrame:
+    """Blocks of record ``texts`` from ``first_row`` on, where the header is row -1, with ``header`` or ``error``."""
+    piece_bytes = int(files.sparkSession.conf.get(PIECE_BYTES_SETTING, str(DEFAULT_PIECE_BYTES)))
+
+    def read_whole(path: str, file: pa.NativeFile) -> Iterator[tuple]:
+        starts = range(0, file.size(), piece_bytes)
+        is_text = all(_is_utf8(read_lines(file, start, start + piece_bytes)) for start in starts)
+        return _blocks(path, file, separator, starts, is_text, False, -1)
+
+    def read_piece(path: str, file: pa.NativeFile, start: int, *state: bool | int) -> Iterator[tuple]:
+        return _blocks(path, file, separator, range(start, start + 1, piece_bytes), *state)
+
+    blocks = []
+    for source in held_and_located(files):
+        if "content" in source.columns:
+            # A file in a table is one value, so other tasks can only help once it is cut.
+            blocks.append(for_decoding(_from_each(source, read_whole, _RAW_BLOCKS), "file_path", "first_row"))
+            continue
+        is_large = F.col("length") > piece_bytes
+        blocks.append(_from_each(source.where(~is_large), read_whole, _RAW_BLOCKS))
+        if pieces := _pieces(source.where(is_large), separator, piece_bytes):
+            blocks.append(_from_each(pieces, read_piece, _RAW_BLOCKS, pieces.columns[2:]))
+
+    headed = reduce(DataFrame.union, blocks).withColumn("header", _cells(F.col("header"), separator))
+    return headed.withColumn("error", F.coalesce("error", F.when(F.isnull("header"), "no header")))
+
+
+def _pieces(files: DataFrame, separator: str, piece_bytes: int) -> DataFrame | None:
+    """One task's worth of each file, with what must be known to read it; None without any files."""
+    starts = files.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(piece_bytes))))
+    count = starts.count()
+    if not count:
+        return None
+
+    def survey(path: str, file: pa.NativeFile, uri: str, start: int) -> Iterator[tuple]:
+        readings = (read_records(file, start, start + piece_bytes, separator, state) for state in (False, True))
+        counts, go_on = zip(*((len(records), goes_on) for records, goes_on in readings))
+        yield path, uri, start, _is_utf8(read_lines(file, start, start + piece_bytes)), counts, go_on
+
+    def chain(surveys: pa.Table) -> pa.Table:
+        surveys, states = surveys.sort_by("start"), [(False, -1)]
+        for counts, go_on in zip(surveys["counts"].to_pylist(), surveys["go_on"].to_pylist()):
+            is_continued, first_row = states[-1]
+            states.append((go_on[is_continued], first_row + counts[is_continued]))
+        is_continued, first_row = zip(*states[:-1])
+        is_text = [all(surveys["is_text"].to_pylist())] * len(surveys)
+        place = {name: surveys[name] for name in ("file_path", "uri", "start")}
+        return pa.table(place | {"is_text": is_text, "is_continued": is_continued, "first_row": first_row})
+
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = min(count, max(count * piece_bytes // DEFAULT_PIECE_BYTES, cores))
+    surveys = _from_each(starts.repartition(tasks), survey, _SURVEYS, ["uri", "start"])
+    return materialize(surveys.groupBy("uri").applyInArrow(chain, _PIECES), "pieces").repartition(tasks)
+
+
+def _blocks(
+    path: str, file: pa.NativeFile, separator: str, starts: range, is_text: bool, is_continued: bool, first_row: int
+) -> Iterator[tuple]:
+    header = first_record(file, separator)
+    if not is_text or header is None:
+        if not starts.start:
+            yield path, None if is_text else "not UTF-8 text", None, -1, ()
+        return
+    for start in starts:
+        records, is_continued = read_records(file, start, start + starts.step, separator, is_continued)
+        for block in batched(records, RECORDS_PER_BLOCK):
+            yield path, None, header, first_row, block
+            first_row += len(block)
+
+
+def _from_each(
+    files: DataFrame, read: Callable[..., Iterator[tuple]], schema: str, further: Sequence[str] = ()
+) -> DataFrame:
+    """The rows that a function makes of each file's path, the opened file, and further columns."""
+    row_type = to_arrow_type(StructType.fromDDL(schema))
+
+    def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, source, *values in each_row(batches):
+            with open_file(source) as file:
+                for row in read(path, file, *values):
+                    yield pa.RecordBatch.from_struct_array(pa.array([row], row_type))
+
+    source = F.col("content" if "content" in files.columns else "uri").alias("source")
+    return files.select("file_path", source, *further).mapInArrow(read_files, schema)
+
+
+def _is_utf8(text: bytes) -> bool:
+    try:
+        text.decode()
+    except UnicodeDecodeError:
+        return False
+    return True
 
 
 def _cells(record: Column, separator: str) -> Column:
     """A record's fields without their quoting; null if a quote is never closed."""
 
     def unquote(text: Column) -> Column:
-        inside, after = (F.regexp_extract(text, rf'(?s)\A"({_INSIDE_QUOTES})"(.*)', group) for group in (1, 2))
+        inside, after = (F.regexp_extract(text, rf'(?s)\A"({INSIDE_QUOTES})"(.*)', group) for group in (1, 2))
         return F.when(text.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(text)
 
-    field = rf'[{separator}]((?>"{_INSIDE_QUOTES}"|(?!"))[^{separator}]*+)'
+    field = rf'[{separator}]((?>"{INSIDE_QUOTES}"|(?!"))[^{separator}]*+)'
     separated = F.concat(F.lit(separator), record)
     quoted = F.transform(F.regexp_extract_all(separated, F.lit(field), 1), unquote)
     plain = F.split(record, re.escape(separator))

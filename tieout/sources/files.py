@@ -1,24 +1,25 @@
 """Delivered files as rows of ``file_path``, ``modified_at`` and ``content``.
 
-Every reader takes files in this form, so it serves a folder and an archive table alike.
+Every reader takes files in this form, so it serves a folder and an archive table alike. Files in a folder also
+have their ``uri`` and ``length``, by which a reader can take them in pieces instead of loading the content.
 """
 
-import io
 import re
+from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.session import ship_with_tasks
+from tieout.sources.tables import FILES_SCHEMA
 from tieout.storage.folders import Folder
+from tieout.storage.scratch import materialize
 
 ship_with_tasks(__package__)
 
-PIECE_BYTES = 32 << 20
-
 _HIDDEN = re.compile(r"(?:\A|/)[._]")
 _FILE = pa.struct({"file_path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "content": pa.binary()})
 
@@ -26,41 +27,56 @@ _FILE = pa.struct({"file_path": pa.string(), "modified_at": pa.timestamp("us", "
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
     """All files below a folder, with paths relative to it. Contents are read only where they are used.
 
-    Spark skips empty files and names that start with ``_`` or ``.``, and refuses contents above 2 GB.
+    Spark skips empty files and names that start with ``_`` or ``.``.
     """
-    return _listing(spark, path).select("file_path", "modified_at", "content")
+    root = Folder(spark, path).uri
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    relative = F.when(F.col("path") == root, file_name("path")).otherwise(F.substr("path", F.lit(len(root) + 2)))
+    # Knowing that the uri is never null lets Spark leave these files out of a search for held contents.
+    uri = F.coalesce("path", F.lit(root))
+    return files.select(relative, "modificationTime", "content", uri, "length").toDF(*_FILE.names, "uri", "length")
 
 
-def read_folder_in_pieces(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """Like ``read_folder``, for CSV files of any size that have one record per line.
+def read_delivery(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_folder``, with the empty files too, so that a failed upload gets reported."""
+    root_uri = Folder(spark, path).uri
 
-    A file larger than a piece gives several rows, each read by a task of its own and made of the file's
-    header line and a range of whole lines. Record positions then count from the start of each piece.
-    """
+    def top_entries(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = open_file_system(root_uri)
+        yield pa.record_batch([pa.array([info.path for info in _entries(file_system, root)], pa.string())], ["entry"])
+
+    def empty_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = open_file_system(root_uri)
+        for (entry,) in each_row(batches):
+            found = (info for info in _entries(file_system, entry, recursive=True) if info.size == 0)
+            named = ((info.path[len(root) + 1 :] or info.base_name, info.mtime, b"") for info in found)
+            yield pa.RecordBatch.from_struct_array(pa.array([row for row in named if not _HIDDEN.search(row[0])], _FILE))
 
-    @F.arrow_udf("binary")
-    def read_pieces(uris: pa.Array, starts: pa.Array) -> pa.Array:
-        ranges = zip(uris.to_pylist(), starts.to_pylist())
-        return pa.array([_read_piece(uri, start, start + piece_bytes) for uri, start in ranges], pa.binary())
+    entries = spark.range(0, 1, 1, 1).mapInArrow(top_entries, "entry string")
+    empty = entries.repartition(spark.sparkContext.defaultParallelism).mapInArrow(empty_files, FILES_SCHEMA)
+    return read_folder(spark, path).unionByName(materialize(empty, "empty-files"), allowMissingColumns=True)
 
-    files, length = _listing(spark, path), F.col("length")
-    whole = files.where(length <= piece_bytes).select("file_path", "modified_at", "content")
-    starts = F.sequence(F.lit(0), length - 1, F.lit(piece_bytes))
-    pieces = files.where(length > piece_bytes).drop("content").withColumn("start", F.explode(starts))
-    piece_count = pieces.count()
-    if not piece_count:
-        return whole
-    return whole.union(pieces.repartition(piece_count).select("file_path", "modified_at", read_pieces("path", "start")))
 
+def held_and_located(files: DataFrame) -> list[DataFrame]:
+    """The files that a table holds, with their ``content``, and any in folders, with ``uri`` and ``length``."""
+    if "uri" not in files.columns:
+        return [files.select("file_path", "content")]
+    held, located = files.where(F.isnull("uri")), files.where(F.isnotnull("uri"))
+    return [held.select("file_path", "content"), located.select("file_path", "uri", "length")]
 
-def empty_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files without any content that ``read_folder`` skips, so that a failed upload gets reported."""
-    file_system, root = open_file_system(Folder(spark, path).uri)
-    is_folder = file_system.get_file_info(root).type == FileType.Directory
-    found = file_system.get_file_info(FileSelector(root, recursive=True) if is_folder else [root])
-    empty = {info.path[len(root) + 1 :] or info.base_name: info.mtime for info in found if info.size == 0}
-    rows = [(name, modified_at, b"") for name, modified_at in empty.items() if not _HIDDEN.search(name)]
-    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, _FILE)))
+
+def open_file(content_or_uri: bytes | str) -> pa.NativeFile:
+    if isinstance(content_or_uri, bytes):
+        return pa.BufferReader(content_or_uri)
+    file_system, path = open_file_system(content_or_uri)
+    return file_system.open_input_file(path)
+
+
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of Arrow batches, with only one file's content copied at a time."""
+    for batch in batches:
+        for values in zip(*batch.columns):
+            yield tuple(value.as_py() for value in values)
 
 
 def open_file_system(uri: str) -> tuple[FileSystem, str]:
@@ -83,21 +99,9 @@ def csv_files(files: DataFrame) -> DataFrame:
     return files.where(file_name().contains("csv"))
 
 
-def _listing(spark: SparkSession, path: str) -> DataFrame:
-    root = Folder(spark, path).uri
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    relative = F.when(F.col("path") == root, file_name("path")).otherwise(F.substr("path", F.lit(len(root) + 2)))
-    return files.withColumn("file_path", relative).withColumnRenamed("modificationTime", "modified_at")
-
-
-def _read_piece(uri: str, start: int, end: int) -> bytes:
-    """The header line, and the other lines that begin within a range of bytes."""
-    file_system, path = open_file_system(uri)
-    with io.BufferedReader(file_system.open_input_file(path)) as file:
-        header = next((line for line in file if line.strip(b"\r\n")), b"")
-        if start > file.tell():
-            file.seek(start - 1)
-            file.readline()
-        if file.tell() >= end:
-            return header
-        return header + file.read(end - 1 - file.tell()) + file.readline()
+def _entries(file_system: FileSystem, path: str, recursive: bool = False) -> list[FileInfo]:
+    """The folders and empty files in a folder; for an empty file, itself."""
+    info = file_system.get_file_info(path)
+    is_folder = info.type == FileType.Directory
+    found = file_system.get_file_info(FileSelector(path, recursive=recursive)) if is_folder else [info]
+    return [entry for entry in found if not entry.size]

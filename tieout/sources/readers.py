@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tieout import layouts
 from tieout.functions.amounts import AMOUNT, is_plain_number
+from tieout.layouts import NULL_MARKS
 from tieout.settings import MONTHS
 from tieout.sources.blocks import Decoded, bind
 from tieout.sources.delimited import csv_blocks
@@ -19,9 +20,9 @@ PACKAGE_SEPARATOR = ";"
 COMMA = ","
 
 
-def read_packages(files: DataFrame, months: Sequence[int] = MONTHS) -> Decoded:
+def read_packages(files: DataFrame, months: Sequence[int] = MONTHS, null_marks: Sequence[str] = NULL_MARKS) -> Decoded:
     """The chosen snapshot files. Codes stay text; the month comes from the name, never from the contents."""
-    rows = bind(csv_blocks(chosen_files(files, months), PACKAGE_SEPARATOR), layouts.PACKAGE).rows
+    rows = bind(csv_blocks(chosen_files(files, months), PACKAGE_SEPARATOR), layouts.PACKAGE, null_marks).rows
     has_bad_amount = F.isnull("problem") & ~is_plain_number(F.col("p_amount"))
     whole_line = F.to_json(F.struct(*layouts.PACKAGE.columns))
     checked = {
@@ -33,22 +34,22 @@ def read_packages(files: DataFrame, months: Sequence[int] = MONTHS) -> Decoded:
     return Decoded(rows.withColumns(checked))
 
 
-def read_scopes(files: DataFrame, months: Sequence[int] = MONTHS) -> Decoded:
+def read_scopes(files: DataFrame, months: Sequence[int] = MONTHS, null_marks: Sequence[str] = NULL_MARKS) -> Decoded:
     """The chosen unit-master workbooks, with each row's place in its sheet."""
-    rows = bind(workbook_blocks(chosen_files(files, months)), layouts.SCOPE).rows
+    rows = bind(workbook_blocks(chosen_files(files, months)), layouts.SCOPE, null_marks).rows
     return Decoded(rows.withColumn("file_month", file_month()))
 
 
-def read_ledger_workbooks(files: DataFrame) -> Decoded:
+def read_ledger_workbooks(files: DataFrame, null_marks: Sequence[str] = NULL_MARKS) -> Decoded:
     """Ledger exports in workbooks, as text."""
-    return bind(workbook_blocks(files), layouts.LEDGER)
+    return bind(workbook_blocks(files), layouts.LEDGER, null_marks)
 
 
-def read_staged_ledger(files: DataFrame) -> Decoded:
+def read_staged_ledger(files: DataFrame, null_marks: Sequence[str] = NULL_MARKS) -> Decoded:
     """Ledger exports in the CSV files of a staging folder, as text."""
-    return bind(csv_blocks(csv_files(files), COMMA), layouts.LEDGER)
+    return bind(csv_blocks(csv_files(files), COMMA), layouts.LEDGER, null_marks)
 
 
-def read_account_map(files: DataFrame) -> Decoded:
+def read_account_map(files: DataFrame, null_marks: Sequence[str] = NULL_MARKS) -> Decoded:
     """The map from local to group accounts. Leading zeros and repeated rows stay."""
-    return bind(csv_blocks(files, COMMA), layouts.ACCOUNT_MAP)
+    return bind(csv_blocks(files, COMMA), layouts.ACCOUNT_MAP, null_marks)

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tieout.operators.skew import lookup_join
 from tieout.sources.delimited import csv_sizes
-from tieout.sources.files import csv_files, open_file_system, read_folder
+from tieout.sources.files import csv_files, each_row, open_file_system, read_folder
 from tieout.sources.readers import COMMA
-from tieout.sources.workbooks import describe, each_file, header_and_rows
+from tieout.sources.workbooks import describe, header_and_rows
 from tieout.sources.xlsx import UNREADABLE
 from tieout.storage.folders import Folder
 from tieout.storage.scratch import materialize, scratch_folder
@@ -54,7 +54,7 @@ class StagingArea:
         if self._archive is None:
             return in_folder
         archived = lookup_join(self._archive, in_folder.select("file_path"), ["file_path"], "left_anti")
-        return in_folder.unionByName(archived)
+        return in_folder.unionByName(archived, allowMissingColumns=True)
 
     def new_workbooks(self, workbooks: DataFrame) -> DataFrame:
         """The paths of the workbooks that have no staged file yet, going by name alone."""
@@ -107,7 +107,7 @@ class StagingArea:
 
         def convert_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             file_system, folder = open_file_system(folder_uri)
-            for path, target, content in each_file(batches):
+            for path, target, content in each_row(batches):
                 error = _convert_one(content, file_system, folder, target)
                 yield pa.record_batch([[path], [target], [error]], schema=_CONVERTED)
 
@@ -131,17 +131,33 @@ def _claims(workbooks: DataFrame) -> DataFrame:
 
 def _convert_one(content: bytes, file_system: FileSystem, folder: str, target: str) -> str | None:
     """Write a workbook's first tab as CSV, or return why it cannot be. A failure to write fails the task."""
-    try:
-        header, rows = header_and_rows(content)
-        records = [header, *(cells for _, cells in rows)]
-    except UNREADABLE as error:
-        return describe(error)
-
     path = posixpath.join(folder, _ENCODED + quote(target, safe="") if _NEEDS_ENCODING.search(target) else target)
     unfinished = posixpath.join(posixpath.dirname(path), f"_{uuid.uuid4().hex}.part")
-    width = max(1, *map(len, records))
+    errors = []
+
+    def records() -> Iterator[list[str | None]]:
+        try:
+            header, rows = header_and_rows(content)
+            yield header or [None]
+            yield from (cells for _, cells in rows)
+        except UNREADABLE as error:
+            errors.append(describe(error))
+
+    def write(width: int = 0) -> None:
+        """Rows pass through one at a time, as wide as the header. If one is wider, the file is written again."""
+        widest = 0
+        with io.TextIOWrapper(file_system.open_output_stream(unfinished), encoding="utf-8", newline="") as text:
+            writer = csv.writer(text)
+            for cells in records():
+                width, widest = width or len(cells), max(widest, len(cells))
+                writer.writerow(cells + [None] * (width - len(cells)))
+        if widest > width and not errors:
+            write(widest)
+
     file_system.create_dir(posixpath.dirname(path))
-    with io.TextIOWrapper(file_system.open_output_stream(unfinished), encoding="utf-8", newline="") as text:
-        csv.writer(text).writerows(cells + [None] * (width - len(cells)) for cells in records)
+    write()
+    if errors:
+        file_system.delete_file(unfinished)
+        return errors[0]
     file_system.move(unfinished, path)
     return None

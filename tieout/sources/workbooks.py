@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tieout.session import ship_with_tasks
 from tieout.sources.blocks import BLOCKS_SCHEMA, RECORDS_PER_BLOCK
+from tieout.sources.files import each_row
 from tieout.sources.xlsx import UNREADABLE, FirstTab
 from tieout.storage.sizes import for_decoding
 
@@ -22,7 +23,7 @@ Row = tuple[int, list[str | None]]
 _CELLS = pa.list_(pa.string())
 _RECORDS = pa.list_(pa.struct({"row_idx": pa.int64(), "cells": _CELLS, "malformed": pa.string()}))
 _BLOCK = pa.schema(
-    {"file_path": pa.string(), "block_no": pa.int32(), "error": pa.string(), "header": _CELLS, "records": _RECORDS}
+    {"file_path": pa.string(), "is_first": pa.bool_(), "error": pa.string(), "header": _CELLS, "records": _RECORDS}
 )
 
 
@@ -43,20 +44,13 @@ def header_and_rows(content: bytes) -> tuple[list[str | None], Iterator[Row]]:
     return (cells, rows) if number == 1 else ([], chain([(number, cells)], rows))
 
 
-def each_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of Arrow batches, with only one file's content copied at a time."""
-    for batch in batches:
-        for values in zip(*batch.columns):
-            yield tuple(value.as_py() for value in values)
-
-
 def describe(error: Exception) -> str:
     return f"{type(error).__name__}: {error}"
 
 
 def _decode(files: DataFrame, with_rows: bool) -> DataFrame:
     def decode_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path, content in each_file(batches):
+        for path, content in each_row(batches):
             yield from _blocks(path, content, with_rows)
 
     return for_decoding(files.select("file_path", "content"), "file_path").mapInArrow(decode_files, BLOCKS_SCHEMA)
@@ -67,7 +61,7 @@ def _blocks(path: str, content: bytes, with_rows: bool) -> list[pa.RecordBatch]:
 
     def block(number: int, header: list | None, rows: Iterable[Row] = (), error: str | None = None) -> pa.RecordBatch:
         records = [(sheet_row - 2, cells, None) for sheet_row, cells in rows]
-        return pa.record_batch([[path], [number], [error], [header], [records]], schema=_BLOCK)
+        return pa.record_batch([[path], [number == 0], [error], [header], [records]], schema=_BLOCK)
 
     try:
         header, rows = header_and_rows(content)
