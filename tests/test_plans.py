@@ -3,15 +3,17 @@
 import re
 import subprocess
 import sys
+from unittest.mock import patch
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import DataFrameWriter
 
-from tests.support import physical_plan
-from tieout import Books, Settings
+from tests.support import physical_plan, spark_conf
+from tieout import Books, Mode, Settings, run_close
 from tieout.cli import jobs
 from tieout.operators import graph
-from tieout.sources import files, staging, workbooks
+from tieout.sources import delimited, staging, workbooks
 from tieout.storage.sizes import on_all_cores
 
 REPORT_MODULES = ("tieout.controls.jobs", "tieout.reports.jobs", "tieout.intercompany.jobs")
@@ -41,6 +43,21 @@ def test_enriching_does_not_shuffle_the_postings(books):
     assert fact_shuffles(books.enriched_ledger) == 0
 
 
+@pytest.mark.parametrize(("threshold", "passes"), [("10m", 1), ("-1", 2)])
+def test_the_full_close_parses_no_csv_and_passes_over_the_ledger_twice_at_most(spark, medium_dir, threshold, passes):
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def recording(writer, rows):
+        plans.append(physical_plan(rows))
+        start_writing(writer, rows)
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": threshold, "spark.tieout.rowsPerTask": "500"}
+    with spark_conf(spark, settings), patch.object(DataFrameWriter, "__init__", recording):
+        run_close(spark, Books.open(spark, medium_dir), Mode.FULL)
+    assert "FileScan csv" not in "".join(plans)
+    assert len(re.findall(r"FileScan parquet \[[^]]*amount_local", "".join(plans))) == passes
+
+
 def test_reporting_rules_reach_the_scan(books, capsys):
     books.monthly_package.explain("formatted")
     pushed = " ".join(line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters"))
@@ -61,7 +78,7 @@ def test_a_table_of_many_files_is_not_shuffled_to_share_it_out(spark, data_root,
 
 
 def test_code_for_the_executors_loads_without_the_package(tmp_path):
-    in_tasks = (workbooks._blocks, staging._convert_one, files._read_piece, graph._local_roots)
+    in_tasks = (workbooks._blocks, staging._convert_one, delimited._blocks, graph._local_roots)
     load = "import pickle, sys; sys.modules['tieout'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(in_tasks), cwd=tmp_path, check=True)
 

@@ -40,12 +40,7 @@ def valid_lines(ledger_lines: DataFrame) -> DataFrame:
 
 def rejected_lines(ledger_lines: DataFrame) -> DataFrame:
     """All other raw lines, whole, with the ``reason`` and the offending text as ``bad_value``."""
-    reason = F.col("reason")
-    bad_value = F.when(reason == "bad_date", F.col("posting_date"))
-    for column in LEDGER_AMOUNTS:
-        bad_value = bad_value.when(reason == f"bad_{column}", F.col(column))
-    rejected = ledger_lines.withColumn("reason", reject_reason()).where(reason.isNotNull())
-    return rejected.withColumn("bad_value", bad_value)
+    return _with_reasons(ledger_lines).where(F.isnotnull("reason"))
 
 
 def parse_dates(lines: DataFrame) -> DataFrame:
@@ -89,15 +84,26 @@ def screen(ledger_lines: DataFrame) -> DataFrame:
     return _typed(ledger_lines.withColumn("is_valid", reject_reason().isNull()))
 
 
+def clean_keeping_rejects(ledger_lines: DataFrame, last_month: int) -> DataFrame:
+    """The postings up to a month, and for each other line that is invalid a row that holds it whole as ``reject``.
+
+    One pass can so give both. A reject has no account, so that no lookup multiplies it.
+    """
+    judged, is_valid = _with_reasons(ledger_lines), F.isnull("reason")
+    marked = judged.withColumn("reject", F.when(~is_valid, F.struct(*judged.columns)))
+    rows = _typed(marked.withColumn("gl_account", F.when(is_valid, F.col("gl_account"))))
+    return rows if last_month == 12 else rows.where((F.month("pe") <= last_month) | ~is_valid)
+
+
 def through_month(postings: DataFrame, last_month: int) -> DataFrame:
     """Keep postings dated January to the last month. The year is ignored: a run covers one year's files."""
     return postings if last_month == 12 else postings.where(F.month("pe") <= last_month)
 
 
-def map_accounts(postings: DataFrame, account_map: DataFrame) -> DataFrame:
+def map_accounts(postings: DataFrame, account_map: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Add the group account ``ac``: null if unmapped, and one row per entry if mapped several times."""
     targets = account_map.select(F.col("sap_local").alias("gl_account"), F.col("sap_cons").alias("ac"))
-    return lookup_join(postings, targets, ["gl_account"], spread_by=LINE_ID)
+    return lookup_join(postings, targets, ["gl_account"], spread_by=LINE_ID, counts=counts)
 
 
 def attach_unit_attributes(postings: DataFrame, entries: DataFrame) -> DataFrame:
@@ -115,22 +121,32 @@ def attach_partner_method(postings: DataFrame, entries: DataFrame) -> DataFrame:
     return found.withColumn("t1_method", F.coalesce("t1_method", F.lit(chart.EXTERNAL_METHOD)))
 
 
-def attach_master_data(postings: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add both the unit's attributes and the partner's method.
+def enrich(postings: DataFrame, account_map: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add the group account, the unit's attributes and the partner's method.
 
-    With a unit master too large to broadcast, each lookup would shuffle the whole, wide postings. Both are
-    then made for the distinct combinations of month, unit and partner, and the postings are shuffled once.
+    With a unit master too large to broadcast, each lookup would shuffle the whole, wide postings. One narrow
+    pass then counts the combinations of month, unit, partner and account. The master data is looked up for
+    those, their counts say which keys are hot, and the postings are shuffled once.
     """
 
-    def with_both(rows: DataFrame) -> DataFrame:
+    def with_master_data(rows: DataFrame) -> DataFrame:
         return rows.transform(attach_unit_attributes, entries).transform(attach_partner_method, entries)
 
-    if is_small(entries) or postings.isStreaming:
-        return with_both(postings)
+    if postings.isStreaming or is_small(entries):
+        return with_master_data(map_accounts(postings, account_map))
     keyed = postings.withColumn("_parties", F.struct(month_start("pe").alias("pe"), "ru", "named_partner"))
-    parties = materialize(keyed.select("_parties").distinct(), "parties")
-    described = with_both(parties.select("_parties", "_parties.*")).select("_parties", *UNIT_ATTRIBUTES, "t1_method")
-    return lookup_join(keyed, described, ["_parties"], spread_by=LINE_ID).drop("_parties")
+    counts = materialize(keyed.groupBy("_parties", "gl_account").count(), "parties")
+    parties = with_master_data(counts.select("_parties").distinct().select("_parties", "_parties.*"))
+    described, mapped = parties.select("_parties", *UNIT_ATTRIBUTES, "t1_method"), map_accounts(keyed, account_map, counts)
+    return lookup_join(mapped, described, ["_parties"], spread_by=LINE_ID, counts=counts).drop("_parties")
+
+
+def _with_reasons(ledger_lines: DataFrame) -> DataFrame:
+    reason = F.col("reason")
+    bad_value = F.when(reason == "bad_date", F.col("posting_date"))
+    for column in LEDGER_AMOUNTS:
+        bad_value = bad_value.when(reason == f"bad_{column}", F.col(column))
+    return ledger_lines.withColumn("reason", reject_reason()).withColumn("bad_value", bad_value)
 
 
 def _typed(lines: DataFrame) -> DataFrame:

@@ -91,7 +91,14 @@ class Books:
     @cached_property
     def enriched_postings(self) -> DataFrame:
         """The mapped postings with all master data. Each still names its file and line."""
-        return ledger.attach_master_data(self.mapped_postings, self.unit_entries)
+        closed = ledger.through_month(self.postings, self.settings.last_month)
+        return ledger.enrich(closed, self.input("account_map"), self.unit_entries)
+
+    @cached_property
+    def ledger_and_rejects(self) -> DataFrame:
+        """The enriched ledger, and one more row for each invalid line, which it holds as ``reject``."""
+        rows = ledger.clean_keeping_rejects(self.raw_lines, self.settings.last_month)
+        return ledger.enrich(rows, self.input("account_map"), self.unit_entries).select(*ENRICHED_LEDGER_COLUMNS, "reject")
 
     @cached_property
     def enriched_ledger(self) -> DataFrame:

@@ -16,7 +16,7 @@ from tieout.plans.books import Books
 from tieout.session import concurrently
 from tieout.settings import FULL_YEAR, Settings
 from tieout.storage.outputs import OutputFolder
-from tieout.storage.scratch import scratch_folder
+from tieout.storage.scratch import materialize, scratch_folder, scratch_scope
 
 
 class Mode(IntEnum):
@@ -47,6 +47,8 @@ def run_close(spark: SparkSession, books: Books, mode: int, output_dir: str | No
     Each output wholly replaces its predecessor, and the outputs of other modes stay. Ledger lines that
     cannot be read go to the ``ledger_rejects`` table. An unknown mode does nothing.
 
+    Whatever several outputs need is computed once, into typed scratch tables that are freed at the end.
+
     Raises:
         MissingMonthsError: A needed month has no package or scope rows. Nothing has been written.
     """
@@ -57,20 +59,33 @@ def run_close(spark: SparkSession, books: Books, mode: int, output_dir: str | No
         books.require_ledger_months()
 
     folder = OutputFolder(spark, output_dir, books.settings.year)
-    writes = {}
-    if ENRICHED_LEDGER in kinds:
-        writes[ENRICHED_LEDGER] = partial(folder.publish_csv, ENRICHED_LEDGER, books.enriched_ledger)
-        writes[LEDGER_REJECTS] = partial(folder.publish_table, LEDGER_REJECTS, books.ledger_rejects)
-    if MONTHLY_PACKAGE in kinds:
-        writes[MONTHLY_PACKAGE] = partial(folder.publish_csv, MONTHLY_PACKAGE, books.monthly_package)
-    published = dict(zip(writes, concurrently(spark, *writes.values())))
-
-    if RECONCILIATION in kinds:
-        # Built from the two published outputs, it agrees with them by construction and repeats none of their joins.
-        package, ledger = published[MONTHLY_PACKAGE], published[ENRICHED_LEDGER]
-        rows = reconcile.stack(ledger, reconcile.differences(package, ledger, books.settings.grain))
-        published[RECONCILIATION] = folder.publish_csv(RECONCILIATION, rows)
-    return published
+    # The copy is dropped with the scratch tables that its results refer to.
+    books = books.replacing()
+    with scratch_scope():
+        if mode == Mode.PACKAGE:
+            return {MONTHLY_PACKAGE: folder.publish_csv(MONTHLY_PACKAGE, books.monthly_package)}
+        if mode == Mode.LEDGER:
+            return _publish(spark, folder, _ledger_outputs(books))
+        if mode == Mode.FULL:
+            outputs, package = concurrently(
+                spark, partial(_ledger_outputs, books), lambda: materialize(books.monthly_package, "package")
+            )
+            ledger = outputs[ENRICHED_LEDGER]
+            stacked = reconcile.stack(ledger, reconcile.differences(package, ledger, books.settings.grain))
+            return _publish(spark, folder, outputs | {MONTHLY_PACKAGE: package, RECONCILIATION: stacked})
+    return {}
+
+
+def _ledger_outputs(books: Books) -> dict[str, DataFrame]:
+    rows, is_posting = materialize(books.ledger_and_rejects, "ledger"), F.isnull("reject.reason")
+    return {ENRICHED_LEDGER: rows.where(is_posting).drop("reject"), LEDGER_REJECTS: rows.where(~is_posting).select("reject.*")}
+
+
+def _publish(spark: SparkSession, folder: OutputFolder, outputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    def publish(kind: str) -> DataFrame:
+        return (folder.publish_table if kind == LEDGER_REJECTS else folder.publish_csv)(kind, outputs[kind])
+
+    return dict(zip(outputs, concurrently(spark, *(partial(publish, kind) for kind in outputs))))
 
 
 def monthly_package(
