@@ -11,6 +11,20 @@ from tieout.definitions import definition
 from tieout.intercompany.jobs import intercompany_group_clearing
 
 
+def clear(spark, folder, cases):
+    """Clear made-up lines between two units, and check the rule that each is expected under."""
+    other = {"3001": "3002", "3002": "3001"}
+    lines = [
+        ledger_line(unit, "600", other[unit], day, amount, reference_no=invoice)
+        for unit, amount, invoice, day, _ in cases
+    ]
+    cleared = intercompany_group_clearing(spark, write_tables(folder, ledger_lines=lines))
+    assert tuples(cleared, "row_idx", "rule") == [
+        (n, case[-1]) for n, case in enumerate(cases) if case[-1] != "matched"
+    ]
+    return cleared
+
+
 def test_each_rule_clears_its_case(spark, tmp_path):
     cases = [
         # Matched one to one, and so not shown.
@@ -34,25 +48,42 @@ def test_each_rule_clears_its_case(spark, tmp_path):
         ("3001", "-5", "H", "2020/8/1", None),
         ("3001", "5", "H", "2020/8/1", None),
         ("3001", "-9000", "I", "2020/9/1", None),
+        # Lines that cancel exactly, on a day that also has an unrelated one.
+        ("3001", "-11", "J", "2020/10/1", "subtotal"),
+        ("3001", "-505", "K", "2020/10/1", None),
+        ("3001", "-22", "L", "2020/10/1", "subtotal"),
+        ("3002", "33", None, "2020/10/1", "subtotal"),
+        # A recurring fee that the partner has booked only once.
+        ("3001", "-8", None, "2020/11/1", "amount"),
+        ("3001", "-8", None, "2020/12/1", None),
+        ("3002", "8", None, "2020/11/3", "amount"),
     ]
-    other = {"3001": "3002", "3002": "3001"}
-    lines = [
-        ledger_line(unit, "600", other[unit], day, amount, reference_no=invoice)
-        for unit, amount, invoice, day, _ in cases
-    ]
-    cleared = intercompany_group_clearing(spark, write_tables(tmp_path, ledger_lines=lines))
-    assert tuples(cleared, "row_idx", "rule") == [
-        (n, case[-1]) for n, case in enumerate(cases) if case[-1] != "matched"
-    ]
+    cleared = clear(spark, tmp_path, cases)
     assert tuples(cleared.select("rule", "group_lines", "residual").distinct()) == [
         (None, None, None),
         ("amount", 2, 0),
         ("day", 3, Decimal("0.5")),
         ("invoice", 3, -30),
         ("month", 3, 0),
+        ("subtotal", 3, 0),
     ]
 
 
+def test_a_year_clears_if_its_open_lines_cancel(spark, tmp_path):
+    cases = [("3001", "-600", "A", "2020/1/5"), ("3001", "-400", "B", "2020/5/5"), ("3002", "1000.40", "Z", "2020/12/5")]
+    clear(spark, tmp_path, [*((*case, "year") for case in cases), ("3002", "7", None, "2021/1/5", None)])
+
+
+def test_only_lines_of_one_invoice_may_be_a_few_percent_apart(spark, tmp_path):
+    clear(spark, tmp_path, [("3001", "-1000000", "A", "2020/1/5", None), ("3002", "951000", "Z", "2020/12/5", None)])
+
+
+def test_a_line_that_fits_two_subtotals_goes_to_the_simpler(spark, tmp_path, as_if_large):
+    amounts = {"-10": "subtotal", "-20": "subtotal", "-45": None, "-500": None, "30": "subtotal", "75": None}
+    cases = [("3001" if "-" in amount else "3002", amount, None, "2020/6/1", rule) for amount, rule in amounts.items()]
+    clear(spark, tmp_path, cases)
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_groups_hold_each_leftover_line_once_and_nearly_cancel(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -74,6 +105,6 @@ def test_groups_hold_each_leftover_line_once_and_nearly_cancel(spark, request, f
         amounts = [line.amount_doc for line in lines]
         larger_side = (sum(map(abs, amounts)) + abs(sum(amounts))) / 2
         assert {(line.group_lines, line.residual) for line in lines} == {(len(lines), sum(amounts))}
-        assert abs(sum(amounts)) <= max(1, larger_side / 20)
+        assert abs(sum(amounts)) <= max(1, larger_side / 20 if lines[0].rule == "invoice" else 0)
         assert {(line.ru, line.t1) for line in lines} == {(lines[0].ru, lines[0].t1), (lines[0].t1, lines[0].ru)}
         assert len({line.document_currency for line in lines}) == 1

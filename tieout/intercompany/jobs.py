@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.intercompany import balances, lines
+from tieout.intercompany import balances, clearing, lines
 from tieout.plans.books import Books
 
 
@@ -23,7 +23,7 @@ def intercompany_line_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intercompany_group_clearing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clear the lines that one-to-one matching leaves, in groups whose amounts nearly cancel."""
-    return lines.clear_in_groups(lines.trade_lines(Books.open(spark, data_dir).postings))
+    return clearing.clear_in_groups(lines.trade_lines(Books.open(spark, data_dir).postings))
 
 
 def untagged_intercompany(spark: SparkSession, data_dir: str) -> DataFrame:

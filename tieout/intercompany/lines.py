@@ -1,27 +1,23 @@
 """Intercompany postings, line by line."""
 
 from decimal import Decimal
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions import codes
-from tieout.functions.amounts import TOTAL
-from tieout.functions.dates import month_start
 from tieout.intercompany.balances import with_unit_pair
 from tieout.layouts import BOOK_ORDER, LINE_ID
-from tieout.operators.skew import lookup_join, with_group_totals, with_position
-from tieout.storage.scratch import materialize
+from tieout.operators.skew import lookup_join, with_position
 
-_TRADE_LINE = (*LINE_ID, "ru", "t1", "reference_no", "document_currency", "pe", "amount_doc")
+TRADE_LINE = (*LINE_ID, "ru", "t1", "reference_no", "document_currency", "pe", "amount_doc")
 
 
 def trade_lines(postings: DataFrame) -> DataFrame:
     """The postings that name another unit and have an amount in a document currency."""
     has_partner = ~codes.is_third_party() & (F.col("t1") != F.col("ru"))
     has_amount = F.isnotnull("document_currency") & (F.col("amount_doc") != 0)
-    return postings.where(has_partner & has_amount).select(*_TRADE_LINE)
+    return postings.where(has_partner & has_amount).select(*TRADE_LINE)
 
 
 def match_one_to_one(lines: DataFrame) -> DataFrame:
@@ -40,7 +36,7 @@ def match_one_to_one(lines: DataFrame) -> DataFrame:
         with_unit_pair(numbered)
         .withColumn("mirror", mirror)
         .select(
-            *_TRADE_LINE,
+            *TRADE_LINE,
             F.col("mirror.source_file").alias("match_file"),
             F.col("mirror.row_idx").alias("match_row_idx"),
             F.datediff("mirror.pe", "pe").alias("days_apart"),
@@ -48,55 +44,6 @@ def match_one_to_one(lines: DataFrame) -> DataFrame:
     )
 
 
-def clearing_rules() -> dict[str, Column]:
-    """What the lines of a group have in common besides units and currency, from the most telling down."""
-    return {
-        "invoice": F.col("reference_no"),
-        "amount": F.abs("amount_doc"),
-        "day": F.col("pe"),
-        "month": month_start("pe"),
-        "year": F.year("pe"),
-    }
-
-
-def clear_in_groups(
-    lines: DataFrame, tolerance: Decimal = Decimal(1), relative_tolerance: Decimal = Decimal("0.05")
-) -> DataFrame:
-    """The trade lines that have no one-to-one match, each with the group that clears it, if any does.
-
-    The clearing rules are tried in turn on the lines still open. A group clears if both units have lines
-    in it, it has debits and credits, and its ``residual`` is within the tolerance or within the relative
-    tolerance of the larger of the two. A line belongs to one group at most; an open line has null for
-    ``rule`` and the group's columns.
-    """
-    unmatched = match_one_to_one(lines).where(F.isnull("match_file")).select(*_TRADE_LINE)
-    still_open = with_unit_pair(unmatched.union(lines.where(F.isnull("reference_no"))))
-    line_columns = still_open.columns
-
-    amount = F.col("amount_doc")
-    group = ["unit_a", "unit_b", "document_currency", "shared"]
-    totals = {
-        "group_lines": F.count("*"),
-        "lines_of_a": F.count(F.when(F.col("ru") == F.col("unit_a"), 1)),
-        "debits": F.sum(F.when(amount > 0, amount)),
-        "credits": F.sum(F.when(amount < 0, -amount)),
-    }
-    residual = (F.col("debits") - F.col("credits")).cast(TOTAL)
-    allowed = F.greatest(F.lit(tolerance), F.greatest("debits", "credits") * relative_tolerance)
-    has_both_units = F.col("lines_of_a").between(1, F.col("group_lines") - 1)
-    clears = F.isnotnull("shared") & has_both_units & (F.abs(residual) <= allowed)
-
-    cleared = []
-    for rule, shared in clearing_rules().items():
-        grouped = with_group_totals(still_open.withColumn("shared", shared.cast("string")), group, totals)
-        tried = materialize(grouped.withColumn("rule", F.when(clears, rule)), "clearing")
-        group_id = F.md5(F.to_json(F.struct("rule", *group))).alias("group_id")
-        found = tried.where(F.isnotnull("rule"))
-        cleared.append(found.select(*_TRADE_LINE, "rule", group_id, "group_lines", residual.alias("residual")))
-        still_open = tried.where(F.isnull("rule")).select(*line_columns)
-    return reduce(DataFrame.union, cleared).unionByName(still_open.select(*_TRADE_LINE), allowMissingColumns=True)
-
-
 def untagged(postings: DataFrame, min_lines: int = 5, min_share: Decimal = Decimal("0.8")) -> DataFrame:
     """Third-party postings whose vendor or customer the same unit nearly always tags with one partner.
 
