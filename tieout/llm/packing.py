@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.arrays import bounds_of, owners, ranges
-from tieout.llm.frames import id_and_text
+from tieout.llm.frames import id_and_text, small_batches
 from tieout.llm.text import binary_array, in_slices
-from tieout.llm.tokens import ENCODED_BYTES, Encoder
+from tieout.llm.tokens import Encoder
 from tieout.operators.skew import MAX_BROADCAST_ROWS, with_position
 from tieout.storage.scratch import materialize
 
@@ -44,7 +44,7 @@ def token_pieces(documents: DataFrame, encoder: Encoder, capacity: int = SEQUENC
     """
 
     def cut_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, ENCODED_BYTES):
+        for batch in in_slices(batches):
             ids, bounds = encoder.encode(batch["text"])
             totals = np.diff(bounds) + 1
             counts = -(-totals // capacity)
@@ -74,7 +74,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     ``doc_id`` and ``piece``, and repeated rows each get a place. No pieces give no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    stored = materialize(pieces.select("doc_id", "piece", "length", F.struct("*").alias("_row")), "pieces")
+    with small_batches(pieces):
+        stored = materialize(pieces.select("doc_id", "piece", "length", F.struct("*").alias("_row")), "pieces")
     histogram = np.zeros(capacity + 1, np.int64)
     for length, count in stored.groupBy("length").count().take(capacity + 1):
         if not 1 <= (length or 0) <= capacity:

@@ -1,29 +1,39 @@
 """Token ids of whole texts under a byte-level BPE vocabulary.
 
-Such a tokenizer never merges across the white space that follows a word. Texts are cut there, and only
+Such a tokenizer never merges a word with the space or stop that follows it. Texts are cut there, and only
 the parts that a worker has not met yet go through the tokenizer, which is many times faster and gives the
 same ids.
 """
 
+import codecs
 import json
 import os
-from itertools import batched, chain
+import re
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tieout.llm.arrays import bounds_of, ranges
+from tieout.llm.arrays import bounds_of, find, ranges
 from tieout.llm.text import as_bytes, binary_array, slices
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# Every slice of texts is looked up against all remembered parts, so slices are larger than usual.
-ENCODED_BYTES = 4 << 20
-_REMEMBERED_PARTS = 500_000
+# A worker forgets all parts once they have so many ids, which with their hashes take about 40 MB.
+_REMEMBERED_IDS = 1 << 22
+
+# A part that the tokenizer would not split any further: Latin letters, perhaps after a space.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+
+# A byte-level vocabulary spells the bytes that are not printable in Latin-1 with the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = "".join(chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
 
 class Encoder:
@@ -36,7 +46,7 @@ class Encoder:
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text(encoding="utf-8")
-        if not _cuts_at_white_space(json.loads(definition)):
+        if not _cuts_after_words(json.loads(definition)):
             raise ValueError(f"{path} is no plain byte-level BPE vocabulary")
         # A Python worker keeps its copy of a broadcast between tasks, and with it what the copy has learned.
         self._state = spark.sparkContext.broadcast({"definition": definition})
@@ -56,7 +66,7 @@ class Encoder:
         @F.arrow_udf("long")
         def count_tokens(texts: pa.Array) -> pa.Array:
             counts = np.empty(len(texts), np.int64)
-            for part in slices(texts, ENCODED_BYTES):
+            for part in slices(texts):
                 counts[part] = np.diff(self.encode(texts[part])[1])
             return pa.array(counts)
 
@@ -64,58 +74,69 @@ class Encoder:
 
 
 class _PartMemory:
-    """The ids of the parts that were met most often so far."""
+    """The ids of the parts that were met so far, found by a 128-bit hash."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
-        vocabulary = self._tokenizer.get_vocab()
-        # The vocabulary spells each byte as one character, except in the tokens that were added to it.
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
-            self._token_bytes[token_id] = len(token.content.encode())
-        self._known = pa.array([], pa.large_binary()), np.empty(0, np.uint32), np.zeros(1, int), np.empty(0, int)
+        self._forget()
 
     def ids_of(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the parts, and how many each has."""
-        known, ids, bounds, earlier_uses = self._known
-        encoded = pa.concat_arrays([known, parts]).dictionary_encode()
-        codes = encoded.indices.to_numpy()[len(known) :]
-        new_ids, new_bounds = self._tokenize(encoded.dictionary[len(known) :])
-        ids, bounds = np.concatenate([ids, new_ids]), np.concatenate([bounds, bounds[-1] + new_bounds[1:]])
-        sizes, uses = np.diff(bounds), np.bincount(codes, minlength=len(encoded.dictionary))
-        uses[: len(known)] += earlier_uses
-
-        kept = np.argsort(-uses, kind="stable")[:_REMEMBERED_PARTS]
-        kept_ids = ids[ranges(bounds[kept], sizes[kept])]
-        self._known = encoded.dictionary.take(kept), kept_ids, bounds_of(sizes[kept]), uses[kept]
-        return ids[ranges(bounds[codes], sizes[codes])], sizes[codes]
+        if len(self._ids) > _REMEMBERED_IDS:
+            self._forget()
+        encoded = parts.dictionary_encode()
+        digests = b"".join(map(xxhash.xxh3_128_digest, as_bytes(encoded.dictionary)))
+        keys, checks = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+        in_order = np.argsort(keys)
+        entries = np.empty(len(keys), self._entries.dtype)
+        entries[in_order] = self._entries[find(self._keys, keys[in_order])]
+
+        new = in_order[(entries["check"] != checks)[in_order]]
+        new_ids, bounds = self._tokenize(encoded.dictionary.take(new))
+        entries[new] = np.rec.fromarrays([checks[new], len(self._ids) + bounds[:-1], np.diff(bounds)], entries.dtype)
+        places = np.searchsorted(self._keys, keys[new])
+        self._keys, self._entries, self._ids = (
+            np.insert(self._keys, places, keys[new]),
+            np.insert(self._entries, places, entries[new]),
+            np.concatenate([self._ids, new_ids]),
+        )
+        starts, sizes = (entries[field][encoded.indices.to_numpy()] for field in ("start", "size"))
+        return self._ids[ranges(starts, sizes)], sizes
+
+    def _forget(self) -> None:
+        """One entry stays, for unknown hashes to be checked against."""
+        self._keys, self._ids = np.zeros(1, np.int64), np.empty(0, np.uint32)
+        self._entries = np.zeros(1, [("check", np.int64), ("start", np.int32), ("size", np.int32)])
 
     def _tokenize(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        def encode(words: tuple[bytes, ...]) -> list[int]:
-            batch = [[word.decode() for word in words]]
-            return self._tokenizer.encode_batch_fast(batch, is_pretokenized=True, add_special_tokens=False)[0].ids
+        model = self._tokenizer.model
+
+        def encode(part: bytes, is_plain_word: bool) -> list[int]:
+            if is_plain_word:
+                return [token.id for token in model.tokenize(codecs.charmap_decode(part, "strict", _SPELLING)[0])]
+            return self._tokenizer.encode(part.decode(), add_special_tokens=False).ids
 
-        words = parts.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(chain.from_iterable(map(encode, batched(words, 256))), np.uint32)
-        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(list(map(len, words))))
+        are_plain = pc.match_substring_regex(parts.cast(pa.large_string()), _PLAIN_WORD)
+        ids = list(map(encode, *(values.to_numpy(zero_copy_only=False) for values in (parts, are_plain))))
+        return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(list(map(len, ids)))
 
 
 def _parts(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """The texts, cut before each space or line feed that surely follows no white space; and the bounds of each's parts."""
+    """The texts, cut wherever a word surely ends, and the bounds of each text's parts."""
     joined = b"".join(texts)
     data, text_bounds = np.frombuffer(joined, np.uint8), bounds_of([len(text) for text in texts])
     here, last, second_last = data[2:], data[1:-1], data[:-2]
     # Neither printable ASCII nor any character from U+00C0 to U+07FF is white space.
     follows_word = ((last > 0x20) & (last < 0x7F)) | ((second_last >= 0xC3) & (second_last <= 0xDF))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[2:-1] = follows_word & ((here == 0x20) | (here == 0x0A))
+    is_cut[2:-1] = follows_word & ((here == ord(" ")) | (here == ord("\n")))
+    is_cut[2:-1] |= (last >= ord("a")) & (last <= ord("z")) & ((here == ord(".")) | (here == ord(",")))
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     return binary_array(joined, cuts), np.searchsorted(cuts, text_bounds)
 
 
-def _cuts_at_white_space(definition: dict) -> bool:
+def _cuts_after_words(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     return (
         splitter.get("type") == "ByteLevel"
@@ -123,7 +144,7 @@ def _cuts_at_white_space(definition: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not any(definition[step] for step in ("normalizer", "truncation", "padding"))
         and not any(
-            token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
+            token["lstrip"] or token["rstrip"] or re.search(rf"[\s.,]|{_PLAIN_WORD}", token["content"])
             for token in definition["added_tokens"]
         )
     )
