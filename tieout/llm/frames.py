@@ -1,9 +1,10 @@
 """DataFrame helpers that several corpus operators share."""
 
 import string
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.operators.skew import MAX_BROADCAST_ROWS
@@ -38,6 +39,21 @@ def without_ids(documents: DataFrame, listed: DataFrame) -> DataFrame:
     return _filter_by_id(documents, listed, "left_anti")
 
 
+def with_shuffled_rank(stored: DataFrame, key: str, identity: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each non-null key from 0, in a shuffled order that only their identity decides.
+
+    A hash of the identity gives the order. Its leading bits deal every key out to all tasks, each of which
+    starts from the count of the stripes before its own. The rows are read twice.
+    """
+    tasks, draw = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64(*identity)
+    striped = stored.withColumn("_stripe", F.shiftright(draw, 63 - tasks.bit_length()))
+    before = F.sum("count").over(Window.partitionBy(key).orderBy("_stripe")) - F.col("count")
+    starts = striped.groupBy(key, "_stripe").count().select(key, "_stripe", before.alias("_before"))
+    place = F.row_number().over(Window.partitionBy(key, "_stripe").orderBy(draw, *identity))
+    started = striped.join(starts.hint("merge"), [key, "_stripe"])
+    return started.select(*stored.columns, (F.col("_before") + place - 1).alias(name))
+
+
 def _filter_by_id(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     """Texts are far larger than ids, so they stay where they are if the ids are few enough to be broadcast."""
     ids = materialize(listed.select("doc_id").distinct(), "ids")

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.arrays import bounds_of, owners, ranges
-from tieout.llm.frames import id_and_text, small_batches
+from tieout.llm.frames import id_and_text, small_batches, with_shuffled_rank
 from tieout.llm.text import binary_array, in_slices
 from tieout.llm.tokens import Encoder
-from tieout.operators.skew import MAX_BROADCAST_ROWS, with_position
+from tieout.operators.skew import MAX_BROADCAST_ROWS
 from tieout.storage.scratch import materialize
 
 SEQUENCE_TOKENS = 2_048
@@ -70,7 +70,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there; both are gapless from 0.
 
     The pieces need ``doc_id``, ``piece`` and a ``length`` from 1 to the capacity. Their other columns are
-    carried along, except any that has the name of a new one. Pieces of equal length are placed in order of
+    carried along, except any that has the name of a new one. Pieces of equal length are placed by a hash of
     ``doc_id`` and ``piece``, and repeated rows each get a place. No pieces give no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
@@ -86,7 +86,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     plan = pieces.sparkSession.createDataFrame(runs)
     plan = F.broadcast(plan) if len(runs) <= MAX_BROADCAST_ROWS else plan.hint("merge")
     place = F.col("_rank") - F.col("_first_rank")
-    ranked = with_position(stored, ["length"], ["doc_id", "piece"], "_rank")
+    ranked = with_shuffled_rank(stored, "length", ["doc_id", "piece"], "_rank")
     return ranked.join(plan, (F.col("length") == F.col("_length")) & (place >= 0) & (place < F.col("_pieces"))).select(
         "_row.*",
         (F.col("_first_sequence") + F.call_function("div", place, F.col("_per_sequence"))).alias("sequence_id"),
@@ -180,7 +180,7 @@ def _runs(patterns: Iterable[Pattern]) -> pa.Table:
     for lengths, count in patterns:
         offset = 0
         for length, times in Counter(lengths).items():
-            rows.append((length, placed[length] + 1, times * count, times, first_sequence, offset))
+            rows.append((length, placed[length], times * count, times, first_sequence, offset))
             placed[length] += times * count
             offset += times * length
         first_sequence += count
