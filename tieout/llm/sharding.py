@@ -14,11 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.skew import lookup_join, with_position
+from tieout.llm.frames import small_batches, with_shuffled_rank
+from tieout.operators.skew import lookup_join
 from tieout.storage.scratch import frees_scratch, materialize
 
 _LOADS = ("bytes", "tokens", "rows")
 _GROUPS_PER_BUNDLE = 16
+_REFINING_WEIGHTS = (1, 4, 16, 64, 256, 10**6)
 
 # The last level needs some choice to even the shards out.
 _LEAST_BUNDLES_PER_SHARD = 16
@@ -45,12 +47,13 @@ def assign_shards(documents: DataFrame, shards: int, tokens: Column, block_size:
         F.crc32(content).alias("text_crc32"),
         F.xxhash64(content).alias("group"),
     )
-    measured = materialize(measured, "sizes")
+    with small_batches(measured):
+        measured = materialize(measured, "sizes")
     groups = measured.groupBy("group").agg(F.sum("size"), F.sum("tokens"), F.count("*")).toDF("group", *_LOADS)
     block_size = max(block_size, shards * _LEAST_BUNDLES_PER_SHARD * _GROUPS_PER_BUNDLE)
     placed = lookup_join(measured, _place(groups, shards, block_size), ["group"], spread_by=["doc_id"])
-    numbered = with_position(placed.withColumn("draw", F.xxhash64("doc_id")), ["bin"], ["draw", "group"], "position")
-    return numbered.selectExpr("doc_id", "size", "tokens", "text_crc32", "int(bin) AS shard", "position - 1 AS slot")
+    placed = materialize(placed.selectExpr("doc_id", "size", "tokens", "text_crc32", "int(bin) AS shard"), "placed")
+    return with_shuffled_rank(placed, "shard", ["doc_id", "text_crc32"], "slot")
 
 
 def write_shards(documents: DataFrame, assignment: DataFrame, path: str) -> None:
@@ -59,20 +62,30 @@ def write_shards(documents: DataFrame, assignment: DataFrame, path: str) -> None
     rows.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def pack_vectors(loads: np.ndarray, shares: np.ndarray) -> np.ndarray:
+def pack_vectors(loads: np.ndarray, shares: np.ndarray, refine: bool = False) -> np.ndarray:
     """The bin of each row of loads, where each bin should get its share of every total.
 
     Of the bins that have room for a row's first load, the one with the highest dot product takes it; if none
-    has, the one that comes closest. Ties go to the first bin.
+    has, the one that comes closest. Residuals count relative to a bin's capacity, and ties go to the first bin.
+
+    Args:
+        refine: Take each row out and place it again, in passes that give the first load ever more weight.
     """
     vectors = loads / np.maximum(loads.sum(axis=0), 1)
-    residual = np.outer(_reachable_shares(vectors[:, 0], shares / shares.sum()), np.ones(loads.shape[1]))
-    bins = np.empty(len(loads), np.int64)
-    for row in np.argsort(-loads[:, 0], kind="stable"):
+    capacities = np.maximum(_reachable_shares(vectors[:, 0], shares / shares.sum()), 1e-18)
+    residual, bins = np.outer(capacities, np.ones(loads.shape[1])), np.empty(len(loads), np.int64)
+    largest_first = np.argsort(-vectors.sum(axis=1), kind="stable")
+    for row in largest_first:
         vector, room = vectors[row], residual[:, 0]
         fits = room >= vector[0]
-        bins[row] = (np.where(fits, residual @ vector, -np.inf) if fits.any() else room).argmax()
+        bins[row] = (np.where(fits, residual @ vector / capacities, -np.inf) if fits.any() else room).argmax()
         residual[bins[row]] -= vector
+    for weight in _REFINING_WEIGHTS if refine else ():
+        weighted = np.column_stack([vectors[:, 0] * weight, vectors[:, 1:]])
+        for row in largest_first:
+            residual[bins[row]] += vectors[row]
+            bins[row] = (residual @ weighted[row]).argmax()
+            residual[bins[row]] -= vectors[row]
     return bins
 
 
@@ -90,21 +103,23 @@ def _reachable_shares(sizes: np.ndarray, shares: np.ndarray) -> np.ndarray:
 def _place(groups: DataFrame, shards: int, block_size: int) -> DataFrame:
     """Each ``group`` with its shard as ``bin``."""
     groups = materialize(groups, "groups")
-    blocks = math.ceil(groups.count() / block_size)
-    if blocks <= 1:
-        return _pack_blocks(groups, 1, np.ones(shards)).select("group", "bin")
-    # Bundles of many different sizes leave the next level small change to even its bins out with.
-    bundled = materialize(_pack_blocks(groups, blocks, np.geomspace(100, 1, block_size // _GROUPS_PER_BUNDLE)), "bundles")
+    count, mean_size = groups.agg(F.count("*"), F.sum("bytes") / F.sum("rows")).first()
+    if count <= block_size:
+        return _pack_blocks(groups, F.lit(0), np.ones(shards), refine=True).select("group", "bin")
+    # Bundles of long and of short texts, in many sizes, leave the next level the means to even out every load.
+    block = 2 * F.pmod(F.xxhash64("group"), F.lit(math.ceil(count / block_size)))
+    block += (F.col("bytes") > F.col("rows") * mean_size).cast("int")
+    bundled = materialize(_pack_blocks(groups, block, np.geomspace(100, 1, block_size // _GROUPS_PER_BUNDLE)), "bundles")
     bundles = bundled.groupBy("bin").sum(*_LOADS).toDF("group", *_LOADS)
     placed = _place(bundles, shards, block_size).toDF("bundle", "bin")
     return bundled.selectExpr("group", "bin AS bundle").join(placed, "bundle").select("group", "bin")
 
 
-def _pack_blocks(groups: DataFrame, blocks: int, shares: np.ndarray) -> DataFrame:
-    def pack_block(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
-        block = block.select(["group", *_LOADS]).sort_by("group")
-        bins = pack_vectors(np.column_stack([block[load].to_numpy() for load in _LOADS]), shares)
-        return block.append_column("bin", pa.array(key[0].as_py() * len(shares) + bins))
+def _pack_blocks(groups: DataFrame, block: Column, shares: np.ndarray, refine: bool = False) -> DataFrame:
+    def pack_block(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        rows = rows.select(["group", *_LOADS]).sort_by("group")
+        bins = pack_vectors(np.column_stack([rows[load].to_numpy() for load in _LOADS]), shares, refine)
+        return rows.append_column("bin", pa.array(key[0].as_py() * len(shares) + bins))
 
-    in_blocks = groups.withColumn("block", F.pmod(F.xxhash64("group"), F.lit(blocks))).groupBy("block")
+    in_blocks = groups.withColumn("block", block).groupBy("block")
     return in_blocks.applyInArrow(pack_block, "group long, bytes long, tokens long, rows long, bin long")
