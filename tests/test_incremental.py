@@ -11,7 +11,7 @@ from tieout import Books, MissingMonthsError, Settings, cli
 from tieout.definitions import definition
 from tieout.incremental import jobs
 from tieout.incremental.package import close_months
-from tieout.incremental.postings import upsert
+from tieout.incremental.postings import posting_table, upsert
 from tieout.operators.ledger import clean
 from tieout.settings import THIRD_QUARTER
 from tieout.storage.stored_table import StoredTable
@@ -70,15 +70,15 @@ def test_the_latest_delivery_of_a_document_wins_in_any_order(spark, tmp_path, or
         ),
         delivery(spark, 6, ("1", "2020/5/5"), ("1", "2020/5/5"), (None, "2020/1/5")),
     ]
-    stored = StoredTable(spark, str(tmp_path))
+    stored = posting_table(spark, str(tmp_path))
     for number in order:
         upsert(stored, deliveries[number])
     survivors = [("3.csv", 2), ("3.csv", 3), ("3.csv", 4), ("6.csv", 0), ("6.csv", 1), ("6.csv", 2)]
     assert tuples(stored.read(), "source_file", "row_idx") == survivors
 
 
-def test_an_upsert_rewrites_only_months_that_lose_a_line(spark, tmp_path):
-    stored = StoredTable(spark, str(tmp_path))
+def test_an_upsert_moves_a_document_to_another_month_without_rewriting_that(spark, tmp_path):
+    stored = posting_table(spark, str(tmp_path))
     upsert(stored, delivery(spark, 3, ("1", "2020/1/5"), ("2", "2020/2/5")))
     february = set(stored.read([2]).inputFiles())
     upsert(stored, delivery(spark, 4, ("1", "2020/2/6")))

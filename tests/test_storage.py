@@ -1,5 +1,6 @@
 """Stored tables and scratch space."""
 
+import json
 from datetime import date
 from types import SimpleNamespace
 
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.support import tuples
 from tieout.storage.folders import Folder
-from tieout.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
-from tieout.storage.stored_table import StoredTable
+from tieout.storage.scratch import CHECKPOINT_SETTING, frees_scratch, materialize, scratch_folder, scratch_scope
+from tieout.storage.stored_table import MOST_LAYERS, StoredTable
 
 
 @pytest.fixture
@@ -23,7 +24,7 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, rows, tmp_path):
-    table = StoredTable(spark, str(tmp_path))
+    table = StoredTable(spark, str(tmp_path), key=("key", "pe"))
     table.start_with(rows((1, "a", 1), (2, "b", 2), (2, "c", 3), (None, "undated", 4)))
     return table
 
@@ -53,11 +54,35 @@ def test_readers_see_neither_staged_rows_nor_later_commits(table, rows):
 
 
 def test_merge_inserts_updates_and_deletes(table, rows):
-    months = table.merge(rows((2, "b", 20), (2, "c", 0), (3, "e", 6)), ["pe", "key"], delete_if=F.col("value") == 0)
-    assert months == [2, 3]
+    table.merge(rows((2, "b", 20), (2, "c", 0), (3, "e", 6)), delete_if=F.col("value") == 0)
     assert values(table.read()) == {"a": 1, "b": 20, "e": 6, "undated": 4}
 
 
+def test_rows_are_found_by_their_key_or_its_first_part(spark, table, rows, tmp_path):
+    table.merge(rows((5, "b", 50), (2, "b", 20)))
+    reopened = StoredTable(spark, str(tmp_path))
+    assert values(reopened.matching(rows((2, "b", 0), (None, "undated", 0), (9, "a", 0)))) == {"b": 20, "undated": 4}
+    assert tuples(reopened.matching(rows((9, "b", 0)), parts=1), "value") == [(20,), (50,)]
+    assert reopened.matching(rows()).isEmpty()
+    for others in (100, 300):
+        assert values(reopened.matching(rows((1, "a", 0), *((1, str(n), 0) for n in range(others))))) == {"a": 1}
+
+
+def test_layers_are_merged_so_that_commits_stay_small(spark, table, rows, tmp_path):
+    table.append(spark.range(60_000).selectExpr("date'2020-09-01' AS pe", "string(id) AS key", "0 AS value"))
+    table.replace(rows(), [0, 1, 2])
+    large, expected = set(table.read([9]).inputFiles()), {}
+    for number in range(1, MOST_LAYERS + 3):
+        changes = rows((9, str(number % 5), number), (9, str(100 + number), -1)).coalesce(1)
+        table.merge(changes, delete_if=F.col("value") < 0, batch=f"batch {number}")
+        expected[str(number % 5)] = number
+    assert values(table.read().where("value != 0")) == expected
+    assert table.read().count() == 60_000 - MOST_LAYERS - 2
+    assert large < set(table.read().inputFiles())
+    assert all(table.has_batch(f"batch {number}") for number in range(1, MOST_LAYERS + 3))
+    assert max(len(json.loads(path.read_text())["layers"]) for path in tmp_path.glob("commits/*.json")) == MOST_LAYERS
+
+
 def test_replaced_and_abandoned_data_is_listed_as_unused(table, rows):
     assert table.unused_folders() == []
     table.stage(rows((7, "abandoned", 0)))
@@ -92,6 +117,11 @@ def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
 
 
+def test_a_job_can_keep_its_result_and_free_the_rest(spark, scratch_root):
+    result = frees_scratch(lambda: materialize(spark.range(5), "step").where("id > 2"))()
+    assert tuples(result) == [(3,), (4,)] and len(list(scratch_root.iterdir())) == 1
+
+
 def test_a_scope_frees_only_what_was_made_inside_it(spark):
     outside = scratch_folder(spark, "test")
     with scratch_scope():

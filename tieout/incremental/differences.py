@@ -1,6 +1,6 @@
 """A stored month-level reconciliation into which new postings are folded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.layouts import PERIOD_KEY
@@ -9,28 +9,30 @@ from tieout.storage.scratch import materialize
 from tieout.storage.stored_table import StoredTable
 
 
+def differences_table(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, key=PERIOD_KEY)
+
+
 def fold_in(differences: StoredTable, ledger_side: DataFrame, batch: str) -> DataFrame:
     """Add a batch of postings to the stored differences, and return the keys that it changed.
 
-    Sums and counts are additive, so earlier postings are not read again. The batch's name is committed with
-    its rows; a batch that the table already holds changes nothing.
+    Sums and counts are additive, so only the stored rows of the batch's own keys are read and superseded.
+    The batch's name is committed with its rows; a batch that the table already holds changes nothing.
     """
     if differences.has_batch(batch):
         return _changes(differences.read(()), differences.read(()))
     added = materialize(reconcile.add_up(ledger_side), "batch")
-    months = differences.months_of(added)
-    before = differences.read(months)
-    differences.replace(reconcile.classify(reconcile.add_up(reconcile.as_totals(before), added)), months, batch)
-    return _changes(before, differences.read(months))
+    before = differences.matching(added, differences.months_of(added))
+    after = reconcile.classify(reconcile.add_up(reconcile.as_totals(before), added))
+    staged = differences.stage(after, retiring=added.select(differences.key()))
+    differences.commit(staged, batch=batch)
+    return _changes(before, differences.read_staged(staged))
 
 
 def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
     both = after.alias("new").join(before.alias("old"), list(PERIOD_KEY), "left")
-    return both.selectExpr(
+    return both.select(
         *PERIOD_KEY,
-        "new.ledger_rows - coalesce(old.ledger_rows, 0) AS added_rows",
-        "old.difference AS old_difference",
-        "new.difference AS new_difference",
-        "old.status AS old_status",
-        "new.status AS new_status",
-    ).where(F.col("added_rows") > 0)
+        F.expr("new.ledger_rows - coalesce(old.ledger_rows, 0)").alias("added_rows"),
+        *(F.col(f"{age}.{name}").alias(f"{age}_{name}") for name in ("difference", "status") for age in ("old", "new")),
+    )

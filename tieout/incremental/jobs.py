@@ -19,7 +19,6 @@ from tieout.plans.books import Books
 from tieout.session import concurrently
 from tieout.settings import FULL_YEAR, THIRD_QUARTER, Settings
 from tieout.storage.scratch import scratch_folder
-from tieout.storage.stored_table import StoredTable
 
 
 def incremental_month_close(
@@ -31,7 +30,7 @@ def incremental_month_close(
     twice. Neither leaves a trace in the table.
     """
     books = Books.open(spark, data_dir, settings)
-    table = StoredTable(spark, f"{store_dir or scratch_folder(spark, 'store')}/monthly_package_{settings.year}")
+    table = package.package_table(spark, f"{_store(spark, store_dir)}/monthly_package_{settings.year}")
     if settings.last_month < 3:
         raise ValueError("a stored package and two further months take a last month of 3 or later")
     *earlier, last_but_one, last = settings.months
@@ -48,9 +47,9 @@ def merge_resubmissions(
 ) -> DataFrame:
     """Merge the units' corrected snapshots into the stored ones, and list the movements that they restate."""
     books = Books.open(spark, data_dir, settings)
-    store_dir = store_dir or scratch_folder(spark, "store")
-    snapshots = StoredTable(spark, f"{store_dir}/snapshots_{settings.year}", F.col("file_month"))
-    published = StoredTable(spark, f"{store_dir}/monthly_package_{settings.year}")
+    store_dir = _store(spark, store_dir)
+    snapshots = package.snapshot_table(spark, f"{store_dir}/snapshots_{settings.year}")
+    published = package.package_table(spark, f"{store_dir}/monthly_package_{settings.year}")
     concurrently(
         spark,
         lambda: snapshots.start_with(books.input("package_lines")),
@@ -69,7 +68,7 @@ def upsert_resent_postings(
     """Load the postings in batches cut by arrival time, replay some of those, and return the stored table."""
     lines = Books.open(spark, data_dir).raw_lines
     batches = [_received(lines, start, end) for start, end in pairwise([None, *cuts, None])]
-    table = StoredTable(spark, f"{store_dir or scratch_folder(spark, 'store')}/postings")
+    table = postings.posting_table(spark, f"{_store(spark, store_dir)}/postings")
     for batch in (*batches, *(batches[number] for number in replayed)):
         postings.upsert(table, clean(batch).select(*LINE_ID, *POSTING_COLUMNS, "received_at"))
     return table.read().drop("received_at")
@@ -85,12 +84,16 @@ def refresh_differences(
     """Store the differences as they stood at a close, fold in the lines received since, and list what moved."""
     books = Books.open(spark, data_dir, settings)
     lines = books.input("ledger_lines")
-    table = StoredTable(spark, f"{store_dir or scratch_folder(spark, 'store')}/monthly_differences_{settings.year}")
+    table = differences.differences_table(spark, f"{_store(spark, store_dir)}/monthly_differences_{settings.year}")
     table.start_with(books.replacing(ledger_lines=_received(lines, None, closed_at)).monthly_differences)
     late = books.replacing(ledger_lines=_received(lines, closed_at, None)).scoped_postings
     return differences.fold_in(table, ledger_side(late, "month"), f"received from {closed_at.isoformat()}")
 
 
+def _store(spark: SparkSession, store_dir: str | None) -> str:
+    return store_dir or scratch_folder(spark, "store")
+
+
 def _received(lines: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
     if start is not None:
         lines = lines.where(F.col("received_at") >= start)

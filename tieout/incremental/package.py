@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.layouts import MONTHLY_PACKAGE_COLUMNS, PERIOD_KEY
@@ -10,17 +10,25 @@ from tieout.operators.package import as_published, movements, snapshots_needed
 from tieout.operators.skew import lookup_join
 from tieout.plans.books import Books
 from tieout.storage.scratch import materialize
-from tieout.storage.stored_table import Contents, StoredTable
+from tieout.storage.stored_table import Staged, StoredTable
 
 _UNIT_MONTH = ["file_month", "d_ru"]
 
 
+def package_table(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, key=PERIOD_KEY)
+
+
+def snapshot_table(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, F.col("file_month"), key=("d_ru", "file_month"))
+
+
 def close_months(books: Books, package: StoredTable, months: Sequence[int]) -> None:
     """Replace the stored movements of some months. Each needs only its own snapshot and the one before."""
     package.commit(prepare_months(books, package, months), replacing=months)
 
 
-def prepare_months(books: Books, package: StoredTable, months: Sequence[int]) -> Contents:
+def prepare_months(books: Books, package: StoredTable, months: Sequence[int]) -> Staged:
     """The first half of closing: check the inputs and write the movements, which no reader sees yet."""
     books.require_package_months(snapshots_needed(months))
     unrounded = movements(books.input("package_lines"), books.unit_master, books.settings, months)
@@ -37,25 +45,22 @@ def restate(books: Books, resubmissions: DataFrame, snapshots: StoredTable, pack
     """Merge corrected snapshots into both stored tables, and return the movements that changed.
 
     ``resubmissions`` must hold all corrections so far for the unit-months that it names. Only the corrected
-    units are recomputed, for the corrected months and those after them. They are compared with the stored
+    units are read again, for the corrected months and those after them. They are compared with the stored
     package, so a run that stopped between the two tables is completed by the next.
     """
     winners = materialize(latest_submissions(resubmissions), "submissions")
     corrected_months = snapshots.months_of(winners)
-    stored = snapshots.read(corrected_months)
-    corrections = lookup_join(resubmissions, winners, winners.columns, "left_semi").select(*stored.columns)
-    others = lookup_join(stored, winners.select(*_UNIT_MONTH), _UNIT_MONTH, "left_anti")
-    snapshots.replace(corrections.unionByName(others), corrected_months)
+    corrections = lookup_join(resubmissions, winners, winners.columns, "left_semi")
+    snapshots.append(corrections.select(*snapshots.read(()).columns), retiring=winners.select(snapshots.key()))
 
     months = [month for month in books.settings.months if {month - 1, month} & set(corrected_months)]
-    units = winners.select("d_ru").distinct()
-    lines = lookup_join(snapshots.read(snapshots_needed(months)), units, ["d_ru"], "left_semi")
-    old = lookup_join(package.read(months), units.toDF("ru"), ["ru"], "left_semi")
+    lines = snapshots.matching(winners, snapshots_needed(months), parts=1)
+    old = package.matching(winners.withColumnRenamed("d_ru", "ru"), months, parts=1)
     new = as_published(movements(lines, books.unit_master, books.settings, months))
     changes = materialize(_changes(old, new), "restatement")
 
     restated = changes.withColumnRenamed("new_amount", "p_amount").select(*MONTHLY_PACKAGE_COLUMNS)
-    package.merge(restated, PERIOD_KEY, delete_if=F.isnull("p_amount"))
+    package.merge(restated, delete_if=F.isnull("p_amount"))
     return changes
 
 

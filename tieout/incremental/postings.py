@@ -1,62 +1,50 @@
 """A stored posting table in which a document that is sent again replaces its earlier delivery."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.codes import none_null
-from tieout.functions.dates import month_start
 from tieout.layouts import LINE_ID
 from tieout.operators.skew import lookup_join
-from tieout.storage.scratch import materialize
-from tieout.storage.sizes import is_small
+from tieout.storage.scratch import materialize, scratch_scope
 from tieout.storage.stored_table import StoredTable
 
+# A number may be used again in another year. A line without a unit or number is a document of its own.
+_DOCUMENT = (
+    "ru",
+    "document_number",
+    "year(pe)",
+    "CASE WHEN ru IS NULL OR document_number IS NULL THEN concat(row_idx, ' ', source_file) END",
+)
+
+
+def posting_table(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, key=_DOCUMENT)
+
 
 def upsert(table: StoredTable, batch: DataFrame) -> None:
     """Load postings, keeping of each document only the lines of its latest delivery.
 
     A delivery is the lines that a document has in one file and arrival; it must come whole in one batch.
-    Batches may come in any order and any number of times, because an older delivery never wins. Only
-    months that lose a line are rewritten.
+    Batches may come in any order and any number of times, because an older delivery never wins. Only the
+    batch's documents are looked up, and a replaced delivery is retired, not rewritten.
     """
-    table.start_empty(batch.schema)
-    arriving = _as_deliveries(batch, is_stored=False)
-    contested = materialize(_contested(_as_deliveries(table.read(), is_stored=True), arriving), "contested")
-
-    months = table.months_of(contested.where(~F.col("_winner.is_stored")).select(F.explode("_stored_in").alias("pe")))
-    lines = arriving.unionByName(_as_deliveries(table.read(months), is_stored=True))
-    ranked = lookup_join(lines, contested.select("_document", "_winner"), ["_document"], spread_by=LINE_ID)
-    winning = ranked.where(F.isnull("_winner") | (F.col("_winner") == F.col("_delivery")))
-    table.replace(winning.select(*batch.columns), months)
-
-
-def _contested(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    """The documents with several deliveries, each with the winning one and the months that store it."""
-    if is_small(arriving):
-        # A small batch is looked up in the table, which saves shuffling the keys of all stored documents.
-        stored = lookup_join(stored, arriving.select("_document"), ["_document"], "left_semi")
-    stored_in = F.when(F.col("_delivery.is_stored"), month_start("pe"))
-    return (
-        stored.unionByName(arriving)
-        .groupBy("_document")
-        .agg(
-            F.max("_delivery").alias("_winner"),
-            F.min("_delivery").alias("_oldest"),
-            F.collect_set(stored_in).alias("_stored_in"),
-        )
-        .where(F.col("_winner") != F.col("_oldest"))
-    )
 
+    def as_deliveries(postings: DataFrame, is_stored: bool) -> DataFrame:
+        """In this rank of a delivery, a stored one beats its own replay."""
+        rank = F.struct("received_at", "source_file", F.lit(is_stored).alias("is_stored"))
+        return postings.withColumns({"_document": table.key(), "_delivery": rank})
 
-def _as_deliveries(postings: DataFrame, is_stored: bool) -> DataFrame:
-    """Add each line's document, and a rank for its delivery in which a stored one beats its own replay.
-
-    Numbers start again every year. A line without a unit or number is a document of its own.
-    """
-    own_line = F.when(~none_null(["ru", "document_number"]), F.struct(*LINE_ID))
-    return postings.withColumns(
-        {
-            "_document": F.struct("ru", "document_number", F.year("pe").alias("year"), own_line.alias("line")),
-            "_delivery": F.struct("received_at", "source_file", F.lit(is_stored).alias("is_stored")),
-        }
-    )
+    table.start_empty(batch.schema)
+    with scratch_scope():
+        batch = materialize(batch, "batch")
+        arriving, stored = as_deliveries(batch, False), as_deliveries(table.matching(batch), True)
+        documents = (
+            stored.unionByName(arriving)
+            .groupBy("_document")
+            .agg(F.max("_delivery").alias("_winner"), F.min("_delivery").alias("_oldest"))
+        )
+        contested = materialize(documents.where(F.col("_winner") != F.col("_oldest")).drop("_oldest"), "contested")
+        ranked = lookup_join(arriving, contested, ["_document"], spread_by=LINE_ID)
+        winning = ranked.where(F.isnull("_winner") | (F.col("_winner") == F.col("_delivery")))
+        replaced = contested.where(~F.col("_winner.is_stored")).select("_document")
+        table.append(winning.select(*batch.columns), retiring=replaced)

@@ -1,63 +1,109 @@
-"""A Parquet table whose months can be replaced or added to in one atomic step.
+"""A Parquet table that is changed in atomic steps, each of which costs what it changes.
 
-Overwriting partitions in place is not enough for jobs that must survive a stop: it is not atomic across
-months, cannot empty a month and does not record which batches a table already holds. So new files go to
-a new folder, and a small numbered commit file lists the folders that make up each month.
+Overwriting files in place is not enough for jobs that must survive a stop, and would rewrite a whole month
+for one changed key. So every change is a new layer: the rows that it adds, and the keys whose earlier rows
+it retires. A small numbered commit file lists the layers, and a reader leaves the retired rows out.
 
     <table>/data/<id>/table_month=3/part-*.parquet
+    <table>/data/<id>/retired/part-*.parquet
     <table>/commits/0000000007.json
 
+Files are sorted by a hash of the key, so that Parquet's page statistics let a search for a few keys skip
+nearly everything. When there are too many layers, the newest are merged until they outweigh the one
+before them; a row is so rewritten about once for each doubling of the table.
+
 Files are never changed or deleted, so a DataFrame that was read before a commit stays valid after it.
 A table takes one writer at a time.
 """
 
+import hashlib
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tieout.operators.skew import lookup_join
 from tieout.settings import MONTHS
 from tieout.storage.folders import Folder
 
 # Rows without a month from 1 to 12 are kept under 0.
 ALL_MONTHS = (0, *MONTHS)
-_PARTITION = "table_month"
+MOST_LAYERS = 12
+
+_PARTITION, _RETIRED, _PLACE = "table_month", "retired", "table_place"
+_SMALL_PAGES = {"parquet.page.row.count.limit": 2_000}
+
+# A search for more leading key values than this would touch most pages anyway, and scans instead.
+_MOST_RANGES = 128
+
+
+class Layer(NamedTuple):
+    """A folder of the table: the months of it that count, whether it retires keys, and its bytes."""
 
+    name: str
+    months: Sequence[int]
+    retires: bool
+    size: int
 
-@dataclass(frozen=True)
-class Contents:
-    """Rows on disk: their schema, and the folders that hold each month, relative to the table."""
+
+class Staged(NamedTuple):
+    """A layer that is written but not committed."""
 
     schema: StructType
-    folders: Mapping[int, Sequence[str]]
+    layer: Layer
 
 
 class StoredTable:
-    """A table divided by month number: by default the month of ``pe``, whatever its year."""
+    """A table divided by month number: by default the month of ``pe``, whatever its year.
+
+    Args:
+        key: SQL expressions by which rows are found and retired; several rows may share their values. The first
+            should be one of which a batch names few, such as the unit. A table keeps the key that it began with.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, month: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, month: Column | None = None, key: Sequence[str] = ()):
         self._spark = spark
         self._folder = Folder(spark, path)
         month = F.month("pe") if month is None else month
         self._month = F.when(month.between(1, 12), month).otherwise(0)
+        self._key = self._latest().get("key", list(key))
 
     def exists(self) -> bool:
-        return bool(self._folder.names("commits"))
+        return self._folder.exists(_commit_name(1))
 
     def has_batch(self, batch: str) -> bool:
-        return batch in self._latest()["batches"]
-
-    def read(self, months: Iterable[int] = ALL_MONTHS, contents: Contents | None = None) -> DataFrame:
-        """Some or all months of the table as it is now, or of contents that are staged."""
-        contents = contents or self._contents()
-        paths = [self._folder.path(name) for month in set(months) for name in contents.folders.get(month, ())]
-        if not paths:
-            return self._spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in contents.schema))
-        return self._spark.read.schema(contents.schema).parquet(*paths)
+        return batch == self._latest()["batch"] or self._folder.exists(_marker_name(batch))
+
+    def key(self) -> Column:
+        """The key of a row as one struct, in which null equals null."""
+        if not self._key:
+            raise ValueError(f"the table at {self._folder.uri} has no key")
+        return F.struct(*(F.expr(part).alias(f"part_{n}") for n, part in enumerate(self._key))).alias("_table_key")
+
+    def read(self, months: Iterable[int] = ALL_MONTHS) -> DataFrame:
+        """Some or all months of the table as it is now."""
+        return self._resolved(*self._contents(), months)
+
+    def read_staged(self, staged: Staged) -> DataFrame:
+        return self._resolved(staged.schema, [staged.layer], ALL_MONTHS)
+
+    def matching(self, rows: DataFrame, months: Iterable[int] = ALL_MONTHS, parts: int | None = None) -> DataFrame:
+        """The stored rows that share their key, or so many leading parts of it, with one of the given rows."""
+        leading = self._key[:parts]
+        place = _place(leading)
+        spans = rows.groupBy(F.shiftright(place, 32)).agg(F.min(place), F.max(place)).take(_MOST_RANGES + 1)
+        if len(leading) < len(self._key):
+            spans = [(head, head << 32, (head + 1 << 32) - 1) for head, _, _ in spans]
+        near = " OR ".join(f"{_PLACE} >= {low} AND {_PLACE} <= {high}" for _, low, high in spans) or "false"
+        found = self._resolved(*self._contents(), months, near if len(spans) <= _MOST_RANGES else "true")
+        sought = F.struct(*(F.expr(part).alias(f"part_{n}") for n, part in enumerate(leading))).alias("_sought")
+        return lookup_join(found.select("*", sought), rows.select(sought), ["_sought"], "left_semi").drop("_sought")
 
     def months_of(self, rows: DataFrame) -> list[int]:
         """The months of the table to which the rows belong."""
@@ -71,65 +117,126 @@ class StoredTable:
     def start_empty(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self.commit(Contents(schema, {}))
+            self.commit(Staged(schema, Layer("", (), False, 0)))
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        self.commit(self.stage(rows), batch=batch)
+    def append(self, rows: DataFrame, batch: str | None = None, retiring: DataFrame | None = None) -> None:
+        """Add the rows, in place of any stored ones whose ``key()`` is in the single column of ``retiring``."""
+        self.commit(self.stage(rows, retiring), batch=batch)
 
     def replace(self, rows: DataFrame, months: Iterable[int] = ALL_MONTHS, batch: str | None = None) -> None:
         """Drop what the months hold and add the rows. The files of other months stay as they are."""
         self.commit(self.stage(rows), replacing=months, batch=batch)
 
-    def merge(self, changes: DataFrame, keys: Sequence[str], delete_if: Column | None = None) -> list[int]:
-        """Insert, update and delete rows by their non-null keys, and return the months that were rewritten."""
-        months = self.months_of(changes)
-        rows = changes if delete_if is None else changes.where(~delete_if)
-        if self.exists():
-            rows = rows.unionByName(self.read(months).join(changes, list(keys), "left_anti"))
-        self.replace(rows, months)
-        return months
-
-    def stage(self, rows: DataFrame) -> Contents:
-        """Write rows to a folder of their own. No reader sees them until they are committed."""
-        name = f"data/{uuid.uuid4().hex}"
-        rows.withColumn(_PARTITION, self._month).write.partitionBy(_PARTITION).parquet(self._folder.path(name))
-        return Contents(rows.schema, {month: [folder] for month, folder in self._month_folders(name).items()})
+    def merge(self, changes: DataFrame, delete_if: Column | None = None, batch: str | None = None) -> None:
+        """Insert, update and delete rows by their key. Nothing that is stored is read."""
+        self.append(changes if delete_if is None else changes.where(~delete_if), batch, changes.select(self.key()))
 
-    def commit(self, staged: Contents, replacing: Iterable[int] = (), batch: str | None = None) -> None:
-        """Make staged rows part of the table, together with the name of the batch that they came from."""
+    def stage(self, rows: DataFrame, retiring: DataFrame | None = None) -> Staged:
+        """Write a layer. No reader sees it until it is committed."""
+        name = f"data/{uuid.uuid4().hex}"
+        placed = rows.withColumns({_PARTITION: self._month, _PLACE: _place(self._key)})
+        writer = placed.sortWithinPartitions(_PARTITION, _PLACE).write.options(**_SMALL_PAGES)
+        writer.partitionBy(_PARTITION).parquet(self._folder.path(name))
+        months = [int(part.partition("=")[2]) for part in self._folder.names(name) if part.startswith(_PARTITION)]
+        if retiring is not None:
+            keys = retiring.toDF("_table_key").distinct()
+            keys = keys.withColumn(_PLACE, _place([f"_table_key.part_{n}" for n in range(len(self._key))]))
+            keys.sortWithinPartitions(_PLACE).write.options(**_SMALL_PAGES).parquet(self._folder.path(f"{name}/{_RETIRED}"))
+        return Staged(rows.schema, Layer(name, months, retiring is not None, self._folder.size(name)))
+
+    def commit(self, staged: Staged, replacing: Iterable[int] = (), batch: str | None = None) -> None:
+        """Make a staged layer part of the table, together with the name of the batch that it came from."""
         latest, replacing = self._latest(), set(replacing)
-        kept = {int(month): names for month, names in latest["folders"].items() if int(month) not in replacing}
-        if any(kept.values()) and StructType.fromJson(latest["schema"]).simpleString() != staged.schema.simpleString():
+        kept = _in_use(Layer(name, sorted(set(months) - replacing), *rest) for name, months, *rest in latest["layers"])
+        if kept and StructType.fromJson(latest["schema"]).simpleString() != staged.schema.simpleString():
             raise ValueError(f"the rows do not have the columns of the table at {self._folder.uri}")
-        record = {
-            "number": latest["number"] + 1,
-            "schema": staged.schema.jsonValue(),
-            "folders": {month: [*kept.get(month, ()), *staged.folders.get(month, ())] for month in ALL_MONTHS},
-            "batches": latest["batches"] + ([] if batch is None else [batch]),
-        }
-        unfinished = f"_{uuid.uuid4().hex}.json"
+        layers = self._compacted(staged.schema, _in_use([*kept, staged.layer]))
+
+        # A commit names only its own batch. The next one leaves a marker for it, so no list of batches grows.
+        if latest["batch"] is not None and not self._folder.exists(_marker_name(latest["batch"])):
+            self._folder.write_text(_marker_name(latest["batch"]), latest["batch"])
+        number, unfinished = latest["number"] + 1, f"_{uuid.uuid4().hex}.json"
+        record = {"number": number, "batch": batch, "key": self._key, "schema": staged.schema.jsonValue(), "layers": layers}
         self._folder.write_text(unfinished, json.dumps(record))
-        self._folder.rename(unfinished, f"commits/{record['number']:010d}.json")
+        self._folder.rename(unfinished, _commit_name(number))
 
     def unused_folders(self) -> list[str]:
         """Data that was replaced or never committed. Its owner may delete it while no job is using the table."""
-        used = {name for names in self._contents().folders.values() for name in names}
-        written = (part for name in self._folder.names("data") for part in self._month_folders(f"data/{name}").values())
+        layers = self._contents()[1]
+        used = {f"{layer.name}/{_PARTITION}={month}" for layer in layers for month in layer.months}
+        used |= {f"{layer.name}/{_RETIRED}" for layer in layers if layer.retires}
+        parts = ((f"data/{name}", part) for name in self._folder.names("data") for part in self._folder.names(f"data/{name}"))
+        written = (f"{name}/{part}" for name, part in parts if part.startswith((_PARTITION, _RETIRED)))
         return [self._folder.path(name) for name in written if name not in used]
 
-    def _month_folders(self, name: str) -> dict[int, str]:
-        parts = (part for part in self._folder.names(name) if part.startswith(f"{_PARTITION}="))
-        return {int(part.partition("=")[2]): f"{name}/{part}" for part in parts}
-
-    def _contents(self) -> Contents:
+    def _resolved(self, schema: StructType, layers: Sequence[Layer], months: Iterable[int], near: str = "true") -> DataFrame:
+        """The rows of consecutive layers, without those that a later one of them retires."""
+        months = set(months)
+        empty = self._spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+        rows, retired = [], []
+        for number, layer in enumerate(layers):
+            if layer.retires and rows:
+                keys = self._scan(empty.select(self.key()).schema, [f"{layer.name}/{_RETIRED}"], near)
+                retired.append(keys.withColumn("_layer", F.lit(number)))
+            if names := [f"{layer.name}/{_PARTITION}={month}" for month in months.intersection(layer.months)]:
+                rows.append(self._scan(schema, names, near).withColumn("_layer", F.lit(number)))
+        if not retired:
+            return reduce(DataFrame.union, rows or [empty]).select(*schema.names)
+        last = reduce(DataFrame.union, retired).groupBy("_table_key").agg(F.max("_layer").alias("_retired_by"))
+        marked = lookup_join(reduce(DataFrame.union, rows).select("*", self.key()), last, ["_table_key"])
+        return marked.where(F.col("_layer") >= F.coalesce("_retired_by", F.lit(0))).select(*schema.names)
+
+    def _scan(self, schema: StructType, names: Iterable[str], near: str) -> DataFrame:
+        reader = self._spark.read.schema(StructType(list(schema)).add(_PLACE, "long"))
+        return reader.parquet(*map(self._folder.path, names)).where(near).drop(_PLACE)
+
+    def _compacted(self, schema: StructType, layers: list[Layer]) -> list[Layer]:
+        if len(layers) <= MOST_LAYERS:
+            return layers
+        sizes = [layer.size for layer in layers]
+        first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(layers) - 2)
+        rows = self._resolved(schema, layers[first:], ALL_MONTHS)
+        names = [f"{layer.name}/{_RETIRED}" for layer in layers[first:] if layer.retires and first]
+        retiring = self._scan(rows.select(self.key()).schema, names, "true") if names else None
+        return _in_use([*layers[:first], self.stage(rows, retiring).layer])
+
+    def _contents(self) -> tuple[StructType, list[Layer]]:
         latest = self._latest()
         if not latest["number"]:
             raise FileNotFoundError(f"no table has been committed at {self._folder.uri}")
-        folders = {int(month): names for month, names in latest["folders"].items()}
-        return Contents(StructType.fromJson(latest["schema"]), folders)
+        return StructType.fromJson(latest["schema"]), [Layer(*layer) for layer in latest["layers"]]
 
     def _latest(self) -> dict:
-        commits = self._folder.names("commits")
-        if not commits:
-            return {"number": 0, "folders": {}, "batches": []}
-        return json.loads(self._folder.read_text(f"commits/{commits[-1]}"))
+        """The last commit. Their numbers have no gaps, so it is found by bisection instead of a listing."""
+        beyond = 1
+        while self._folder.exists(_commit_name(beyond)):
+            beyond *= 2
+        if beyond == 1:
+            return {"number": 0, "batch": None, "layers": []}
+        missing = bisect_left(range(beyond), True, beyond // 2, key=lambda n: not self._folder.exists(_commit_name(n)))
+        return json.loads(self._folder.read_text(_commit_name(missing - 1)))
+
+
+def _place(key: Sequence[str]) -> Column:
+    """Where a key sorts: by a hash of its first part, then by a hash of all parts."""
+    if not key:
+        return F.lit(0).cast("long")
+    parts = [F.expr(part) for part in key]
+    return F.shiftleft(F.hash(parts[0]).cast("long"), 32) + F.pmod(F.xxhash64(*parts), F.lit(1 << 32))
+
+
+def _in_use(layers: Iterable[Layer]) -> list[Layer]:
+    """Without the layers that neither have rows nor can retire any."""
+    kept = []
+    for layer in layers:
+        if layer.months or (layer.retires and kept):
+            kept.append(layer)
+    return kept
+
+
+def _commit_name(number: int) -> str:
+    return f"commits/{number:010d}.json"
+
+
+def _marker_name(batch: str) -> str:
+    return f"batches/{hashlib.sha256(batch.encode()).hexdigest()}"

@@ -2,7 +2,7 @@
 
 A posting can arrive months late and must still count, so no job uses a watermark. Sums per key live in
 Spark's state store. Memory of single lines, which nothing could ever evict from there, lives in stored
-tables instead, and a batch reads only the months that it touches.
+tables instead, and a batch looks up only the keys that it names.
 
 Each job keeps its checkpoint and its tables in one folder, and resumes from there after a stop.
 """

@@ -14,6 +14,9 @@ from tieout.storage.stored_table import StoredTable
 from tieout.streaming.base import StreamingJob, for_each_batch
 
 _POSTING = ("ru", "document_number", "item_no", "gl_account", "t1", "pe", "p_amount")
+
+# What a line and its mirror have in common.
+_TRADE = ("least(ru, t1)", "greatest(ru, t1)", "reference_no", "document_currency", "abs(amount_doc)")
 _SHORTEST_MONTH = 28
 
 
@@ -24,7 +27,7 @@ class DistinctPostings(StreamingJob):
 
     def __init__(self, ledger_lines: DataFrame, folder: str):
         super().__init__(ledger_lines, folder)
-        self._postings = StoredTable(self.spark, f"{folder}/postings")
+        self._postings = StoredTable(self.spark, f"{folder}/postings", key=_POSTING)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         postings = clean(self.source).where(none_null(["ru", "document_number"])).select(*_POSTING)
@@ -39,9 +42,8 @@ class DistinctPostings(StreamingJob):
             return
         # Copies collapse before the shuffle, so both sides have each posting once.
         arrived = materialize(postings.distinct(), "batch")
-        seen = self._postings.read(self._postings.months_of(arrived))
-        # Intersecting first lets Spark broadcast a small batch instead of shuffling the stored months.
-        self._postings.append(arrived.subtract(seen.intersect(arrived)), batch)
+        seen = self._postings.matching(arrived, self._postings.months_of(arrived))
+        self._postings.append(arrived.subtract(seen), batch)
 
 
 class IntercompanyPairs(StreamingJob):
@@ -52,7 +54,7 @@ class IntercompanyPairs(StreamingJob):
     def __init__(self, ledger_lines: DataFrame, folder: str, max_days_apart: int = 14):
         super().__init__(ledger_lines, folder)
         self._reach = max_days_apart
-        self._lines = StoredTable(self.spark, f"{folder}/lines")
+        self._lines = StoredTable(self.spark, f"{folder}/lines", key=_TRADE)
         self._pairs = StoredTable(self.spark, f"{folder}/pairs")
 
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -70,11 +72,11 @@ class IntercompanyPairs(StreamingJob):
         staged = self._lines.stage(lines)
         # The pairs are committed first: after a stop in between, the lines still count as new.
         if not self._pairs.has_batch(batch):
-            span = self._reach // _SHORTEST_MONTH + 1
-            nearby = {(month + step - 1) % 12 + 1 for month in staged.folders for step in range(-span, span + 1)}
-            arrived = self._lines.read(contents=staged)
+            span, months = self._reach // _SHORTEST_MONTH + 1, staged.layer.months
+            nearby = {(month + step - 1) % 12 + 1 for month in months for step in range(-span, span + 1)}
+            arrived = self._lines.read_staged(staged)
             # Two lines of the same batch meet only once, with the seller among the candidates.
-            candidates = self._lines.read(nearby).union(arrived.where(F.col("amount_doc") < 0))
+            candidates = self._lines.matching(arrived, nearby).union(arrived.where(F.col("amount_doc") < 0))
             self._pairs.append(mirror_pairs(candidates, arrived, self._reach), batch)
         self._lines.commit(staged, batch=batch)
 

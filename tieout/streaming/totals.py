@@ -6,8 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tieout.functions.amounts import total
 from tieout.functions.dates import days_after_month_end, utc_day
-from tieout.incremental.differences import fold_in
-from tieout.layouts import MONTHLY_PACKAGE_COLUMNS, PERIOD_KEY
+from tieout.incremental.differences import differences_table, fold_in
+from tieout.incremental.package import package_table
+from tieout.layouts import MONTHLY_PACKAGE_COLUMNS
 from tieout.operators import reconcile
 from tieout.operators.ledger import CLEANED_COLUMNS, screen
 from tieout.operators.package import round_amounts
@@ -27,7 +28,7 @@ class LivePackage(StreamingJob):
     def __init__(self, package_lines: DataFrame, folder: str, books: Books):
         super().__init__(package_lines, folder)
         self._books = books.replacing(package_lines=package_lines)
-        self._package = StoredTable(self.spark, f"{folder}/monthly_package")
+        self._package = package_table(self.spark, f"{folder}/monthly_package")
 
     def writers(self) -> dict[str, DataStreamWriter]:
         movements = round_amounts(self._books.movements).select(*MONTHLY_PACKAGE_COLUMNS)
@@ -38,7 +39,7 @@ class LivePackage(StreamingJob):
         return self._package.read()
 
     def _store(self, changed: DataFrame, _batch: str) -> None:
-        self._package.merge(materialize(changed, "batch"), PERIOD_KEY, delete_if=F.col("p_amount") == 0)
+        self._package.merge(materialize(changed, "batch"), delete_if=F.col("p_amount") == 0)
 
 
 class LiveDifferences(StreamingJob):
@@ -49,7 +50,7 @@ class LiveDifferences(StreamingJob):
     def __init__(self, ledger_lines: DataFrame, folder: str, books: Books):
         super().__init__(ledger_lines, folder)
         self._books = books.replacing(ledger_lines=ledger_lines)
-        self._differences = StoredTable(self.spark, f"{folder}/monthly_differences")
+        self._differences = differences_table(self.spark, f"{folder}/monthly_differences")
 
     def writers(self) -> dict[str, DataStreamWriter]:
         package_only = reconcile.add_up(reconcile.package_side(self._books.monthly_package))
@@ -72,8 +73,8 @@ class DeliveryMonitor(StreamingJob):
     def __init__(self, ledger_lines: DataFrame, folder: str, grace_days: int = 20):
         super().__init__(ledger_lines, folder)
         self._grace_days = grace_days
-        self._files = StoredTable(self.spark, f"{folder}/files", F.month("received_on"))
-        self._days = StoredTable(self.spark, f"{folder}/days", F.month("received_on"))
+        self._files = StoredTable(self.spark, f"{folder}/files", F.month("received_on"), ("received_on", "source_file"))
+        self._days = StoredTable(self.spark, f"{folder}/days", F.month("received_on"), ("received_on",))
 
     def writers(self) -> dict[str, DataStreamWriter]:
         is_valid = F.col("is_valid")
@@ -97,8 +98,10 @@ class DeliveryMonitor(StreamingJob):
         return self._days.read()
 
     def _store(self, changed: DataFrame, _batch: str) -> None:
-        months = self._files.merge(materialize(changed, "batch"), ["received_on", "source_file"])
-        self._days.replace(_by_day(self._files.read(months)), months)
+        changed = materialize(changed, "batch")
+        self._files.merge(changed)
+        days = _by_day(self._files.matching(changed, parts=1))
+        self._days.append(days, retiring=changed.select(self._days.key()))
 
 
 def _by_day(by_file: DataFrame) -> DataFrame:
