@@ -1,16 +1,17 @@
 """Connected components, for paths of any length and hubs of any size.
 
 Each pass cuts the edges into slices, and contracts every slice to one root per local component. A node
-that lies in several slices links its roots, and those links are the next, smaller graph. Roots are
-picked by a hash that changes with the pass, so long chains shrink geometrically whatever their labels
-(after Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+that lies in several slices links its roots, and those links are the next, smaller graph, until one
+slice holds all that is left. Roots are picked by a hash that changes with the pass, so long chains shrink
+geometrically whatever their labels (after Bögeholz, Brand and Todor, "In-database connected component
+analysis", ICDE 2020).
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,30 +23,27 @@ ship_with_tasks(__name__)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Every ``node`` of an undirected graph with its ``component``, which is named after any of its nodes.
+    """Every ``node`` of an undirected graph with its ``component``, which is named after its smallest node.
 
     The edges have two non-null columns, both text or both integers. Repeats, loops and direction do not matter.
     """
-    passes = []
-    for pass_no in count():
-        roots = _contract(edges.toDF("source", "target"), pass_no)
+    edges, passes = materialize(edges.toDF("source", "target"), "edges"), []
+    while edges.count() > rows_per_task(edges.sparkSession):
+        # Ranges keep neighbouring codes together, which settles most components at once, and they split a hub.
+        in_order = materialize(edges.distinct(), "edges").orderBy("source", "target")
+        ranks = (F.xxhash64(F.lit(len(passes)), end).alias(f"{end}_rank") for end in in_order.columns)
+        roots = _contract(in_order.select("*", *ranks)).distinct()
+        roots = materialize(with_group_totals(roots, ["node"], {"component": F.min("root")}), "roots")
         passes.append(roots.where(F.col("root") == F.col("component")).select("node", "component"))
-        edges = roots.where(F.col("root") != F.col("component")).select("component", "root")
-        if edges.isEmpty():
-            break
+        edges = roots.where(F.col("root") != F.col("component")).selectExpr("component AS source", "root AS target")
 
-    components = passes.pop()
+    components = materialize(_contract(edges.coalesce(1)).toDF("node", "component"), "components")
+    if not passes:
+        return components
     while passes:
-        merged = components.toDF("component", "merged")
-        components = lookup_join(passes.pop(), merged, ["component"]).select(
-            "node", F.coalesce("merged", "component").alias("component")
-        )
-    return components
-
-
-def smallest_reachable(edges: DataFrame) -> DataFrame:
-    """Like ``connected_components``, with each component named after its smallest node."""
-    components = materialize(connected_components(edges), "components")
+        merged = lookup_join(passes.pop(), components.toDF("component", "merged"), ["component"])
+        components = merged.select("node", F.coalesce("merged", "component").alias("component"))
+        components = materialize(components, "components")
     named = with_joined_totals(components, ["component"], {"smallest": F.min("node")})
     return named.select("node", F.col("smallest").alias("component"))
 
@@ -61,20 +59,16 @@ def lowest_connected(node_count: int, sources: np.ndarray, targets: np.ndarray)
     return parent
 
 
-def _contract(edges: DataFrame, pass_no: int) -> DataFrame:
-    """Each node with every ``root`` that a slice gave it, and the smallest of them as its ``component``."""
+def _contract(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with every ``root`` that a slice gave it."""
     slice_size = rows_per_task(edges.sparkSession)
 
     def contract_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for edge_slice in _slices(batches, slice_size):
             yield _local_roots(edge_slice)
 
-    # Ranges keep neighbouring codes together, which settles most components at once, and they split a hub.
-    in_order = materialize(edges.distinct(), "edges").orderBy("source", "target")
-    ranked = in_order.select("*", *(F.xxhash64(F.lit(pass_no), end).alias(f"{end}_rank") for end in in_order.columns))
     kind = edges.schema["source"].dataType.simpleString()
-    roots = ranked.mapInArrow(contract_slices, f"node {kind}, root {kind}").distinct()
-    return materialize(with_group_totals(roots, ["node"], {"component": F.min("root")}), "roots")
+    return edges.mapInArrow(contract_slices, f"node {kind}, root {kind}")
 
 
 def _slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
@@ -91,12 +85,14 @@ def _slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
 
 
 def _local_roots(edges: pa.Table) -> pa.RecordBatch:
-    """The nodes of a slice, each with the lowest-ranked node that it is connected to within the slice."""
+    """The nodes of a slice, each with the lowest node that it is connected to there: by rank, if there are ranks."""
     ends = pa.chunked_array(edges["source"].chunks + edges["target"].chunks).combine_chunks().dictionary_encode()
     codes = ends.indices.to_numpy()
-    ranks = np.empty(len(ends.dictionary), np.int64)
-    ranks[codes] = np.concatenate([edges["source_rank"].to_numpy(), edges["target_rank"].to_numpy()])
-    by_rank = np.argsort(ranks)
+    ranks = ends.dictionary
+    if "source_rank" in edges.column_names:
+        ranks = np.empty(len(ends.dictionary), np.int64)
+        ranks[codes] = np.concatenate([edges["source_rank"].to_numpy(), edges["target_rank"].to_numpy()])
+    by_rank = pc.sort_indices(pa.array(ranks)).to_numpy()
     nodes = ends.dictionary.take(by_rank)
     sources, targets = np.split(np.argsort(by_rank)[codes], 2)
     return pa.record_batch({"node": nodes, "root": nodes.take(lowest_connected(len(nodes), sources, targets))})

@@ -136,9 +136,10 @@ def enrich(postings: DataFrame, account_map: DataFrame, entries: DataFrame) -> D
         return with_master_data(map_accounts(postings, account_map))
     keyed = postings.withColumn("_parties", F.struct(month_start("pe").alias("pe"), "ru", "named_partner"))
     counts = materialize(keyed.groupBy("_parties", "gl_account").count(), "parties")
-    parties = with_master_data(counts.select("_parties").distinct().select("_parties", "_parties.*"))
-    described, mapped = parties.select("_parties", *UNIT_ATTRIBUTES, "t1_method"), map_accounts(keyed, account_map, counts)
-    return lookup_join(mapped, described, ["_parties"], spread_by=LINE_ID, counts=counts).drop("_parties")
+    parties, accounts = (counts.groupBy(key).agg(F.sum("count").alias("count")) for key in ("_parties", "gl_account"))
+    described = with_master_data(parties.select("*", "_parties.*")).select("_parties", *UNIT_ATTRIBUTES, "t1_method")
+    mapped = map_accounts(keyed, account_map, accounts)
+    return lookup_join(mapped, described, ["_parties"], spread_by=LINE_ID, counts=parties).drop("_parties")
 
 
 def _with_reasons(ledger_lines: DataFrame) -> DataFrame:

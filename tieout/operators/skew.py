@@ -48,7 +48,7 @@ def lookup_join(
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         spread_by: Columns that identify a fact, if there are any. Naming them lets Spark prune the others.
-        counts: The keys with the ``count`` of their facts, if that is known. It saves a pass over the facts.
+        counts: Each key that may be hot, once, with the ``count`` of its facts. It saves a pass over them.
     """
     keys = list(keys)
     if how in ("left_semi", "left_anti"):
@@ -64,15 +64,18 @@ def lookup_join(
     return facts.join(lookup.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str], per_task: int | None = None) -> DataFrame:
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], counts: DataFrame | None = None, per_task: int | None = None
+) -> DataFrame:
     """An inner join in which a key may be hot on either side. Such a key is joined in a grid of tasks.
 
     Args:
+        counts: As for ``lookup_join``; the larger of the two sides' counts.
         per_task: How many rows of one key a task may get from each side; by default, ``rows_per_task``.
     """
     if can_broadcast(right):
         return left.join(F.broadcast(right), list(keys))
-    rows, columns = (_hot_key_splitter(side, keys, per_task=per_task) for side in (left, right))
+    rows, columns = (_hot_key_splitter(side, keys, counts, per_task) for side in (left, right))
     left, right = _salted(left, right, rows, "_row")
     right, left = _salted(right, left, columns, "_column")
     return left.join(right.hint("merge"), [*keys, "_row", "_column"]).drop("_row", "_column")
@@ -156,7 +159,7 @@ def _by_group_size(
     if _fits_one_task(rows):
         return for_small(rows)
     rows = materialize(rows, "groups")
-    splitter = _hot_key_splitter(rows, keys, is_counted=True)
+    splitter = _hot_key_splitter(rows, keys, per_task=rows_per_task(rows.sparkSession))
     if splitter is None:
         return for_small(rows)
     is_large = F.col("_parts") > 1
@@ -182,27 +185,26 @@ def _salted(
 
 
 def _hot_key_splitter(
-    facts: DataFrame,
-    keys: Sequence[str],
-    counts: DataFrame | None = None,
-    per_task: int | None = None,
-    is_counted: bool = False,
+    facts: DataFrame, keys: Sequence[str], counts: DataFrame | None = None, per_task: int | None = None
 ) -> _Splitter | None:
     """Splits every key that is too large for one task, however many there are; None if there is none.
 
-    Small sources are taken to hold no such key, unless ``is_counted`` or ``per_task`` asks for a count.
+    Small sources are taken to hold no such key, unless ``per_task`` asks for a count.
     """
     if facts.isStreaming:
         return _even_splitter
-    if not (is_counted or per_task) and _fits_one_task(facts):
+    if not per_task and _fits_one_task(facts):
         return None
-    counted, size = (facts, F.count("*")) if counts is None else (counts, F.sum("count"))
-    filled = F.ceil(size / (per_task or rows_per_task(facts.sparkSession)))
-    sizes = counted.groupBy(_key_hash(keys).alias("_key")).agg(filled.alias("_tasks"))
+    key = _key_hash(keys).alias("_key")
+    counts = facts.groupBy(key).count() if counts is None else counts.select(key, "count")
+    filled = F.ceil(F.col("count") / (per_task or rows_per_task(facts.sparkSession)))
+    sizes = counts.select("_key", filled.alias("_tasks"))
     hot = materialize(sizes.where(F.col("_tasks") > 1), "hot-keys")
     hot_count = hot.count()
     if not hot_count:
         return None
+    # Two given keys may have the same hash.
+    hot = hot.groupBy("_key").agg(F.max("_tasks").alias("_tasks"))
 
     def splitter(rows: DataFrame) -> DataFrame:
         keyed = rows.withColumn("_key", _key_hash(keys))
