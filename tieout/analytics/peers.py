@@ -2,64 +2,82 @@
 
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tieout.errors import CloseError
 from tieout.functions.amounts import total
 from tieout.functions.codes import is_result_account
+from tieout.operators.skew import lookup_join, with_running_sum
 from tieout.session import concurrently
-from tieout.storage.scratch import materialize
+from tieout.storage.scratch import frees_scratch, materialize, scratch_folder
 
-# Every profile and every group mean has one value per result account, and must fit into memory.
-MAX_RESULT_ACCOUNTS = 100_000
 
-
-def peer_groups(package: DataFrame, groups: int = 6, restarts: int = 8) -> DataFrame:
+@frees_scratch
+def peer_groups(package: DataFrame, groups: int = 6, restarts: int = 6) -> DataFrame:
     """Every unit with its k-means group and its distance from the group's mean profile.
 
-    A profile holds each result account's share of the unit's gross movements, so size does not matter.
-    Its length is that of the group's chart of result accounts. K-means only finds a local optimum, so
-    the best of several seeded starts is kept.
+    A profile holds each result account's share of the unit's gross movements, so size does not matter. It is
+    sparse: a unit costs what its own accounts cost. K-means only finds a local optimum, so the best of several
+    seeded starts is kept.
     """
-    profiles = materialize(_profiles(package), "profiles")
-    if profiles.isEmpty():
-        return profiles.select("ru", "gross_amount", F.lit(0).alias("peer_group"), F.lit(0.0).alias("distance"))
+    points = _profiles(package)
+    if points.isEmpty():
+        return points.select("ru", "gross_amount", F.lit(0).alias("peer_group"), F.lit(0.0).alias("distance"))
 
-    points = profiles.withColumn("features", array_to_vector("profile"))
     # The block solver, which Spark would choose here, fails if there are fewer profiles than groups.
-    options = {"k": groups, "initSteps": groups, "maxIter": 300, "tol": 1e-9, "solver": "row"}
+    options = {"k": groups, "initSteps": groups, "maxIter": 40, "tol": 1e-4, "solver": "row"}
     fits = (partial(KMeans(seed=seed, **options).fit, points) for seed in range(restarts))
     best = min(concurrently(package.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
 
-    used = [number for number, size in enumerate(best.summary.clusterSizes) if size]
-    center = F.lit([center.tolist() for center in best.clusterCenters()])[F.col("prediction")]
-    squares = F.zip_with("profile", center, lambda share, mean: (share - mean) * (share - mean))
-    return best.transform(points).select(
-        "ru",
-        "gross_amount",
-        (F.array_position(F.lit(used), F.col("prediction")) - 1).cast("int").alias("peer_group"),
-        F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)).alias("distance"),
+    sizes = best.summary.clusterSizes
+    used = np.flatnonzero(sizes).astype(np.int32)
+    numbering = {"prediction": used, "peer_group": np.arange(len(used), dtype=np.int32), "units": np.array(sizes)[used]}
+    numbering = points.sparkSession.createDataFrame(pa.table(numbering))
+    members = best.transform(points).join(F.broadcast(numbering), "prediction")
+    shares = members.select("ru", "gross_amount", "peer_group", "units", F.inline("profile"))
+    means = shares.groupBy("peer_group", "account").agg(F.sum(F.col("share") / F.col("units")).alias("mean"))
+    means = materialize(means, "means")
+
+    # An account that a unit lacks adds its squared mean. Exact sums keep a distance of 0 from turning into noise.
+    mean_square = F.sum(F.pow("mean", 2).cast("decimal(28,26)"))
+    whole = means.groupBy("peer_group").agg(mean_square.alias("whole"))
+    own = (
+        lookup_join(shares, means, ["peer_group", "account"], spread_by=["ru"])
+        .groupBy("ru", "gross_amount", "peer_group")
+        .agg(F.sum(F.pow(F.col("share") - F.col("mean"), 2)).alias("apart"), mean_square.alias("covered"))
     )
+    distance = F.sqrt(F.col("apart") + (F.col("whole") - F.col("covered")).cast("double")).alias("distance")
+    return own.join(F.broadcast(whole), "peer_group").select("ru", "gross_amount", "peer_group", distance)
 
 
 def _profiles(package: DataFrame) -> DataFrame:
+    """Each unit's ``gross_amount``, its ``profile`` of account numbers and shares, and the same as ``features``."""
     by_account = package.where(is_result_account()).groupBy("ru", "ac").agg(total(F.abs("p_amount")).alias("gross"))
     by_account = materialize(by_account, "accounts")
-    chart = by_account.select("ac").distinct()
-    if chart.count() > MAX_RESULT_ACCOUNTS:
-        raise CloseError(f"more than {MAX_RESULT_ACCOUNTS} result accounts are reported; check the account codes")
-    accounts = sorted(row.ac for row in chart.collect())
-    by_unit = by_account.groupBy("ru").agg(
-        total("gross").alias("gross_amount"), F.map_from_entries(F.collect_list(F.struct("ac", "gross"))).alias("gross")
+    chart = by_account.select("ac", F.lit(0).alias("chart")).distinct()
+    chart = with_running_sum(chart, ["chart"], ["ac"], F.lit(1), "number", total_as="accounts")
+    entry = F.struct((F.col("number") - 1).cast("int").alias("account"), "gross")
+    by_unit = (
+        lookup_join(by_account, chart, ["ac"], spread_by=["ru"])
+        .groupBy("ru", "accounts")
+        .agg(total("gross").alias("gross_amount"), F.sort_array(F.collect_list(entry)).alias("entries"))
     )
 
     # Dividing decimals gives proportional units the very same shares, which dividing doubles would not.
-    cents = "decimal(24,2)"
-    profile = F.transform(
-        F.lit(accounts).cast("array<string>"),
-        lambda ac: F.coalesce(F.try_element_at("gross", ac), F.lit(0)).cast(cents) / F.col("gross_amount").cast(cents),
+    share = "CAST(CAST(entry.gross AS decimal(24,2)) / CAST(gross_amount AS decimal(24,2)) AS double)"
+    profiles = by_unit.selectExpr(
+        "ru",
+        "gross_amount",
+        f"transform(entries, entry -> struct(entry.account AS account, {share} AS share)) AS profile",
+        "struct(0Y AS type, int(accounts) AS size, profile.account AS indices, profile.share AS values) AS features",
     )
-    return by_unit.select("ru", "gross_amount", profile.cast("array<double>").alias("profile"))
+    # No built-in function makes a sparse vector, but this is the form in which Parquet stores one.
+    path = f"{scratch_folder(package.sparkSession, 'profiles')}/rows"
+    profiles.write.parquet(path)
+    schema = StructType(profiles.schema.fields[:-1]).add("features", VectorUDT())
+    return package.sparkSession.read.schema(schema).parquet(path)

@@ -24,6 +24,15 @@ THIRD_PARTY = "S9999"
 # The audit id under which ledger postings are reported.
 LEDGER_AUDIT_ID = "0LIA01"
 
+# The currency in which the group reports.
+GROUP_CURRENCY = "EUR"
+
+# Consolidation methods: line by line, by the share of the result, and not at all.
+LINE_BY_LINE_METHODS = ("Full", "Proportional")
+FULL_METHOD = "Full"
+EQUITY_METHOD = "Equity"
+EXCLUDED_METHOD = "Not consolidated"
+
 # Labels for a scope without an alias and for a partner without a consolidation method.
 OTHER_SCOPE = "OTHER"
 EXTERNAL_METHOD = "External"

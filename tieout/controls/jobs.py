@@ -87,9 +87,9 @@ def late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger_checks.late_postings(Books.open(spark, data_dir).postings)
 
 
-def document_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_number_gaps(spark: SparkSession, data_dir: str, settings: Settings = FULL_YEAR) -> DataFrame:
     """Completeness check: find the document numbers that each company's deliveries skip."""
-    return ledger_checks.number_gaps(read_table(spark, data_dir, "ledger_lines"))
+    return ledger_checks.number_gaps(read_table(spark, data_dir, "ledger_lines"), settings.yearly_numbers)
 
 
 def exchange_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.amounts import or_zero, total
 from tieout.functions.codes import none_null
-from tieout.functions.dates import days_after_month_end, month_start
+from tieout.functions.dates import days_after_month_end, month_start, parse_date
 from tieout.layouts import LEDGER, LINE_ID
 from tieout.operators.ledger import screen
 from tieout.operators.skew import lookup_join, with_position, with_running_sum
@@ -132,25 +132,31 @@ def late_postings(postings: DataFrame, grace_days: int = 5) -> DataFrame:
     )
 
 
-def number_gaps(ledger_lines: DataFrame) -> DataFrame:
+def number_gaps(ledger_lines: DataFrame, yearly: bool = False) -> DataFrame:
     """The ranges of document numbers that a company skips between its first and its last, as lost files leave them.
 
     Rejected lines count as delivered. Numbers that are not plain digits belong to no sequence.
+
+    Args:
+        yearly: Whether the companies start their numbers again in each posting ``year``. If they count on across
+            years, that column is null. With yearly numbers, a line without a readable date belongs to no sequence.
     """
+    year = F.year(parse_date(F.col("posting_date"))) if yearly else F.lit(None).cast("int")
     is_in_sequence = F.isnotnull("company_code") & F.col("document_number").rlike(r"\A[0-9]{1,18}\z")
-    number = F.col("document_number").try_cast("bigint").alias("number")
-    numbers = ledger_lines.where(is_in_sequence).select("company_code", number).distinct()
+    number, sequence = F.col("document_number").try_cast("bigint").alias("number"), ["company_code", "year"]
+    lines = ledger_lines.where(is_in_sequence & (year.isNotNull() | F.lit(not yearly)))
+    numbers = lines.select("company_code", year.alias("year"), number).distinct()
     # A number covers the span from itself to the next. An edge that two spans share lies inside a run.
     edges = (
-        numbers.select("company_code", F.explode(F.array("number", F.col("number") + 1)).alias("edge"))
-        .groupBy("company_code", "edge")
+        numbers.select(*sequence, F.explode(F.array("number", F.col("number") + 1)).alias("edge"))
+        .groupBy(*sequence, "edge")
         .count()
         .where(F.col("count") == 1)
     )
     # Edges alternate between the start and the end of a run, so the 2nd and 3rd enclose a gap, and so on.
     return (
-        with_position(edges, ["company_code"], ["edge"], "position")
-        .groupBy("company_code", F.shiftright("position", 1).alias("gap"))
+        with_position(edges, sequence, ["edge"], "position")
+        .groupBy(*sequence, F.shiftright("position", 1).alias("gap"))
         .agg(F.min("edge").alias("first_missing"), (F.max("edge") - 1).alias("last_missing"))
         .withColumn("missing_count", F.col("last_missing") - F.col("first_missing") + 1)
         .where(F.col("missing_count") > 0)

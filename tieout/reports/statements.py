@@ -1,5 +1,7 @@
 """Statements drawn from the monthly package and the ledger. No currency is converted."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tieout.settings import MONTHS
 
 _PERCENTAGE = r"\A([0-9]{1,3}(?:\.[0-9]{1,2})?)%?\z"
 _RATE = "decimal(5,4)"
+_SHARE = "decimal(13,12)"
 
 
 def rollup(package: DataFrame) -> DataFrame:
@@ -65,25 +68,46 @@ def consolidated_result(package: DataFrame, unit_entries: DataFrame) -> DataFram
 def result_by_owner(package: DataFrame, unit_entries: DataFrame) -> DataFrame:
     """Each scope's monthly result, divided between the parent's owners and the units' other shareholders.
 
-    A consolidated unit counts at its consolidation rate, of which all beyond the financial interest belongs
-    to minorities. A unit whose consolidation rate is 0 adds its financial interest at equity.
+    The unit's method decides. One that is consolidated line by line counts at its consolidation rate, which
+    for a full one is 100 unless stated, and all of that beyond the financial interest belongs to minorities. One
+    at equity counts at its financial interest. The rest of a result is ``outside`` the group. A unit that is not
+    listed, has no known method or lacks a percentage that it needs is ``unrated``. So owners, minorities, outside
+    and unrated add up to what was ``reported``.
     """
-    rates = unit_entries.select(
-        "file_month", F.col("unit_code").alias("ru"), _rate("conso_pct").alias("rate"), _rate("fin_pct").alias(
-            "interest"
-        )
+    method, interest = F.col("conso_method"), _share("fin_pct")
+    rate = F.when((method == chart.FULL_METHOD) & F.isnull("conso_pct"), 1).otherwise(_share("conso_pct"))
+    shares = unit_entries.select(
+        "file_month",
+        F.col("unit_code").alias("ru"),
+        (method == chart.EQUITY_METHOD).alias("is_at_equity"),
+        F.when(method.isin(*chart.LINE_BY_LINE_METHODS), rate)
+        .when(method.isin(chart.EQUITY_METHOD, chart.EXCLUDED_METHOD), 0)
+        .alias("rate"),
+        F.when(method == chart.EXCLUDED_METHOD, 0).otherwise(interest).alias("interest"),
     )
-    by_unit = package.where(codes.is_result_account()).groupBy("scope_code", "pe", "ru").agg(
-        total("p_amount").alias("result")
+    results = package.where(codes.is_result_account()).withColumn("file_month", F.month("pe"))
+    by_unit = results.groupBy("scope_code", "pe", "file_month", "ru").agg(total("p_amount").alias("result"))
+    is_rated = codes.none_null(["rate", "interest"])
+
+    def part(share: str, where: Column = is_rated) -> Column:
+        return total(F.col("result").cast("decimal(24,2)") * F.col(share).cast(_SHARE), where)
+
+    sums = (
+        lookup_join(by_unit, shares, ["file_month", "ru"])
+        .groupBy("scope_code", "pe")
+        .agg(
+            total("result").alias("reported"),
+            part("rate").alias("consolidated_units"),
+            part("interest", is_rated & F.col("is_at_equity")).alias("at_equity"),
+            part("interest").alias("owners"),
+            total("result", ~is_rated).alias("unrated"),
+        )
     )
-    rated = lookup_join(by_unit.withColumn("file_month", F.month("pe")), rates, ["file_month", "ru"])
-
-    result, rate, interest = F.col("result"), _or_no_rate("rate"), _or_no_rate("interest")
-    return rated.groupBy("scope_code", "pe").agg(
-        total(result * rate).alias("consolidated_units"),
-        total(result * interest, rate == 0).alias("at_equity"),
-        total(result * (rate - interest), rate > 0).alias("minorities"),
-        total(result * interest).alias("owners"),
+    return sums.selectExpr(
+        *sums.columns[:-1],
+        "consolidated_units + at_equity - owners AS minorities",
+        "reported - unrated - consolidated_units - at_equity AS outside",
+        "unrated",
     )
 
 
@@ -138,6 +162,12 @@ def _rate(percentage: str) -> Column:
     return (F.regexp_extract(percentage, _PERCENTAGE, 1).try_cast("decimal(5,2)") / 100).cast(_RATE)
 
 
+def _share(percentage: str) -> Column:
+    """A percentage up to 100, with any number of decimals, as a fraction; null for other text."""
+    number = F.regexp_extract(percentage, r"\A([0-9]+(?:\.[0-9]+)?)%?\z", 1).try_cast("decimal(13,10)")
+    return F.when(number <= 100, number * Decimal("0.01")).cast(_SHARE)
+
+
 def _or_no_rate(rate: str) -> Column:
     """A unit that is not listed, or whose percentage cannot be read, counts at 0."""
     return F.coalesce(rate, F.lit(0).cast(_RATE))
