@@ -6,7 +6,8 @@ differs between UTF-8 and UTF-16.
 """
 
 import random
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 from tests.builders import ALIASES, file_row, ledger_line, scope_row, snapshot_row, write_tables
@@ -19,6 +20,9 @@ ACCOUNTS = ["R1"] * 5 + ["R2"] * 3 + ["A1", "A1", "P1", "P8800000", "r1", "X1",
 FLOWS = ["F99"] * 8 + ["F00", "F10", "F10", "F20", "F20", "FA1", "FB", "F", "f99", "X10", "", None]
 SNAPSHOT_AMOUNTS = ["0", "1", "-1", "2", "3", "-5", "10", "0.005", "0.015", "-0.125", "0.994", "1000.000001", None]
 
+CURRENCIES = ["USD", "USD", "USD", "GBP", "EUR", "usd", "USD ", None]
+RATES = [None, *map(Decimal, ["0", "-1", "0.5", "1.125", "0.333333"])]
+
 GOOD_AMOUNTS = ["1", "-1.00", "2", "-2.0", "3", "5.000000", "-5", "0", "-0.00", "1,0", ",7,", "0.333333", None]
 BAD_AMOUNTS = ["", " 1", "1\n", "+1", "1.", ".5", "1e3", "12.5-", "1.2345678", "1" * 19, "\N{ARABIC-INDIC DIGIT ONE}"]
 ODD_DATES = ["2019/12/31", "1/1/2021", "2020-2-29", "1900/1/1", "9999-12-31", "2020/3/16", "2020/02/16", "2020/2/15"]
@@ -100,6 +104,18 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         listing(rng.randint(1, 12), pick(UNITS)) for _ in range(15)
     ]
     rng.shuffle(scope_rows)
+    choose = random.Random(1).choice
+    for row in scope_rows:
+        row |= {"d_cu": choose(CURRENCIES), "fin_pct": choose(["80", "66.667", "50%", "100", "101", "", None])}
+    exchange_rates = [
+        {
+            "rate_id": number,
+            "currency": choose(CURRENCIES),
+            "rate_month": choose([None, date(2019, 12, 1), *(date(2020, month, 1) for month in (2, 3, 7, 12))]),
+            **{rate: choose(RATES) for rate in ("average_rate", "closing_rate")},
+        }
+        for number in range(40)
+    ]
     targets = [("600", "R1"), ("601", "R2"), ("601", "R2"), ("602", "R1"), ("602", "A1"), ("603", None), (None, "R1")]
     names = [
         "a/pk 3M.csv",
@@ -121,6 +137,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
             ledger_line(day=None, source_file="all bad.csv")
         ],
         scope_rows=scope_rows,
+        exchange_rates=exchange_rates,
         account_map=[{"sap_local": a, "sap_cons": b} for a, b in [*targets, ("604", None), ("604", "R2")]],
         scope_aliases=[*ALIASES, {"scope_name": "REST", "scope_code": "OTHER"}],
         package_files=[file_row(name, b"") for name in names],

@@ -31,6 +31,12 @@ TYPES = {
     "scope_rows": {"file_month": pa.int32(), "row_idx": pa.int64(), **dict.fromkeys(SCOPE.columns, pa.string())},
     "account_map": {"sap_local": pa.string(), "sap_cons": pa.string()},
     "scope_aliases": {"scope_name": pa.string(), "scope_code": pa.string()},
+    "exchange_rates": {
+        "rate_id": pa.int64(),
+        "currency": pa.string(),
+        "rate_month": pa.date32(),
+        **dict.fromkeys(("average_rate", "closing_rate"), pa.decimal128(12, 6)),
+    },
     **dict.fromkeys(FILE_TABLES, _FILES),
 }
 ALIASES = [{"scope_name": "GRP-N", "scope_code": "N"}, {"scope_name": "GRP-S", "scope_code": "S"}]

@@ -70,7 +70,7 @@ def test_each_rule_clears_its_case(spark, tmp_path):
 
 
 def test_a_year_clears_if_its_open_lines_cancel(spark, tmp_path):
-    cases = [("3001", "-600", "A", "2020/1/5"), ("3001", "-400", "B", "2020/5/5"), ("3002", "1000.40", "Z", "2020/12/5")]
+    cases = [("3001", "-600", "A", "2020/1/5"), ("3001", "-400", "B", "2020/5/5"), ("3002", "1000.4", "Z", "2020/12/5")]
     clear(spark, tmp_path, [*((*case, "year") for case in cases), ("3002", "7", None, "2021/1/5", None)])
 
 

@@ -82,7 +82,8 @@ def test_the_pieces_of_a_staged_file_go_to_many_tasks_and_it_is_never_loaded_who
 def test_any_division_finds_the_records_of_a_plain_reader(text, piece_bytes):
     found, is_continued = [], False
     for start in range(0, len(text), piece_bytes):
-        more, is_continued = records.read_records(pa.BufferReader(text.encode()), start, start + piece_bytes, ",", is_continued)
+        file = pa.BufferReader(text.encode())
+        more, is_continued = records.read_records(file, start, start + piece_bytes, ",", is_continued)
         found += more
     assert [record.decode() for record in found] == plain_readers.record_texts(text)
 

@@ -15,6 +15,7 @@ from tests.builders import (
     ledger_line,
     ledger_workbook,
     package_file,
+    snapshot_row,
     table,
     workbook,
     write_tables,
@@ -26,6 +27,7 @@ from tieout.definitions import definition
 from tieout.layouts import ACCOUNT_MAP, LEDGER, SCOPE
 from tieout.plans import from_files, steps
 from tieout.settings import THROUGH_NOVEMBER, Settings
+from tieout.sources.delimited import DEFAULT_PIECE_BYTES
 from tieout.sources.tables import table_path
 from tieout.streaming.jobs import stream_stage_workbooks
 
@@ -193,6 +195,22 @@ def test_the_command_line_closes_from_folders_and_can_be_repeated(command, tmp_p
     assert sorted(contents(tmp_path / "staging")) == ["gl 2020.csv", "no account.csv"]
 
 
+def test_the_command_line_reads_a_snapshot_that_is_larger_than_a_piece(command, tmp_path):
+    rows = [snapshot_row(2, "3777", "R1", "F99", "n/a", "1", d_oru="a note\nof many lines; " * 90)] * 17_000
+    content = package_file(rows)
+    assert len(content) > DEFAULT_PIECE_BYTES
+    (tmp_path / "packages/pk 02M.csv").write_bytes(content + b"cut off")
+    assert cli.main([*command, "--mode=1", "--last-month=2", "--null-marks=n/a,<NA>"]) == 0
+    package = published(tmp_path / "output/monthly_package_2020")
+    assert [(row["RU"], row["T1"], float(row["P_AMOUNT"])) for row in package] == [("3777", "S9999", -17_000)]
+    assert pq.read_table(tmp_path / "output/file_problems_2020")["row_idx"].drop_null().to_pylist() == [17_000]
+
+
+def test_a_close_with_an_output_folder_leaves_no_scratch_table(command, scratch_root):
+    assert cli.main([*command, "--last-month=3"]) == 0
+    assert scratch_root.exists() and not list(scratch_root.iterdir())
+
+
 def test_the_command_line_stops_at_a_month_without_files(command, tmp_path, capsys):
     assert cli.main([*command, "--mode=1", "--last-month=4"]) == 1
     assert "no package rows for month 4" in capsys.readouterr().err

@@ -1,4 +1,4 @@
-"""The command line: ``python -m tieout close | close-month | run | jobs``."""
+"""The command line: ``python -m tieout close | close-month | load-ledger | restate | run | jobs``."""
 
 import argparse
 import inspect
@@ -13,22 +13,25 @@ from tieout.analytics import jobs as analytics
 from tieout.controls import jobs as controls
 from tieout.errors import CloseError
 from tieout.incremental import jobs as incremental
-from tieout.incremental.package import close_months
+from tieout.incremental import master_data
+from tieout.incremental.exports import load_export
+from tieout.incremental.package import close_months, package_table
 from tieout.intercompany import jobs as intercompany
+from tieout.layouts import NULL_MARKS
 from tieout.plans import close, from_files, steps
 from tieout.plans.books import Books
-from tieout.plans.close import LEDGER_REJECTS, MONTHLY_PACKAGE, Mode, run_close
+from tieout.plans.close import ENRICHED_LEDGER, LEDGER_REJECTS, MONTHLY_PACKAGE, Mode, run_close
 from tieout.plans.deliveries import FILE_PROBLEMS, Deliveries
 from tieout.reports import jobs as reports
 from tieout.session import session_builder
 from tieout.settings import FULL_YEAR, MONTHS, Settings
 from tieout.sources.tables import alias_table
 from tieout.storage.outputs import OutputFolder
-from tieout.storage.stored_table import StoredTable
+from tieout.storage.scratch import scratch_scope
 from tieout.streaming import jobs as streaming
 
 _JOB_MODULES = (close, from_files, controls, reports, intercompany, analytics, incremental, streaming, steps)
-_SETTINGS = ("year", "last_month", "zeroed_period", "grain")
+_SETTINGS = ("year", "last_month", "zeroed_period", "grain", "null_marks", "yearly_numbers")
 
 # The folder options that each mode needs when it reads files.
 _FOLDERS = {
@@ -55,7 +58,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     options = parser.parse_args(argv)
     try:
-        options.command(options)
+        with scratch_scope():
+            options.command(options)
     except argparse.ArgumentError as error:
         parser.error(str(error))
     except CloseError as error:
@@ -85,10 +89,28 @@ def _close(options: argparse.Namespace) -> None:
 def _close_month(options: argparse.Namespace) -> None:
     spark = _session()
     books = Books.open(spark, options.tables, _settings(options, FULL_YEAR))
-    package = StoredTable(spark, f"{options.store}/{MONTHLY_PACKAGE}_{books.settings.year}")
+    package = package_table(spark, f"{options.store}/{MONTHLY_PACKAGE}_{books.settings.year}")
     close_months(books, package, options.months)
 
 
+def _load_ledger(options: argparse.Namespace) -> None:
+    stored = load_export(_session(), options.folder, options.store, options.null_marks)
+    if count := stored[FILE_PROBLEMS].count():
+        print(f"warning: {count} rows in {FILE_PROBLEMS}", file=sys.stderr)
+
+
+def _restate(options: argparse.Namespace) -> None:
+    spark = _session()
+    table = master_data.ledger_table(spark, f"{options.store}/{ENRICHED_LEDGER}")
+    if not table.exists() and not options.tables:
+        raise argparse.ArgumentError(None, "the store has no ledger yet; give --tables to start it")
+    master_data.store_ledger(table, Books.open(spark, options.tables))
+    before, folder = table.read(), OutputFolder(spark, options.output)
+    master_data.apply_master_data(table, Books.open(spark, options.corrected))
+    folder.publish_table("moved_figures", master_data.moved_figures(before, table.read()))
+    print(folder.path("moved_figures"))
+
+
 def _run(options: argparse.Namespace) -> None:
     job = jobs()[options.job]
     accepted = inspect.signature(job).parameters
@@ -97,7 +119,7 @@ def _run(options: argparse.Namespace) -> None:
     if "settings" in accepted:
         arguments["settings"] = _settings(options, accepted["settings"].default)
     elif any(name in options for name in _SETTINGS):
-        raise argparse.ArgumentError(None, f"{options.job} does not depend on the period")
+        raise argparse.ArgumentError(None, f"{options.job} takes no settings")
 
     spark = _session()
     folder, kind = OutputFolder(spark, options.output), f"{options.job}_result"
@@ -123,6 +145,10 @@ def _alias(text: str) -> tuple[str, str]:
     return name, code
 
 
+def _null_marks(text: str) -> tuple[str, ...]:
+    return *NULL_MARKS, *text.split(",")
+
+
 def _optional_date(text: str) -> date | None:
     return None if text == "none" else date.fromisoformat(text)
 
@@ -135,6 +161,8 @@ def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False, argument_default=argparse.SUPPRESS, parents=[year])
     shared.add_argument("--last-month", type=int, choices=MONTHS, metavar="1..12", help="the last month to close")
     shared.add_argument("--grain", choices=("day", "month"), help="how the reconciliation nets postings")
+    shared.add_argument("--null-marks", type=_null_marks, metavar="A,B", help="further texts that mean a missing value")
+    shared.add_argument("--yearly-numbers", action="store_true", help="document numbers start again every year")
     shared.add_argument("--output", required=True, metavar="DIR", help="where the results are published")
     shared.add_argument("--staging", default=None, metavar="DIR", help="where workbooks are kept as CSV between runs")
 
@@ -160,6 +188,19 @@ def _parser() -> argparse.ArgumentParser:
     monthly.add_argument("--tables", required=True, metavar="DIR", help="the folder of input tables")
     monthly.add_argument("--store", required=True, metavar="DIR", help="where the stored package is kept")
 
+    loading = commands.add_parser("load-ledger", help="load CSV exports of any size into a stored table")
+    loading.set_defaults(command=_load_ledger)
+    loading.add_argument("folder", metavar="DIR", help="the exported files")
+    loading.add_argument("--store", required=True, metavar="DIR", help="where the lines and the problems are kept")
+    loading.add_argument("--null-marks", type=_null_marks, default=NULL_MARKS, metavar="A,B", help="further null marks")
+
+    restating = commands.add_parser("restate", help="apply corrected master data to a stored enriched ledger")
+    restating.set_defaults(command=_restate)
+    restating.add_argument("corrected", metavar="DIR", help="the tables account_map, scope_rows and scope_aliases")
+    restating.add_argument("--store", required=True, metavar="DIR", help="where the stored ledger is kept")
+    restating.add_argument("--tables", metavar="DIR", help="the input tables from which a new store starts")
+    restating.add_argument("--output", required=True, metavar="DIR", help="where the moved figures are published")
+
     running = commands.add_parser("run", parents=[shared], help="run one job and publish its result as Parquet")
     running.set_defaults(command=_run)
     running.add_argument("job", choices=jobs(), metavar="JOB", help="see the jobs command")

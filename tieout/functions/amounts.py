@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 AMOUNT = "decimal(24,6)"
 TOTAL = "decimal(38,6)"
 
+# The type of an exchange rate.
+RATE = "decimal(12,6)"
+
 _PLAIN_NUMBER = r"\A-?[0-9]{1,18}(?:\.[0-9]{1,6})?\z"
 _WHOLE = "decimal(38,0)"
 _MILLION = 1_000_000

@@ -75,7 +75,8 @@ def _by_amount(lines: DataFrame) -> DataFrame:
     couple = [*_RELATION, "amount_of_a", "position"]
     sided = lines.withColumn("amount_of_a", _seen_from_a("amount_doc"))
     numbered = with_position(sided, [*_RELATION, "amount_of_a", "ru"], BOOK_ORDER, "position")
-    counted = numbered.withColumns({"group_lines": F.count("*").over(Window.partitionBy(*couple)), "residual": F.lit(0)})
+    size = F.count("*").over(Window.partitionBy(*couple))
+    counted = numbered.withColumns({"group_lines": size, "residual": F.lit(0)})
     return counted.select(*lines.columns, *_as_group(F.when(F.col("group_lines") == 2, "amount"), *couple))
 
 
@@ -86,9 +87,11 @@ def _by_period(lines: DataFrame, tolerance: Decimal) -> DataFrame:
     for rule, period in {"day": F.col("pe"), "month": month_start("pe"), "year": F.trunc("pe", "year")}.items():
         together = Window.partitionBy(*_RELATION, period)
         names = ("group_lines", "lines_of_a", "residual")
-        days = days.withColumns({name: F.sum(F.when(F.isnull("found"), F.col("own")[name])).over(together) for name in names})
+        still_open = F.when(F.isnull("found"), F.col("own"))
+        days = days.withColumns({name: F.sum(still_open[name]).over(together) for name in names})
         clears = _has_both_units() & (F.abs("residual") <= tolerance)
-        days = days.withColumn("found", F.coalesce("found", F.when(clears, F.struct(*_as_group(F.lit(rule), *_RELATION, period)))))
+        group = F.struct(*_as_group(F.lit(rule), *_RELATION, period))
+        days = days.withColumn("found", F.coalesce("found", F.when(clears, group)))
     groups = days.where(F.isnotnull("found")).select(*_RELATION, "pe", "found.*")
     return lookup_join(lines, groups, [*_RELATION, "pe"], spread_by=LINE_ID)
 
@@ -99,7 +102,9 @@ def _by_subtotal(lines: DataFrame, reach: int) -> DataFrame:
     item = F.md5(F.to_json(F.struct(*side, "reference_no", F.when(F.isnull("reference_no"), F.struct(*LINE_ID)))))
     itemised = lines.withColumn("month", month_start("pe")).withColumn("item", item)
     items = itemised.groupBy(*side, "item").agg(
-        F.min(F.struct(*BOOK_ORDER)).alias("first_line"), total("amount_doc").alias("amount"), F.count("*").alias("lines")
+        F.min(F.struct(*BOOK_ORDER)).alias("first_line"),
+        total("amount_doc").alias("amount"),
+        F.count("*").alias("lines"),
     )
     placed = with_position(items, side, ["first_line"], "place")
     neighbours = (
@@ -124,16 +129,21 @@ def _by_subtotal(lines: DataFrame, reach: int) -> DataFrame:
     proposals = (
         with_position(choices, [*side, "amount_of_a"], ["size", "start", "mask"], "position")
         .groupBy(*couple)
-        .agg(F.flatten(F.collect_list("chosen")).alias("chosen"), F.count("*").alias("sides"), F.min("size").alias("least"))
+        .agg(
+            F.flatten(F.collect_list("chosen")).alias("chosen"),
+            F.count("*").alias("sides"),
+            F.min("size").alias("least"),
+            F.sum("size").alias("size"),
+        )
         .where((F.col("sides") == 2) & (F.col("least") == 1))
-        .withColumns({"group_lines": F.expr("aggregate(chosen.lines, 0L, (so_far, lines) -> so_far + lines)"), "residual": F.lit(0)})
-        .select(F.struct(F.size("chosen").alias("size"), *_as_group(F.lit("subtotal"), *couple)).alias("proposal"), "chosen.item")
+        .selectExpr("*", "aggregate(chosen.lines, 0L, (so_far, more) -> so_far + more) AS group_lines", "0 AS residual")
+        .select(F.struct("size", *_as_group(F.lit("subtotal"), *couple)).alias("proposal"), "chosen.item")
     )
 
     # An item takes the simplest proposal that it is part of, and a proposal clears if all its items take it.
     taken = proposals.withColumn("item", F.explode("item")).groupBy("item").agg(F.min("proposal").alias("proposal"))
     agreed = taken.withColumn("takers", F.count("*").over(Window.partitionBy("proposal.group_id")))
-    groups = agreed.where(F.col("takers") == F.col("proposal.size")).select("item", *(f"proposal.{name}" for name in _GROUP))
+    groups = agreed.where(F.col("takers") == F.col("proposal.size")).select("item", "proposal.*").drop("size")
     return lookup_join(itemised, groups, ["item"], spread_by=LINE_ID)
 
 
@@ -152,4 +162,5 @@ def _seen_from_a(amount: str) -> Column:
 
 def _as_group(rule: Column, *identity: Column | str) -> list[Column]:
     group_id = F.md5(F.to_json(F.struct(rule, *identity)))
-    return [rule.alias("rule"), group_id.alias("group_id"), F.col("group_lines"), F.col("residual").cast(TOTAL).alias("residual")]
+    values = (rule, group_id, F.col("group_lines"), F.col("residual").cast(TOTAL))
+    return [value.alias(name) for value, name in zip(values, _GROUP)]

@@ -98,7 +98,8 @@ class Books:
     def ledger_and_rejects(self) -> DataFrame:
         """The enriched ledger, and one more row for each invalid line, which it holds as ``reject``."""
         rows = ledger.clean_keeping_rejects(self.raw_lines, self.settings.last_month)
-        return ledger.enrich(rows, self.input("account_map"), self.unit_entries).select(*ENRICHED_LEDGER_COLUMNS, "reject")
+        enriched = ledger.enrich(rows, self.input("account_map"), self.unit_entries)
+        return enriched.select(*ENRICHED_LEDGER_COLUMNS, "reject")
 
     @cached_property
     def enriched_ledger(self) -> DataFrame:

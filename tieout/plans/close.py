@@ -78,7 +78,10 @@ def run_close(spark: SparkSession, books: Books, mode: int, output_dir: str | No
 
 def _ledger_outputs(books: Books) -> dict[str, DataFrame]:
     rows, is_posting = materialize(books.ledger_and_rejects, "ledger"), F.isnull("reject.reason")
-    return {ENRICHED_LEDGER: rows.where(is_posting).drop("reject"), LEDGER_REJECTS: rows.where(~is_posting).select("reject.*")}
+    return {
+        ENRICHED_LEDGER: rows.where(is_posting).drop("reject"),
+        LEDGER_REJECTS: rows.where(~is_posting).select("reject.*"),
+    }
 
 
 def _publish(spark: SparkSession, folder: OutputFolder, outputs: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -2,10 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.operators.ledger import through_month
+from tieout.operators.scope import first_entries
 from tieout.plans.books import Books
-from tieout.reports import differences, scopes, statements
+from tieout.reports import differences, scopes, statements, translation
 from tieout.settings import FULL_YEAR, Settings
 from tieout.sources.tables import read_table
+from tieout.storage.outputs import OutputFolder
+from tieout.storage.scratch import materialize
+
+UNTRANSLATED_UNITS = "untranslated_units"
 
 
 def package_rollup(spark: SparkSession, data_dir: str, settings: Settings = FULL_YEAR) -> DataFrame:
@@ -30,6 +36,27 @@ def minority_interests(spark: SparkSession, data_dir: str, settings: Settings =
     return statements.result_by_owner(books.monthly_package, books.unit_entries)
 
 
+def translated_result(
+    spark: SparkSession, data_dir: str, settings: Settings = FULL_YEAR, output_dir: str | None = None
+) -> DataFrame:
+    """Each scope's monthly and year-to-date result in euros. Units that lack a rate go to ``untranslated_units``."""
+    books = Books.open(spark, data_dir, settings)
+    rates = translation.monthly_rates(books.input("exchange_rates"), settings.year)
+    results = materialize(translation.rated_results(books.monthly_package, books.unit_entries, rates), "results")
+    folder = OutputFolder(spark, output_dir, settings.year)
+    folder.publish_table(UNTRANSLATED_UNITS, translation.untranslated_units(results))
+    return translation.translated_result(results)
+
+
+def translated_balance_sheet(spark: SparkSession, data_dir: str, settings: Settings = FULL_YEAR) -> DataFrame:
+    """Each unit's balance sheet rolled forward in euros, with exchange effects and the translation reserve."""
+    books = Books.open(spark, data_dir, settings)
+    rates = translation.monthly_rates(books.input("exchange_rates"), settings.year)
+    entries = first_entries(books.input("scope_rows"))
+    whole_year = translation.translated_balance_sheet(books.snapshots, entries, rates, settings.year)
+    return through_month(whole_year, settings.last_month)
+
+
 def partner_method_split(spark: SparkSession, data_dir: str, settings: Settings = FULL_YEAR) -> DataFrame:
     """Ledger volume by the consolidation methods of unit and partner."""
     return statements.volume_by_method(Books.open(spark, data_dir, settings).enriched_ledger)

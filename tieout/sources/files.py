@@ -50,7 +50,8 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
         for (entry,) in each_row(batches):
             found = (info for info in _entries(file_system, entry, recursive=True) if info.size == 0)
             named = ((info.path[len(root) + 1 :] or info.base_name, info.mtime, b"") for info in found)
-            yield pa.RecordBatch.from_struct_array(pa.array([row for row in named if not _HIDDEN.search(row[0])], _FILE))
+            shown = [row for row in named if not _HIDDEN.search(row[0])]
+            yield pa.RecordBatch.from_struct_array(pa.array(shown, _FILE))
 
     entries = spark.range(0, 1, 1, 1).mapInArrow(top_entries, "entry string")
     empty = entries.repartition(spark.sparkContext.defaultParallelism).mapInArrow(empty_files, FILES_SCHEMA)

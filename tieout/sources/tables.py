@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tieout import layouts
 from tieout.errors import MissingColumnsError
-from tieout.functions.amounts import AMOUNT
+from tieout.functions.amounts import AMOUNT, RATE
 
 
 def _text(columns: Iterable[str]) -> str:
@@ -26,6 +26,7 @@ SCHEMAS = {
     "scope_rows": f"file_month int, row_idx bigint, {_text(layouts.SCOPE.columns)}",
     "account_map": _text(layouts.ACCOUNT_MAP.columns),
     "scope_aliases": "scope_name string, scope_code string",
+    "exchange_rates": f"rate_id bigint, currency string, rate_month date, average_rate {RATE}, closing_rate {RATE}",
     "package_files": FILES_SCHEMA,
     "scope_workbooks": FILES_SCHEMA,
     "ledger_workbooks": FILES_SCHEMA,

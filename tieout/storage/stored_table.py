@@ -141,7 +141,8 @@ class StoredTable:
         if retiring is not None:
             keys = retiring.toDF("_table_key").distinct()
             keys = keys.withColumn(_PLACE, _place([f"_table_key.part_{n}" for n in range(len(self._key))]))
-            keys.sortWithinPartitions(_PLACE).write.options(**_SMALL_PAGES).parquet(self._folder.path(f"{name}/{_RETIRED}"))
+            writer = keys.sortWithinPartitions(_PLACE).write.options(**_SMALL_PAGES)
+            writer.parquet(self._folder.path(f"{name}/{_RETIRED}"))
         return Staged(rows.schema, Layer(name, months, retiring is not None, self._folder.size(name)))
 
     def commit(self, staged: Staged, replacing: Iterable[int] = (), batch: str | None = None) -> None:
@@ -156,7 +157,8 @@ class StoredTable:
         if latest["batch"] is not None and not self._folder.exists(_marker_name(latest["batch"])):
             self._folder.write_text(_marker_name(latest["batch"]), latest["batch"])
         number, unfinished = latest["number"] + 1, f"_{uuid.uuid4().hex}.json"
-        record = {"number": number, "batch": batch, "key": self._key, "schema": staged.schema.jsonValue(), "layers": layers}
+        contents = {"key": self._key, "schema": staged.schema.jsonValue(), "layers": layers}
+        record = {"number": number, "batch": batch, **contents}
         self._folder.write_text(unfinished, json.dumps(record))
         self._folder.rename(unfinished, _commit_name(number))
 
@@ -165,11 +167,14 @@ class StoredTable:
         layers = self._contents()[1]
         used = {f"{layer.name}/{_PARTITION}={month}" for layer in layers for month in layer.months}
         used |= {f"{layer.name}/{_RETIRED}" for layer in layers if layer.retires}
-        parts = ((f"data/{name}", part) for name in self._folder.names("data") for part in self._folder.names(f"data/{name}"))
+        names = (f"data/{name}" for name in self._folder.names("data"))
+        parts = ((name, part) for name in names for part in self._folder.names(name))
         written = (f"{name}/{part}" for name, part in parts if part.startswith((_PARTITION, _RETIRED)))
         return [self._folder.path(name) for name in written if name not in used]
 
-    def _resolved(self, schema: StructType, layers: Sequence[Layer], months: Iterable[int], near: str = "true") -> DataFrame:
+    def _resolved(
+        self, schema: StructType, layers: Sequence[Layer], months: Iterable[int], near: str = "true"
+    ) -> DataFrame:
         """The rows of consecutive layers, without those that a later one of them retires."""
         months = set(months)
         empty = self._spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
