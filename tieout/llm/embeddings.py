@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tieout.llm.arrays import bounds_of, find
 from tieout.llm.proximity_graph import NONE, as_graph, build_graph, centroids, closeness, pair_dots, range_search
-from tieout.operators.graph import lowest_connected, smallest_reachable
+from tieout.operators.graph import connected_components, lowest_connected
 from tieout.operators.skew import lookup_join, with_group_totals
 from tieout.storage.scratch import frees_scratch, materialize
 
@@ -101,7 +101,7 @@ def near_duplicate_vectors(
         raise RecallError(f"recall is {recall:.3f}; raise the degree or the shard size")
 
     edges = found.select("first_id", "reached_id").union(members.select("first_id", "vec_id"))
-    components = smallest_reachable(edges.where(F.col("first_id") != F.col("reached_id"))).toDF("vec_id", "component")
+    components = connected_components(edges.where(F.col("first_id") != F.col("reached_id"))).toDF("vec_id", "component")
     linked = lookup_join(lookup_join(members, components, ["vec_id"]), link_counts, ["node"], spread_by=["vec_id"])
     return linked.select(
         "vec_id",

@@ -31,12 +31,12 @@ def small_batches(rows: DataFrame) -> AbstractContextManager:
 
 def with_ids(documents: DataFrame, listed: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is listed."""
-    return _filter_by_id(documents, listed, "left_semi")
+    return _filter_by_id(documents, listed, "doc_id", "left_semi")
 
 
-def without_ids(documents: DataFrame, listed: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not listed, or null."""
-    return _filter_by_id(documents, listed, "left_anti")
+def without_ids(documents: DataFrame, listed: DataFrame, column: str = "doc_id") -> DataFrame:
+    """The documents whose id is not listed, or null."""
+    return _filter_by_id(documents, listed, column, "left_anti")
 
 
 def with_shuffled_rank(stored: DataFrame, key: str, identity: Sequence[str], name: str) -> DataFrame:
@@ -54,8 +54,8 @@ def with_shuffled_rank(stored: DataFrame, key: str, identity: Sequence[str], nam
     return started.select(*stored.columns, (F.col("_before") + place - 1).alias(name))
 
 
-def _filter_by_id(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+def _filter_by_id(documents: DataFrame, listed: DataFrame, column: str, how: str) -> DataFrame:
     """Texts are far larger than ids, so they stay where they are if the ids are few enough to be broadcast."""
-    ids = materialize(listed.select("doc_id").distinct(), "ids")
-    ids = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_ROWS else ids.hint("shuffle_hash")
-    return documents.join(ids, documents["doc_id"] == ids["doc_id"], how)
+    ids = materialize(listed.select(column), "ids")
+    ids = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_ROWS else ids.distinct().hint("shuffle_hash")
+    return documents.join(ids, documents[column] == ids[column], how)

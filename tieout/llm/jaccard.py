@@ -11,15 +11,15 @@ leaves in different components are then compared.
 """
 
 from fractions import Fraction
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.llm.frames import id_and_text, small_batches, with_ids, without_ids
 from tieout.llm.shingles import rarest_shingles, shingle_set
-from tieout.operators.graph import smallest_reachable
-from tieout.operators.skew import lookup_join, many_to_many_join, with_joined_totals
+from tieout.operators.graph import connected_components
+from tieout.operators.skew import lookup_join, many_to_many_join
 from tieout.storage.scratch import frees_scratch, materialize
 
 SHINGLE_WORDS = 5
@@ -57,47 +57,51 @@ class JaccardJoin:
             self._prefixes = materialize(prefixes, "prefixes")
 
     @cached_property
-    def members(self) -> DataFrame:
-        """Each row's ``doc_id`` and ``size``, and as its ``representative`` the smallest id with an equal set."""
-        grouped = with_joined_totals(self._prefixes.drop("prefix"), ["fingerprint"], {"first": F.min("doc_id")})
-        representative = F.when((F.col("size") > 0) & F.isnotnull("doc_id"), F.col("first")).otherwise(F.col("doc_id"))
-        return materialize(grouped.select("doc_id", "size", representative.alias("representative")), "members")
+    def copies(self) -> DataFrame:
+        """Each ``doc_id`` whose set a smaller id has too, with the smallest as its ``representative``."""
+        sets = self._prefixes.where(F.col("size") > 0).select("doc_id", "fingerprint")
+        classes = sets.groupBy("fingerprint").agg(F.min("doc_id").alias("representative"), F.count("*").alias("count"))
+        classes = materialize(classes.where(F.col("count") > 1), "classes")
+        members = lookup_join(sets, classes, ["fingerprint"], "inner", spread_by=["doc_id"], counts=classes)
+        return materialize(members.where(F.col("doc_id") != F.col("representative")).drop("count"), "copies")
 
     @cached_property
     def postings(self) -> DataFrame:
-        """The prefix tokens that representatives share: ``token``, ``doc_id``, ``size``, ``position`` in the prefix,
-        the ``count`` of the token's postings, and the ``matches`` that the document demands of a candidate."""
-        copies = self.members.where(F.col("doc_id") != F.col("representative"))
-        copies = copies.join(self.members.selectExpr("representative AS doc_id").distinct(), "doc_id", "left_anti")
-        entries = without_ids(self._prefixes.dropna(subset="doc_id"), copies).select(
-            "doc_id", "size", F.posexplode("prefix").alias("position", "token")
+        """The prefix tokens that representatives share.
+
+        A row has the ``token`` and the ``count`` of its postings; the ``doc_id`` and the token's ``position`` in its
+        prefix; and the document's ``size``, the ``most`` that it can share, and the ``matches`` that it demands.
+        """
+        prefixes, copies = (rows.withColumn("row", F.xxhash64("doc_id", "fingerprint")) for rows in (self._prefixes, self.copies))
+        entries = without_ids(prefixes.dropna(subset="doc_id"), copies, "row").selectExpr(
+            "doc_id", "size", "size - size(prefix) AS suffix", "posexplode(prefix) AS (position, token)"
         )
         shared = materialize(entries.groupBy("token").count().where(F.col("count") > 1), "shared-tokens")
-        postings = lookup_join(entries, shared, ["token"], "inner", spread_by=["doc_id"], counts=shared)
-        return materialize(postings.withColumn("matches", self._cheapest_match_count()), "postings")
+        postings = lookup_join(entries, shared, ["token"], "inner", spread_by=["doc_id"], counts=shared).withColumns(
+            {
+                "most": F.col("suffix") + F.count("*").over(Window.partitionBy("doc_id")),
+                "matches": self._cheapest_match_count(),
+            }
+        )
+        has_a_chance = F.col("most") >= _rounded_up(self._similarity, F.col("size"))
+        return materialize(postings.where(has_a_chance).drop("suffix"), "postings")
 
     def links(self) -> DataFrame:
         """Every linked pair of representatives, as ``doc_id``, ``other_id``, ``intersection`` and ``union``."""
-        return self._verified(self._candidates(self._meetings(self.postings, self.postings)))
+        return self._verified(self._candidates(self._meetings(self.postings, self.postings, self._long_lists)))
 
     def components(self) -> DataFrame:
         """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, without looking for links that add nothing."""
-        early_links = self._verified(self._pairs_with_leaders()).select("doc_id", "other_id")
-        known = materialize(smallest_reachable(early_links).toDF("doc_id", "component"), "components")
-        placed = lookup_join(self.postings, known, ["doc_id"]).withColumn("component", F.coalesce("component", "doc_id"))
-        leading = F.min_by("component", F.struct("position", "size", "doc_id"))
-        placed = materialize(with_joined_totals(placed, ["token"], {"leading": leading}), "placed")
-
-        is_inside = F.col("component") == F.col("leading")
-        inside, outside = placed.where(is_inside), placed.where(~is_inside)
-        meetings = self._meetings(placed, outside).unionByName(self._meetings(outside, inside))
-        late_links = self._verified(self._candidates(meetings.where(F.col("component") != F.col("other_component"))))
-
-        copies = self.members.where(F.col("doc_id") != F.col("representative")).select("doc_id", "representative")
-        reached = smallest_reachable(known.union(late_links.select("doc_id", "other_id")).union(copies))
-        return lookup_join(self.members, reached.toDF("doc_id", "component"), ["doc_id"]).select(
-            "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
-        )
+        known = connected_components(self._verified(self._pairs_with_leaders()).select("doc_id", "other_id"))
+        further = self._verified(self._candidates(self._meetings_between(known))).select("doc_id", "other_id")
+        reached = connected_components(known.union(further).union(self.copies.select("doc_id", "representative")))
+        return _with_component(self._prefixes, reached).selectExpr("doc_id", "size AS n_shingles", "component AS component_id")
+
+    @cached_property
+    def _long_lists(self) -> DataFrame:
+        """Their ``token``, ``count`` and ``leader``: the member that has the least of its own ahead of the token."""
+        leader = F.min(F.struct("position", "size", "doc_id", "most")).alias("leader")
+        return materialize(self.postings.where(F.col("count") >= _LONG_LIST).groupBy("token", "count").agg(leader), "lists")
 
     def _cheapest_match_count(self) -> Column:
         document, least_overlap = Window.partitionBy("doc_id"), _rounded_up(self._similarity, F.col("size"))
@@ -112,30 +116,45 @@ class JaccardJoin:
 
         return F.least(*map(option, range(1, MOST_MATCHES + 1)))["matches"]
 
-    def _meetings(self, probing: DataFrame, indexed: DataFrame) -> DataFrame:
+    def _pairs_with_leaders(self) -> DataFrame:
+        """One likely partner for each document in a long list."""
+        lists = self._long_lists
+        led = lookup_join(self.postings, lists, ["token", "count"], "inner", spread_by=["doc_id"], counts=lists)
+        others = (f"leader.{name} AS other_{name}" for name in ("position", "size", "most"))
+        led = led.selectExpr("*", "leader.doc_id AS other_id", *others).where(self._may_link())
+        return led.groupBy("doc_id").agg(F.min("leader")["doc_id"].alias("other_id"))
+
+    def _meetings_between(self, components: DataFrame) -> DataFrame:
+        """The members of a list that are in its leader's component get a list of their own, which they do not probe."""
+        lists = _with_component(self._long_lists.select("token", "count", "leader.doc_id"), components)
+        lists = materialize(lists.selectExpr("token", "count", "component AS leading"), "lists")
+        placed = _with_component(self.postings, components)
+        placed = materialize(lookup_join(placed, lists, ["token", "count"], spread_by=["doc_id"], counts=lists), "placed")
+
+        is_led, token = F.col("component") == F.col("leading"), F.col("token")
+        both = F.array(token, F.bitwise_not(token))
+        probing = placed.withColumn("token", F.explode(F.when(is_led, F.array(token)).otherwise(both)))
+        indexed = placed.withColumn("token", F.when(is_led, F.bitwise_not(token)).otherwise(token))
+        meetings = self._meetings(probing, indexed, lists.withColumn("token", F.explode(both)))
+        return meetings.where(F.col("component") != F.col("other_component"))
+
+    def _meetings(self, probing: DataFrame, indexed: DataFrame, long_lists: DataFrame) -> DataFrame:
         """One row for each token that a document shares, early enough in both prefixes, with a smaller one."""
-        # The smaller set of a pair must give more of itself to the overlap, so less of it needs indexing.
-        least_overlap = self._least_overlap(F.col("size"), F.col("size"))
-        indexed = indexed.where(F.col("position") < F.col("size") - least_overlap + MOST_MATCHES)
-        others = indexed.toDF(*(name if name == "token" else f"other_{name}" for name in indexed.columns))
-        others = others.withColumnRenamed("other_doc_id", "other_id")
         size, other_size = F.col("size"), F.col("other_size")
+        # The smaller set of a pair must give more of itself to the overlap, so less of it needs indexing.
+        needed = self._least_overlap(size, size)
+        indexed = indexed.where((F.col("most") >= needed) & (F.col("position") < size - needed + MOST_MATCHES))
+        names = {"token": "token", "doc_id": "other_id"}
+        others = indexed.toDF(*(names.get(name, f"other_{name}") for name in indexed.columns))
         is_smaller = (other_size < size) | ((other_size == size) & (F.col("other_id") < F.col("doc_id")))
-        return many_to_many_join(probing, others, ["token"], _TILE_SIDE).where(is_smaller & self._may_link())
-
-    def _pairs_with_leaders(self) -> DataFrame:
-        """One likely partner for each document in a long list: a list's leader has the least ahead of its token."""
-        leader = F.min(F.struct("position", "size", "doc_id"))
-        led = with_joined_totals(self.postings.where(F.col("count") >= _LONG_LIST), ["token"], {"leader": leader})
-        led = led.selectExpr("*", "leader.position AS other_position", "leader.size AS other_size", "leader.doc_id AS other_id")
-        return led.where(self._may_link()).groupBy("doc_id").agg(F.min("leader")["doc_id"].alias("other_id"))
+        return many_to_many_join(probing, others, ["token"], long_lists, _TILE_SIDE).where(is_smaller & self._may_link())
 
     def _may_link(self) -> Column:
         size, other_size = F.col("size"), F.col("other_size")
         needed = self._least_overlap(size, other_size)
         still_to_come = F.least(size - F.col("position"), other_size - F.col("other_position"))
         is_early = still_to_come + F.col("matches") > needed
-        return (F.col("doc_id") != F.col("other_id")) & (F.least(size, other_size) >= needed) & is_early
+        return (F.col("doc_id") != F.col("other_id")) & (F.least("most", "other_most") >= needed) & is_early
 
     def _least_overlap(self, size: Column, other_size: Column) -> Column:
         return _rounded_up(self._similarity / (1 + self._similarity), size + other_size)
@@ -146,15 +165,15 @@ class JaccardJoin:
         return counted.where(F.col("count") >= F.col("matches")).select("doc_id", "other_id")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        pairs = materialize(pairs.selectExpr("other_id AS doc_id", "doc_id AS other_id"), "candidates")
+        pairs = materialize(pairs, "candidates")
+        ends = pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id"))
+        counts = materialize(ends.groupBy("doc_id").count(), "partners")
         # Whole sets are larger than the texts, so they are made again for just the documents that need them.
-        wanted = with_ids(self._documents, pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")))
-        with small_batches(wanted):
-            sets = materialize(wanted.select("doc_id", shingle_set("text", self._width).alias("set")), "sets")
-        halves = lookup_join(pairs, sets, ["doc_id"], "inner")
-        halves = halves.selectExpr("other_id AS doc_id", "doc_id AS other_id", "set AS other_set")
-        counts = pairs.groupBy(F.col("other_id").alias("doc_id")).count()
-        both = lookup_join(halves, sets, ["doc_id"], "inner", spread_by=["other_id"], counts=counts)
+        sets = with_ids(self._documents, counts).select("doc_id", shingle_set("text", self._width).alias("set"))
+        with small_batches(sets):
+            sets = materialize(sets, "sets")
+        with_set = partial(lookup_join, lookup=sets, keys=["doc_id"], how="inner", spread_by=["other_id"], counts=counts)
+        both = with_set(with_set(pairs).selectExpr("other_id AS doc_id", "doc_id AS other_id", "set AS other_set"))
         measured = both.select(
             "doc_id",
             "other_id",
@@ -165,5 +184,10 @@ class JaccardJoin:
         return materialize(measured, "overlaps").where(F.col("intersection") >= _rounded_up(self._similarity, F.col("union")))
 
 
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    placed = rows.join(components, F.col("doc_id") == F.col("node"), "left")
+    return placed.select(*rows.columns, F.coalesce("component", "doc_id").alias("component"))
+
+
 def _rounded_up(share: Fraction, count: Column) -> Column:
     return F.call_function("div", count * share.numerator + share.denominator - 1, F.lit(share.denominator))
