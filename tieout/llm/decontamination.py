@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +43,7 @@ class PositionalIndex:
     rows: DataFrame
 
     @classmethod
-    def build(cls, documents: DataFrame, path: str | None = None, segment_bytes: int = SEGMENT_BYTES) -> "PositionalIndex":
+    def build(cls, documents: DataFrame, path: str | None = None, segment_bytes: int = SEGMENT_BYTES) -> Self:
         """Index every word of ``text`` into a new folder, by default in scratch space. A null text has no words."""
 
         def index_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,7 +56,7 @@ class PositionalIndex:
         return cls.open(documents.sparkSession, path)
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "PositionalIndex":
+    def open(cls, spark: SparkSession, path: str) -> Self:
         return cls(spark.read.schema(_INDEX_SCHEMA).parquet(path))
 
     @property
@@ -94,7 +95,8 @@ class PositionalIndex:
         def search_segment(postings: pa.Table, documents: pa.Table) -> pa.Table:
             return _search_segment(postings, documents, *shared.value, slop)
 
-        wanted = spark.createDataFrame(pa.table({"term": terms.dictionary, "term_no": np.arange(len(terms.dictionary))}))
+        numbering = pa.table({"term": terms.dictionary, "term_no": np.arange(len(terms.dictionary))})
+        wanted = spark.createDataFrame(numbering)
         postings = self.postings.join(F.broadcast(wanted), "term").select("segment", "term_no", "gaps")
         documents = self.documents.where(F.col("n_words") > 0).withColumnRenamed("segment", "home")
         segments = postings.groupBy("segment").cogroup(documents.groupBy("home"))
@@ -105,7 +107,8 @@ class PositionalIndex:
 
 def benchmark_windows(benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     """Every run of so many words of an item's ``text``, as ``item_id`` and ``phrase``. A shorter item is one run."""
-    items = benchmark.select("item_id", F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(_WORD), 0).alias("words"))
+    words = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(_WORD), 0)
+    items = benchmark.select("item_id", words.alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
     windows = F.transform(starts, lambda start: F.array_join(F.slice("words", start, width), " "))
     return items.where(F.size("words") > 0).select("item_id", F.explode(windows).alias("phrase"))
@@ -135,7 +138,8 @@ def contamination(index: PositionalIndex, benchmark: DataFrame, width: int = WIN
     )
     sources = many_to_many_join(exact.select("doc_id", "phrase"), windows, ["phrase"])
     items = sources.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    return lookup_join(index.documents.select("doc_id", "n_words"), hits.join(items, "doc_id", "left"), ["doc_id"]).select(
+    findings = hits.join(items, "doc_id", "left")
+    return lookup_join(index.documents.select("doc_id", "n_words"), findings, ["doc_id"]).select(
         "doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
@@ -158,7 +162,9 @@ def _index_segment(segment: int, documents: pa.RecordBatch) -> Iterator[pa.Recor
         yield pa.record_batch({"segment": np.full(count, segment), **columns})
 
 
-def _search_segment(postings: pa.Table, documents: pa.Table, phrases: pa.Array, terms: np.ndarray, slop: int) -> pa.Table:
+def _search_segment(
+    postings: pa.Table, documents: pa.Table, phrases: pa.Array, terms: np.ndarray, slop: int
+) -> pa.Table:
     phrase, start, stop = _intersect(postings.sort_by("term_no"), terms, slop)
     documents = documents.sort_by("start")
     first_word = documents["start"].to_numpy()
@@ -207,5 +213,6 @@ def _intersect(postings: pa.Table, terms: np.ndarray, slop: int) -> np.ndarray:
         stop, longest = start, start + slop
         for term in terms[phrase].T:
             stop, longest = np.where(term < 0, stop, next_position(term, stop) + 1), longest + (term >= 0)
-        found.append(np.array([phrase, start, stop])[:, (stop <= longest) & (next_position(terms[phrase, 0], start) == start)])
+        is_match = (stop <= longest) & (next_position(terms[phrase, 0], start) == start)
+        found.append(np.array([phrase, start, stop])[:, is_match])
     return np.concatenate(found, axis=1)

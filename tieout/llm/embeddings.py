@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tieout.llm.arrays import bounds_of, find
 from tieout.llm.proximity_graph import NONE, as_graph, build_graph, centroids, closeness, pair_dots, range_search
 from tieout.operators.graph import connected_components, lowest_connected
-from tieout.operators.skew import lookup_join, with_group_totals
+from tieout.operators.skew import lookup_join
 from tieout.storage.scratch import frees_scratch, materialize
 
 COSINE = 0.95
@@ -118,8 +118,11 @@ def _shards(nodes: DataFrame, settings: GraphSettings) -> DataFrame:
     @F.arrow_udf("array<long>")
     def nearest_clusters(vectors: pa.Array) -> pa.Array:
         step = max(_SCORES_AT_ONCE // (settings.overlap * max(_MOST_CENTRES, codebooks[0].shape[1])), 1)
-        blocks = (_points(vectors[start : start + step], codebooks[0].shape[1]) for start in range(0, len(vectors), step))
-        return pa.array([row for block in blocks for row in _nearest(block, codebooks, settings.overlap)], pa.list_(pa.int64()))
+        clusters = []
+        for start in range(0, len(vectors), step):
+            points = _points(vectors[start : start + step], codebooks[0].shape[1])
+            clusters.extend(_nearest(points, codebooks, settings.overlap))
+        return pa.array(clusters, pa.list_(pa.int64()))
 
     located = materialize(nodes.drop("content").withColumn("clusters", nearest_clusters("vector")), "located")
     members = located.withColumn("length", F.size("vector")).withColumn("cluster", F.explode("clusters"))
@@ -154,7 +157,7 @@ def _nearest(points: np.ndarray, codebooks: list[np.ndarray], count: int) -> np.
 
 
 def _search(shards: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    """Rows of a ``node``, a number of its ``links``, its ``first_id``, and the ``reached_id`` of a node it connects to."""
+    """Rows of a ``node``, a number of its ``links``, its ``first_id``, and a ``reached_id`` that it connects to."""
 
     def build_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("node")
@@ -165,7 +168,8 @@ def _search(shards: DataFrame, threshold: float, settings: GraphSettings) -> Dat
 
     def search_shard(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         _, cluster, host, _ = (value.as_py() for value in key)
-        return _count_links(rows.sort_by([("shard", "ascending"), ("node", "ascending")]), cluster, host, threshold, settings.beam)
+        hosts_first = rows.sort_by([("shard", "ascending"), ("node", "ascending")])
+        return _count_links(hosts_first, cluster, host, threshold, settings.beam)
 
     # Graphs cost far more than their bytes suggest, so Spark is not left to merge their tasks by size.
     tasks = int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -177,7 +181,8 @@ def _search(shards: DataFrame, threshold: float, settings: GraphSettings) -> Dat
     visits = shards.join(united, "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     visits = visits.withColumns({"host": F.least("shard", "other"), "guest": F.greatest("shard", "other")})
     to_search = visits.repartition(tasks, *visit_key).groupBy(*visit_key)
-    return materialize(to_search.applyInArrow(search_shard, "node long, links long, first_id long, reached_id long"), "links")
+    links = to_search.applyInArrow(search_shard, "node long, links long, first_id long, reached_id long")
+    return materialize(links, "links")
 
 
 def _count_links(rows: pa.Table, cluster: int, host: int, threshold: float, beam: int) -> pa.Table:
@@ -189,7 +194,8 @@ def _count_links(rows: pa.Table, cluster: int, host: int, threshold: float, beam
     links, lowest = np.zeros(len(rows), np.int64), np.arange(len(rows))
     if hosts:
         neighbours, rough = rows["neighbours"][:hosts].combine_chunks(), exact.astype(np.float32)
-        sources, targets = pc.list_parent_indices(neighbours).to_numpy(), find(nodes[:hosts], neighbours.flatten().to_numpy())
+        sources = pc.list_parent_indices(neighbours).to_numpy()
+        targets = find(nodes[:hosts], neighbours.flatten().to_numpy())
         graph = as_graph(hosts, sources[targets != NONE], targets[targets != NONE])
         queries = rough[hosts:] if first_query else None
         for asked, found in range_search(rough[:hosts], graph, queries, threshold - _SLACK, beam):
@@ -213,7 +219,8 @@ def _exact_link_counts(queries: DataFrame, nodes: DataFrame, threshold: float) -
 
     def audit_block(block: int) -> DataFrame:
         table = queries.where(F.pmod("node", F.lit(blocks)) == block).toArrow()
-        by_length = {length: (table["node"].to_numpy()[rows], units) for length, rows, units in _by_length(table["vector"])}
+        names = table["node"].to_numpy()
+        by_length = {length: (names[rows], units) for length, rows, units in _by_length(table["vector"])}
         shared = queries.sparkSession.sparkContext.broadcast(by_length)
 
         def compare_with_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,7 +231,8 @@ def _exact_link_counts(queries: DataFrame, nodes: DataFrame, threshold: float) -
                     for part in np.array_split(np.arange(len(rows)), len(rows) * len(asked) // _SCORES_AT_ONCE + 1):
                         query, other = np.nonzero(vectors @ units[part].T >= threshold)
                         other = rows[part[other]]
-                        np.add.at(counts, query, batch["copies"].to_numpy()[other] * (batch["node"].to_numpy()[other] != asked[query]))
+                        is_other = batch["node"].to_numpy()[other] != asked[query]
+                        np.add.at(counts, query, batch["copies"].to_numpy()[other] * is_other)
                     yield pa.record_batch({"node": asked, "links": counts}).filter(counts > 0)
 
         counts = nodes.select("node", "copies", "vector").mapInArrow(compare_with_all, "node long, links long")
@@ -238,7 +246,8 @@ def _exact_link_counts(queries: DataFrame, nodes: DataFrame, threshold: float) -
 def _recall(true_links: DataFrame, link_counts: DataFrame) -> float | None:
     """The lower of the recall over all links, which large groups dominate, and the mean recall per vector."""
     audited = true_links.join(link_counts, "node", "left").fillna({"links": 0})
-    return audited.agg(F.least(F.sum("links") / F.sum("true_links"), F.avg(F.col("links") / F.col("true_links")))).first()[0]
+    overall, per_vector = F.sum("links") / F.sum("true_links"), F.avg(F.col("links") / F.col("true_links"))
+    return audited.agg(F.least(overall, per_vector)).first()[0]
 
 
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

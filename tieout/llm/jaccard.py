@@ -11,7 +11,7 @@ leaves in different components are then compared.
 """
 
 from fractions import Fraction
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,7 +36,9 @@ _TILE_SIDE = 4_000
 
 
 @frees_scratch
-def near_duplicate_groups(documents: DataFrame, width: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
+def near_duplicate_groups(
+    documents: DataFrame, width: int = SHINGLE_WORDS, similarity: float = SIMILARITY
+) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``: the smallest id that its links reach."""
     return JaccardJoin(documents, width, similarity).components()
 
@@ -72,7 +74,8 @@ class JaccardJoin:
         A row has the ``token`` and the ``count`` of its postings; the ``doc_id`` and the token's ``position`` in its
         prefix; and the document's ``size``, the ``most`` that it can share, and the ``matches`` that it demands.
         """
-        prefixes, copies = (rows.withColumn("row", F.xxhash64("doc_id", "fingerprint")) for rows in (self._prefixes, self.copies))
+        row = F.xxhash64("doc_id", "fingerprint")
+        prefixes, copies = self._prefixes.withColumn("row", row), self.copies.withColumn("row", row)
         entries = without_ids(prefixes.dropna(subset="doc_id"), copies, "row").selectExpr(
             "doc_id", "size", "size - size(prefix) AS suffix", "posexplode(prefix) AS (position, token)"
         )
@@ -95,19 +98,22 @@ class JaccardJoin:
         known = connected_components(self._verified(self._pairs_with_leaders()).select("doc_id", "other_id"))
         further = self._verified(self._candidates(self._meetings_between(known))).select("doc_id", "other_id")
         reached = connected_components(known.union(further).union(self.copies.select("doc_id", "representative")))
-        return _with_component(self._prefixes, reached).selectExpr("doc_id", "size AS n_shingles", "component AS component_id")
+        placed = _with_component(self._prefixes, reached)
+        return placed.selectExpr("doc_id", "size AS n_shingles", "component AS component_id")
 
     @cached_property
     def _long_lists(self) -> DataFrame:
         """Their ``token``, ``count`` and ``leader``: the member that has the least of its own ahead of the token."""
         leader = F.min(F.struct("position", "size", "doc_id", "most")).alias("leader")
-        return materialize(self.postings.where(F.col("count") >= _LONG_LIST).groupBy("token", "count").agg(leader), "lists")
+        lists = self.postings.where(F.col("count") >= _LONG_LIST).groupBy("token", "count")
+        return materialize(lists.agg(leader), "lists")
 
     def _cheapest_match_count(self) -> Column:
         document, least_overlap = Window.partitionBy("doc_id"), _rounded_up(self._similarity, F.col("size"))
 
         def option(matches: int) -> Column:
-            others = F.when(F.col("position") < F.col("size") - least_overlap + matches, F.col("count") - 1).otherwise(0)
+            in_prefix = F.col("position") < F.col("size") - least_overlap + matches
+            others = F.when(in_prefix, F.col("count") - 1).otherwise(0)
             scanned, longest = F.sum(others).over(document), F.max(others).over(document)
             # A candidate takes up so many postings, and only one of them in the longest list.
             candidates = F.least(scanned / matches, F.try_divide(scanned - longest, F.lit(matches - 1)))
@@ -129,7 +135,8 @@ class JaccardJoin:
         lists = _with_component(self._long_lists.select("token", "count", "leader.doc_id"), components)
         lists = materialize(lists.selectExpr("token", "count", "component AS leading"), "lists")
         placed = _with_component(self.postings, components)
-        placed = materialize(lookup_join(placed, lists, ["token", "count"], spread_by=["doc_id"], counts=lists), "placed")
+        placed = lookup_join(placed, lists, ["token", "count"], spread_by=["doc_id"], counts=lists)
+        placed = materialize(placed, "placed")
 
         is_led, token = F.col("component") == F.col("leading"), F.col("token")
         both = F.array(token, F.bitwise_not(token))
@@ -147,7 +154,8 @@ class JaccardJoin:
         names = {"token": "token", "doc_id": "other_id"}
         others = indexed.toDF(*(names.get(name, f"other_{name}") for name in indexed.columns))
         is_smaller = (other_size < size) | ((other_size == size) & (F.col("other_id") < F.col("doc_id")))
-        return many_to_many_join(probing, others, ["token"], long_lists, _TILE_SIDE).where(is_smaller & self._may_link())
+        joined = many_to_many_join(probing, others, ["token"], long_lists, _TILE_SIDE)
+        return joined.where(is_smaller & self._may_link())
 
     def _may_link(self) -> Column:
         size, other_size = F.col("size"), F.col("other_size")
@@ -172,7 +180,10 @@ class JaccardJoin:
         sets = with_ids(self._documents, counts).select("doc_id", shingle_set("text", self._width).alias("set"))
         with small_batches(sets):
             sets = materialize(sets, "sets")
-        with_set = partial(lookup_join, lookup=sets, keys=["doc_id"], how="inner", spread_by=["other_id"], counts=counts)
+
+        def with_set(rows: DataFrame) -> DataFrame:
+            return lookup_join(rows, sets, ["doc_id"], "inner", spread_by=["other_id"], counts=counts)
+
         both = with_set(with_set(pairs).selectExpr("other_id AS doc_id", "doc_id AS other_id", "set AS other_set"))
         measured = both.select(
             "doc_id",
@@ -181,7 +192,8 @@ class JaccardJoin:
             (F.size("set") + F.size("other_set") - F.col("intersection")).alias("union"),
         )
         # Filtering the stored figures keeps Spark from intersecting the sets once more for the condition.
-        return materialize(measured, "overlaps").where(F.col("intersection") >= _rounded_up(self._similarity, F.col("union")))
+        needed = _rounded_up(self._similarity, F.col("union"))
+        return materialize(measured, "overlaps").where(F.col("intersection") >= needed)
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:

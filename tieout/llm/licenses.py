@@ -57,11 +57,13 @@ def scan_licenses(
     """
     stated = stated_licenses(files, templates, similarity)
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
-    listed = files.select("doc_id", "path", F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))).alias("directory"))
+    directory = F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0)))
+    listed = files.select("doc_id", "path", directory.alias("directory"))
     listed = materialize(lookup_join(listed, stated, ["doc_id"]), "files")
 
     grant = F.struct(F.isnull("own_license"), "path", F.coalesce("own_license", F.lit(UNRECOGNISED)).alias("license"))
-    licensed = listed.where(_is_license_file()).groupBy(F.col("directory").alias("ancestor")).agg(F.min(grant).alias("grant"))
+    license_files = listed.where(_is_license_file()).withColumnRenamed("directory", "ancestor")
+    licensed = license_files.groupBy("ancestor").agg(F.min(grant).alias("grant"))
     ancestors = F.transform(F.sequence(F.lit(0), F.size("directory")), lambda depth: F.slice("directory", 1, depth))
     chains = listed.select("directory").distinct().withColumn("ancestor", F.explode(ancestors))
     nearest = lookup_join(chains, licensed, ["ancestor"], "inner").groupBy("directory")
@@ -92,9 +94,11 @@ def stated_licenses(
         for batch in in_slices(batches):
             yield from _passage_vectors(batch, vocabulary, similarity)
 
-    texts = files.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _is_license_file().alias("is_whole"))
+    is_whole = _is_license_file().alias("is_whole")
+    texts = files.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), is_whole)
     passages = texts.mapInArrow(vectorise_passages, "doc_id long, terms array<int>, weights array<double>").distinct()
-    entries = passages.select("doc_id", F.xxhash64("terms", "weights").alias("passage"), F.inline(F.arrays_zip("terms", "weights")))
+    passage = F.xxhash64("terms", "weights").alias("passage")
+    entries = passages.select("doc_id", passage, F.inline(F.arrays_zip("terms", "weights")))
     cosines = (
         entries.join(F.broadcast(files.sparkSession.createDataFrame(template_vectors)), F.col("terms") == F.col("term"))
         .groupBy("doc_id", "passage", "template", "license")
@@ -116,7 +120,7 @@ def _is_license_file() -> Column:
 
 
 def _template_vectors(templates: Mapping[str, Sequence[str]]) -> tuple[_Vocabulary, pa.Table]:
-    """The vocabulary, and rows of ``template``, ``license``, ``term`` and ``weight``. Every licence also gets its tag."""
+    """The vocabulary, and rows of ``template``, ``license``, ``term`` and ``weight``. SPDX tags are templates too."""
     named = [(name, text) for name, texts in templates.items() for text in (*texts, f"SPDX-License-Identifier: {name}")]
     words = split_words(pa.array([text for _, text in named], pa.string()), NOT_ALPHANUMERIC)
     template, term, frequency = _term_frequencies(owners(words.counts), words.codes)
@@ -158,7 +162,8 @@ def _passage_vectors(files: pa.RecordBatch, vocabulary: _Vocabulary, similarity:
         weight = _unit_weights(passage, frequency * vocabulary.idf[term])
         passage, term, weight = passage[term >= 0], term[term >= 0], weight[term >= 0]
         # By Cauchy-Schwarz over the shared terms, no template can have a higher squared cosine than this.
-        bound = np.bincount(passage, weight**2) * np.minimum(np.bincount(passage, vocabulary.highest_weight[term] ** 2), 1)
+        of_template = np.minimum(np.bincount(passage, vocabulary.highest_weight[term] ** 2), 1)
+        bound = np.bincount(passage, weight**2) * of_template
         may_match = bound[passage] >= similarity**2 - 1e-9
         kept, sizes = np.unique(passage[may_match], return_counts=True)
         yield pa.record_batch(

@@ -95,7 +95,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """The training sequences themselves: ``sequence_id``, ``ids``, and the ``doc_ids`` and ``offsets`` of the pieces."""
+    """The training sequences themselves: ``sequence_id``, ``ids``, and the pieces' ``doc_ids`` and ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         packed.groupBy("sequence_id")

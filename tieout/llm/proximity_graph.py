@@ -121,10 +121,13 @@ def range_search(
             yield part[rows], nodes
             starts = np.flatnonzero(np.diff(rows, prepend=NONE))
             for row, found in zip(rows[starts], np.split(nodes, starts[1:])):
-                is_reached[row] = np.unpackbits(np.bitwise_or.reduce(edge_bits[found]).view(np.uint8), count=len(vectors))
+                next_to_found = np.bitwise_or.reduce(edge_bits[found]).view(np.uint8)
+                is_reached[row] = np.unpackbits(next_to_found, count=len(vectors))
 
 
-def _greedy_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, arrivals: np.ndarray, beam: int) -> np.ndarray:
+def _greedy_search(
+    vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, arrivals: np.ndarray, beam: int
+) -> np.ndarray:
     """For each query, the closest nodes met by always visiting the neighbours of the best one not yet visited."""
     result, active = np.full((len(queries), beam), NONE), np.arange(len(queries))
     best, scores, is_open = result.copy(), np.full(result.shape, -np.inf, np.float32), np.zeros(result.shape, bool)

@@ -109,7 +109,8 @@ def _place(groups: DataFrame, shards: int, block_size: int) -> DataFrame:
     # Bundles of long and of short texts, in many sizes, leave the next level the means to even out every load.
     block = 2 * F.pmod(F.xxhash64("group"), F.lit(math.ceil(count / block_size)))
     block += (F.col("bytes") > F.col("rows") * mean_size).cast("int")
-    bundled = materialize(_pack_blocks(groups, block, np.geomspace(100, 1, block_size // _GROUPS_PER_BUNDLE)), "bundles")
+    shares = np.geomspace(100, 1, block_size // _GROUPS_PER_BUNDLE)
+    bundled = materialize(_pack_blocks(groups, block, shares), "bundles")
     bundles = bundled.groupBy("bin").sum(*_LOADS).toDF("group", *_LOADS)
     placed = _place(bundles, shards, block_size).toDF("bundle", "bin")
     return bundled.selectExpr("group", "bin AS bundle").join(placed, "bundle").select("group", "bin")

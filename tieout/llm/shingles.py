@@ -84,13 +84,15 @@ def _count_cells(documents: DataFrame, width: int) -> np.ndarray:
             shingles = _shingles(batch["text"], width)
             for cells in (shingles.cells, shingles.word_cells):
                 np.add.at(counts, cells, np.float32(1))
-        yield _stripe_batch({number: stripe for number, stripe in enumerate(counts.reshape(-1, _STRIPE_CELLS)) if stripe.any()})
+        stripes = counts.reshape(-1, _STRIPE_CELLS)
+        yield _stripe_batch({number: stripe for number, stripe in enumerate(stripes) if stripe.any()})
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _stripe_batch(_stripe_sums(batches))
 
     schema = "stripe int, counts binary"
-    stripes = documents.select("text").mapInArrow(count_in_task, schema).repartition("stripe").mapInArrow(add_up, schema)
+    of_tasks = documents.select("text").mapInArrow(count_in_task, schema)
+    stripes = of_tasks.repartition("stripe").mapInArrow(add_up, schema)
     counts = np.zeros(_SHINGLE_CELLS + _WORD_CELLS, np.float32)
     for number, stripe in _stripe_sums(stripes.toArrow().to_batches()).items():
         counts.reshape(-1, _STRIPE_CELLS)[number] = stripe

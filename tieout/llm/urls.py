@@ -77,15 +77,7 @@ def filter_urls(
     parsed = materialize(parsed.withColumn("address", F.unhex(F.md5(F.concat("host", "path")))), "urls")
 
     addresses = parsed.groupBy("address", "host", "path").agg(F.bool_or("label").alias("label"))
-    host_names, path_names = (F.regexp_extract_all(ascii_lower(F.col(part)), F.lit(_LETTERS), 0) for part in ("host", "path"))
-    names = addresses.select("address", "label", F.size(host_names).alias("in_host"), F.concat(host_names, path_names).alias("names"))
-    names = materialize(names.select("address", "label", "in_host", F.posexplode("names").alias("place", "name")), "names")
-    segmented = lookup_join(names, segment(names, _word_costs(vocabulary, seed_words)), ["name"], spread_by=["address"])
-    in_host = F.when(F.col("place") < F.col("in_host"), F.struct("place", "words"))
-    worded = segmented.groupBy("address", "label").agg(
-        F.flatten(F.collect_list("words")).alias("words"),
-        F.flatten(F.sort_array(F.collect_list(in_host))["words"]).alias("host_words"),
-    )
+    worded = _with_words(addresses, _word_costs(vocabulary, seed_words))
     has_seed = F.arrays_overlap("host_words", F.lit(list(seed_words)).cast("array<string>"))
     worded = materialize(worded.withColumn("label", F.coalesce("label", has_seed)), "addresses")
 
@@ -115,7 +107,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 
 def segment(names: DataFrame, costs: DataFrame) -> DataFrame:
-    """Each different ``name`` with its likeliest ``words``, given each ``word``'s ``cost``, its negative log probability."""
+    """Each different ``name`` with its likeliest ``words``. A ``word``'s ``cost`` is its negative log probability."""
 
     @F.arrow_udf("array<string>")
     def cheapest_splits(names: pa.Array, lattices: pa.Array) -> pa.Array:
@@ -124,7 +116,8 @@ def segment(names: DataFrame, costs: DataFrame) -> DataFrame:
 
     # Stretches carry a hash of their name, as a very long name would otherwise be copied for each of them.
     names = materialize(names.select("name", F.xxhash64("name").alias("key")).distinct(), "different-names")
-    tails = names.select("key", F.explode(F.regexp_extract_all("name", F.lit(f"(?s)(?=(.{{1,{LONGEST_WORD}}}))."))).alias("tail"))
+    from_each_letter = F.regexp_extract_all("name", F.lit(f"(?s)(?=(.{{1,{LONGEST_WORD}}}))."))
+    tails = names.select("key", F.explode(from_each_letter).alias("tail"))
     stretches = F.transform(F.sequence(F.lit(1), F.length("tail")), lambda length: F.left("tail", length))
     known = lookup_join(tails.select("key", F.explode(stretches).alias("word")), costs, ["word"], "inner")
     lattices = known.groupBy("key").agg(F.map_from_entries(F.collect_set(F.struct("word", "cost"))).alias("lattice"))
@@ -138,7 +131,8 @@ def viterbi(name: str, costs: dict[str, float]) -> list[str]:
         cost, start = min(unknown, (best[-1][0] + _UNKNOWN_COST, stop - 1))
         unknown = cost + _UNKNOWN_LETTER_COST, start
         starts = range(max(stop - LONGEST_WORD, 0), stop)
-        best.append(min(unknown, *((best[start][0] + costs.get(name[start:stop], math.inf), start) for start in starts)))
+        known = ((best[start][0] + costs.get(name[start:stop], math.inf), start) for start in starts)
+        best.append(min(unknown, *known))
     words, stop = [], len(name)
     while stop:
         words.append(name[best[stop][1] : stop])
@@ -146,6 +140,20 @@ def viterbi(name: str, costs: dict[str, float]) -> list[str]:
     return words[::-1]
 
 
+def _with_words(addresses: DataFrame, costs: DataFrame) -> DataFrame:
+    """The ``address`` and ``label`` of those that have any letters, with all their ``words`` and the ``host_words``."""
+    of_host, of_path = (F.regexp_extract_all(ascii_lower(F.col(part)), F.lit(_LETTERS), 0) for part in ("host", "path"))
+    each_name = F.posexplode(F.concat(of_host, of_path)).alias("place", "name")
+    names = addresses.withColumn("host_names", F.size(of_host)).select("address", "label", "host_names", each_name)
+    names = materialize(names, "names")
+    segmented = lookup_join(names, segment(names, costs), ["name"], spread_by=["address"])
+    in_host = F.when(F.col("place") < F.col("host_names"), F.struct("place", "words"))
+    return segmented.groupBy("address", "label").agg(
+        F.flatten(F.collect_list("words")).alias("words"),
+        F.flatten(F.sort_array(F.collect_list(in_host))["words"]).alias("host_words"),
+    )
+
+
 def _word_costs(vocabulary: DataFrame, seed_words: Sequence[str]) -> DataFrame:
     vocabulary = materialize(vocabulary.select("word", "count").where(F.col("count") > 0), "vocabulary")
     total = vocabulary.agg(F.sum("count")).first()[0] or 1
@@ -159,7 +167,8 @@ def _word_costs(vocabulary: DataFrame, seed_words: Sequence[str]) -> DataFrame:
 def _naive_bayes_scores(addresses: DataFrame) -> DataFrame:
     """Train on the ``words`` and the ``label`` of every ``address``, and give each its ``block_score``."""
     label, size = F.col("label"), F.size("words")
-    totals = addresses.agg(F.count_if(label), F.count_if(~label), F.sum(F.when(label, size)), F.sum(F.when(~label, size)))
+    words_per_class = (F.sum(F.when(in_class, size)) for in_class in (label, ~label))
+    totals = addresses.agg(F.count_if(label), F.count_if(~label), *words_per_class)
     unwanted, wanted, unwanted_words, wanted_words = (total or 0 for total in totals.first())
 
     def log_likelihood(in_class: Column, class_words: int) -> Column:
@@ -168,7 +177,8 @@ def _naive_bayes_scores(addresses: DataFrame) -> DataFrame:
 
     tokens = addresses.select("address", "label", F.explode("words").alias("word"))
     evidence = log_likelihood(label, unwanted_words) - log_likelihood(~label, wanted_words)
-    model = materialize(tokens.groupBy("word").agg(evidence.alias("evidence"), F.count("*").alias("count")), "url-model")
+    model = tokens.groupBy("word").agg(evidence.alias("evidence"), F.count("*").alias("count"))
+    model = materialize(model, "url-model")
     log_odds = F.sum("evidence") + math.log((unwanted + 1) / (wanted + 1))
     weighed = lookup_join(tokens, model, ["word"], spread_by=["address"], counts=model)
     return weighed.groupBy("address").agg(F.round(0.5 + 0.5 * F.tanh(log_odds / 2), 9).alias("block_score"))
