@@ -39,7 +39,7 @@ IDENTITY_TERMS = (
     ("blind", "deaf", "disabled", "autistic", "elderly"),
 )
 
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (5, 7)
 _SWAPS_PER_SENTENCE = 4
 _NEGLIGIBLE_WEIGHT = 1e-7
 
@@ -92,10 +92,11 @@ def fit_toxicity_model(
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     fairness: float = 10.0,
     sparsity: float = 1.0,
+    ridge: float = 8.0,
     sample_rows: int = 6_000,
     sample_bytes: int = 24 << 20,
 ) -> ToxicityModel:
-    """Minimise the log loss, plus ``sparsity`` times the weights, plus ``fairness`` times the counterfactual changes.
+    """Minimise the log loss under an elastic net, plus ``fairness`` times the squared counterfactual changes.
 
     Null labels and texts are not learned from, and repeated texts count once. Without two toxic examples
     nothing is learned, and every text gets the lowest score.
@@ -103,6 +104,8 @@ def fit_toxicity_model(
     Args:
         documents: ``doc_id`` and ``text``.
         labels: ``doc_id`` and ``label``, which is 1 for a toxic document and 0 for a clean one.
+        sparsity: The cost of a unit of weight.
+        ridge: The cost of half a squared weight. It shares the weight among insults that tend to come together.
         sample_rows: At most so many whole texts are learned from, about equally many per label.
         sample_bytes: The most that these texts may hold together.
     """
@@ -120,12 +123,20 @@ def fit_toxicity_model(
         before, after = lost.per_text(weights), gained.per_text(weights)
         unexplained = 1 / np.expm1(np.minimum(_BASE_WEIGHT + toxic.per_text(weights), 50))
         raising = toxic.per_feature(unexplained) + 2 * fairness * (lost.per_feature(after) + gained.per_feature(before))
-        lowering = costs + 2 * fairness * (lost.per_feature(before) + gained.per_feature(after))
+        lowering = costs + ridge * weights + 2 * fairness * (lost.per_feature(before) + gained.per_feature(after))
         weights = weights * np.clip((raising / lowering) ** 0.25, 0.6, 1.5)
         is_kept = weights > _NEGLIGIBLE_WEIGHT
         features, weights, costs = features[is_kept], weights[is_kept], costs[is_kept]
         toxic, lost, gained = toxic.only(is_kept), lost.only(is_kept), gained.only(is_kept)
-    return ToxicityModel(features, weights)
+
+    # The ridge is there to share weight out, not to shrink it, so a common factor is fitted without it.
+    totals, changes = toxic.per_text(weights), lost.per_text(weights) - gained.per_text(weights)
+
+    def loss(factor: float) -> float:
+        penalties = factor * costs @ weights + fairness * factor**2 * changes @ changes
+        return penalties - np.log(-np.expm1(-_BASE_WEIGHT - factor * totals)).sum()
+
+    return ToxicityModel(features, weights * min(np.geomspace(1, 8, 30), key=loss))
 
 
 def counterfactual_pairs(texts: Iterable[str], identity_terms: Sequence[Sequence[str]]) -> Iterator[tuple[str, str]]:
