@@ -81,12 +81,13 @@ def near_duplicate_vectors(
         & F.exists(vector, lambda value: value != 0)
     )
     rows = embeddings.select(F.col("vec_id").cast("long"), F.when(is_usable, vector).alias("vector"))
-    rows = materialize(rows.withColumn("content", F.xxhash64("vector")), "vectors")
+    content = F.array(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))
+    rows = materialize(rows.withColumn("content", content), "vectors")
     usable = rows.where(F.isnotnull("vector"))
     nodes = usable.groupBy("content", "vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     nodes = materialize(nodes.withColumn("node", F.xxhash64("content", "first_id")), "nodes")
-    members = lookup_join(rows, nodes, ["content", "vector"], spread_by=["vec_id"]).drop("content", "vector")
-    members = materialize(members, "members")
+    members = lookup_join(rows.drop("vector"), nodes.drop("vector"), ["content"], spread_by=["vec_id"])
+    members = materialize(members.drop("content"), "members")
 
     audited = usable.where(F.col("vec_id") % settings.audit_every == 0).select("content").distinct()
     true_links = _exact_link_counts(nodes.join(audited, "content"), nodes, threshold)
