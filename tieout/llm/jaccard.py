@@ -71,23 +71,23 @@ class JaccardJoin:
     def postings(self) -> DataFrame:
         """The prefix tokens that representatives share.
 
-        A row has the ``token`` and the ``count`` of its postings; the ``doc_id`` and the token's ``position`` in its
-        prefix; and the document's ``size``, the ``most`` that it can share, and the ``matches`` that it demands.
+        A row has the ``token`` and the ``count`` of its postings; the ``doc_id``, the token's ``position`` in its
+        prefix and how many shared tokens are ``ahead`` of it; and the document's ``size`` and the ``matches``
+        that it demands.
         """
         row = F.xxhash64("doc_id", "fingerprint")
         prefixes, copies = self._prefixes.withColumn("row", row), self.copies.withColumn("row", row)
         entries = without_ids(prefixes.dropna(subset="doc_id"), copies, "row").selectExpr(
-            "doc_id", "size", "size - size(prefix) AS suffix", "posexplode(prefix) AS (position, token)"
+            "doc_id", "size", "posexplode(prefix) AS (position, token)"
         )
         shared = materialize(entries.groupBy("token").count().where(F.col("count") > 1), "shared-tokens")
         postings = lookup_join(entries, shared, ["token"], "inner", spread_by=["doc_id"], counts=shared).withColumns(
             {
-                "most": F.col("suffix") + F.count("*").over(Window.partitionBy("doc_id")),
+                "ahead": F.row_number().over(Window.partitionBy("doc_id").orderBy("position")) - 1,
                 "matches": self._cheapest_match_count(),
             }
         )
-        has_a_chance = F.col("most") >= _rounded_up(self._similarity, F.col("size"))
-        return materialize(postings.where(has_a_chance).drop("suffix"), "postings")
+        return materialize(postings.where(_can_reach(_rounded_up(self._similarity, F.col("size")))), "postings")
 
     def links(self) -> DataFrame:
         """Every linked pair of representatives, as ``doc_id``, ``other_id``, ``intersection`` and ``union``."""
@@ -104,20 +104,23 @@ class JaccardJoin:
     @cached_property
     def _long_lists(self) -> DataFrame:
         """Their ``token``, ``count`` and ``leader``: the member that has the least of its own ahead of the token."""
-        leader = F.min(F.struct("position", "size", "doc_id", "most")).alias("leader")
+        leader = F.min(F.struct("position", "size", "doc_id", "ahead")).alias("leader")
         lists = self.postings.where(F.col("count") >= _LONG_LIST).groupBy("token", "count")
         return materialize(lists.agg(leader), "lists")
 
     def _cheapest_match_count(self) -> Column:
-        document, least_overlap = Window.partitionBy("doc_id"), _rounded_up(self._similarity, F.col("size"))
+        document, size = Window.partitionBy("doc_id"), F.col("size")
+        least_overlap = _rounded_up(self._similarity, size)
+        # A long list is mostly near copies of about the same size, which only meet in a shorter prefix.
+        likely_overlap = F.when(F.col("count") >= _LONG_LIST, self._least_overlap(size, size)).otherwise(least_overlap)
 
         def option(matches: int) -> Column:
-            in_prefix = F.col("position") < F.col("size") - least_overlap + matches
+            in_prefix = F.col("position") < size - likely_overlap + matches
             others = F.when(in_prefix, F.col("count") - 1).otherwise(0)
             scanned, longest = F.sum(others).over(document), F.max(others).over(document)
             # A candidate takes up so many postings, and only one of them in the longest list.
             candidates = F.least(scanned / matches, F.try_divide(scanned - longest, F.lit(matches - 1)))
-            cost = scanned + candidates * F.col("size") / _SHINGLES_PER_POSTING
+            cost = scanned + candidates * size / _SHINGLES_PER_POSTING
             return F.when(least_overlap >= matches, F.struct(cost.alias("cost"), F.lit(matches).alias("matches")))
 
         return F.least(*map(option, range(1, MOST_MATCHES + 1)))["matches"]
@@ -126,7 +129,7 @@ class JaccardJoin:
         """One likely partner for each document in a long list."""
         lists = self._long_lists
         led = lookup_join(self.postings, lists, ["token", "count"], "inner", spread_by=["doc_id"], counts=lists)
-        others = (f"leader.{name} AS other_{name}" for name in ("position", "size", "most"))
+        others = (f"leader.{name} AS other_{name}" for name in ("position", "size", "ahead"))
         led = led.selectExpr("*", "leader.doc_id AS other_id", *others).where(self._may_link())
         return led.groupBy("doc_id").agg(F.min("leader")["doc_id"].alias("other_id"))
 
@@ -149,8 +152,7 @@ class JaccardJoin:
         """One row for each token that a document shares, early enough in both prefixes, with a smaller one."""
         size, other_size = F.col("size"), F.col("other_size")
         # The smaller set of a pair must give more of itself to the overlap, so less of it needs indexing.
-        needed = self._least_overlap(size, size)
-        indexed = indexed.where((F.col("most") >= needed) & (F.col("position") < size - needed + MOST_MATCHES))
+        indexed = indexed.where(_can_reach(self._least_overlap(size, size)))
         names = {"token": "token", "doc_id": "other_id"}
         others = indexed.toDF(*(names.get(name, f"other_{name}") for name in indexed.columns))
         is_smaller = (other_size < size) | ((other_size == size) & (F.col("other_id") < F.col("doc_id")))
@@ -161,8 +163,8 @@ class JaccardJoin:
         size, other_size = F.col("size"), F.col("other_size")
         needed = self._least_overlap(size, other_size)
         still_to_come = F.least(size - F.col("position"), other_size - F.col("other_position"))
-        is_early = still_to_come + F.col("matches") > needed
-        return (F.col("doc_id") != F.col("other_id")) & (F.least("most", "other_most") >= needed) & is_early
+        is_early = F.least("ahead", "other_ahead", F.col("matches") - 1) + still_to_come >= needed
+        return (F.col("doc_id") != F.col("other_id")) & (F.least(size, other_size) >= needed) & is_early
 
     def _least_overlap(self, size: Column, other_size: Column) -> Column:
         return _rounded_up(self._similarity / (1 + self._similarity), size + other_size)
@@ -196,6 +198,11 @@ class JaccardJoin:
         return materialize(measured, "overlaps").where(F.col("intersection") >= needed)
 
 
+def _can_reach(overlap: Column) -> Column:
+    """Whether a posting can be one of the first matches of such an overlap."""
+    return F.least("ahead", F.lit(MOST_MATCHES - 1)) + F.col("size") - F.col("position") >= overlap
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     placed = rows.join(components, F.col("doc_id") == F.col("node"), "left")
     return placed.select(*rows.columns, F.coalesce("component", "doc_id").alias("component"))
