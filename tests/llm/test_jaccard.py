@@ -74,7 +74,8 @@ def test_links_and_components_are_exact(spark, monkeypatch, width, similarity, s
 def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark):
     words = prose(random.Random(2), 200)
     texts = [" ".join([*words[: n % 200], f"own{n}", *words[n % 200 :]]) for n in range(1000)]
-    texts += [" ".join(words)] * 1000
+    # An excerpt is in the same posting lists without belonging to the crowd.
+    texts += [" ".join(words)] * 1000 + [" ".join(words[:140])]
     verified, verify = [], JaccardJoin._verified
 
     def counting(join, pairs):
@@ -82,7 +83,8 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark):
         return verify(join, pairs)
 
     with patch.object(JaccardJoin, "_verified", counting):
-        assert tuples(near_duplicate_groups(documents(spark, texts)), "component_id") == [(0,)] * 2000
+        groups = near_duplicate_groups(documents(spark, texts))
+    assert tuples(groups, "component_id") == [(0,)] * 2000 + [(2000,)]
     assert sum(verified) <= 1000
 
 

@@ -30,6 +30,7 @@ MOST_MATCHES = 5
 _SHINGLES_PER_POSTING = 2
 
 _LONG_LIST = 8
+_SIZE_STEP = 1.05
 
 # One task compares at most so many postings of a list with as many others.
 _TILE_SIDE = 4_000
@@ -103,10 +104,10 @@ class JaccardJoin:
 
     @cached_property
     def _long_lists(self) -> DataFrame:
-        """Their ``token``, ``count`` and ``leader``: the member that has the least of its own ahead of the token."""
-        leader = F.min(F.struct("position", "size", "doc_id", "ahead")).alias("leader")
-        lists = self.postings.where(F.col("count") >= _LONG_LIST).groupBy("token", "count")
-        return materialize(lists.agg(leader), "lists")
+        """Their ``token``, ``count`` and ``leader``: of the members of the usual size, the one where it comes first."""
+        size_class = F.floor(F.log(_SIZE_STEP, "size"))
+        leader = F.min(F.struct("position", "size", "doc_id", "ahead"))
+        return _of_largest_part(self.postings, size_class, leader, "leader")
 
     def _cheapest_match_count(self) -> Column:
         document, size = Window.partitionBy("doc_id"), F.col("size")
@@ -134,17 +135,16 @@ class JaccardJoin:
         return led.groupBy("doc_id").agg(F.min("leader")["doc_id"].alias("other_id"))
 
     def _meetings_between(self, components: DataFrame) -> DataFrame:
-        """The members of a list that are in its leader's component get a list of their own, which they do not probe."""
-        lists = _with_component(self._long_lists.select("token", "count", "leader.doc_id"), components)
-        lists = materialize(lists.selectExpr("token", "count", "component AS leading"), "lists")
+        """The members of a list's largest component get a list of their own, which they do not probe."""
         placed = _with_component(self.postings, components)
+        lists = _of_largest_part(placed, F.col("component"), F.min("component"), "largest")
         placed = lookup_join(placed, lists, ["token", "count"], spread_by=["doc_id"], counts=lists)
         placed = materialize(placed, "placed")
 
-        is_led, token = F.col("component") == F.col("leading"), F.col("token")
+        is_inside, token = F.col("component") == F.col("largest"), F.col("token")
         both = F.array(token, F.bitwise_not(token))
-        probing = placed.withColumn("token", F.explode(F.when(is_led, F.array(token)).otherwise(both)))
-        indexed = placed.withColumn("token", F.when(is_led, F.bitwise_not(token)).otherwise(token))
+        probing = placed.withColumn("token", F.explode(F.when(is_inside, F.array(token)).otherwise(both)))
+        indexed = placed.withColumn("token", F.when(is_inside, F.bitwise_not(token)).otherwise(token))
         meetings = self._meetings(probing, indexed, lists.withColumn("token", F.explode(both)))
         return meetings.where(F.col("component") != F.col("other_component"))
 
@@ -203,6 +203,13 @@ def _can_reach(overlap: Column) -> Column:
     return F.least("ahead", F.lit(MOST_MATCHES - 1)) + F.col("size") - F.col("position") >= overlap
 
 
+def _of_largest_part(postings: DataFrame, part: Column, aggregate: Column, name: str) -> DataFrame:
+    """Each long list's ``token`` and ``count``, with an aggregate over the part of it that has most members."""
+    parts = postings.where(F.col("count") >= _LONG_LIST).groupBy("token", "count", part)
+    sized = parts.agg(F.struct(F.count("*"), aggregate.alias(name)).alias("sized"))
+    return materialize(sized.groupBy("token", "count").agg(F.max("sized")[name].alias(name)), "lists")
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     placed = rows.join(components, F.col("doc_id") == F.col("node"), "left")
     return placed.select(*rows.columns, F.coalesce("component", "doc_id").alias("component"))
