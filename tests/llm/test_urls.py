@@ -16,7 +16,7 @@ from tieout.llm import jobs
 from tieout.llm.urls import filter_urls, viterbi, word_counts
 
 
-def judge(spark, urls, **options):
+def rated(spark, urls, **options):
     pages = frame(spark, {"page_id": pa.int64(), "url": pa.string()}, enumerate(urls))
     vocabulary = word_counts(documents(spark, ["The best online garden news, as in roads and lucky win", *ODD_TEXTS]))
     return filter_urls(pages, vocabulary, **options).orderBy("page_id").collect()
@@ -51,13 +51,13 @@ def test_the_longest_fitting_rule_decides(spark):
         None: ("", "", None, "allow"),
         f"http://{'q' * 20_000}/": ("q" * 20_000, "/", None, "allow"),
     }
-    assert [row[1:5] for row in judge(spark, [*cases, *cases], rules=jobs.URL_RULES)] == list(cases.values()) * 2
+    assert [row[1:5] for row in rated(spark, [*cases, *cases], rules=jobs.URL_RULES)] == list(cases.values()) * 2
 
 
 def test_concatenated_names_are_split_and_words_that_go_with_the_seeds_are_learned(spark):
     seeded = [f"http://luckywin{word}.org/{n}" for n in range(10) for word in ("casino", "poker")]
     harmless = [f"http://{name}.org/{n}" for n in range(30) for name in ("bestgardennews", "onlineroads")]
-    rows = judge(spark, ["http://zqbestonlinecasino24.org", "http://luckywin.org", *seeded, *harmless])
+    rows = rated(spark, ["http://zqbestonlinecasino24.org", "http://luckywin.org", *seeded, *harmless])
     assert rows[0].host_words == ["zq", "best", "online", "casino", "org"]
     assert rows[-1].host_words == ["online", "roads", "org"]
     assert [row.verdict for row in rows[1:]] == ["block"] * 21 + ["allow"] * 60
@@ -65,7 +65,7 @@ def test_concatenated_names_are_split_and_words_that_go_with_the_seeds_are_learn
 
 def test_scores_are_those_of_multinomial_naive_bayes(spark):
     words = [["win", "win", "news"], ["lucky", "win"], ["garden", "news"], ["best", "garden", "win"], ["news"]]
-    rows = judge(spark, [f"http://{host}/{'/'.join(path)}" for host, *path in words], is_unwanted=F.col("page_id") < 2)
+    rows = rated(spark, [f"http://{host}/{'/'.join(path)}" for host, *path in words], is_unwanted=F.col("page_id") < 2)
     overall, unwanted, wanted = (Counter(sum(part, [])) for part in (words, words[:2], words[2:]))
 
     def likelihood(address, counts):
@@ -76,7 +76,7 @@ def test_scores_are_those_of_multinomial_naive_bayes(spark):
 
 
 def test_no_pages_give_no_rows(spark):
-    assert judge(spark, []) == []
+    assert rated(spark, []) == []
 
 
 def test_only_spam_hosts_of_a_crawl_are_blocked_without_a_rule(spark, medium_dir):
