@@ -96,17 +96,20 @@ def stated_licenses(
 
     is_whole = _is_license_file().alias("is_whole")
     texts = files.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), is_whole)
-    passages = texts.mapInArrow(vectorise_passages, "doc_id long, terms array<int>, weights array<double>").distinct()
-    passage = F.xxhash64("terms", "weights").alias("passage")
-    entries = passages.select("doc_id", passage, F.inline(F.arrays_zip("terms", "weights")))
+    passages = texts.mapInArrow(vectorise_passages, "doc_id long, terms array<int>, weights array<double>")
+    passages = materialize(passages.withColumn("passage", F.xxhash64("terms", "weights")), "passages")
+    # Notices are copied into many files, and each different one is scored once.
+    vectors = passages.drop("doc_id").distinct()
+    entries = vectors.select("passage", F.inline(F.arrays_zip("terms", "weights")))
     cosines = (
         entries.join(F.broadcast(files.sparkSession.createDataFrame(template_vectors)), F.col("terms") == F.col("term"))
-        .groupBy("doc_id", "passage", "template", "license")
+        .groupBy("passage", "template", "license")
         .agg(F.round(F.sum(F.col("weights") * F.col("weight")), 9).alias("cosine"), F.count("*").alias("shared"))
         .where((F.col("cosine") >= similarity) & (F.col("shared") >= _LEAST_SHARED_TERMS))
     )
     closest = F.min(F.struct(-F.col("cosine"), "license", "cosine", "shared")).alias("closest")
-    matches = cosines.groupBy("doc_id", "passage").agg(closest).select("doc_id", "closest.*")
+    recognised = cosines.groupBy("passage").agg(closest).select("passage", "closest.*")
+    matches = lookup_join(passages, recognised, ["passage"], "inner", spread_by=["doc_id"])
     strongest = F.min(F.struct(-F.col("cosine") * F.col("shared"), "license", "cosine"))
     return matches.groupBy("doc_id").agg(
         strongest["license"].alias("own_license"),
