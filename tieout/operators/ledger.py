@@ -89,8 +89,8 @@ def clean_keeping_rejects(ledger_lines: DataFrame, last_month: int) -> DataFrame
 
     One pass can so give both. A reject has no account, so that no lookup multiplies it.
     """
-    judged, is_valid = _with_reasons(ledger_lines), F.isnull("reason")
-    marked = judged.withColumn("reject", F.when(~is_valid, F.struct(*judged.columns)))
+    checked, is_valid = _with_reasons(ledger_lines), F.isnull("reason")
+    marked = checked.withColumn("reject", F.when(~is_valid, F.struct(*checked.columns)))
     rows = _typed(marked.withColumn("gl_account", F.when(is_valid, F.col("gl_account"))))
     return rows if last_month == 12 else rows.where((F.month("pe") <= last_month) | ~is_valid)
 

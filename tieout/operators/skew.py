@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.storage.scratch import materialize
-from tieout.storage.sizes import is_plain_scan, is_small, source_bytes
+from tieout.storage.sizes import is_plain_scan, is_small, source_bytes, source_rows
 
 ROWS_PER_TASK_SETTING = "spark.tieout.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
@@ -82,8 +82,11 @@ def many_to_many_join(
 
 
 def can_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the broadcast threshold on disk, and few enough to be so in memory too."""
-    return is_small(rows) and rows.count() <= MAX_BROADCAST_ROWS
+    """Whether the rows are within the broadcast threshold on disk, and few enough to be so in memory too.
+
+    They are counted unless their sources together have under a tenth of the rows allowed.
+    """
+    return is_small(rows) and (10 * source_rows(rows) < MAX_BROADCAST_ROWS or rows.count() <= MAX_BROADCAST_ROWS)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:

@@ -30,7 +30,7 @@ PIECE_BYTES_SETTING = "spark.tieout.csvPieceBytes"
 DEFAULT_PIECE_BYTES = 32 << 20
 
 _RAW_BLOCKS = "file_path string, error string, header string, first_row bigint, texts array<string>"
-_SURVEYS = "file_path string, uri string, start bigint, is_text boolean, counts array<bigint>, go_on array<boolean>"
+_TALLIES = "file_path string, uri string, start bigint, is_text boolean, counts array<bigint>, go_on array<boolean>"
 _PIECES = "file_path string, uri string, start bigint, is_text boolean, is_continued boolean, first_row bigint"
 
 
@@ -114,25 +114,25 @@ def _pieces(files: DataFrame, separator: str, piece_bytes: int) -> DataFrame | N
     if not count:
         return None
 
-    def survey(path: str, file: pa.NativeFile, uri: str, start: int) -> Iterator[tuple]:
+    def tally(path: str, file: pa.NativeFile, uri: str, start: int) -> Iterator[tuple]:
         readings = (read_records(file, start, start + piece_bytes, separator, state) for state in (False, True))
         counts, go_on = zip(*((len(records), goes_on) for records, goes_on in readings))
         yield path, uri, start, _is_utf8(read_lines(file, start, start + piece_bytes)), counts, go_on
 
-    def chain(surveys: pa.Table) -> pa.Table:
-        surveys, states = surveys.sort_by("start"), [(False, -1)]
-        for counts, go_on in zip(surveys["counts"].to_pylist(), surveys["go_on"].to_pylist()):
+    def chain(tallies: pa.Table) -> pa.Table:
+        tallies, states = tallies.sort_by("start"), [(False, -1)]
+        for counts, go_on in zip(tallies["counts"].to_pylist(), tallies["go_on"].to_pylist()):
             is_continued, first_row = states[-1]
             states.append((go_on[is_continued], first_row + counts[is_continued]))
         is_continued, first_row = zip(*states[:-1])
-        is_text = [all(surveys["is_text"].to_pylist())] * len(surveys)
-        place = {name: surveys[name] for name in ("file_path", "uri", "start")}
+        is_text = [all(tallies["is_text"].to_pylist())] * len(tallies)
+        place = {name: tallies[name] for name in ("file_path", "uri", "start")}
         return pa.table(place | {"is_text": is_text, "is_continued": is_continued, "first_row": first_row})
 
     cores = files.sparkSession.sparkContext.defaultParallelism
     tasks = min(count, max(count * piece_bytes // DEFAULT_PIECE_BYTES, cores))
-    surveys = _from_each(starts.repartition(tasks), survey, _SURVEYS, ["uri", "start"])
-    return materialize(surveys.groupBy("uri").applyInArrow(chain, _PIECES), "pieces").repartition(tasks)
+    tallies = _from_each(starts.repartition(tasks), tally, _TALLIES, ["uri", "start"])
+    return materialize(tallies.groupBy("uri").applyInArrow(chain, _PIECES), "pieces").repartition(tasks)
 
 
 def _blocks(

@@ -8,6 +8,7 @@ _UNKNOWN = 2**63 - 1
 # A Parquet file can be split only between row groups, and writers make those about this large.
 _ROW_GROUP_BYTES = 128 << 20
 _WORTH_SHARING_BYTES = 1 << 20
+_MOST_FOOTERS = 16
 
 # Decoding files costs far more per byte than scanning, so a task gets less than a usual input split.
 _DECODED_BYTES_PER_TASK = 8 << 20
@@ -18,8 +19,27 @@ def source_bytes(rows: DataFrame) -> int:
     """The size of everything that the rows are read from. A source of unknown size counts as huge."""
     if rows.isStreaming:
         return _UNKNOWN
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size()))
+    return sum(int(source.computeStats().sizeInBytes()) for source in _sources(rows))
+
+
+def source_rows(rows: DataFrame) -> int:
+    """The rows of everything that is read, as far as a few Parquet footers tell without a job; else a huge number."""
+    spark = rows.sparkSession
+    if rows.isStreaming or file_count(rows) > _MOST_FOOTERS:
+        return _UNKNOWN
+    hadoop_conf, jvm = spark._jsparkSession.sessionState().newHadoopConf(), spark._jvm
+
+    def in_file(uri: str) -> int:
+        path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(uri))
+        footer = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(hadoop_conf, path)
+        return sum(group.getRowCount() for group in footer.getBlocks().toArray())
+
+    def in_source(source) -> int:
+        if source.nodeName() == "LogicalRelation" and source.relation().toString() == "parquet":
+            return sum(map(in_file, source.relation().inputFiles()))
+        return source.maxRows().get() if source.maxRows().isDefined() else _UNKNOWN
+
+    return sum(map(in_source, _sources(rows)))
 
 
 def file_count(table: DataFrame) -> int:
@@ -56,3 +76,8 @@ def for_decoding(files: DataFrame, *keys: str) -> DataFrame:
         return files
     wanted = 0 if size >= _UNKNOWN else min(size // _DECODED_BYTES_PER_TASK, _MOST_TASKS_PER_CORE * cores)
     return files.repartition(max(wanted, cores), *keys)
+
+
+def _sources(rows: DataFrame) -> list:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(number) for number in range(leaves.size())]
