@@ -10,6 +10,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, frame
 from tests.support import tuples
+from tieout.llm.jobs import read_documents
 from tieout.llm.license_texts import TEMPLATES
 from tieout.llm.licenses import scan_licenses, stated_licenses
 
@@ -74,6 +75,15 @@ def test_similarities_are_the_cosines_of_dense_vectors(spark):
     assert tuples(found.drop("all_licenses")) == [(0, "A", cosine(texts[0], "A")), (1, "B", cosine(texts[1], "B"))]
 
 
+def test_the_notices_of_a_corpus_are_found_and_nothing_else(spark, medium_dir):
+    marks = {"Apache-2.0": "Apache", "CC-BY-NC-4.0": "BY-NC", "GPL-3.0": "GNU", "MIT": "MIT License"}
+    marks["LicenseRef-All-Rights-Reserved"] = "rights reserved"
+    files = read_documents(spark, medium_dir).withColumnRenamed("source", "path")
+    texts = tuples(files, "doc_id", "text")
+    expected = [(doc_id, name) for doc_id, text in texts for name in marks if marks[name] in text]
+    assert tuples(stated_licenses(files), "doc_id", "own_license") == expected
+
+
 def test_odd_rows_and_empty_tables(spark):
     notice = "Released under the MIT License."
     rows = [(number, "", text) for number, text in enumerate(ODD_TEXTS)]

@@ -1,5 +1,13 @@
 """The usual wordings of common licences, by SPDX identifier: short notices, file headers and whole short texts."""
 
+_OPENINGS = (
+    "",
+    "Licensed under the",
+    "Released under the",
+    "Distributed under the terms of the",
+    *(f"This {subject} is licensed under the" for subject in ("work", "project", "software", "file")),
+)
+
 _GNU_HEADER = (
     "This {work} is free software: you can redistribute it and/or modify it under the terms of the {name} as "
     "published by the Free Software Foundation, either version {version} of the License, or (at your option) any "
@@ -64,7 +72,7 @@ _MOZILLA_HEADER = (
 
 
 def _notices(*names: str) -> tuple[str, ...]:
-    return tuple(f"{opening} {name}" for name in names for opening in ("", "Licensed under the", "Released under the"))
+    return tuple(f"{opening} {name}" for name in names for opening in _OPENINGS)
 
 
 def _gnu(name: str, version: str, work: str = "program") -> tuple[str, ...]:
