@@ -10,7 +10,6 @@ import duckdb
 import pyarrow as pa
 
 from tieout.operators.skew import ROWS_PER_TASK_SETTING
-from tieout.sources.tables import SCHEMAS, table_path
 
 # Settings under which every operator takes the route meant for large, skewed data.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_TASK_SETTING: "3"}
@@ -35,11 +34,11 @@ def run_sql(sql: str, data_dir: str, **replaced: pa.Table) -> pa.Table:
     """Run a definition in DuckDB over a data folder, some of whose tables may be replaced."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            if name in replaced:
-                database.register(name, replaced[name])
-            elif Path(table_path(data_dir, name)).exists():
-                database.read_parquet(table_path(data_dir, name)).create_view(name)
+        for name, rows in replaced.items():
+            database.register(name, rows)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql and path.stem not in replaced:
+                database.read_parquet(str(path)).create_view(path.stem)
         return pa.table(database.sql(sql))
 
 

@@ -86,7 +86,10 @@ def can_broadcast(rows: DataFrame) -> bool:
 
     They are counted unless their sources together have under a tenth of the rows allowed.
     """
-    return is_small(rows) and (10 * source_rows(rows) < MAX_BROADCAST_ROWS or rows.count() <= MAX_BROADCAST_ROWS)
+    if not is_small(rows):
+        return False
+    known = source_rows(rows)
+    return (known is not None and 10 * known < MAX_BROADCAST_ROWS) or rows.count() <= MAX_BROADCAST_ROWS
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
@@ -229,8 +232,9 @@ def _even_splitter(rows: DataFrame) -> DataFrame:
 
 
 def _fits_one_task(rows: DataFrame) -> bool:
-    """Whether the sources are too small to hold a large key, even if they are compressed very well."""
-    return source_bytes(rows) <= rows_per_task(rows.sparkSession) * _LEAST_BYTES_PER_ROW
+    """Whether the sources are too small to hold a large key: by their rows if those are known, else by their bytes."""
+    known = source_rows(rows)
+    return (source_bytes(rows) / _LEAST_BYTES_PER_ROW if known is None else known) <= rows_per_task(rows.sparkSession)
 
 
 def _shuffle_tasks(rows: DataFrame) -> int:

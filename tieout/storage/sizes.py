@@ -22,11 +22,11 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(source.computeStats().sizeInBytes()) for source in _sources(rows))
 
 
-def source_rows(rows: DataFrame) -> int:
-    """The rows of everything that is read, as far as a few Parquet footers tell without a job; else a huge number."""
+def source_rows(rows: DataFrame) -> int | None:
+    """The rows of everything that is read, if a few Parquet footers can tell that without a job."""
     spark = rows.sparkSession
     if rows.isStreaming or file_count(rows) > _MOST_FOOTERS:
-        return _UNKNOWN
+        return None
     hadoop_conf, jvm = spark._jsparkSession.sessionState().newHadoopConf(), spark._jvm
 
     def in_file(uri: str) -> int:
@@ -34,12 +34,13 @@ def source_rows(rows: DataFrame) -> int:
         footer = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(hadoop_conf, path)
         return sum(group.getRowCount() for group in footer.getBlocks().toArray())
 
-    def in_source(source) -> int:
+    def in_source(source) -> int | None:
         if source.nodeName() == "LogicalRelation" and source.relation().toString() == "parquet":
             return sum(map(in_file, source.relation().inputFiles()))
-        return source.maxRows().get() if source.maxRows().isDefined() else _UNKNOWN
+        return source.maxRows().get() if source.maxRows().isDefined() else None
 
-    return sum(map(in_source, _sources(rows)))
+    counts = list(map(in_source, _sources(rows)))
+    return None if None in counts else sum(counts)
 
 
 def file_count(table: DataFrame) -> int:
