@@ -3,7 +3,6 @@
 import random
 from collections.abc import Iterable
 
-import duckdb
 import pyarrow as pa
 
 # Texts that every operator must cope with.
@@ -46,10 +45,3 @@ def smallest_reachable(ids: Iterable[int], links: Iterable[tuple[int, int]]) ->
         if groups[one] is not groups[other]:
             groups |= dict.fromkeys(merged := groups[one] | groups[other], merged)
     return {node: min(group) for node, group in groups.items()}
-
-
-def run_sql(sql: str, data_dir: str) -> pa.Table:
-    with duckdb.connect() as database:
-        for name in ("documents", "benchmark"):
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return pa.table(database.sql(sql))

@@ -7,8 +7,8 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, documents, prose, run_sql, smallest_reachable
-from tests.support import assert_same_rows, spark_conf, tuples
+from tests.llm.corpus import ODD_TEXTS, documents, prose, smallest_reachable
+from tests.support import assert_same_rows, run_sql, spark_conf, tuples
 from tieout.definitions import definition
 from tieout.llm import jaccard, jobs
 from tieout.llm.jaccard import JaccardJoin, near_duplicate_groups

@@ -127,12 +127,12 @@ class JaccardJoin:
         return F.least(*map(option, range(1, MOST_MATCHES + 1)))["matches"]
 
     def _pairs_with_leaders(self) -> DataFrame:
-        """One likely partner for each document in a long list."""
+        """One likely partner for each document in a long list: the leader of its longest."""
         lists = self._long_lists
         led = lookup_join(self.postings, lists, ["token", "count"], "inner", spread_by=["doc_id"], counts=lists)
         others = (f"leader.{name} AS other_{name}" for name in ("position", "size", "ahead"))
         led = led.selectExpr("*", "leader.doc_id AS other_id", *others).where(self._may_link())
-        return led.groupBy("doc_id").agg(F.min("leader")["doc_id"].alias("other_id"))
+        return led.groupBy("doc_id").agg(F.max(F.struct("count", "other_id"))["other_id"].alias("other_id"))
 
     def _meetings_between(self, components: DataFrame) -> DataFrame:
         """The members of a list's largest component get a list of their own, which they do not probe."""
