@@ -60,9 +60,11 @@ def test_remembered_parts_give_the_ids_of_the_whole_text(encoder, texts):
     assert [ids[start:stop].tolist() for start, stop in zip(bounds, bounds[1:])] == list(map(ids_of, texts))
 
 
-def test_a_full_memory_is_emptied(encoder, monkeypatch):
+def test_a_full_memory_is_emptied(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "_SLOTS", 4)
     monkeypatch.setattr(tokens, "_REMEMBERED_IDS", 5)
-    for text in ("one two three four five six", "six two seven", "seven"):
+    encoder = tokens.Encoder(spark)
+    for text in ("one two three four five six", "six two seven", "seven") * 9:
         assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
 
 

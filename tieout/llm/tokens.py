@@ -20,13 +20,16 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tieout.llm.arrays import bounds_of, find, ranges
+from tieout.llm.arrays import bounds_of, ranges
 from tieout.llm.text import as_bytes, binary_array, slices
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# A worker forgets all parts once they have so many ids, which with their hashes take about 40 MB.
-_REMEMBERED_IDS = 1 << 22
+# Encoding takes many times the memory of its text, so slices are smaller than usual.
+ENCODED_BYTES = 1 << 19
+
+# What a worker can remember: parts, of which a new one takes an old one's slot, and their ids. Each takes 16 MB.
+_SLOTS, _REMEMBERED_IDS = 1 << 20, 1 << 22
 
 # A part that the tokenizer would not split any further: Latin letters, perhaps after a space.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
@@ -66,7 +69,7 @@ class Encoder:
         @F.arrow_udf("long")
         def count_tokens(texts: pa.Array) -> pa.Array:
             counts = np.empty(len(texts), np.int64)
-            for part in slices(texts):
+            for part in slices(texts, ENCODED_BYTES):
                 counts[part] = np.diff(self.encode(texts[part])[1])
             return pa.array(counts)
 
@@ -74,39 +77,37 @@ class Encoder:
 
 
 class _PartMemory:
-    """The ids of the parts that were met so far, found by a 128-bit hash."""
+    """The ids of parts met before. One half of a part's 128-bit hash picks its slot, the other confirms it."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._forget()
+        self._slots = np.zeros(_SLOTS, [("check", np.int64), ("start", np.int32), ("size", np.int32)])
+        self._ids, self._used = np.empty(_REMEMBERED_IDS, np.uint32), 0
 
     def ids_of(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the parts, and how many each has."""
-        if len(self._ids) > _REMEMBERED_IDS:
-            self._forget()
         encoded = parts.dictionary_encode()
+        self._make_room(encoded.dictionary.total_values_length)
         digests = b"".join(map(xxhash.xxh3_128_digest, as_bytes(encoded.dictionary)))
         keys, checks = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-        in_order = np.argsort(keys)
-        entries = np.empty(len(keys), self._entries.dtype)
-        entries[in_order] = self._entries[find(self._keys, keys[in_order])]
+        entries = self._slots[keys % _SLOTS]
 
-        new = in_order[(entries["check"] != checks)[in_order]]
+        new = np.flatnonzero(entries["check"] != checks)
         new_ids, bounds = self._tokenize(encoded.dictionary.take(new))
-        entries[new] = np.rec.fromarrays([checks[new], len(self._ids) + bounds[:-1], np.diff(bounds)], entries.dtype)
-        places = np.searchsorted(self._keys, keys[new])
-        self._keys, self._entries, self._ids = (
-            np.insert(self._keys, places, keys[new]),
-            np.insert(self._entries, places, entries[new]),
-            np.concatenate([self._ids, new_ids]),
-        )
+        entries[new] = np.rec.fromarrays([checks[new], self._used + bounds[:-1], np.diff(bounds)], entries.dtype)
+        self._ids[self._used : self._used + len(new_ids)] = new_ids
+        self._used += len(new_ids)
+        self._slots[keys[new] % _SLOTS] = entries[new]
+
         starts, sizes = (entries[field][encoded.indices.to_numpy()] for field in ("start", "size"))
         return self._ids[ranges(starts, sizes)], sizes
 
-    def _forget(self) -> None:
-        """One entry stays, for unknown hashes to be checked against."""
-        self._keys, self._ids = np.zeros(1, np.int64), np.empty(0, np.uint32)
-        self._entries = np.zeros(1, [("check", np.int64), ("start", np.int32), ("size", np.int32)])
+    def _make_room(self, id_count: int) -> None:
+        """Forget everything if so many more ids might not fit."""
+        if self._used + id_count > len(self._ids):
+            self._slots[:], self._used = 0, 0
+        if id_count > len(self._ids):
+            self._ids = np.empty(id_count, np.uint32)
 
     def _tokenize(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         model = self._tokenizer.model
