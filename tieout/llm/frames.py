@@ -4,13 +4,16 @@ import string
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.operators.skew import MAX_BROADCAST_ROWS
 from tieout.session import with_defaults
 from tieout.storage.scratch import materialize
 
+# Spark's own Arrow batches are many times larger, and are held outside the heap by both the executor and its worker.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3900k"
+
 
 def ascii_lower(text: Column) -> Column:
     """The text with A to Z, and nothing else, in lower case."""
@@ -22,11 +25,13 @@ def id_and_text(documents: DataFrame) -> DataFrame:
 
 
 def small_batches(rows: DataFrame) -> AbstractContextManager:
-    """Inside the block, texts go to Python a few megabytes at a time, unless the session says otherwise.
+    """Inside the block, texts go to Python a few megabytes at a time, unless the session says otherwise."""
+    return with_defaults(rows.sparkSession, {_BATCH_SETTING: _BATCH_BYTES})
 
-    Spark's batches are many times larger, and are held outside the heap by both the executor and its worker.
-    """
-    return with_defaults(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": "3900k"})
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Like ``small_batches``, for the rest of the session, so that it holds for plans that are run later."""
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_BYTES))
 
 
 def with_ids(documents: DataFrame, listed: DataFrame) -> DataFrame:
