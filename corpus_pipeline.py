@@ -5,15 +5,12 @@ Each stage takes the documents that the stage before it kept, and the data folde
 letterless text goes in the first stage, and no documents give no pieces.
 """
 
-from collections.abc import Callable
-from functools import wraps
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.llm import jobs
 from tieout.llm.decontamination import PositionalIndex, benchmark_windows
-from tieout.llm.frames import small_batches, without_ids
+from tieout.llm.frames import use_small_batches, without_ids
 from tieout.llm.jaccard import near_duplicate_groups
 from tieout.llm.quality import fit_quality_model
 from tieout.storage.scratch import frees_scratch
@@ -21,47 +18,36 @@ from tieout.storage.scratch import frees_scratch
 # A text without letters scores 0, and one that is a toss-up between two languages about 0.5.
 LEAST_LANGUAGE_SCORE = 0.3
 
-Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
-
-
-def stored(stage: Stage) -> Stage:
-    """Make a stage write its result as Parquet to shared scratch space, free its working tables, and read it again."""
-
-    @wraps(stage)
-    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        with small_batches(docs):
-            return frees_scratch(stage)(spark, docs, sf_dir)
 
-    return run_stage
-
-
-@stored
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that resemble none of the languages that the corpus is labelled with."""
+    use_small_batches(spark)
     return docs.where(jobs.language_model(docs).predict("text")["score"] >= LEAST_LANGUAGE_SCORE)
 
 
-@stored
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. Without labels, all stay."""
+    use_small_batches(spark)
     model = fit_quality_model(docs, jobs.training_labels(spark, sf_dir, "quality"))
     return docs.where(model.score("text") >= jobs.QUALITY_THRESHOLD)
 
 
-@stored
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group linked by sharing 80 percent of five-word shingles, keep the document with the smallest id."""
     return without_ids(docs, near_duplicate_groups(docs).where(F.col("doc_id") != F.col("component_id")))
 
 
-@stored
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or the whole of a shorter item."""
     windows = benchmark_windows(jobs.read_corpus_table(spark, sf_dir, "benchmark"))
-    return without_ids(docs, PositionalIndex.build(docs).search(windows))
+
+    @frees_scratch
+    def contaminated() -> DataFrame:
+        return PositionalIndex.build(docs).search(windows).select("doc_id").distinct()
+
+    return without_ids(docs, contaminated())
 
 
-@stored
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each piece of each document its place in a sequence of 2,048 tokens."""
     return jobs.packing_manifest(docs)
@@ -77,8 +63,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``."""
+    """Apply the stages to ``documents``. Each result is written as Parquet to shared scratch space and read again."""
     docs = jobs.read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = stage(spark, docs, sf_dir)
+        docs = frees_scratch(stage)(spark, docs, sf_dir)
     return docs
