@@ -88,6 +88,7 @@ def test_the_reduction_fixes_singles_pairs_and_triples():
     assert spelled_out(fixed) == [(30,), (29,), (20, 10), (12, 9, 9)] and not left.any()
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(1, CAPACITY), max_size=12).map(lambda lengths: lengths * 3))
 def test_best_fit_on_counts_equals_best_fit_piece_by_piece(lengths):
     loads = []

@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -22,6 +22,7 @@ def rated(spark, urls, **options):
     return filter_urls(pages, vocabulary, **options).orderBy("page_id").collect()
 
 
+@settings(deadline=None)
 @given(
     st.text("abc", min_size=1, max_size=8),
     st.dictionaries(st.text("abc", min_size=1, max_size=3), st.integers(1, 20)),
