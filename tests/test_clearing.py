@@ -84,6 +84,23 @@ def test_a_line_that_fits_two_subtotals_goes_to_the_simpler(spark, tmp_path, as_
     clear(spark, tmp_path, cases)
 
 
+def test_parts_clear_however_many_unrelated_lines_lie_between_them(spark, tmp_path):
+    unrelated = [("3001", str(-500 - n), f"U{n}", "2020/6/1", None) for n in range(300)]
+    first, second = (("3001", amount, amount, "2020/6/1", "subset") for amount in ("-11", "-22"))
+    partner = [("3002", "33", None, "2020/6/1", "subset"), ("3002", "9000000", None, "2020/6/1", None)]
+    clear(spark, tmp_path, [first, *unrelated, second, *partner])
+
+
+def test_groups_clear_with_many_lines_on_both_sides_and_months_apart(spark, tmp_path, as_if_large):
+    two_and_two = [(amount, "2020/6/1", "subset") for amount in (-10, -25, 14, 21)]
+    seven = [(-1000 * 2**n, f"2020/{n + 1}/2", "subset") for n in range(7)]
+    three = [(amount, "2020/12/3", "subset") for amount in (40_100, 41_200, 45_700)]
+    lines = [*two_and_two, (-777_777, "2020/6/1", None), *seven, *three]
+    cases = [("3001" if amount < 0 else "3002", str(amount), None, day, rule) for amount, day, rule in lines]
+    groups = clear(spark, tmp_path, cases).where("rule IS NOT NULL").dropDuplicates(["group_id"])
+    assert tuples(groups, "group_lines", "residual") == [(4, 0), (10, 0)]
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_groups_hold_each_leftover_line_once_and_nearly_cancel(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

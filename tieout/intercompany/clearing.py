@@ -9,14 +9,18 @@ amount    Two lines with exactly opposite amounts; of several equal ones, the nt
 day       All lines of one posting day; then ``month`` and ``year`` likewise. A rounding difference may be left.
 subtotal  One line or one invoice against some lines that the other unit posted close together in the same
           month, if they cancel exactly. This finds a group among unrelated lines.
+subset    Any lines of one unit against any of the other, if they cancel exactly, however many and far apart.
+          This is the weakest evidence: where both units have many open lines, many cancel by chance.
 ========  ==================================================================================================
 
-Each rule sums its candidates and joins the few that clear back to the lines, so its cost is linear.
+Each rule but the last sums its candidates and joins the few that clear back to the lines, so its cost is linear.
+The last searches what is left of each pair of units and currency in one task; see ``subsets``.
 """
 
 from decimal import Decimal
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +28,7 @@ from tieout.functions.amounts import TOTAL, total
 from tieout.functions.dates import month_start
 from tieout.intercompany.balances import with_unit_pair
 from tieout.intercompany.lines import TRADE_LINE, match_one_to_one
+from tieout.intercompany.subsets import Entry, cancelling_subsets
 from tieout.layouts import BOOK_ORDER, LINE_ID
 from tieout.operators.skew import lookup_join, with_position
 from tieout.storage.scratch import frees_scratch, materialize
@@ -44,7 +49,7 @@ def clear_in_groups(
     Args:
         tolerance: The residual that any group may leave.
         invoice_tolerance: The share of its larger side that an invoice may leave.
-        reach: A subtotal is any choice among so many consecutive open lines. Wider choices would cancel by chance.
+        reach: A subtotal is any choice among so many consecutive open lines. Wider choices are left to ``subset``.
     """
     unmatched = match_one_to_one(lines).where(F.isnull("match_file")).select(*TRADE_LINE)
     still_open = with_unit_pair(unmatched.union(lines.where(F.isnull("reference_no"))))
@@ -53,6 +58,7 @@ def clear_in_groups(
         _by_amount,
         partial(_by_period, tolerance=tolerance),
         partial(_by_subtotal, reach=reach),
+        _by_subset,
     )
     still_open, cleared = materialize(still_open, "open-lines"), []
     for rule in rules:
@@ -147,6 +153,31 @@ def _by_subtotal(lines: DataFrame, reach: int) -> DataFrame:
     return lookup_join(itemised, groups, ["item"], spread_by=LINE_ID)
 
 
+def _by_subset(lines: DataFrame) -> DataFrame:
+    """Each subset that clears changes what the next can hold, so the lines of a relation are searched together."""
+
+    def search(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(name, "ascending") for name in BOOK_ORDER])
+        amounts = [int(amount.scaleb(rows["amount_doc"].type.scale)) for amount in rows["amount_doc"].to_pylist()]
+        facts = zip(amounts, rows["is_of_a"].to_pylist(), rows["month"].to_pylist())
+        entries = [Entry(n, amount, amount * is_of_a, month) for n, (amount, is_of_a, month) in enumerate(facts)]
+        numbers, sizes = [0] * len(rows), [0] * len(rows)
+        for number, subset in enumerate(cancelling_subsets(entries)):
+            for entry in subset:
+                numbers[entry.place], sizes[entry.place] = number, len(subset)
+        return pa.table({name: rows[name] for name in identity} | {"number": numbers, "group_lines": sizes})
+
+    identity = [*_RELATION, *LINE_ID]
+    mutual = lines.groupBy(*_RELATION).agg(*_sums()).where(_has_both_units())
+    candidates = lookup_join(lines, mutual, _RELATION, "left_semi", spread_by=LINE_ID).withColumns(
+        {"is_of_a": F.col("ru") == F.col("unit_a"), "month": F.unix_date(month_start("pe"))}
+    )
+    schema = lines.selectExpr(*identity, "0L AS number", "0L AS group_lines").schema
+    found = candidates.groupBy(*_RELATION).applyInArrow(search, schema).where(F.col("group_lines") > 0)
+    groups = found.withColumn("residual", F.lit(0)).select(*LINE_ID, *_as_group(F.lit("subset"), *_RELATION, "number"))
+    return lookup_join(lines, groups, LINE_ID, spread_by=LINE_ID)
+
+
 def _sums() -> list[Column]:
     of_a = F.count_if(F.col("ru") == F.col("unit_a"))
     return [F.count("*").alias("group_lines"), of_a.alias("lines_of_a"), total("amount_doc").alias("residual")]
