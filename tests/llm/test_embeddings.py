@@ -74,6 +74,17 @@ def test_links_are_true_and_nearly_all_are_found(spark, monkeypatch, points, ove
     assert (n_links[true_links > 0] / true_links[true_links > 0]).mean() >= 0.94 and recalls.min() >= 0.95
 
 
+@pytest.mark.parametrize(("cluster", "counted"), [(0, 1), (1, 0)])
+@pytest.mark.parametrize("hits", [[(0, 1)], [(1, 0)], [(0, 1), (1, 0)]])
+def test_a_pair_connects_whichever_search_finds_it_and_counts_once(monkeypatch, hits, cluster, counted):
+    monkeypatch.setattr(embeddings, "range_search", lambda *_: [np.array([*hits, (0, 0), (0, 2)]).T])
+    shared = {"copies": 1, "shard": 0, "guest": 0, "clusters": [0, 1], "neighbours": [0]}
+    nodes = enumerate([[1.0, 0.0], [1.0, 0.1], [0.0, 1.0]])
+    rows = pa.Table.from_pylist([{"node": n, "first_id": 10 + n, "vector": vector, **shared} for n, vector in nodes])
+    found = embeddings._count_links(rows, cluster, host=0, threshold=0.95, beam=20).to_pydict()
+    assert (found["first_id"], found["reached_id"], found["links"]) == ([10, 11], [10, 10], [counted] * 2)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
     usable = [(0, [3.0, 4.0]), (0, [3.0, 4.0]), (1, [6e300, 8e300]), (2, [3e-300, 4.1e-300]), (3, [3.0, 4.0, 0.0])]

@@ -4,8 +4,9 @@
 2. Each node joins its few nearest clusters, so the clusters overlap. A large cluster is cut into shards.
 3. Every shard builds a graph of its own, and each node's adjacency lists are united.
 4. In the united graph, every node runs a range search in each shard of its clusters. What it finds is
-   verified in double precision. A pair is counted in the first cluster that holds both its nodes, and
-   only counts and spanning edges leave the task, so a crowd of near copies is never listed as pairs.
+   verified in double precision. A pair connects its nodes wherever either finds the other, and is counted in
+   the first cluster that holds both. Only counts and spanning edges leave the task, so a crowd of near copies is
+   never listed as pairs.
 5. Recall is audited against brute force, and the search is repeated more widely if it falls short.
 """
 
@@ -33,6 +34,7 @@ _SLACK = 1e-4
 _MOST_CENTRES = 256
 _AUDIT_VALUES_PER_BLOCK = 1 << 21
 _SCORES_AT_ONCE = 1 << 22
+_PAIRS_AT_ONCE = 1 << 18
 _MOST_ATTEMPTS = 4
 
 
@@ -93,7 +95,9 @@ def near_duplicate_vectors(
     true_links = _exact_link_counts(nodes.join(audited, "content"), nodes, threshold)
     for _ in range(_MOST_ATTEMPTS):
         found = _search(_shards(nodes, settings), threshold, settings)
-        link_counts = materialize(found.groupBy("node").agg(F.sum("links").alias("links")), "link-counts")
+        # A pair that its first cluster missed is not in the sum, but a node has at least the links of any one search.
+        links = F.greatest(F.sum("links"), F.max("verified")).alias("links")
+        link_counts = materialize(found.groupBy("node").agg(links), "link-counts")
         recall = _recall(true_links, link_counts)
         if recall is None or recall >= settings.least_recall:
             break
@@ -158,7 +162,7 @@ def _nearest(points: np.ndarray, codebooks: list[np.ndarray], count: int) -> np.
 
 
 def _search(shards: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    """Rows of a ``node``, a number of its ``links``, its ``first_id``, and a ``reached_id`` that it connects to."""
+    """Per search and ``node``: its ``verified`` links, the ``links`` counted here, ``first_id`` and ``reached_id``."""
 
     def build_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("node")
@@ -182,7 +186,7 @@ def _search(shards: DataFrame, threshold: float, settings: GraphSettings) -> Dat
     visits = shards.join(united, "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     visits = visits.withColumns({"host": F.least("shard", "other"), "guest": F.greatest("shard", "other")})
     to_search = visits.repartition(tasks, *visit_key).groupBy(*visit_key)
-    links = to_search.applyInArrow(search_shard, "node long, links long, first_id long, reached_id long")
+    links = to_search.applyInArrow(search_shard, "node long, links long, verified long, first_id long, reached_id long")
     return materialize(links, "links")
 
 
@@ -192,25 +196,31 @@ def _count_links(rows: pa.Table, cluster: int, host: int, threshold: float, beam
     hosts = int((rows["shard"].to_numpy() == host).sum())
     first_query = 0 if rows["guest"][0].as_py() == host else hosts
     clusters = pc.list_flatten(rows["clusters"]).to_numpy().reshape(len(rows), -1)
-    links, lowest = np.zeros(len(rows), np.int64), np.arange(len(rows))
+    (links, verified), lowest = np.zeros((2, len(rows)), np.int64), np.arange(len(rows))
     if hosts:
         neighbours, rough = rows["neighbours"][:hosts].combine_chunks(), exact.astype(np.float32)
         sources = pc.list_parent_indices(neighbours).to_numpy()
         targets = find(nodes[:hosts], neighbours.flatten().to_numpy())
         graph = as_graph(hosts, sources[targets != NONE], targets[targets != NONE])
         queries = rough[hosts:] if first_query else None
+        is_hit = np.zeros((len(rows), hosts), bool)
         for asked, found in range_search(rough[:hosts], graph, queries, threshold - _SLACK, beam):
             asked = asked + first_query
-            met_before = (clusters[asked, :, None] == clusters[found, None, :]) & (clusters[asked, :, None] < cluster)
-            is_new = (found < asked) & ~met_before.any(axis=(1, 2))
-            asked, found = asked[is_new], found[is_new]
-            is_link = pair_dots(exact, asked, exact, found) >= threshold
-            asked, found = asked[is_link], found[is_link]
-            np.add.at(links, asked, copies[found])
-            np.add.at(links, found, copies[asked])
-            lowest = lowest_connected(len(rows), lowest[asked], lowest[found])[lowest]
-    counted = {"node": nodes, "links": links, "first_id": rows["first_id"], "reached_id": rows["first_id"].take(lowest)}
-    return pa.table(counted).filter(links > 0)
+            is_hit[np.maximum(asked, found), np.minimum(asked, found)] = True
+        np.fill_diagonal(is_hit, False)
+        step = max(_PAIRS_AT_ONCE // hosts, 1)
+        for start in range(first_query, len(rows), step):
+            later, earlier = np.nonzero(is_hit[start : start + step])
+            is_link = pair_dots(exact, later + start, exact, earlier) >= threshold
+            later, earlier = later[is_link] + start, earlier[is_link]
+            lowest = lowest_connected(len(rows), lowest[later], lowest[earlier])[lowest]
+            is_shared = clusters[later, :, None] == clusters[earlier, None, :]
+            is_first = ~(is_shared & (clusters[later, :, None] < cluster)).any(axis=(1, 2))
+            for one, other in ((later, earlier), (earlier, later)):
+                np.add.at(verified, one, copies[other])
+                np.add.at(links, one, copies[other] * is_first)
+    edges = {"first_id": rows["first_id"], "reached_id": rows["first_id"].take(lowest)}
+    return pa.table({"node": nodes, "links": links, "verified": verified, **edges}).filter(verified > 0)
 
 
 def _exact_link_counts(queries: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
