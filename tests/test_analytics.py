@@ -116,6 +116,16 @@ def test_proportional_units_share_a_peer_group_and_there_are_no_more_groups_than
     assert tuples(peer_groups(package.where("ru = 'd'"))) == [("d", 6, 0, 0.0)]
 
 
+def test_profiles_that_settle_slowly_end_in_the_group_with_the_nearest_mean(spark):
+    amounts = np.round(999_999 * np.linspace(0.1, 1, 3000) ** 4).astype(int).tolist()
+    mixes = [(f"{unit:04}", {"R1": amount, "R2": 1_000_000 - amount}) for unit, amount in enumerate(amounts)]
+    package = package_of(spark, [(unit, ac, 3, amount) for unit, mix in mixes for ac, amount in mix.items()])
+    groups = np.array([group for _, group in tuples(peer_groups(package, groups=12, restarts=1), "ru", "peer_group")])
+    shares = np.array(amounts) / 1_000_000
+    means = np.array([shares[groups == group].mean() for group in range(12)])
+    assert (np.abs(shares[:, None] - means).argmin(axis=1) != groups).sum() == 0
+
+
 def test_suggestions_are_right_for_accounts_that_were_held_out(spark, medium_dir):
     rows = jobs.suggest_group_account(spark, medium_dir).collect()
     known = {row.known_ac for row in rows} - {None}

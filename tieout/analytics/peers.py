@@ -4,7 +4,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,20 +18,18 @@ from tieout.storage.scratch import frees_scratch, materialize, scratch_folder
 
 
 @frees_scratch
-def peer_groups(package: DataFrame, groups: int = 6, restarts: int = 6) -> DataFrame:
+def peer_groups(package: DataFrame, groups: int = 6, restarts: int = 8) -> DataFrame:
     """Every unit with its k-means group and its distance from the group's mean profile.
 
     A profile holds each result account's share of the unit's gross movements, so size does not matter. It is
     sparse: a unit costs what its own accounts cost. K-means only finds a local optimum, so the best of several
-    seeded starts is kept.
+    seeded starts is kept, each run until its means no longer move.
     """
     points = _profiles(package)
     if points.isEmpty():
         return points.select("ru", "gross_amount", F.lit(0).alias("peer_group"), F.lit(0.0).alias("distance"))
 
-    # The block solver, which Spark would choose here, fails if there are fewer profiles than groups.
-    options = {"k": groups, "initSteps": groups, "maxIter": 40, "tol": 1e-4, "solver": "row"}
-    fits = (partial(KMeans(seed=seed, **options).fit, points) for seed in range(restarts))
+    fits = (partial(_settled_fit, points, groups, seed) for seed in range(restarts))
     best = min(concurrently(package.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
 
     sizes = best.summary.clusterSizes
@@ -55,6 +53,15 @@ def peer_groups(package: DataFrame, groups: int = 6, restarts: int = 6) -> DataF
     return own.join(F.broadcast(whole), "peer_group").select("ru", "gross_amount", "peer_group", distance)
 
 
+def _settled_fit(points: DataFrame, groups: int, seed: int, steps: int = 300) -> KMeansModel:
+    """A fit that has converged. Spark cannot resume one that used up its steps, so it is repeated with more."""
+    # The block solver, which Spark would choose here, fails if there are fewer profiles than groups.
+    start = KMeans(k=groups, seed=seed, initSteps=groups, tol=1e-9, solver="row")
+    while (model := start.setMaxIter(steps).fit(points)).summary.numIter >= steps:
+        steps *= 2
+    return model
+
+
 def _profiles(package: DataFrame) -> DataFrame:
     """Each unit's ``gross_amount``, its ``profile`` of account numbers and shares, and the same as ``features``."""
     by_account = package.where(is_result_account()).groupBy("ru", "ac").agg(total(F.abs("p_amount")).alias("gross"))
