@@ -14,6 +14,9 @@ _MOST_FOOTERS = 16
 _DECODED_BYTES_PER_TASK = 8 << 20
 _MOST_TASKS_PER_CORE = 16
 
+# Rows that are sorted or grouped take some thirty times their size in Parquet.
+HELD_BYTES_PER_TASK = 12 << 20
+
 
 def source_bytes(rows: DataFrame) -> int:
     """The size of everything that the rows are read from. A source of unknown size counts as huge."""
@@ -59,6 +62,14 @@ def is_plain_scan(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
 
 
+def tasks_to_hold(rows: DataFrame) -> int:
+    """So many tasks that each can hold its share of the rows in memory, however large their sources are."""
+    size, spark = source_bytes(rows), rows.sparkSession
+    if size >= _UNKNOWN:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(size // HELD_BYTES_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+
+
 def on_all_cores(table: DataFrame, *keys: str) -> DataFrame:
     """Share out a table that is too small to be split, and that one core would otherwise parse alone.
 
