@@ -50,3 +50,8 @@ def test_the_full_close_writes_small_files(publish, tmp_path):
 def test_the_reconciliation_alone_is_written_in_small_files(publish, tmp_path):
     assert publish("write_reconciliation").where("row_source = 'SAP'").count() == 7
     assert max(records_per_file(tmp_path)) == 2
+
+
+def test_the_ledger_mode_writes_small_files(publish, tmp_path):
+    assert publish("enriched_ledger").count() == 7
+    assert max(records_per_file(tmp_path)) == 2
