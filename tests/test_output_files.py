@@ -55,3 +55,8 @@ def test_the_reconciliation_alone_is_written_in_small_files(publish, tmp_path):
 def test_the_ledger_mode_writes_small_files(publish, tmp_path):
     assert publish("enriched_ledger").count() == 7
     assert max(records_per_file(tmp_path)) == 2
+
+
+def test_the_ledger_alone_is_written_in_small_files(publish, tmp_path):
+    assert publish("write_ledger").count() == 7
+    assert max(records_per_file(tmp_path)) == 2
