@@ -4,10 +4,12 @@ import json
 from datetime import date
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import tuples
+from tests.support import spark_conf, tuples
+from tieout.storage import stored_table
 from tieout.storage.folders import Folder
 from tieout.storage.scratch import CHECKPOINT_SETTING, frees_scratch, materialize, scratch_folder, scratch_scope
 from tieout.storage.stored_table import MOST_LAYERS, StoredTable
@@ -128,3 +130,17 @@ def test_a_scope_frees_only_what_was_made_inside_it(spark):
         inside = scratch_folder(spark, "test")
         assert Folder(spark, inside).exists()
     assert Folder(spark, outside).exists() and not Folder(spark, inside).exists()
+
+
+@pytest.mark.parametrize("chosen", [{}, {"spark.sql.files.maxPartitionBytes": "1g"}])
+def test_a_task_sorts_no_more_rows_when_there_are_more(spark, tmp_path, monkeypatch, chosen):
+    for files in (2, 8):
+        source, store = tmp_path / f"source{files}", tmp_path / f"store{files}"
+        spark.range(0, 500 * files, 1, files).withColumn("pe", F.lit(date(2020, 1, 1))).write.parquet(str(source))
+        file_size = max(path.stat().st_size for path in source.glob("*.parquet"))
+        monkeypatch.setattr(stored_table, "HELD_BYTES_PER_TASK", file_size, raising=False)
+        with spark_conf(spark, {"spark.sql.files.minPartitionNum": "1"} | chosen):
+            settings = spark.conf.getAll
+            StoredTable(spark, str(store), key=("id",)).append(spark.read.parquet(str(source)))
+            assert spark.conf.getAll == settings
+        assert [pq.read_metadata(path).num_rows for path in store.rglob("*.parquet")] == [500] * files

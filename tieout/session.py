@@ -38,6 +38,24 @@ def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[
             spark.conf.unset(key)
 
 
+@contextmanager
+def with_splits_up_to(spark: SparkSession, size: int) -> Iterator[None]:
+    """Inside the block, a task scans at most so many bytes of files, or fewer if the user has set that."""
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting, None)
+    if before and spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(before) <= size:
+        yield
+        return
+    try:
+        spark.conf.set(setting, size)
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's or package's code along with the tasks that use it, so executors need no installed copy."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -29,8 +29,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tieout.operators.skew import lookup_join
+from tieout.session import with_splits_up_to
 from tieout.settings import MONTHS
 from tieout.storage.folders import Folder
+from tieout.storage.sizes import HELD_BYTES_PER_TASK
 
 # Rows without a month from 1 to 12 are kept under 0.
 ALL_MONTHS = (0, *MONTHS)
@@ -136,7 +138,9 @@ class StoredTable:
         name = f"data/{uuid.uuid4().hex}"
         placed = rows.withColumns({_PARTITION: self._month, _PLACE: _place(self._key)})
         writer = placed.sortWithinPartitions(_PARTITION, _PLACE).write.options(**_SMALL_PAGES)
-        writer.partitionBy(_PARTITION).parquet(self._folder.path(name))
+        # A task sorts all that it scans. Small splits bound its memory without a shuffle of the rows.
+        with with_splits_up_to(rows.sparkSession, HELD_BYTES_PER_TASK):
+            writer.partitionBy(_PARTITION).parquet(self._folder.path(name))
         months = [int(part.partition("=")[2]) for part in self._folder.names(name) if part.startswith(_PARTITION)]
         if retiring is not None:
             keys = retiring.toDF("_table_key").distinct()
