@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import ledger_line, table
-from tests.support import Stop, assert_same_rows, failing_once, run_sql, tuples
+from tests.support import Stop, assert_same_rows, failing_once, run_sql, spark_conf, tuples
 from tieout import Books, MissingMonthsError, Settings, cli
 from tieout.definitions import definition
 from tieout.incremental import jobs
@@ -84,3 +84,18 @@ def test_an_upsert_moves_a_document_to_another_month_without_rewriting_that(spar
     upsert(stored, delivery(spark, 4, ("1", "2020/2/6")))
     assert february < set(stored.read([2]).inputFiles())
     assert stored.read([1]).isEmpty()
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_a_replay_is_recognized_by_its_keys_alone(spark, tmp_path, threshold):
+    first = delivery(spark, 3, ("1", "2020/1/5"), ("2", "2020/1/5"), (None, "2020/1/5"))
+    second = delivery(spark, 4, ("1", "2020/1/6"), ("3", "2020/1/6")).union(delivery(spark, 5, ("3", "2020/1/7")))
+    stored = posting_table(spark, str(tmp_path))
+    with spark_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        upsert(stored, first)
+        upsert(stored, second)
+        written = set(tmp_path.rglob("*"))
+        upsert(stored, first.union(second).withColumn("line_text", F.raise_error("was read").cast("string")))
+    assert set(tmp_path.rglob("*")) == written
+    kept = [(None, "3.csv"), ("1", "4.csv"), ("2", "3.csv"), ("3", "5.csv")]
+    assert tuples(stored.read(), "document_number", "source_file") == kept

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.layouts import LINE_ID
-from tieout.operators.skew import lookup_join
+from tieout.operators.skew import can_broadcast, lookup_join
 from tieout.storage.scratch import materialize, scratch_scope
 from tieout.storage.stored_table import StoredTable
 
@@ -27,6 +27,9 @@ def upsert(table: StoredTable, batch: DataFrame) -> None:
     A delivery is the lines that a document has in one file and arrival; it must come whole in one batch.
     Batches may come in any order and any number of times, because an older delivery never wins. Only the
     batch's documents are looked up, and a replaced delivery is retired, not rewritten.
+
+    The batch is read twice and must give the same rows both times: its keys decide which deliveries win, and
+    its other columns are read only if any of its own does.
     """
 
     def as_deliveries(postings: DataFrame, is_stored: bool) -> DataFrame:
@@ -34,17 +37,34 @@ def upsert(table: StoredTable, batch: DataFrame) -> None:
         rank = F.struct("received_at", "source_file", F.lit(is_stored).alias("is_stored"))
         return postings.withColumns({"_document": table.key(), "_delivery": rank})
 
+    has_losers, stays = F.col("_oldest_arriving") != F.col("_winner"), F.col("_winner.is_stored")
+    is_replaced, is_stored = F.col("_was_stored") & ~stays, F.col("_delivery.is_stored")
+
     table.start_empty(batch.schema)
     with scratch_scope():
-        batch = materialize(batch, "batch")
-        arriving, stored = as_deliveries(batch, False), as_deliveries(table.matching(batch), True)
+        keys = materialize(batch.select("ru", "document_number", "pe", "received_at", *LINE_ID), "batch-keys")
+        # Unless it is a broadcast, a join would shuffle the stored keys just as the grouping does.
+        stored = table.matching(keys) if can_broadcast(keys) else table.near(keys)
         documents = (
-            stored.unionByName(arriving)
-            .groupBy("_document")
-            .agg(F.max("_delivery").alias("_winner"), F.min("_delivery").alias("_oldest"))
+            as_deliveries(stored.select(*keys.columns), True)
+            .unionByName(as_deliveries(keys, False))
+            # These aggregates need sorted rows, and a leading number sorts far faster than a struct.
+            .groupBy(F.xxhash64("_document").alias("_hash"), "_document")
+            .agg(
+                F.max("_delivery").alias("_winner"),
+                F.min(F.when(~is_stored, F.col("_delivery"))).alias("_oldest_arriving"),
+                F.max(is_stored).alias("_was_stored"),
+                F.count_if(~is_stored).alias("_arriving"),
+            )
         )
-        contested = materialize(documents.where(F.col("_winner") != F.col("_oldest")).drop("_oldest"), "contested")
-        ranked = lookup_join(arriving, contested, ["_document"], spread_by=LINE_ID)
-        winning = ranked.where(F.isnull("_winner") | (F.col("_winner") == F.col("_delivery")))
-        replaced = contested.where(~F.col("_winner.is_stored")).select("_document")
-        table.append(winning.select(*batch.columns), retiring=replaced)
+        contested = materialize(documents.where(has_losers | is_replaced).drop("_hash"), "contested")
+        outdated_lines, with_losers, replaced = contested.agg(
+            F.sum(F.when(stays, F.col("_arriving"))), F.count_if(has_losers), F.count_if(is_replaced)
+        ).first()
+        if (outdated_lines or 0) == keys.count():
+            return
+        if with_losers:
+            winners = contested.where(has_losers).select("_document", "_winner")
+            ranked = lookup_join(as_deliveries(batch, False), winners, ["_document"], spread_by=LINE_ID)
+            batch = ranked.where(F.isnull("_winner") | (F.col("_winner") == F.col("_delivery"))).select(*batch.columns)
+        table.append(batch, retiring=contested.where(is_replaced).select("_document") if replaced else None)

@@ -95,15 +95,19 @@ class StoredTable:
     def read_staged(self, staged: Staged) -> DataFrame:
         return self._resolved(staged.schema, [staged.layer], ALL_MONTHS)
 
-    def matching(self, rows: DataFrame, months: Iterable[int] = ALL_MONTHS, parts: int | None = None) -> DataFrame:
-        """The stored rows that share their key, or so many leading parts of it, with one of the given rows."""
+    def near(self, rows: DataFrame, months: Iterable[int] = ALL_MONTHS, parts: int | None = None) -> DataFrame:
+        """The ``matching`` rows and any others that only a join would tell from them."""
         leading = self._key[:parts]
         place = _place(leading)
         spans = rows.groupBy(F.shiftright(place, 32)).agg(F.min(place), F.max(place)).take(_MOST_RANGES + 1)
         if len(leading) < len(self._key):
             spans = [(head, head << 32, (head + 1 << 32) - 1) for head, _, _ in spans]
         near = " OR ".join(f"{_PLACE} >= {low} AND {_PLACE} <= {high}" for _, low, high in spans) or "false"
-        found = self._resolved(*self._contents(), months, near if len(spans) <= _MOST_RANGES else "true")
+        return self._resolved(*self._contents(), months, near if len(spans) <= _MOST_RANGES else "true")
+
+    def matching(self, rows: DataFrame, months: Iterable[int] = ALL_MONTHS, parts: int | None = None) -> DataFrame:
+        """The stored rows that share their key, or so many leading parts of it, with one of the given rows."""
+        leading, found = self._key[:parts], self.near(rows, months, parts)
         sought = F.struct(*(F.expr(part).alias(f"part_{n}") for n, part in enumerate(leading))).alias("_sought")
         return lookup_join(found.select("*", sought), rows.select(sought), ["_sought"], "left_semi").drop("_sought")
 
