@@ -8,13 +8,14 @@ from tieout.functions.codes import none_null
 from tieout.functions.dates import days_after_month_end, month_start, parse_date
 from tieout.layouts import LEDGER, LINE_ID
 from tieout.operators.ledger import screen
-from tieout.operators.skew import lookup_join, with_position, with_running_sum
+from tieout.operators.skew import lookup_join, rows_per_task, with_position, with_running_sum
 from tieout.settings import Settings
 from tieout.sources.blocks import named_headers
 from tieout.sources.delimited import csv_headers
 from tieout.sources.files import csv_files
 from tieout.sources.readers import COMMA
 from tieout.sources.workbooks import workbook_headers
+from tieout.storage.sizes import tasks_to_hold
 
 
 def layouts(workbooks: DataFrame, staged_files: DataFrame) -> DataFrame:
@@ -95,12 +96,21 @@ def posting_months(ledger_lines: DataFrame, settings: Settings) -> DataFrame:
 
 
 def repeated_postings(postings: DataFrame) -> DataFrame:
-    """Postings delivered more than once, and the amount by which the copies overstate them."""
-    key = ("ru", "document_number", "gl_account", "pe", "p_amount", "item_no")
+    """Postings delivered more than once, and the amount by which the copies overstate them.
+
+    Nearly every posting is a group of its own, so the rows are dealt out before they are grouped, to a number of
+    tasks that grows with them. Copies are first counted per stretch of a file, so that no task gets too many.
+    """
+    key, tasks = ("ru", "document_number", "gl_account", "pe", "p_amount", "item_no"), tasks_to_hold(postings)
     by_file = (
         postings.where(none_null(["ru", "document_number"]))
-        .groupBy(*key, "source_file")
+        .withColumn("stretch", F.floor(F.col("row_idx") / rows_per_task(postings.sparkSession)))
+        .repartition(tasks, *key, "source_file", "stretch")
+        .groupBy(*key, "source_file", "stretch")
         .agg(F.count("*").alias("copies"), F.min("received_at").alias("received_at"))
+        .repartition(tasks, *key)
+        .groupBy(*key, "source_file")
+        .agg(F.sum("copies").alias("copies"), F.min("received_at").alias("received_at"))
     )
     return (
         by_file.groupBy(*key)
