@@ -60,3 +60,9 @@ def test_the_ledger_mode_writes_small_files(publish, tmp_path):
 def test_the_ledger_alone_is_written_in_small_files(publish, tmp_path):
     assert publish("write_ledger").count() == 7
     assert max(records_per_file(tmp_path)) == 2
+
+
+def test_stock_is_taken_over_all_the_small_files(publish, tmp_path):
+    stock = publish("run_close_modes", runs=[(2, 1), (2, 1)])
+    assert [(row.row_count, row.amount) for row in stock.collect()] == [(7, 7), (7, 7)]
+    assert max(records_per_file(tmp_path)) == 2
