@@ -83,6 +83,15 @@ def test_a_hot_key_is_joined_in_many_tasks(facts, lookup, uncoalesced):
     assert largest_share_of_hot_rows(lookup_join(facts, lookup, ["key"])) < 0.35
 
 
+@pytest.mark.parametrize(("per_task", "hot_share"), [("3", 0.1), ("100000", 1)])
+def test_a_join_takes_more_tasks_without_another_shuffle(spark, facts, lookup, as_if_large, per_task, hot_share):
+    with spark_conf(spark, {"spark.sql.shuffle.partitions": "2", "spark.tieout.rowsPerTask": per_task}):
+        plain, joined = (lookup_join(facts, lookup, ["key"], min_tasks=tasks) for tasks in (0, 40))
+        assert physical_plan(joined).count("Exchange") == physical_plan(plain).count("Exchange")
+        assert joined.rdd.getNumPartitions() == 40 and largest_share_of_hot_rows(joined) <= hot_share
+        assert_same_rows(joined, facts.join(lookup, "key", "left"))
+
+
 def test_exact_copies_are_joined_in_many_tasks(spark, lookup, uncoalesced):
     copies = spark.range(0, 2000, numPartitions=40).select(F.when(F.col("id") > 0, "hot").alias("key"))
     assert largest_share_of_hot_rows(lookup_join(copies, lookup, ["key"])) < 0.35
