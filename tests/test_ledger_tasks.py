@@ -69,3 +69,9 @@ def test_the_ledger_mode_enriches_in_small_shares(spark, tables, written_shares)
     published = close.enriched_ledger(spark, tables, JANUARY)
     assert_same_rows(published, run_sql(definition("enriched_ledger", JANUARY), tables))
     assert written_shares[0] < 0.2
+
+
+def test_the_ledger_alone_is_written_in_small_shares(spark, tables, written_shares):
+    published = steps.write_ledger(spark, tables, JANUARY)
+    assert_same_rows(published, run_sql(definition("enriched_ledger", JANUARY), tables))
+    assert written_shares[0] < 0.2
