@@ -75,3 +75,9 @@ def test_the_ledger_alone_is_written_in_small_shares(spark, tables, written_shar
     published = steps.write_ledger(spark, tables, JANUARY)
     assert_same_rows(published, run_sql(definition("enriched_ledger", JANUARY), tables))
     assert written_shares[0] < 0.2
+
+
+def test_a_run_of_the_full_mode_enriches_in_small_shares(spark, tables, written_shares):
+    stock = close.run_close_modes(spark, tables, runs=[(0, 1)])
+    assert (1, "enriched_ledger", LINES, LINES) in tuples(stock)
+    assert written_shares[0] < 0.2
